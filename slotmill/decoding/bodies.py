@@ -1,0 +1,231 @@
+"""The Arrow UDF that turns event bodies of any layout into JSON text.
+
+One pass serves a whole catalog, so the plan stays the same size however many events are defined, and recursive
+types need no depth limit. Each layout is compiled once per batch into readers of the form
+``(body, position) -> (JSON text, next position)``.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Callable, Mapping
+from functools import cache
+from json.encoder import encode_basestring as quote
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from slotmill.catalog.layout import Enum, Integer, Items, Layout, Named, Node, Option, Quoted, Scalar, Struct
+from slotmill.functions.base58 import ADDRESS_BYTES, encode_addresses
+from slotmill.functions.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# Why a body does not decode. These texts are stored in fallback objects.
+SHORT = "Not enough data for {}"
+ENDED = "Unexpected end of data for {}"
+BAD_TEXT = "Invalid UTF-8"
+BAD_VARIANT = "Invalid discriminant"
+UNSUPPORTED = "Unsupported type"
+LEFT_OVER = "Data length mismatch"
+NEGATIVE = "Integer conversion failed"
+
+# Items that take no bytes are the one case where a count is not bounded by the body's length.
+MAX_EMPTY_ITEMS = 1 << 20
+# JSON text never holds a raw NUL, so it can mark the keys that are encoded for the whole batch at the end.
+_KEY_MARK = "\0"
+
+Reader = Callable[[bytes, int], tuple[str, int]]
+
+
+class Fault(Exception):
+    """A body that does not fit its layout: the reason and, if there is more to say, a fuller message."""
+
+
+def decode_bodies(layouts: Mapping[int, Layout], refuse_negatives: bool = False) -> Column:
+    """``struct<decoded, fault_reason, fault_message>`` for the columns ``layout_key`` and ``body``.
+
+    All three are null if either column is. With ``refuse_negatives``, negative integers of up to 64 bits are a
+    fault.
+    """
+
+    def decode_batch(keys: pa.Array, bodies: pa.Array) -> pa.Array:
+        reader_for = cache(lambda key: _compile(layouts[key], refuse_negatives))
+
+        @cache
+        def decode(key: int | None, body: bytes | None) -> tuple[str, str | None, str | None]:
+            if key is None or body is None:
+                return "", None, None
+            try:
+                text, end = reader_for(key)(body, 0)
+            except Fault as fault:
+                return "", fault.args[0], fault.args[-1]
+            if end != len(body):
+                return "", LEFT_OVER, f"{LEFT_OVER}: decoded {end} bytes, but data is {len(body)} bytes"
+            return text, None, None
+
+        usual_depth = sys.getrecursionlimit()
+        sys.setrecursionlimit(2**30)
+        try:
+            texts, reasons, messages = zip(*map(decode, keys.to_pylist(), bodies.to_numpy(zero_copy_only=False)))
+        finally:
+            sys.setrecursionlimit(usual_depth)
+        columns = [pa.array(column, pa.string()) for column in (_with_addresses(texts), reasons, messages)]
+        return pa.StructArray.from_arrays(columns, ["decoded", "fault_reason", "fault_message"])
+
+    result = "struct<decoded string, fault_reason string, fault_message string>"
+    return F.arrow_udf(decode_batch, result)("layout_key", "body")
+
+
+def _with_addresses(texts: tuple[str, ...]) -> list[str | None]:
+    pieces = "\n".join(texts).split(_KEY_MARK)
+    pieces[1::2] = encode_addresses(bytes.fromhex("".join(pieces[1::2]))).to_numpy(zero_copy_only=False)
+    return [text or None for text in "".join(pieces).split("\n")]
+
+
+def _compile(layout: Layout, refuse_negatives: bool) -> Reader:
+    def reader(node: Node) -> Reader:
+        match node:
+            case Integer(size, signed):
+                return _integer(size, signed, refuse_negatives and size < 16)
+            case Scalar(kind):
+                return {"bool": _flag, "pubkey": _key, "string": _text, "bytes": _bytes}[kind]
+            case Option(item):
+                return _option(reader(item))
+            case Items(item, length):
+                return _items(reader(item), length)
+            case Struct(fields):
+                return _object([(name, reader(field)) for name, field in fields])
+            case Enum(variants):
+                return _choice([variant(name, struct) for name, struct in variants])
+            case Named(name):
+                return lambda body, at: named[name](body, at)
+            case Quoted(item):
+                return _quoted(reader(item))
+        return _refusal(node.message)
+
+    def variant(name: str, struct: Struct) -> Reader:
+        tag = ("variant", lambda body, at: (quote(name), at))
+        return _object([tag, *((field_name, reader(field)) for field_name, field in struct.fields)])
+
+    named = {name: reader(node) for name, node in layout.types.items()}
+    return reader(layout.root)
+
+
+def _integer(size: int, signed: bool, refuse_negatives: bool) -> Reader:
+    short = SHORT.format("i128" if signed and size == 16 else "integer")
+    form = '"%d"' if size > 4 else "%d"
+
+    def read(body: bytes, at: int) -> tuple[str, int]:
+        if (end := at + size) > len(body):
+            raise Fault(short)
+        value = int.from_bytes(body[at:end], "little", signed=signed)
+        if refuse_negatives and value < 0:
+            raise Fault(NEGATIVE)
+        return form % value, end
+
+    return read
+
+
+def _flag(body: bytes, at: int) -> tuple[str, int]:
+    if at >= len(body):
+        raise Fault(ENDED.format("bool"))
+    return "true" if body[at] else "false", at + 1
+
+
+def _key(body: bytes, at: int) -> tuple[str, int]:
+    if (end := at + ADDRESS_BYTES) > len(body):
+        raise Fault(SHORT.format("Pubkey"))
+    return f'"{_KEY_MARK}{body[at:end].hex()}{_KEY_MARK}"', end
+
+
+def _count(body: bytes, at: int, kind: str) -> int:
+    if at + 4 > len(body):
+        raise Fault(SHORT.format(f"{kind} length"))
+    return int.from_bytes(body[at : at + 4], "little")
+
+
+def _content(body: bytes, at: int, kind: str) -> tuple[bytes, int]:
+    if (end := at + 4 + _count(body, at, kind)) > len(body):
+        raise Fault(SHORT.format(f"{kind} content"))
+    return body[at + 4 : end], end
+
+
+def _text(body: bytes, at: int) -> tuple[str, int]:
+    content, end = _content(body, at, "string")
+    try:
+        return quote(content.decode()), end
+    except UnicodeDecodeError as error:
+        raise Fault(BAD_TEXT, f"{BAD_TEXT}: bad sequence from index {error.start}") from None
+
+
+def _bytes(body: bytes, at: int) -> tuple[str, int]:
+    content, end = _content(body, at, "bytes")
+    return f'"{content.hex()}"', end
+
+
+def _option(item: Reader) -> Reader:
+    def read(body: bytes, at: int) -> tuple[str, int]:
+        if at >= len(body):
+            raise Fault(ENDED.format("option"))
+        return item(body, at + 1) if body[at] else ("null", at + 1)
+
+    return read
+
+
+def _items(item: Reader, length: int | None) -> Reader:
+    def read(body: bytes, at: int) -> tuple[str, int]:
+        count, start = (_count(body, at, "vec"), at + 4) if length is None else (length, at)
+        values, at = [], start
+        for _ in range(count):
+            value, at = item(body, at)
+            if at == start and count > MAX_EMPTY_ITEMS:
+                raise Fault(UNSUPPORTED, f"{UNSUPPORTED}: {count} items without content")
+            values.append(value)
+        return f"[{','.join(values)}]", at
+
+    return read
+
+
+def _object(fields: list[tuple[str, Reader]]) -> Reader:
+    """Fields are read in layout order and written in key order. Of equal names the last one counts."""
+    places = sorted({name: place for place, (name, _) in enumerate(fields)}.items())
+    members = [quote(name).replace("{", "{{").replace("}", "}}") + f":{{{place}}}" for name, place in places]
+    write = ("{{" + ",".join(members) + "}}").format
+    readers = [field for _, field in fields]
+
+    def read(body: bytes, at: int) -> tuple[str, int]:
+        values = []
+        for field in readers:
+            value, at = field(body, at)
+            values.append(value)
+        return write(*values), at
+
+    return read
+
+
+def _choice(variants: list[Reader]) -> Reader:
+    def read(body: bytes, at: int) -> tuple[str, int]:
+        if at >= len(body):
+            raise Fault(SHORT.format("enum discriminant"))
+        if body[at] >= len(variants):
+            raise Fault(BAD_VARIANT, f"{BAD_VARIANT}: {body[at]}")
+        return variants[body[at]](body, at + 1)
+
+    return read
+
+
+def _quoted(item: Reader) -> Reader:
+    def read(body: bytes, at: int) -> tuple[str, int]:
+        text, end = item(body, at)
+        return quote(_with_addresses((text,))[0]), end
+
+    return read
+
+
+def _refusal(message: str) -> Reader:
+    def read(body: bytes, at: int) -> tuple[str, int]:
+        raise Fault(UNSUPPORTED, message)
+
+    return read

@@ -1,0 +1,154 @@
+"""Graph algorithms over an edge list ``(source, target)``.
+
+Every iteration is saved to the shared folder, which keeps plans short and survives the loss of executors. No
+step gathers all neighbours of a node, so hubs are safe.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from slotmill.functions.shipping import ship_with_tasks
+from slotmill.functions.sql_text import literal
+from slotmill.operators.evaluation import cached, materialize, materialize_measured
+from slotmill.operators.joins import BROADCAST_BYTES, BYTES_PER_ENTRY, skew_join
+
+ship_with_tasks(__name__)
+
+EDGES_PER_CONTRACTION = 2_000_000
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)``, where a component is named after its smallest node.
+
+    Each task first reduces its own edges to stars, which leaves at most one edge per node and task. The stars
+    are then merged by alternating large-star and small-star steps (Kiveris et al., "Connected Components in
+    MapReduce and Beyond", 2014), whose number grows with the logarithm of a chain's length.
+    """
+    stars = materialize(edges.select("source", "target").mapInArrow(_contract, "node string, parent string"))
+    links = stars.where("node != parent")
+    while not _is_star_forest(links):
+        links = materialize(_small_star(_large_star(links)))
+    nodes = stars.where("node = parent").union(links)
+    return nodes.groupBy("node").agg(F.expr("min(parent) AS component"))
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pending, size = [], 0
+    for batch in batches:
+        pending.append(batch)
+        size += batch.num_rows
+        if size >= EDGES_PER_CONTRACTION:
+            yield _stars(pa.Table.from_batches(pending))
+            pending, size = [], 0
+    if size:
+        yield _stars(pa.Table.from_batches(pending))
+
+
+def _stars(edges: pa.Table) -> pa.RecordBatch:
+    nodes = pc.unique(pa.chunked_array(edges["source"].chunks + edges["target"].chunks)).sort()
+    ends = np.stack([pc.index_in(column, nodes).to_numpy() for column in edges.columns])
+    parent = np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(grandparent := parent[parent], parent):
+            parent = grandparent
+        ends = parent[ends]
+    return pa.record_batch({"node": nodes, "parent": nodes.take(parent)})
+
+
+def _is_star_forest(links: DataFrame) -> bool:
+    """Whether no node has two parents, and none is both a child and a parent."""
+    roles = links.selectExpr("stack(2, node, parent, parent, parent) AS (node, parent)")
+    return not roles.groupBy("node").agg(F.expr("min(parent) != max(parent) AS torn")).where("torn").take(1)
+
+
+def _smallest_parents(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.expr("min(parent) AS smallest"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    above = _smallest_parents(links).withColumnRenamed("node", "parent")
+    return skew_join(links, above, ["parent"], "left").selectExpr("node", "coalesce(smallest, parent) AS parent").distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    joined = skew_join(links, _smallest_parents(links), ["node"])
+    return joined.selectExpr("if(parent = smallest, node, parent) AS node", "smallest AS parent").distinct()
+
+
+def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85, targets_per_row: int = 50_000) -> DataFrame:
+    """``(node, score, in_degree, out_degree)`` over the distinct edges between different nodes.
+
+    The adjacency lists are built and partitioned once, with a hub's list split over many rows. After that only
+    scores are shuffled. Whatever does not flow along an edge is spread evenly, so one sum per iteration, taken
+    while it is saved, replaces a pass over the nodes without outgoing edges.
+    """
+    edges = materialize(edges.where("source != target").selectExpr("source AS node", "target").distinct())
+    ends = edges.selectExpr("stack(2, node, true, target, false) AS (node, sends)")
+    degrees, graph = materialize_measured(
+        ends.groupBy("node").agg(F.expr("count_if(NOT sends) AS in_degree"), F.expr("count_if(sends) AS out_degree")),
+        nodes="greatest(count(*), 1)",
+        has_hubs=f"max(out_degree) > {targets_per_row}",
+    )
+    piece = F.expr(f"pmod(xxhash64(target), ceil(out_degree / {targets_per_row})) AS piece")
+    adjacency = (
+        skew_join(edges, degrees.select("node", "out_degree"), ["node"])
+        .groupBy("node", piece)
+        .agg(F.expr(f"{damping!r}D / max(out_degree) AS share"), F.expr("collect_list(target) AS targets"))
+    )
+    inflow, even_part = degrees.selectExpr("node", "0D AS inflow").limit(0), 1 / graph["nodes"]
+    with cached(adjacency):
+        for _ in range(iterations):
+            per_piece = inflow.selectExpr("*", "0L AS piece")
+            if graph["has_hubs"]:
+                per_piece = per_piece.union(inflow.join(adjacency.where("piece > 0").select("node", "piece"), "node"))
+            flows = adjacency.join(per_piece, ["node", "piece"], "left").selectExpr(
+                "explode(targets) AS node", f"share * ({even_part!r}D + coalesce(inflow, 0)) AS flow"
+            )
+            inflow, moved = materialize_measured(
+                flows.groupBy("node").agg(F.expr("sum(flow) AS inflow")), total="coalesce(sum(inflow), 0)"
+            )
+            even_part = (1 - moved["total"]) / graph["nodes"]
+    return degrees.join(inflow, "node", "left").selectExpr(
+        "node", f"{even_part!r}D + coalesce(inflow, 0) AS score", "in_degree", "out_degree"
+    )
+
+
+def time_respecting_reach(edges: DataFrame, origin: str) -> DataFrame:
+    """``(node, first_reached, min_hops)`` for nodes that trails from ``origin`` reach without going back in time.
+
+    Edges have a ``time``. After ``k`` iterations each node holds its earliest arrival within ``k`` hops. Arriving
+    earlier never closes an edge, so only nodes that just improved are followed, until none does.
+    """
+    onward = edges.where(f"target != source AND target != {literal(origin)}").select("source", "target", "time")
+    with cached(onward):
+        offers = onward.where(f"source = {literal(origin)}")
+        reached = onward.selectExpr("target AS node", "time AS first_reached", "0 AS min_hops").limit(0)
+        hops = 0
+        while True:
+            hops += 1
+            both = reached.union(offers.selectExpr("target", "time", str(hops)))
+            best, frontier_size = materialize_measured(
+                both.groupBy("node").agg(
+                    F.expr("min(first_reached) AS first_reached"),
+                    F.expr("min(min_hops) AS min_hops"),
+                    F.expr(f"NOT min(first_reached) <=> min(if(min_hops < {hops}, first_reached, NULL)) AS improved"),
+                ),
+                bytes=f"sum(if(improved, octet_length(node) + {BYTES_PER_ENTRY}, 0))",
+            )
+            reached = best.drop("improved")
+            if not frontier_size["bytes"]:
+                return reached
+            frontier = best.where("improved").selectExpr("node AS source", "first_reached")
+            if frontier_size["bytes"] <= BROADCAST_BYTES:
+                offers = onward.join(F.broadcast(frontier), "source")
+            else:
+                offers = skew_join(onward, frontier, ["source"])
+            offers = offers.where("time >= first_reached")

@@ -1,0 +1,33 @@
+"""Replay of a landed table as a stream, in arrival order."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from slotmill import files
+
+
+def even_slices(rows: DataFrame, order: str, slices: int) -> Column:
+    """A slice number that rises with the integer expression ``order`` and cuts the rows about evenly."""
+    shares = ", ".join(str(cut / slices) for cut in range(1, slices))
+    cuts = rows.agg(F.expr(f"percentile_approx({order}, array({shares}), 100)")).collect()[0][0] or []
+    return F.expr(" + ".join(["0", *(f"cast({order} > {cut} AS int)" for cut in cuts)]))
+
+
+def replay(rows: DataFrame, slice_no: Column, slices: int, folder: str) -> Iterator[str]:
+    """Deliver all rows, unchanged, into a feed folder slice by slice, yielding its path after each delivery.
+
+    ``slice_no`` runs from 0 to ``slices - 1``. A file stream promises no order among the files of one write, so
+    a consumer that needs order catches up between deliveries.
+    """
+    spark = rows.sparkSession
+    waiting, feed = f"{folder}/waiting", f"{folder}/feed"
+    rows.withColumn("slice", slice_no).write.partitionBy("slice").parquet(waiting)
+    files.make_folder(spark, feed)
+    for number in range(slices):
+        if files.exists(spark, f"{waiting}/slice={number}"):
+            files.move(spark, f"{waiting}/slice={number}", f"{feed}/{number}")
+        yield feed
