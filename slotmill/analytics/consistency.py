@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotmill.functions.fallbacks import with_fallback_parts
+from slotmill.functions.ids import recovered_ordinal
 from slotmill.functions.json_trees import canonical_json
 from slotmill.operators.evaluation import materialize, with_struct_fields
 from slotmill.operators.joins import skew_join
@@ -22,26 +23,31 @@ def _written_by_both(events: DataFrame, keys: list[str]) -> DataFrame:
     return counts.selectExpr("*", "least(live_rows, backfill_rows) AS surplus").where("surplus > 0")
 
 
-def surplus_live_rows(events: DataFrame) -> DataFrame:
-    """The live rows that repeat a backfilled event under another id, with the counts of their group.
+def paired_rows(events: DataFrame) -> DataFrame:
+    """The rows of events that are stored twice, live and backfilled, with ``is_live`` and their group's counts.
 
-    A transaction may really emit equal events, so each backfilled row accounts for one live row, smallest ids
-    first. Only transactions that both indexers wrote have their JSON compared.
+    A transaction may really emit equal events, so rows pair off one to one, smallest ids first. Only transactions
+    that both indexers wrote have their JSON compared.
     """
     shared = skew_join(events, _written_by_both(events, _SAME_KIND).select(*_SAME_KIND), _SAME_KIND, "left_semi")
     text = F.struct(canonical_json("event_data").alias("text"))
     contents = with_struct_fields(with_fallback_parts(shared), text).where("startswith(text, '{')")
     rows = materialize(contents.selectExpr(*_SAME_KIND, "coalesce(fallback_hex, text) AS content", "event_id", "slot"))
-    live = skew_join(rows.where("slot = 0"), _written_by_both(rows, _SAME_EVENT), _SAME_EVENT)
-    return top_per_group(live, _SAME_EVENT, ["event_id"], "surplus", "event_id").drop("place", "slot")
+    doubled = skew_join(rows, _written_by_both(rows, _SAME_EVENT), _SAME_EVENT).selectExpr("*", "slot = 0 AS is_live")
+    return top_per_group(doubled, [*_SAME_EVENT, "is_live"], ["event_id"], "surplus", "event_id").drop("place", "slot")
 
 
 def double_writes(events: DataFrame) -> DataFrame:
     """One row per event that is stored twice, with the ``surplus_ids`` that a clean-up would remove."""
-    groups = surplus_live_rows(events).groupBy(*_SAME_EVENT, "live_rows", "backfill_rows", "surplus")
+    groups = paired_rows(events).where("is_live").groupBy(*_SAME_EVENT, "live_rows", "backfill_rows", "surplus")
     return groups.agg(F.expr("sort_array(collect_list(event_id)) AS surplus_ids"))
 
 
+def unexplained_ids(events: DataFrame, ordinals: int = 1000) -> DataFrame:
+    """The rows whose id no ordinal below ``ordinals`` produces. A later run would store their events again."""
+    return events.where(F.isnull(recovered_ordinal(ordinals)))
+
+
 def id_divergence(backfill_events: DataFrame, live_events: DataFrame) -> DataFrame:
     """The log lines that the two indexers number differently, and that a shared store will hold twice."""
     line = ["signature", "log_index", "program_id", "event_name"]

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotmill.functions.times import utc_day
+
 # The health levels, and the message that is reported with each.
 HEALTHY, DEGRADED, UNHEALTHY = "healthy", "degraded", "unhealthy"
 MESSAGES = {
@@ -56,6 +58,23 @@ def run_health(operations: DataFrame, limits: HealthLimits = HealthLimits()) ->
     return rated.withColumn("message", F.expr(f"CASE status {messages} END"))
 
 
+def method_failures(operations: DataFrame) -> DataFrame:
+    """Calls to the node per method and UTC day, with how many failed and how many of those were throttled."""
+    calls = operations.where(CALL_COUNTERS["rpc_calls"]).select(
+        "op_id", "rpc_method", utc_day("op_time").alias("call_date"), "failed", F.expr(f"{IS_THROTTLED} AS throttled")
+    )
+    return (
+        calls.distinct()
+        .groupBy("rpc_method", "call_date")
+        .agg(
+            F.expr("count(*) AS calls"),
+            F.expr("count_if(failed) AS failures"),
+            F.expr("count_if(throttled) AS throttled"),
+            F.expr("count_if(failed) / count(*) AS failure_rate"),
+        )
+    )
+
+
 def write_health(health: DataFrame, folder: str) -> DataFrame:
     """Write each run's result as a JSON document with nested ``metrics``, and return them as read back."""
     metrics = F.struct(*CALL_COUNTERS, "failure_rate").alias("metrics")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from slotmill.functions.fallbacks import with_fallback_parts
 from slotmill.functions.json_trees import member_counts, paths_to
-from slotmill.functions.json_values import as_string, with_json
+from slotmill.functions.json_values import as_string, json_shape, with_json
 from slotmill.functions.sql_text import identifier, literal
 from slotmill.operators.evaluation import with_struct_fields
 
@@ -59,12 +59,18 @@ def mentions(events: DataFrame, value: str) -> DataFrame:
 
 
 def field_profile(events: DataFrame) -> DataFrame:
-    """Which members the decoded events of each name really have, of which JSON kinds, and in what period."""
-    decoded = with_fallback_parts(events).where("fallback_hex IS NULL")
-    members = decoded.select("event_name", "event_time", F.inline(member_counts("event_data")))
+    """Which members the decoded events of each name really have, of which JSON kinds, and in what period.
+
+    Events come in few shapes, so they are counted by shape first and each shape is walked once.
+    """
+    shapes = events.groupBy("event_name", json_shape("event_data").alias("event_data")).agg(
+        F.expr("count(*) AS events"), F.expr("min(event_time) AS first_time"), F.expr("max(event_time) AS last_time")
+    )
+    decoded = with_fallback_parts(shapes).where("fallback_hex IS NULL")
+    members = decoded.select("event_name", "events", "first_time", "last_time", F.inline(member_counts("event_data")))
     return members.groupBy("event_name", "field_path", "json_kind").agg(
-        F.expr("sum(value_count) AS value_count"),
-        F.expr("count(*) AS events"),
-        F.expr("min(event_time) AS first_time"),
-        F.expr("max(event_time) AS last_time"),
+        F.expr("sum(value_count * events) AS value_count"),
+        F.expr("sum(events) AS events"),
+        F.expr("min(first_time) AS first_time"),
+        F.expr("max(last_time) AS last_time"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotmill.catalog.idl import definitions, parse_files
+from slotmill.catalog.idl import IDL_SUFFIX, definitions, parse_files
 from slotmill.functions.base58 import is_address
 from slotmill.functions.ids import discriminator, prefixed_name
 from slotmill.operators.evaluation import small_frame
@@ -34,34 +34,35 @@ def prefix_entries(settings: DataFrame) -> DataFrame:
 
 
 def configured_programs(idl_files: DataFrame, settings: DataFrame) -> DataFrame:
-    """One row per program with an IDL in force or a prefix entry. The last entry for a program wins."""
-    idls = parse_files(idl_files).where("program_id IS NOT NULL").drop("types")
+    """One row per program with an IDL in force or a prefix entry. The last entry for a program wins.
+
+    Each IDL file that is not loadable has a row too, with a null ``program_id``.
+    """
+    idls = parse_files(idl_files.where(f"endswith(file_name, '{IDL_SUFFIX}')")).drop("types")
     return (
         idls.unionByName(prefix_entries(settings), allowMissingColumns=True)
-        .groupBy("program_id")
+        .groupBy("program_id", F.expr("if(program_id IS NULL, file_name, NULL) AS broken_file"))
         .agg(
             F.expr(f"coalesce(max_by(prefix, entry_order), '{DEFAULT_PREFIX}') AS prefix"),
-            F.expr("max(file_name) AS file_name"),
-            F.expr("max_by(definitions, file_name) AS definitions"),
+            F.expr("count(file_name) > 0 AS has_idl"),
+            F.expr("to_json(max_by(definitions, file_name)) AS definitions_json"),
             F.expr("max_by(types_json, file_name) AS types_json"),
         )
     )
 
 
-def with_status(programs: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add ``status``: ``active``, or why the program cannot be backfilled."""
-    owners = accounts.selectExpr("address AS program_id", "owner_id")
-    status = F.when(~is_address("program_id"), "invalid_id").otherwise(
-        F.expr(f"""CASE WHEN owner_id IS NULL THEN 'no_account'
-                        WHEN owner_id = '{SYSTEM_OWNER}' THEN 'not_a_program' ELSE 'active' END""")
-    )
-    return programs.join(owners, "program_id", "left").withColumn("status", status).drop("owner_id")
+def status() -> Column:
+    """``active``, or why a program cannot be backfilled, from its ``program_id`` and its account's ``owner_id``."""
+    by_owner = f"""CASE WHEN owner_id IS NULL THEN 'no_account'
+                        WHEN owner_id = '{SYSTEM_OWNER}' THEN 'not_a_program' ELSE 'active' END"""
+    return F.when(is_address("program_id"), F.expr(by_owner)).otherwise("invalid_id").alias("status")
 
 
 def roster(idl_files: DataFrame, settings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every configured program with its prefix, whether it has an IDL, and its status."""
-    programs = configured_programs(idl_files, settings)
-    return with_status(programs.selectExpr("program_id", "prefix", "file_name IS NOT NULL AS has_idl"), accounts)
+    programs = configured_programs(idl_files, settings).where("program_id IS NOT NULL")
+    owned = programs.join(accounts.selectExpr("address AS program_id", "owner_id"), "program_id", "left")
+    return owned.select("program_id", "prefix", "has_idl", status())
 
 
 def event_listing(idl_files: DataFrame, settings: DataFrame) -> DataFrame:

@@ -13,12 +13,12 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotmill.catalog.idl import IDL_SUFFIX, parse_files
 from slotmill.catalog.layout import Layout
-from slotmill.catalog.programs import DEFAULT_PREFIX, configured_programs, prefix_settings, with_status
+from slotmill.catalog.programs import DEFAULT_PREFIX, configured_programs, prefix_settings, status
 from slotmill.functions.base58 import ADDRESS_BYTES, count_bytes
 from slotmill.functions.ids import DISCRIMINATOR_BYTES, EVENT_NAMESPACE
-from slotmill.operators.evaluation import run_together, small_frame
+from slotmill.functions.sql_text import is_one_of
+from slotmill.operators.evaluation import small_frame
 
 log = logging.getLogger(__name__)
 
@@ -81,11 +81,7 @@ class Catalog:
     definitions: tuple[Definition, ...] = ()
 
     def __post_init__(self) -> None:
-        if len(self.programs) > MAX_PROGRAMS or len(self.definitions) > MAX_DEFINITIONS:
-            raise ValueError(
-                f"One job takes at most {MAX_PROGRAMS} programs and {MAX_DEFINITIONS} event definitions;"
-                " split the IDL folder between several jobs."
-            )
+        _check_size(len(self.definitions), MAX_DEFINITIONS, "event definitions")
 
     @classmethod
     def load(cls, idl_files: DataFrame, prefixes: DataFrame | str = "") -> Catalog:
@@ -93,23 +89,18 @@ class Catalog:
 
         ``prefixes`` is a list like ``id:prefix,id:prefix``, or a table of such lists (``setting_no, mappings``).
         """
-        spark = idl_files.sparkSession
-        settings = prefix_settings(spark, prefixes) if isinstance(prefixes, str) else prefixes
-        broken = parse_files(idl_files).where(f"program_id IS NULL AND endswith(file_name, '{IDL_SUFFIX}')")
-        configured = configured_programs(idl_files, settings)
-        skipped, rows = run_together(
-            spark, [lambda: broken.select("file_name").take(MAX_PROGRAMS), lambda: configured.take(MAX_PROGRAMS + 1)]
-        )
-        for file in skipped:
-            log.warning("Skipping %s: not a loadable IDL", file.file_name)
+        settings = prefix_settings(idl_files.sparkSession, prefixes) if isinstance(prefixes, str) else prefixes
+        rows = configured_programs(idl_files, settings).take(MAX_PROGRAMS + 1)
+        _check_size(len(rows), MAX_PROGRAMS, "programs")
+        for name in sorted(row.broken_file for row in rows if row.program_id is None):
+            log.warning("Skipping %s: not a loadable IDL", name)
         programs, definitions = [], []
-        for row in sorted(rows, key=lambda row: row.program_id):
-            program = Program(row.program_id, row.prefix, has_idl=row.file_name is not None)
-            programs.append(program)
+        for row in sorted((row for row in rows if row.program_id is not None), key=lambda row: row.program_id):
+            programs.append(Program(row.program_id, row.prefix, row.has_idl))
             types = json.loads(row.types_json or "null") or ()
-            for event in row.definitions or ():
-                fields = [(field.name, json.loads(field.type)) for field in event.fields]
-                definitions.append(Definition(program, event.definition_name, Layout.from_idl(fields, types)))
+            for event in json.loads(row.definitions_json or "[]"):
+                fields = [(field["name"], json.loads(field["type"])) for field in event["fields"]]
+                definitions.append(Definition(programs[-1], event["definition_name"], Layout.from_idl(fields, types)))
         return cls(tuple(programs), tuple(definitions))
 
     @property
@@ -162,12 +153,14 @@ class Catalog:
 
     def active(self, accounts: DataFrame) -> Catalog:
         """The programs that exist on the chain. The others are logged with the reason and skipped."""
-        configured = small_frame(accounts.sparkSession, zip(self.program_ids), "program_id string")
-        statuses = with_status(configured, accounts.where(F.col("address").isin(self.program_ids))).collect()
-        for program_id, status in statuses:
-            if status != "active":
-                log.warning("Skipping program %s: %s", program_id, status)
-        return self.only([program_id for program_id, status in statuses if status == "active"])
+        found = accounts.where(is_one_of("address", self.program_ids)).select("address", "owner_id")
+        owners = dict.fromkeys(self.program_ids) | dict(found.collect())
+        configured = small_frame(accounts.sparkSession, owners.items(), "program_id string, owner_id string")
+        statuses = configured.select("program_id", status()).collect()
+        for row in statuses:
+            if row.status != "active":
+                log.warning("Skipping program %s: %s", row.program_id, row.status)
+        return self.only([row.program_id for row in statuses if row.status == "active"])
 
     def frame(self, spark: SparkSession, broadcast: bool = True) -> DataFrame:
         """One row per definition. ``MAX_DEFINITIONS`` bounds its size, so it is safe to broadcast."""
@@ -190,3 +183,8 @@ class Catalog:
             (d.discriminator, d.program_id, d.name, d.event_name, len(d.layout.root.fields), d.layout_key)
             for d in self.definitions
         ]
+
+
+def _check_size(size: int, limit: int, what: str) -> None:
+    if size > limit:
+        raise ValueError(f"One job takes at most {limit} {what}; split the IDL folder between several jobs.")

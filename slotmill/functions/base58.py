@@ -101,7 +101,7 @@ def _leading_zeros(rows: np.ndarray) -> np.ndarray:
 
 
 def _is_base58_sql(text: str) -> str:
-    return rf"{text} RLIKE r'^[1-9A-HJ-NP-Za-km-z]*+\z'"
+    return rf"{text} RLIKE r'^[{ALPHABET}]*+\z'"
 
 
 @cache

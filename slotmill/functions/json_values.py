@@ -6,11 +6,18 @@ whole JSON value, and a member counts only if it is of the expected kind.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotmill.functions.sql_text import literal
 
+# The tokens of JSON. Letters and digits are listed first because Java matches such a class fastest.
+_STRING = rf'"(?:[{string.ascii_letters}{string.digits} _]++|[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{{XDigit}}{{4}})*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_NEXT_VALUE = rf'\G((?:[\[\]{{}}:, \t\r\naeflnrstu]++|(?<!:){_STRING}\s*+:)*+)(?:(?=(")){_STRING}|{_NUMBER})'
+
 
 def with_json(
     rows: DataFrame, text: str, shape: str = "variant", name: str = "doc", only_if: str = "true"
@@ -61,6 +68,14 @@ def as_amount(value: str, digits: int = 20) -> Column:
     return F.expr(f"try_cast({text} AS decimal(38,0))")
 
 
+def json_shape(text: Column | str) -> Column:
+    """JSON text with every string value turned into ``"0"`` and every number into ``0``.
+
+    Keys and nesting stay. Only well-formed tokens are replaced, so text that is not JSON does not become it.
+    """
+    return F.regexp_replace(text, _NEXT_VALUE, r"$1 $2\0$2 ")
+
+
 def json_document(members: Column, nested_name: str, nested_text: Column | str) -> Column:
     """One JSON object of a struct's members, nulls kept, plus one member that is JSON text already."""
     plain = F.to_json(members, {"ignoreNullFields": "false"})

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import string
+
 from slotmill.functions.ids import DISCRIMINATOR_BYTES
 
+# Java looks listed characters up in a table, which is several times faster than testing ranges.
+_ALPHANUMERIC = string.ascii_letters + string.digits
+_ID = f"[{_ALPHANUMERIC}]++"
+
 # The line formats that the chain's runtime prints.
 DATA_MARK = "Program data:"
-CALL_OPENED = r"^Program ([A-Za-z0-9]++) invoke \[[0-9]++\]\z"
-CALL_SUCCEEDED = r"^Program [A-Za-z0-9]++ success\z"
-CALL_FAILED = r"^Program [A-Za-z0-9]++ failed: "
-CALL_COST = r"^Program ([A-Za-z0-9]++) consumed ([0-9]{1,18}) of [0-9]{1,18} compute units\z"
+CALL_OPENED = rf"^Program {_ID} invoke \[[0-9]++\]\z"
+CALL_SUCCEEDED = rf"^Program {_ID} success\z"
+CALL_FAILED = rf"^Program {_ID} failed: "
+CALL_COST = rf"^Program {_ID} consumed [0-9]{{1,18}} of [0-9]{{1,18}} compute units\z"
 
 # Spark's own base64 decoder forgives blanks, missing padding and stray bits, so strictness is checked here:
 # padding may only follow a character whose spare bits are zero.
-_BASE64 = r"[A-Za-z0-9+/]*+(?:(?<=[AQgw])==|(?<=[AEIMQUYcgkosw048])=)?"
+_BASE64 = f"[{_ALPHANUMERIC}+/]*+(?:(?<=[AQgw])==|(?<=[AEIMQUYcgkosw048])=)?"
 DATA_LINE = rf"^{DATA_MARK} \p{{IsWhite_Space}}*+({_BASE64})\p{{IsWhite_Space}}*+\z"
 
 
@@ -38,11 +44,10 @@ def payloads_sql(logs: str) -> str:
     A payload is a data line in strict base64 that is long enough to hold a discriminator. Working inside the
     row drops all other lines before any shuffle, and is allowed on streams.
     """
-    texts = f"""transform({logs}, (line, i) -> if(
-        startswith(line, '{DATA_MARK}'), named_struct('i', i, 'text', {encoded_data_sql("line")}), NULL))"""
-    decoded = f"""transform(
-        filter({texts}, t -> octet_length(t.text) % 4 = 0),
-        t -> named_struct('i', t.i, 'bytes', unbase64(t.text)))"""
+    padded = f"greatest(1, octet_length({encoded_data_sql('line')})) % 4 = 0"
+    decoded = f"""transform({logs}, (line, i) -> if(
+        startswith(line, '{DATA_MARK}') AND {padded},
+        named_struct('i', i, 'bytes', unbase64(substring(line, {len(DATA_MARK) + 2}))), NULL))"""
     return f"""transform(
         filter({decoded}, b -> length(b.bytes) >= {DISCRIMINATOR_BYTES}),
         b -> named_struct(

@@ -15,7 +15,7 @@ FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_RFC3339 = rf"^(\d{{4}}-\d\d-\d\dT{_CLOCK}:[0-5]\d(?:\.\d{{1,9}})?)(?:Z|[+-]{_CLOCK})\z"
+_RFC3339 = rf"^\d{{4}}-\d\d-\d\dT{_CLOCK}:[0-5]\d(?:\.\d{{1,9}})?(?:Z|[+-]{_CLOCK})\z"
 
 
 def instant_sql(moment: datetime) -> str:
@@ -59,9 +59,10 @@ def parse_rfc3339(text: str) -> Column:
 
     The offset is applied by arithmetic because Spark's parser stops at 18 hours and the format allows 23:59.
     """
-    wall_clock = f"try_cast(concat(regexp_extract({text}, r'{_RFC3339}', 1), 'Z') AS timestamp)"
+    as_if_utc = f"if(endswith({text}, 'Z'), {text}, concat(left({text}, length({text}) - 6), 'Z'))"
+    wall_clock = f"try_cast({as_if_utc} AS timestamp)"
     sign = f"if(substring({text}, -6, 1) = '-', -1, 1)"
     minutes = f"try_cast(substring({text}, -5, 2) AS bigint) * 60 + try_cast(right({text}, 2) AS bigint)"
     micros = f"unix_micros({wall_clock}) - if(endswith({text}, 'Z'), 0, {sign} * ({minutes})) * 60000000"
     in_range = f"{micros} BETWEEN {FIRST_SECOND * 10**6} AND {(LAST_SECOND + 1) * 10**6 - 1}"
-    return F.expr(f"timestamp_micros(if({in_range}, {micros}, NULL))")
+    return F.expr(f"timestamp_micros(if({text} RLIKE r'{_RFC3339}' AND {in_range}, {micros}, NULL))")

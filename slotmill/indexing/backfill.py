@@ -17,6 +17,7 @@ from slotmill.indexing.listings import by_signature, listed_pairs, newest_per_pr
 from slotmill.indexing.numbering import backfill_matches
 from slotmill.indexing.transactions import transactions, unreadable
 from slotmill.operators.evaluation import run_together, small_frame
+from slotmill.operators.joins import without_keys
 from slotmill.operators.ranking import first_per_key
 from slotmill.sinks.table import Table
 from slotmill.sinks.targets import EventTarget, open_target
@@ -36,7 +37,8 @@ class Backfill:
 
     ``limit`` restricts it to each program's newest signatures. With ``single_program``, a transaction that
     several programs list is handled for the smallest one only, as indexers that scan program by program do;
-    that loses the others' events. ``run_time`` stands in for missing block times.
+    that loses the others' events. Transactions whose signature is in ``heard`` are left to the live indexer,
+    which may have stored them under other ids. ``run_time`` stands in for missing block times.
     """
 
     catalog: Catalog
@@ -45,6 +47,7 @@ class Backfill:
     run_time: datetime = field(default_factory=lambda: datetime.now(timezone.utc))
     limit: int | None = None
     single_program: bool = False
+    heard: DataFrame | None = None
     refuse_negatives: bool = False
 
     def __post_init__(self) -> None:
@@ -127,7 +130,10 @@ class Backfill:
 
     def _taken(self) -> DataFrame:
         own = of_programs(self.listings, self.catalog.program_ids)
-        return own if self.limit is None else newest_per_program(own, self.limit)
+        taken = own if self.limit is None else newest_per_program(own, self.limit)
+        if self.heard is None:
+            return taken
+        return without_keys(listed_pairs(taken), self.heard.select("signature").distinct(), ["signature"])
 
     def _decoded(self, matches: DataFrame) -> DataFrame:
         return with_event_data(matches, self.catalog, instant(self.run_time), self.refuse_negatives)

@@ -24,10 +24,10 @@ def _mark(kind: str, program: str = "NULL", cost: str = "NULL") -> str:
 
 def _marks_sql(with_costs: bool) -> str:
     """The lines that concern calls. Cheap tests of how a line ends spare most of them the patterns."""
-    cost = _mark("cost", *(f"regexp_extract(line, r'{CALL_COST}', {group})" for group in (1, 2)))
+    program, units = "split_part(line, ' ', 2)", "split_part(line, ' ', 4)"
+    cost = _mark("cost", program, units)
     return f"""array_compact(transform(logs, (line, i) -> CASE
-        WHEN endswith(line, ']') AND line RLIKE r'{CALL_OPENED}'
-            THEN {_mark("open", f"regexp_extract(line, r'{CALL_OPENED}', 1)")}
+        WHEN endswith(line, ']') AND line RLIKE r'{CALL_OPENED}' THEN {_mark("open", program)}
         WHEN endswith(line, 'success') AND line RLIKE r'{CALL_SUCCEEDED}' THEN {_mark("success")}
         WHEN {with_costs} AND endswith(line, 'units') AND line RLIKE r'{CALL_COST}' THEN {cost}
         WHEN contains(line, ' failed: ') AND line RLIKE r'{CALL_FAILED}' THEN {_mark("failure")} END))"""

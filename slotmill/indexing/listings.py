@@ -11,7 +11,7 @@ from slotmill.functions.base58 import SIGNATURE_BYTES, byte_length, is_base58, i
 from slotmill.functions.sql_text import is_one_of
 from slotmill.functions.times import block_timestamp
 from slotmill.indexing.transactions import readable_signatures
-from slotmill.operators.joins import skew_join
+from slotmill.operators.joins import skew_join, without_keys
 from slotmill.operators.ranking import first_per_key, top_per_group
 
 
@@ -43,9 +43,7 @@ def by_signature(listings: DataFrame) -> DataFrame:
 def pending(listings: DataFrame, documents: DataFrame, events: DataFrame) -> DataFrame:
     """:func:`by_signature` for signatures that have neither a readable document nor a stored event."""
     done = readable_signatures(documents).union(events.select("signature")).distinct()
-    # An anti join would be pushed below the grouping, where repeated listings of one signature are still apart.
-    marked = by_signature(listings).join(done.withColumn("done", F.lit(True)), "signature", "left")
-    return marked.where("done IS NULL").drop("done")
+    return without_keys(by_signature(listings), done, ["signature"])
 
 
 def with_verdict(rows: DataFrame) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotmill.analytics.consistency import paired_rows
 from slotmill.catalog.registry import Catalog
 from slotmill.decoding.events import decode
 from slotmill.functions.fallbacks import with_fallback_parts
@@ -50,7 +53,7 @@ def redecode_fallbacks(store: EventStore, catalog: Catalog) -> DataFrame:
 
     Returns every fallback with its ``outcome``: ``repaired``, ``still_failing`` or ``no_definition``.
     """
-    is_hex = r"fallback_hex RLIKE r'^[0-9a-fA-F]*+\z' AND length(fallback_hex) % 2 = 0"
+    is_hex = rf"fallback_hex RLIKE r'^[{string.hexdigits}]*+\z' AND length(fallback_hex) % 2 = 0"
     fallbacks = (
         with_fallback_parts(store.read())
         .where("fallback_hex IS NOT NULL")
@@ -101,3 +104,16 @@ def rename_prefix(store: EventStore, old: str, new: str, ordinals: int = 1000) -
         "event_name AS new_event_name",
         "outcome",
     )
+
+
+def remove_double_writes(store: EventStore) -> DataFrame:
+    """Remove live rows that repeat a backfilled event under another id, and return them.
+
+    The backfilled rows that accounted for them get the origin ``both``, so that a second run does not set them
+    against further live rows.
+    """
+    stored = store.read()
+    doubles = materialize(paired_rows(stored.where(f"origin != '{BOTH}'")))
+    removed, kept = doubles.where("is_live"), doubles.where("NOT is_live")
+    store.update(stored.join(kept, "event_id", "left_semi").withColumn("origin", F.lit(BOTH)), removed)
+    return removed.select("event_id", "signature", "program_id", "event_name")

@@ -7,98 +7,99 @@ position, fields after a string or an option are found too. All kinds of payload
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotmill.functions.binary import flag_sql, integer_sql
-from slotmill.operators.evaluation import materialize_measured
+from slotmill.functions.binary import integer_sql
+from slotmill.operators.evaluation import materialize, measured
 from slotmill.operators.joins import skew_join
 
 _KIND = ["emitter", "discriminator"]
 # Some bodies are cut or overlong, so a type needs most votes, not all.
 _MOST, _SOME = 0.9, 0.1
-_LEFT = "(length(body) + 1 - at)"
-_PRESENT = flag_sql("body", "at")
-
-
-@dataclass(frozen=True)
-class _Candidate:
-    """An IDL type, the aggregate that says whether the payloads vote for it, and how many bytes it takes."""
-
+_LIST_ITEMS = {"bytes": 1, "vec<u16>": 2, "vec<u32>": 4, "vec<u64>": 8, "vec<pubkey>": 32}
+
+
+def _looks(skip: int) -> dict[str, str]:
+    """What the bytes look like at the read position, or one byte on, behind an option's tag."""
+    content = f"cast(substring(rest, {skip + 5}, count_{skip}) AS string)"
+    key = f"substring(rest, {skip + 1}, 32)"
+    return {
+        f"count_{skip}": f"cast(least({integer_sql('rest', str(skip + 1), 4)}, length(rest)) AS int)",
+        f"utf8_{skip}": f"length(rest) >= {skip + 4} + count_{skip} AND is_valid_utf8({content})",
+        f"text_{skip}": rf"utf8_{skip} AND NOT contains({content}, '\0')",
+        # Keys look random, while 32 bytes of numbers and lengths have runs of padding.
+        f"key_{skip}": f"length(rest) >= {skip + 32} AND NOT (contains({key}, X'000000') OR contains({key}, X'FFFFFF'))",
+    }
+
+
+_LOOKS = {
+    "tag": integer_sql("rest", "1", 1),
+    "head": "hex(substring(rest, 1, 8))",
+    "unread": "length(rest)",
+    **_looks(0),
+    **_looks(1),
+}
+
+# Each vote becomes the share of a kind's payloads for which its condition holds.
+_VOTES = {
+    "text": "text_0",
+    "long_text": "text_0 AND count_0 >= 2",
+    "absent": "tag = 0",
+    "absent_and_last": "tag = 0 AND unread = 1",
+    "present": "tag = 1",
+    "present_text": "tag = 1 AND text_1",
+    "present_long_text": "tag = 1 AND text_1 AND count_1 >= 2",
+    "key": "key_0",
+    "present_key": "tag = 1 AND key_1",
+    "counts": "count_0 > 0",
+    **{f"list_of_{size}": f"unread = 4 + {size}L * count_0" for size in _LIST_ITEMS.values()},
+    **{f"present_{size}": f"tag = 1 AND unread = {1 + size}" for size in (2, 4, 8)},
+    **{f"room_{size}": f"unread >= {size}" for size in (1, 2, 4, 8)},
+    **{f"negative_{size}": f"substring(head, {2 * size - 1}, 2) = 'FF' AND tag != 255" for size in (1, 2, 4, 8)},
+    **{f"used_{place}": f"substring(head, {2 * place + 1}, 2) NOT IN ('00', 'FF', '')" for place in range(8)},
+}
+
+
+class _Candidate(NamedTuple):
     idl_type: str
     elected: str
     width: str
 
 
-def _share(condition: str) -> str:
-    return f"count_if({condition}) / count(*)"
-
-
-def _count(at: str) -> str:
-    return f"cast(least({integer_sql('body', at, 4)}, length(body)) AS int)"
-
-
-def _filled(offset: int) -> str:
-    return _share(f"substring(body, at + {offset}, 1) NOT IN (X'00', X'FF', X'')")
-
-
-def _integer(size: int) -> list[_Candidate]:
+def _integers(size: int) -> list[_Candidate]:
     """In little-endian numbers each byte is used less often than the one before; a rise starts another field."""
-    falling = [f"{_filled(offset)} <= {_filled(offset - 1)} + {_SOME}" for offset in range(1, size)]
-    elected = " AND ".join([f"{_share(f'{_LEFT} >= {size}')} >= {_MOST if size > 1 else _SOME}", *falling])
-    negative = _share(f"substring(body, at + {size - 1}, 1) = X'FF' AND substring(body, at, 1) != X'FF'")
+    falling = [f"used_{place} <= used_{place - 1} + {_SOME}" for place in range(1, size)]
+    elected = " AND ".join([f"room_{size} >= {_MOST if size > 1 else _SOME}", *falling])
     return [
-        _Candidate(f"i{8 * size}", f"{elected} AND {negative} >= {_SOME}", str(size)),
+        _Candidate(f"i{8 * size}", f"{elected} AND negative_{size} >= {_SOME}", str(size)),
         _Candidate(f"u{8 * size}", elected, str(size)),
     ]
 
 
-def _plain(idl_type: str, fits: str, width: str, telling: str = "true") -> _Candidate:
-    return _Candidate(idl_type, f"{_share(fits)} >= {_MOST} AND {_share(f'{fits} AND {telling}')} >= {_SOME}", width)
-
+def _option(item: str, fitting: str, telling: str, width: object) -> _Candidate:
+    return _Candidate(f"option<{item}>", f"{fitting} >= {_MOST} AND {telling} >= {_SOME}", f"1 + if(tag = 0, 0, {width})")
 
-def _optional(idl_type: str, fits: str, width: str, telling: str = "true", absent: str = "true") -> _Candidate:
-    either = f"({_LEFT} >= 1 AND if({_PRESENT}, {fits}, {absent}))"
-    marked = f"substring(body, at, 1) = X'01' AND {telling}"
-    return _plain(f"option<{idl_type}>", either, f"if({_PRESENT}, 1 + {width}, 1)", marked)
 
-
-def _text(skip: int) -> tuple[str, str, str]:
-    size = f"size_{skip}"
-    content = f"cast(substring(body, at + {skip + 4}, {size}) AS string)"
-    readable = rf"{_LEFT} >= {skip + 4} + {size} AND is_valid_utf8({content}) AND NOT contains({content}, '\0')"
-    return f"({readable})", f"if(is_valid_utf8({content}), 4 + {size}, NULL)", f"{size} >= 2"
-
-
-def _key(skip: int) -> str:
-    """Keys look random, while 32 bytes of numbers and lengths have runs of padding."""
-    key = f"substring(body, at + {skip}, 32)"
-    padded = " OR ".join(f"contains({key}, X'{run}')" for run in ("000000", "FFFFFF"))
-    return f"({_LEFT} >= {skip + 32} AND NOT ({padded}))"
-
-
-def _candidates() -> list[_Candidate]:
-    """From the most telling type to the least. The first that is elected wins."""
-    random_start = " AND ".join(f"{_filled(offset)} >= 0.8" for offset in range(4))
-    return [
-        _plain("string", *_text(0)),
-        _optional("string", *_text(1)),
-        _optional("pubkey", _key(1), "32"),
-        _Candidate("pubkey", f"{_share(_key(0))} >= {_MOST} AND {random_start}", "32"),
-        _plain("bytes", f"({_LEFT} = 4 + size_0)", "4 + size_0", "size_0 > 0"),
-        *(
-            _plain(f"vec<{item}>", f"({_LEFT} = 4 + {size}L * size_0)", f"4 + {size}L * size_0", "size_0 > 0")
-            for item, size in (("u16", 2), ("u32", 4), ("u64", 8), ("pubkey", 32))
-        ),
-        *(_optional(f"u{8 * size}", f"{_LEFT} = {1 + size}", str(size), absent=f"{_LEFT} = 1") for size in (8, 4, 2)),
-        *_integer(8),
-        *_integer(4),
-        _plain("bool", "substring(body, at, 1) IN (X'00', X'01')", "1", _PRESENT),
-        *_integer(2),
-        *_integer(1),
-    ]
+# From the most telling type to the least. The first that is elected wins.
+_CANDIDATES = [
+    _Candidate("string", f"text >= {_MOST} AND long_text >= {_SOME}", "if(utf8_0, 4 + count_0, NULL)"),
+    _option("string", "absent + present_text", "present_long_text", "if(utf8_1, 4 + count_1, NULL)"),
+    _option("pubkey", "absent + present_key", "present_key", 32),
+    _Candidate("pubkey", f"key >= {_MOST} AND least(used_0, used_1, used_2, used_3) >= 0.75", "32"),
+    *(
+        _Candidate(name, f"list_of_{size} >= {_MOST} AND counts >= {_SOME}", f"4 + {size}L * count_0")
+        for name, size in _LIST_ITEMS.items()
+    ),
+    *(_option(f"u{8 * size}", f"absent_and_last + present_{size}", f"present_{size}", size) for size in (8, 4, 2)),
+    *_integers(8),
+    *_integers(4),
+    _Candidate("bool", f"absent + present >= {_MOST} AND present >= {_SOME}", "1"),
+    *_integers(2),
+    *_integers(1),
+]
 
 
 def propose_layouts(payloads: DataFrame, min_payloads: int = 5, max_fields: int = 32) -> DataFrame:
@@ -106,27 +107,29 @@ def propose_layouts(payloads: DataFrame, min_payloads: int = 5, max_fields: int
 
     The types can go straight into :meth:`Catalog.register`. ``decodable`` counts the payloads that they decode.
     """
-    candidates = _candidates()
-    election = " ".join(f"WHEN {candidate.elected} THEN '{candidate.idl_type}'" for candidate in candidates)
-    widths = " ".join(f"WHEN '{candidate.idl_type}' THEN {candidate.width}" for candidate in candidates)
-    frequent = payloads.groupBy(*_KIND).count().where(f"count >= {min_payloads}")
-    rows = skew_join(payloads, frequent, _KIND, "left_semi").selectExpr(
-        *_KIND, "body", "1 AS at", "cast(array() AS array<string>) AS field_types", "true AS open"
-    )
+    votes = [F.expr(f"avg(int(({condition}) IS TRUE)) AS {name}") for name, condition in _VOTES.items()]
+    election = " ".join(f"WHEN {candidate.elected} THEN '{candidate.idl_type}'" for candidate in _CANDIDATES)
+    widths = " ".join(f"WHEN '{candidate.idl_type}' THEN {candidate.width}" for candidate in _CANDIDATES)
+    # A payload's position is kept as its unread rest, which is null once the payload has stopped fitting.
+    rows = payloads.selectExpr(*_KIND, "body AS rest", "cast(array() AS array<string>) AS field_types", "true AS open")
     for _ in range(max_fields):
-        sized = rows.selectExpr("*", f"{_count('at')} AS size_0", f"{_count('at + 1')} AS size_1")
-        rows, state = materialize_measured(sized, unread=f"count_if(open AND {_LEFT} > 0)")
-        if not state["unread"]:
+        rows, state = measured(
+            materialize,
+            rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in _LOOKS.items())),
+            unfinished="count_if(open AND unread > 0)",
+        )
+        if not state["unfinished"]:
             break
-        winners = rows.where("open AND at IS NOT NULL").groupBy(*_KIND).agg(F.expr(f"CASE {election} END AS winner"))
-        moved = skew_join(rows, winners, _KIND, "left").selectExpr("*", f"at + CASE winner {widths} ELSE 0 END AS next")
-        rows = moved.selectExpr(
+        shares = rows.where("open AND rest IS NOT NULL").groupBy(*_KIND).agg(F.expr("count(*) AS voters"), *votes)
+        winners = shares.where(f"voters >= {min_payloads}").selectExpr(*_KIND, f"CASE {election} END AS winner")
+        sized = skew_join(rows, winners, _KIND, "left").withColumn("width", F.expr(f"CASE winner {widths} ELSE 0 END"))
+        rows = sized.selectExpr(
             *_KIND,
-            "body",
-            "if(next <= length(body) + 1, cast(next AS int), NULL) AS at",
+            "if(width <= unread, substring(rest, int(width) + 1), NULL) AS rest",
             "if(winner IS NULL, field_types, array_append(field_types, winner)) AS field_types",
             "winner IS NOT NULL AS open",
         )
-    return rows.groupBy(*_KIND, "field_types").agg(
-        F.expr("count(*) AS payloads"), F.expr(f"count_if({_LEFT} = 0) AS decodable")
+    proposals = rows.groupBy(*_KIND, "field_types").agg(
+        F.expr("count(*) AS payloads"), F.expr("count_if(length(rest) = 0) AS decodable")
     )
+    return proposals.where(f"payloads >= {min_payloads}")

@@ -13,19 +13,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from slotmill.session import shared_folder
+from slotmill.session import scratch_folder, shared_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows into the shared folder. This cuts their lineage and survives the loss of any executor."""
+    """Compute rows into a table in the shared folder, and return that table.
+
+    This cuts their lineage and survives the loss of any executor. Later steps see the table's true size and read
+    only the columns they need.
+    """
+    folder = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """A lighter :func:`materialize` for tight loops.
+
+    It keeps the plan's size estimate, so a loop must not join the result to itself: the estimate would be squared
+    in every iteration, until planning stalls.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
-    """:func:`materialize`, and evaluate SQL aggregates over the rows in the same pass."""
+def measured(save: Callable[[DataFrame], DataFrame], rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
+    """Save rows with :func:`materialize` or :func:`checkpoint`, evaluating SQL aggregates in the same pass."""
     observation = Observation()
-    saved = materialize(rows.observe(observation, *[F.expr(f"{sql} AS {name}") for name, sql in measures.items()]))
+    saved = save(rows.observe(observation, *[F.expr(f"{sql} AS {name}") for name, sql in measures.items()]))
     return saved, observation.get
 
 

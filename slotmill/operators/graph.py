@@ -7,21 +7,24 @@ step gathers all neighbours of a node, so hubs are safe.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotmill.functions.shipping import ship_with_tasks
 from slotmill.functions.sql_text import literal
-from slotmill.operators.evaluation import cached, materialize, materialize_measured
+from slotmill.operators.evaluation import cached, checkpoint, materialize, measured
 from slotmill.operators.joins import BROADCAST_BYTES, BYTES_PER_ENTRY, skew_join
+from slotmill.session import overridden
 
 ship_with_tasks(__name__)
 
 EDGES_PER_CONTRACTION = 2_000_000
+EDGES_PER_TASK = (50_000, 2_000_000)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -83,44 +86,59 @@ def _small_star(links: DataFrame) -> DataFrame:
     return joined.selectExpr("if(parent = smallest, node, parent) AS node", "smallest AS parent").distinct()
 
 
-def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85, targets_per_row: int = 50_000) -> DataFrame:
+def page_rank(
+    edges: DataFrame, iterations: int = 20, damping: float = 0.85, targets_per_row: int = 50_000
+) -> DataFrame:
     """``(node, score, in_degree, out_degree)`` over the distinct edges between different nodes.
 
     The adjacency lists are built and partitioned once, with a hub's list split over many rows. After that only
     scores are shuffled. Whatever does not flow along an edge is spread evenly, so one sum per iteration, taken
     while it is saved, replaces a pass over the nodes without outgoing edges.
     """
-    edges = materialize(edges.where("source != target").selectExpr("source AS node", "target").distinct())
-    ends = edges.selectExpr("stack(2, node, true, target, false) AS (node, sends)")
-    degrees, graph = materialize_measured(
-        ends.groupBy("node").agg(F.expr("count_if(NOT sends) AS in_degree"), F.expr("count_if(sends) AS out_degree")),
+    edges = materialize(edges.where("source != target").select("source", "target").distinct())
+    ends = edges.selectExpr("stack(2, source, true, target, false) AS (node, sends)")
+    degrees = ends.groupBy("node").agg(F.expr("count_if(NOT sends) AS in_degree"), F.expr("count_if(sends) AS out_degree"))
+    # Numbers are far cheaper to shuffle and compare than names. Saving them makes them stable.
+    nodes, graph = measured(
+        materialize,
+        degrees.withColumn("id", F.monotonically_increasing_id()),
         nodes="greatest(count(*), 1)",
+        edges="coalesce(sum(out_degree), 0)",
         has_hubs=f"max(out_degree) > {targets_per_row}",
     )
-    piece = F.expr(f"pmod(xxhash64(target), ceil(out_degree / {targets_per_row})) AS piece")
-    adjacency = (
-        skew_join(edges, degrees.select("node", "out_degree"), ["node"])
-        .groupBy("node", piece)
-        .agg(F.expr(f"{damping!r}D / max(out_degree) AS share"), F.expr("collect_list(target) AS targets"))
+    sources = skew_join(edges, nodes.selectExpr("node AS source", "id", "out_degree"), ["source"])
+    adjacency = materialize(
+        skew_join(sources, nodes.selectExpr("node AS target", "id AS target_id"), ["target"])
+        .groupBy("id", F.expr(f"pmod(xxhash64(target_id), ceil(out_degree / {targets_per_row})) AS piece"))
+        .agg(F.expr(f"{damping!r}D / max(out_degree) AS share"), F.expr("collect_list(target_id) AS targets"))
     )
-    inflow, even_part = degrees.selectExpr("node", "0D AS inflow").limit(0), 1 / graph["nodes"]
-    with cached(adjacency):
+    piece_key = ["id", "piece"] if graph["has_hubs"] else ["id"]
+    inflow, even_part = nodes.selectExpr("id", "0D AS inflow").limit(0), 1 / graph["nodes"]
+    with _fixed_partitioning(edges.sparkSession, graph["edges"]), cached(adjacency.repartition(*piece_key)) as lists:
         for _ in range(iterations):
-            per_piece = inflow.selectExpr("*", "0L AS piece")
             if graph["has_hubs"]:
-                per_piece = per_piece.union(inflow.join(adjacency.where("piece > 0").select("node", "piece"), "node"))
-            flows = adjacency.join(per_piece, ["node", "piece"], "left").selectExpr(
-                "explode(targets) AS node", f"share * ({even_part!r}D + coalesce(inflow, 0)) AS flow"
+                further_pieces = inflow.join(lists.where("piece > 0").select(*piece_key), "id")
+                inflow = inflow.selectExpr("*", "0L AS piece").union(further_pieces)
+            flows = lists.join(inflow.hint("shuffle_hash"), piece_key, "left").selectExpr(
+                "explode(targets) AS id", f"share * ({even_part!r}D + coalesce(inflow, 0)) AS flow"
             )
-            inflow, moved = materialize_measured(
-                flows.groupBy("node").agg(F.expr("sum(flow) AS inflow")), total="coalesce(sum(inflow), 0)"
+            inflow, moved = measured(
+                checkpoint, flows.groupBy("id").agg(F.expr("sum(flow) AS inflow")), total="coalesce(sum(inflow), 0)"
             )
             even_part = (1 - moved["total"]) / graph["nodes"]
-    return degrees.join(inflow, "node", "left").selectExpr(
+    return nodes.join(inflow, "id", "left").selectExpr(
         "node", f"{even_part!r}D + coalesce(inflow, 0) AS score", "in_degree", "out_degree"
     )
 
 
+def _fixed_partitioning(spark: SparkSession, edges: int) -> AbstractContextManager[None]:
+    """Without adaptive execution a checkpoint remembers its partitioning, which saves a shuffle per iteration."""
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fewest, most = (2 + edges // size for size in reversed(EDGES_PER_TASK))
+    settings = {"spark.sql.shuffle.partitions": str(max(fewest, min(most, usual))), "spark.sql.adaptive.enabled": "false"}
+    return overridden(spark, settings)
+
+
 def time_respecting_reach(edges: DataFrame, origin: str) -> DataFrame:
     """``(node, first_reached, min_hops)`` for nodes that trails from ``origin`` reach without going back in time.
 
@@ -135,7 +153,8 @@ def time_respecting_reach(edges: DataFrame, origin: str) -> DataFrame:
         while True:
             hops += 1
             both = reached.union(offers.selectExpr("target", "time", str(hops)))
-            best, frontier_size = materialize_measured(
+            best, frontier_size = measured(
+                checkpoint,
                 both.groupBy("node").agg(
                     F.expr("min(first_reached) AS first_reached"),
                     F.expr("min(min_hops) AS min_hops"),

@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+LARGE_TABLE_BYTES = 1 << 30
 BROADCAST_BYTES = 64 << 20
+# What a broadcast hash table needs for each key, beyond the key itself.
 BYTES_PER_ENTRY = 48
 
 
@@ -23,20 +25,30 @@ def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def is_large(table: DataFrame) -> bool:
+    """Whether a table's files are big enough that avoiding its shuffle is worth an extra pass over a batch."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) > LARGE_TABLE_BYTES
+
+
 def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose keys occur in ``batch``, which should be cached or cheap to read.
+    """Shrink a large table, ahead of a join, to the keys in ``batch``, which should be cached or cheap to read.
 
-    The batch's keys are measured first. If they are small they are broadcast, so the table is scanned but
-    never shuffled; otherwise this is an ordinary shuffled semi join.
+    The batch's keys are measured first. If they are small they are broadcast, so the table is scanned but never
+    shuffled. In any other case the table comes back whole.
     """
+    if not is_large(table):
+        return table
     wanted = batch.select(*keys)
     width = " + ".join(f"coalesce(octet_length(cast({key} AS string)), 0)" for key in keys)
     size = wanted.agg(F.expr(f"coalesce(sum({width} + {BYTES_PER_ENTRY}), 0)")).collect()[0][0]
-    if size <= BROADCAST_BYTES:
-        return table.join(F.broadcast(wanted), list(keys), "left_semi")
-    return skew_join(table, wanted.distinct(), keys, "left_semi")
+    return table.join(F.broadcast(wanted), list(keys), "left_semi") if size <= BROADCAST_BYTES else table
 
 
-def absent(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``batch``, which should be cached, whose keys a large table does not hold yet."""
-    return batch.join(narrowed(table.select(*keys), batch, keys), list(keys), "left_anti")
+def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys are not in ``known``, which holds each key once.
+
+    The optimizer would push an anti join below any grouping of ``rows``, to where the copies of a hot key have
+    not been combined yet. An outer join stays in place, and reuses that grouping's partitioning.
+    """
+    marked = rows.join(known.selectExpr(*keys, "true AS _known"), list(keys), "left")
+    return marked.where("_known IS NULL").drop("_known")

@@ -12,6 +12,7 @@ from slotmill.plans.shared import (
     TRANSACTIONS_CTE,
     backfill_of,
     loaded_store,
+    new_store,
     with_data,
     with_provenance,
 )
@@ -61,6 +62,14 @@ def backfill_resume(spark: SparkSession, folder: str) -> DataFrame:
     return with_provenance(reopened.read())
 
 
+def backfill_missed_by_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Index just the listed transactions that the live feed never reported, so that none is stored twice."""
+    data = Dataset(spark, folder)
+    store, backfill = new_store(data), backfill_of(data, data.catalog(), heard=data.read("log_notifications"))
+    backfill.run(store)
+    return with_data(store.read())
+
+
 def backfill_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The closing report of :func:`backfill_latest`: signatures and events per program and in total."""
     data = Dataset(spark, folder)

@@ -61,7 +61,8 @@ def live_topic_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """Index the feed with the queue on, and return the published records as a consumer reads them."""
     data = Dataset(spark, folder)
     topics = TopicFolder(spark, scratch_folder(spark, "topics")).create()
-    _index_feed(data, LiveIndexer(data.catalog().valid(), new_store(data), publish=topics.publish))
+    indexer = LiveIndexer(data.catalog().valid(), new_store(data), publish=topics.publish)
+    indexer.start(data.stream("log_notifications"), Schedule(scratch_folder(spark, "progress"))).awaitTermination()
     records = split_fallbacks(parse_records(topics.records()))
     return records.selectExpr("topic", "record_key", "program_id", "event_data", "time_text AS sent_at")
 

@@ -16,12 +16,19 @@ from slotmill.plans.shared import EVENTS_CTE, backfill_of, loaded_store, new_sto
 from slotmill.session import scratch_folder
 from slotmill.sinks.database import Database
 from slotmill.sinks.documents import export_events, import_events
-from slotmill.sinks.store import EventStore
+from slotmill.sinks.store import BOTH, EventStore
+from slotmill.sources.schemas import EVENT_HEADER
 from slotmill.sources.tables import Dataset
 from slotmill.streaming.live import LiveIndexer
 
 DATABASE_SETTING = "spark.slotmill.database.url"
 
+_STORE_DAYS = """
+SELECT event_date, count(*) AS events, count(DISTINCT signature) AS transactions, count_if(slot = 0) AS live_events,
+       min(nullif(slot, 0)) AS min_slot, max(nullif(slot, 0)) AS max_slot,
+       min(event_time) AS first_time, max(event_time) AS last_time
+FROM {store} GROUP BY event_date"""
+
 
 def init_event_store(spark: SparkSession, folder: str) -> DataFrame:
     """Create a store and load the existing events, twice over, then describe its days in SQL."""
@@ -29,11 +36,7 @@ def init_event_store(spark: SparkSession, folder: str) -> DataFrame:
     for _ in range(2):
         EventStore(spark, path).create().load(Dataset(spark, folder).read("stored_events"))
     EventStore(spark, path, view).create()
-    return spark.sql(f"""
-        SELECT event_date, count(*) AS events, count(DISTINCT signature) AS transactions,
-               count_if(slot = 0) AS live_events, min(nullif(slot, 0)) AS min_slot, max(nullif(slot, 0)) AS max_slot,
-               min(event_time) AS first_time, max(event_time) AS last_time
-        FROM {view} GROUP BY event_date""")
+    return spark.sql(_STORE_DAYS.format(store=view))
 
 
 STORE_DAYS_SQL = f"""
@@ -114,6 +117,28 @@ def store_double_writes(spark: SparkSession, folder: str) -> DataFrame:
     return consistency.double_writes(Dataset(spark, folder).read("stored_events"))
 
 
+def remove_double_writes(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove the live copy of each event that both indexers stored, and return the cleaned store."""
+    store = loaded_store(Dataset(spark, folder))
+    maintenance.remove_double_writes(store)
+    return store.read().selectExpr(*EVENT_HEADER, f"origin = '{BOTH}' AS had_live_copy")
+
+
+def unexplained_event_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored events whose id does not follow from their signature and name."""
+    return consistency.unexplained_ids(Dataset(spark, folder).read("stored_events")).select(*EVENT_HEADER)
+
+
+def compact_event_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Compact a store whose live and backfilled rows were written apart, and describe its days afterwards."""
+    data = Dataset(spark, folder)
+    store = new_store(data)
+    for written_together in ("slot = 0", "slot != 0"):
+        store.load(data.read("stored_events").where(written_together))
+    store.compact()
+    return spark.sql(_STORE_DAYS, store=store.read())
+
+
 def event_id_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """The events to which the live indexer and a backfill would give different ids."""
     data = Dataset(spark, folder)

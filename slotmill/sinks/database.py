@@ -60,28 +60,30 @@ class Database:
         A row is refused if its id is not hex or its data is no JSON object, since it would fail its whole
         transaction. Rows that a lost task had committed count as already there.
         """
+        return materialize(self._delivery(events))
+
+    def insert(self, rows: DataFrame, complete: Transform = lambda rows: rows) -> int:
+        """Deliver events and return how many were new, so that an indexer can use this as its store."""
+        inserted, refused = self._delivery(complete(rows)).agg(F.sum("inserted"), F.sum("refused")).collect()[0]
+        if refused:
+            log.warning("%d events were refused: their id is not hex or their data is no JSON object", refused)
+        return inserted or 0
+
+    def _delivery(self, events: DataFrame) -> DataFrame:
         rows = with_json(events, "event_data", "struct<>").select(
             *("event_id", "slot", "signature", "program_id", "event_name", "event_data"),
             to_rfc3339("event_time").alias("time_text"),
-            F.expr(r"doc IS NOT NULL AND event_id RLIKE r'^(?:[0-9a-f]{2})++\z' AS sound"),
+            F.expr(r"doc IS NOT NULL AND event_id RLIKE r'^(?:[0123456789abcdef]{2})++\z' AS sound"),
         )
         counts = rows.repartition(self.connections, "event_id").mapInArrow(
             partial(_write, self.backend), "event_name string, offered bigint, sound bigint, inserted bigint"
         )
-        report = counts.groupBy("event_name").agg(
+        return counts.groupBy("event_name").agg(
             F.expr("sum(offered) AS offered"),
             F.expr("sum(inserted) AS inserted"),
             F.expr("sum(sound - inserted) AS already_there"),
             F.expr("sum(offered - sound) AS refused"),
         )
-        return materialize(report)
-
-    def insert(self, rows: DataFrame, complete: Transform = lambda rows: rows) -> int:
-        """Deliver events and return how many were new, so that an indexer can use this as its store."""
-        inserted, refused = self.deliver(complete(rows)).agg(F.sum("inserted"), F.sum("refused")).first()
-        if refused:
-            log.warning("%d events were refused: their id is not hex or their data is no JSON object", refused)
-        return inserted or 0
 
 
 def _write(backend: Backend, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotmill.functions.json_trees import canonical_json
-from slotmill.functions.json_values import json_document
-from slotmill.functions.times import parse_rfc3339, to_rfc3339, utc_day
-from slotmill.operators.evaluation import cached
+from slotmill.functions.json_values import json_document, with_json
+from slotmill.functions.times import to_rfc3339, utc_day
 from slotmill.sinks.table import Table, appending
 from slotmill.sources.schemas import STORED_EVENTS
 
@@ -38,7 +37,7 @@ class DocumentStore(Table):
             "program_id",
             "event_name",
             F.expr("data AS event_data"),
-            parse_rfc3339("timestamp").alias("event_time"),
+            F.expr("cast(timestamp AS timestamp) AS event_time"),
             F.expr("timestamp AS time_text"),
         )
 
@@ -66,15 +65,12 @@ def export_events(events: DataFrame, folder: str, quarantine: str) -> int:
     """Write each event that is not there yet as a document. Rows whose data is no JSON object are quarantined."""
     spark = events.sparkSession
     rejects = Table(spark, quarantine, f"{STORED_EVENTS}, reason string", keys=["event_id"]).create()
-    checked = events.withColumn("_text", canonical_json("event_data")).selectExpr(
-        "* EXCEPT (event_data, _text)",
-        "if(startswith(_text, '{'), _text, event_data) AS event_data",
-        "if(startswith(_text, '{'), NULL, 'not_an_object') AS reason",
-    )
-    with cached(checked):
-        exported = _exchange(spark, folder).create().insert(checked.where("reason IS NULL"))
-        rejects.insert(checked.where("reason IS NOT NULL"))
-    return exported
+    checked = with_json(events, "event_data", "struct<>")
+    rejects.insert(checked.where("doc IS NULL").withColumn("reason", F.lit("not_an_object")))
+    # A number beyond the range of a double has no normal form; such data keeps its own, on one line.
+    one_line = F.coalesce(canonical_json("event_data"), F.translate("event_data", "\r\n", "  "))
+    documents = _exchange(spark, folder).create()
+    return documents.insert(checked.where("doc IS NOT NULL"), lambda new: new.withColumn("event_data", one_line))
 
 
 def import_events(spark: SparkSession, folder: str) -> DataFrame:

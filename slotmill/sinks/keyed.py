@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotmill import files
 from slotmill.operators.evaluation import cached
-from slotmill.operators.joins import narrowed
+from slotmill.operators.joins import is_large, narrowed
 from slotmill.operators.ranking import first_per_key
 from slotmill.sinks.table import appending
 
@@ -38,9 +39,16 @@ class KeyedTable:
         """The current row of every key."""
         return self._latest(self._changes())
 
-    def rows_before(self, batch_id: int, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows as they stood before a batch, for the ``keys`` that occur in that cached batch."""
-        return self._latest(narrowed(self._changes().where(f"batch_id < {batch_id}"), batch, keys))
+    @contextmanager
+    def with_earlier_rows(self, changes: DataFrame, batch_id: int, keys: Sequence[str]) -> Iterator[DataFrame]:
+        """``changes`` and the rows as they stood before the batch, told apart by the column ``changed``.
+
+        Earlier rows whose ``keys`` are not among the changes may be left out.
+        """
+        earlier = self._changes().where(f"batch_id < {batch_id}")
+        with cached(changes) if is_large(earlier) else nullcontext():
+            known = self._latest(narrowed(earlier, changes, keys)).withColumn("changed", F.lit(False))
+            yield changes.withColumn("changed", F.lit(True)).unionByName(known, allowMissingColumns=True)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace rows by key. This has the signature of a ``foreachBatch`` sink."""
@@ -52,13 +60,9 @@ class KeyedTable:
 
     def accumulate(self, changes: DataFrame, batch_id: int, **combine: str) -> None:
         """Fold a batch's partial results into the table. ``combine`` names an SQL aggregate for each column."""
-        if batch_id == 0:
-            self.upsert(changes, batch_id)
-            return
-        with cached(changes):
-            both = changes.unionByName(self.rows_before(batch_id, changes, self.keys))
-            totals = [F.expr(f"{aggregate}({column}) AS {column}") for column, aggregate in combine.items()]
-            self.upsert(both.groupBy(*self.keys).agg(*totals), batch_id)
+        totals = [F.expr(f"{aggregate}({name}) AS {name}") for name, aggregate in {**combine, "changed": "max"}.items()]
+        with self.with_earlier_rows(changes, batch_id, self.keys) as rows:
+            self.upsert(rows.groupBy(*self.keys).agg(*totals).where("changed").drop("changed"), batch_id)
 
     def _changes(self) -> DataFrame:
         epochs = sorted(map(int, files.subfolders(self.spark, self.path)))[-2:]

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from slotmill import files
 from slotmill.functions.times import utc_day
-from slotmill.operators.evaluation import cached
 from slotmill.operators.joins import narrowed
 from slotmill.sinks.table import Table, appending
 from slotmill.sources.schemas import EVENT_COLUMNS, STORED_EVENTS
@@ -60,22 +59,24 @@ class EventStore(Table):
     def update(self, upserts: DataFrame, removed_ids: DataFrame | None = None) -> None:
         """Insert or replace rows by ``event_id`` and drop ``removed_ids``, all at once or not at all.
 
-        Only days that lose or gain a row are rewritten. Both inputs are read twice, so they should be cheap.
+        Only days that lose or gain a row are rewritten. The inputs are read several times, so save them first.
         """
         upserts, stored = _dated(upserts), self.read()
         touched = upserts.select("event_id", "event_date")
         if removed_ids is not None:
             touched = touched.unionByName(removed_ids.select("event_id"), allowMissingColumns=True)
-        with cached(touched):
-            days = _days(narrowed(stored, touched, self.keys).select("event_id", "event_date").union(touched))
-            kept = stored.where(_on_days(days)).join(touched, self.keys, "left_anti")
-            self._replace_days(days, kept.unionByName(upserts))
+        losing = narrowed(stored, touched, self.keys).join(touched, self.keys, "left_semi")
+        days = _days(losing.select("event_id", "event_date").union(touched))
+        kept = stored.where(_on_days(days)).join(touched, self.keys, "left_anti")
+        self._replace_days(days, kept.unionByName(upserts))
 
-    def compact(self, max_files: int = 1) -> list[str]:
-        """Rewrite the days that small writes have left in more than ``max_files`` files, and return them."""
+    def compact(self, small_file_bytes: int = 8 << 20) -> list[str]:
+        """Rewrite the days that small writes have left in several, mostly small files, and return them."""
         stored = self.read()
-        counts = stored.groupBy("event_date").agg(F.expr("count(DISTINCT _metadata.file_path) AS files"))
-        days = _days(counts.where(f"files > {max_files}"))
+        sizes = stored.select("event_date", "_metadata.file_path", "_metadata.file_size").distinct()
+        small = f"count_if(file_size < {small_file_bytes})"
+        verdicts = sizes.groupBy("event_date").agg(F.expr(f"{small} > greatest(1, count(*) / 2) AS scattered"))
+        days = _days(verdicts.where("scattered"))
         self._replace_days(days, stored.where(_on_days(days)))
         return days
 

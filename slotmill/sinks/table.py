@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from slotmill import files
 from slotmill.operators.evaluation import cached
-from slotmill.operators.joins import absent
+from slotmill.operators.joins import is_large, narrowed, without_keys
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -60,8 +61,9 @@ class Table:
         """
         if not files.has_data(self.spark, self.path):
             return self.append(complete(rows))
-        with cached(rows) as batch:
-            return self.append(complete(absent(batch, self.read(), self.keys)))
+        known = self.read().select(*self.keys)
+        with cached(rows) if is_large(known) else nullcontext():
+            return self.append(complete(without_keys(rows, narrowed(known, rows, self.keys), self.keys)))
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> int:
         """Add a micro-batch whose keys no other batch has. Only a replayed batch is compared with the table."""

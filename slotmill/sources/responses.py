@@ -83,7 +83,8 @@ class ResponseLanding:
 
     def ingest(self, responses: DataFrame) -> None:
         """Land responses that are not here yet. Each text is parsed once for both tables."""
-        with cached(parse_responses(responses)) as parsed:
+        bad_text = F.expr(f"if({_USABLE}, NULL, response_text)")
+        with cached(parse_responses(responses).withColumn("response_text", bad_text)) as parsed:
             self.transactions.insert(parsed.where(_USABLE))
             self.quarantine.insert(parsed.where(f"NOT {_USABLE}").selectExpr(*_OUTCOME, "response_text"))
 

@@ -14,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 from slotmill.analytics.health import CALL_COUNTERS, HEALTHY, IS_THROTTLED, HealthLimits
 from slotmill.functions.fallbacks import with_fallback_parts
 from slotmill.functions.times import period_start
-from slotmill.operators.evaluation import cached
 from slotmill.sinks.keyed import KeyedTable
 from slotmill.streaming.runner import Schedule, start, start_distinct
 
@@ -87,19 +86,13 @@ class HealthAlerts(KeyedTable):
     def _rate_batch(self, operations: DataFrame, batch_id: int) -> None:
         """Rate the batch's runs again from their first changed hour. The window sees one row per hour."""
         hourly = operations.groupBy("run_id", period_start("op_time", timedelta(hours=1)).alias("hour_start")).agg(
-            F.expr("true AS changed"),
-            *(F.expr(f"count_if({rule}) AS hour_{name}") for name, rule in CALL_COUNTERS.items()),
+            *(F.expr(f"count_if({rule}) AS hour_{name}") for name, rule in CALL_COUNTERS.items())
         )
         in_order = Window.partitionBy("run_id").orderBy("hour_start")
-        with cached(hourly):
-            known = self.rows_before(batch_id, hourly, ["run_id"])
-            hours = (
-                hourly.unionByName(known, allowMissingColumns=True)
-                .groupBy(*self.keys)
-                .agg(
-                    F.expr("max(changed) AS changed"),
-                    *(F.expr(f"sum(hour_{name}) AS hour_{name}") for name in CALL_COUNTERS),
-                )
+        with self.with_earlier_rows(hourly, batch_id, ["run_id"]) as rows:
+            hours = rows.groupBy(*self.keys).agg(
+                F.expr("max(changed) AS changed"),
+                *(F.expr(f"sum(hour_{name}) AS hour_{name}") for name in CALL_COUNTERS),
             )
             rated = (
                 hours.withColumns({name: F.sum(f"hour_{name}").over(in_order) for name in CALL_COUNTERS})

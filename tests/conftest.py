@@ -6,6 +6,23 @@ from pathlib import Path
 import pytest
 
 from slotmill.session import build_session
+from tests.awkward import write_awkward_dataset
+from tests.brute_force import Chain
+from tests.samples import write_dataset
+
+
+def pytest_addoption(parser):
+    parser.addoption(
+        "--datasets",
+        default="awkward",
+        help="Where to run the plans, separated by commas: awkward (sf0.01 plus hostile rows), empty, "
+        "or any folder under TEST_DATA_DIR.",
+    )
+
+
+def pytest_generate_tests(metafunc):
+    if "chain" in metafunc.fixturenames:
+        metafunc.parametrize("chain", metafunc.config.getoption("datasets").split(","), indirect=True, scope="session")
 
 
 @pytest.fixture(scope="session")
@@ -30,3 +47,15 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def chain(request, data_root, tmp_path_factory) -> Chain:
+    base, folder = Chain(str(data_root / "sf0.01")), tmp_path_factory.mktemp("dataset")
+    if request.param == "awkward":
+        write_awkward_dataset(base, folder)
+    elif request.param == "empty":
+        write_dataset(base, folder, keep=("idl_files", "prefix_settings", "program_accounts"))
+    else:
+        folder = data_root / request.param
+    return Chain(str(folder))

@@ -86,6 +86,11 @@ def backfill_resume(chain):
     return chain.after_inserting(chain.backfill())
 
 
+def backfill_missed_by_feed(chain):
+    heard = {row["signature"] for row in chain.notifications}
+    return [event[:8] for event in chain.backfill() if event.signature not in heard]
+
+
 def backfill_run_summary(chain):
     return chain.summary(1000)
 
@@ -241,7 +246,7 @@ def external_database_sink(chain):
         yield name, len(offered), len(sound), 0, len(offered) - len(sound)
 
 
-def store_double_writes(chain):
+def _double_writes(chain):
     def key(row):
         content = row["data"]["hex"] if is_fallback(row["data"]) else dumps(row["data"])
         return row["signature"], row["program_id"], row["event_name"], content
@@ -249,7 +254,22 @@ def store_double_writes(chain):
     for same, group in grouped((row for row in chain.stored if isinstance(row["data"], dict)), key):
         live = sorted(row["event_id"] for row in group if row["slot"] == 0)
         if surplus := min(len(live), len(group) - len(live)):
-            yield *same, len(live), len(group) - len(live), surplus, live[:surplus]
+            yield same, live, sorted(row["event_id"] for row in group if row["slot"] != 0), surplus
+
+
+def store_double_writes(chain):
+    return [(*same, len(live), len(other), n, live[:n]) for same, live, other, n in _double_writes(chain)]
+
+
+def remove_double_writes(chain):
+    copies = {kept: copy for _, live, other, _ in _double_writes(chain) for kept, copy in zip(other, live)}
+    removed = set(copies.values())
+    return [(*row[:6], row[0] in copies) for row in chain.after_inserting([]) if row[0] not in removed]
+
+
+def unexplained_event_ids(chain):
+    stored = chain.after_inserting([])
+    return [row[:6] for row in stored if all(event_id(row[2], n, row[4]) != row[0] for n in range(1000))]
 
 
 def event_id_divergence(chain):

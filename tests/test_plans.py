@@ -4,7 +4,6 @@ import pytest
 
 from slotmill.plans import activity, backfills, catalogs, live, logs, monitors, operations, reads, upkeep
 from tests import expected
-from tests.brute_force import Chain
 from tests.comparing import assert_same, run_sql
 
 STATED_IN_SQL = {
@@ -28,6 +27,8 @@ STATED_IN_SQL = {
     operations.indexer_health: operations.INDEXER_HEALTH_SQL,
     operations.live_coverage_gaps: operations.LIVE_COVERAGE_GAPS_SQL,
     operations.live_delivery_lag: operations.LIVE_DELIVERY_LAG_SQL,
+    operations.rpc_method_failures: operations.RPC_METHOD_FAILURES_SQL,
+    operations.stored_fallback_causes: operations.STORED_FALLBACK_CAUSES_SQL,
     operations.transaction_failures: operations.TRANSACTION_FAILURES_SQL,
     reads.amount_numeric_filter: reads.AMOUNT_NUMERIC_FILTER_SQL,
     reads.amount_text_filter: reads.AMOUNT_TEXT_FILTER_SQL,
@@ -37,6 +38,7 @@ STATED_IN_SQL = {
     reads.events_by_slot_range: reads.EVENTS_BY_SLOT_RANGE_SQL,
     reads.recent_events: reads.RECENT_EVENTS_SQL,
     reads.signature_exists: reads.SIGNATURE_EXISTS_SQL,
+    upkeep.compact_event_store: upkeep.STORE_DAYS_SQL,
     upkeep.init_event_store: upkeep.STORE_DAYS_SQL,
     upkeep.repair_live_slots: upkeep.REPAIRED_SLOTS_SQL,
     upkeep.topic_store_reconcile: upkeep.QUEUE_FINDINGS_SQL,
@@ -49,13 +51,6 @@ BY_BRUTE_FORCE = [
 ]
 
 
-@pytest.fixture(scope="module", params=["sf0.1", "odd"])
-def chain(request, data_root):
-    if not (data_root / request.param).is_dir():
-        pytest.skip(f"There is no dataset {request.param}")
-    return Chain(str(data_root / request.param))
-
-
 @pytest.mark.parametrize("plan", STATED_IN_SQL, ids=lambda plan: plan.__name__)
 def test_plan_agrees_with_its_sql(spark, chain, plan):
     result, stated = plan(spark, chain.folder), run_sql(chain.folder, STATED_IN_SQL[plan])
