@@ -9,8 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+NOMINAL_SLOT_MICROS = 400_000
 # About 27 minutes of slots; the rate of slots hardly drifts within that.
 SLOTS_PER_KNOT = 4096
+STRETCHES_PER_KNOT = 32
 MAX_KNOTS = 16_384
 
 
@@ -24,14 +26,21 @@ class ChainClock:
     def fit(cls, events: DataFrame, slots_per_knot: int = SLOTS_PER_KNOT, max_knots: int = MAX_KNOTS) -> ChainClock:
         """Learn from all rows with a real slot.
 
-        A row whose block time was missing carries a later time, so each range of slots is represented by its
-        earliest row. Ranges are widened until there are at most ``max_knots``. Knots that still contradict
-        their neighbours are dropped by keeping the longest rising sequence.
+        A row whose block time was missing carries a later time, so each short stretch of slots is represented
+        by its earliest row. Of the stretches in one range, the median by lateness becomes a knot. Ranges are
+        widened until there are at most ``max_knots``. Knots that still contradict their neighbours are dropped
+        by keeping the longest rising sequence.
         """
-        dated = events.where("slot > 0").selectExpr("unix_micros(event_time) AS micros", "slot")
+        dated = events.where("slot > 0").selectExpr(
+            "slot", "unix_micros(event_time) AS micros", f"micros - slot * {NOMINAL_SLOT_MICROS}D AS lateness"
+        )
         while True:
-            earliest = dated.groupBy(F.expr(f"slot div {slots_per_knot}")).agg(F.expr("min(struct(micros, slot)) AS knot"))
-            knots = earliest.select("knot.*").take(max_knots + 1)
+            stretches = dated.groupBy(F.expr(f"slot div {max(1, slots_per_knot // STRETCHES_PER_KNOT)} AS stretch"))
+            earliest = stretches.agg(F.expr("min(struct(lateness, micros, slot)) AS point"))
+            medians = earliest.groupBy(F.expr(f"stretch div {STRETCHES_PER_KNOT}")).agg(
+                F.expr("sort_array(collect_list(point))[(count(*) - 1) div 2] AS knot")
+            )
+            knots = medians.select("knot.micros", "knot.slot").take(max_knots + 1)
             if len(knots) <= max_knots:
                 return cls(_longest_rising(sorted(map(tuple, knots), key=lambda knot: knot[1])))
             slots_per_knot *= 8

@@ -48,3 +48,9 @@ def run_sql(folder, sql: str) -> duckdb.DuckDBPyRelation:
     for table in BY_TABLE:
         connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
     return connection.sql(sql)
+
+
+def final_plan(frame) -> str:
+    """The physical plan as it was in the end, after running it."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
