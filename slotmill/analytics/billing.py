@@ -17,7 +17,10 @@ def status_history(events: DataFrame, event_name: str) -> DataFrame:
     """Each plan's periods of unchanged status, with ``valid_from``, ``valid_to`` and ``is_current``."""
     named = events.where(F.col("event_name") == event_name)
     changes = with_json(named, "event_data", "struct<plan: variant, status: struct<variant: variant>>").select(
-        as_string("doc.plan").alias("plan_id"), as_string("doc.status.variant").alias("status"), "event_time", "event_id"
+        as_string("doc.plan").alias("plan_id"),
+        as_string("doc.status.variant").alias("status"),
+        "event_time",
+        "event_id",
     )
     runs = number_runs(changes.dropna(), ["plan_id"], ["event_time", "event_id"], "status", operator.eq)
     periods = runs.groupBy("plan_id", "run_no", "status").agg(

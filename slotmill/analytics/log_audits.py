@@ -18,7 +18,9 @@ from slotmill.indexing.transactions import payloads, transactions
 def data_line_outcomes(documents: DataFrame, catalog: Catalog) -> DataFrame:
     """Count every data line once, by whether it became an event or the first reason why it did not."""
     data_lines = f"filter(logs, line -> startswith(line, '{DATA_MARK}'))"
-    lines = transactions(documents, lines=data_lines).selectExpr("signature", "err", "posexplode(lines) AS (place, line)")
+    lines = transactions(documents, lines=data_lines).selectExpr(
+        "signature", "err", "posexplode(lines) AS (place, line)"
+    )
     text = encoded_data_sql("line")
     strict = f"(octet_length(text) % 4 = 0 AND (text != '' OR line RLIKE r'{DATA_LINE}'))"
     read = lines.selectExpr("*", f"{text} AS text").selectExpr("*", f"unbase64(if({strict}, text, NULL)) AS bytes")

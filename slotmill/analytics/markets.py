@@ -24,7 +24,9 @@ def swaps(events: DataFrame) -> DataFrame:
         as_amount("doc.base_amount").alias("base_amount"),
         as_amount("doc.quote_amount").alias("quote_amount"),
     )
-    read = with_struct_fields(parsed, members).where("pool IS NOT NULL AND base_amount > 0 AND quote_amount IS NOT NULL")
+    read = with_struct_fields(parsed, members).where(
+        "pool IS NOT NULL AND base_amount > 0 AND quote_amount IS NOT NULL"
+    )
     return read.selectExpr("* EXCEPT (doc, event_data)", "double(quote_amount) / double(base_amount) AS price")
 
 
@@ -37,8 +39,12 @@ def feed_updates(events: DataFrame, event_name: str) -> DataFrame:
         as_amount("doc.price", digits=19).alias("digits"),
         as_long("doc.exponent").alias("exponent"),
     )
-    read = with_struct_fields(parsed, members).where("pool IS NOT NULL AND digits > 0 AND exponent BETWEEN -128 AND 127")
-    return read.selectExpr("* EXCEPT (doc, event_data, digits, exponent)", "double(concat(digits, 'E', exponent)) AS price")
+    read = with_struct_fields(parsed, members).where(
+        "pool IS NOT NULL AND digits > 0 AND exponent BETWEEN -128 AND 127"
+    )
+    return read.selectExpr(
+        "* EXCEPT (doc, event_data, digits, exponent)", "double(concat(digits, 'E', exponent)) AS price"
+    )
 
 
 def candles(swaps: DataFrame, length: timedelta = timedelta(hours=1)) -> DataFrame:

@@ -53,7 +53,9 @@ def daily_balances(transfers: DataFrame) -> DataFrame:
     days = legs.groupBy("program_id", "wallet", "event_date").agg(
         F.expr("sum(if(pays, 0, amount)) AS received"), F.expr("sum(if(pays, amount, 0)) AS sent")
     )
-    return days.selectExpr("*", "sum(received - sent) OVER (PARTITION BY program_id, wallet ORDER BY event_date) AS balance")
+    return days.selectExpr(
+        "*", "sum(received - sent) OVER (PARTITION BY program_id, wallet ORDER BY event_date) AS balance"
+    )
 
 
 def top_senders(transfers: DataFrame, limit: int = 10) -> DataFrame:

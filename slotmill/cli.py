@@ -62,7 +62,9 @@ def _ingest(spark: SparkSession, arguments: Arguments) -> DataFrame:
 def _backfill(spark: SparkSession, arguments: Arguments) -> DataFrame | None:
     """Index landed transactions."""
     not_options = ("command", "output", "show", "summary")
-    backfill = run_backfill(spark, **{name: value for name, value in vars(arguments).items() if name not in not_options})
+    backfill = run_backfill(
+        spark, **{name: value for name, value in vars(arguments).items() if name not in not_options}
+    )
     return backfill.summary().orderBy("program_id") if arguments.summary else None
 
 
@@ -75,6 +77,7 @@ def _live(spark: SparkSession, arguments: Arguments) -> None:
         idl_folder=arguments.idl_folder,
         prefixes=arguments.prefixes,
         store=arguments.store,
+        lookback_days=arguments.lookback_days,
         publish=queue and queue.publish,
         listings=arguments.listings and read_table(spark, arguments.listings, schemas.SIGNATURE_LISTINGS),
         refuse_negatives=arguments.refuse_negatives,
@@ -84,7 +87,7 @@ def _live(spark: SparkSession, arguments: Arguments) -> None:
 
 def _sql(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Run Spark SQL, in which the store is the table events."""
-    EventStore(spark, arguments.store).read().createOrReplaceTempView("events")
+    EventStore(spark, arguments.store, view="events").refresh_view()
     return spark.sql(arguments.query)
 
 
@@ -102,7 +105,8 @@ def _redecode(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _rename_prefix(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Move events to another name prefix."""
-    return count_by(maintenance.rename_prefix(EventStore(spark, arguments.store), arguments.old, arguments.new), "outcome")
+    store = EventStore(spark, arguments.store)
+    return count_by(maintenance.rename_prefix(store, arguments.old, arguments.new), "outcome")
 
 
 def _remove_doubles(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -141,7 +145,9 @@ def _plan(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def ready_made_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The functions of :mod:`slotmill.plans` by name."""
-    modules = (importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__))
+    modules = (
+        importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__)
+    )
     return {
         name: function
         for module in modules
@@ -179,6 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(timezone.utc))
     backfill.add_argument("--summary", action="store_true", help="end with a report per program")
     live.add_argument("--interval", help='keep running, such as every "10 seconds"; else catch up and end')
+    live.add_argument("--lookback-days", type=int, help="look for repeats only this far back; default: everywhere")
     live.add_argument("--listings", help="signature listings to take slots and block times from")
     queue = live.add_mutually_exclusive_group()
     queue.add_argument("--kafka", help="publish events to these brokers")
@@ -194,5 +201,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_export, "store", "documents", "quarantine")
     command(_import, "store", "documents")
     command(_deliver, "store", "url")
-    command(_plan, "folder").add_argument("name", choices=sorted(ready_made_plans()), metavar="name", help="%(choices)s")
+    command(_plan, "folder").add_argument(
+        "name", choices=sorted(ready_made_plans()), metavar="name", help="%(choices)s"
+    )
     return parser

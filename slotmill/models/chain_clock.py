@@ -29,7 +29,7 @@ class ChainClock:
         A row whose block time was missing carries a later time, so each short stretch of slots is represented
         by its earliest row. Of the stretches in one range, the median by lateness becomes a knot. Ranges are
         widened until there are at most ``max_knots``. Knots that still contradict their neighbours are dropped
-        by keeping the longest rising sequence.
+        by keeping the longest rising sequence, and the line is carried on to the first and last slot seen.
         """
         dated = events.where("slot > 0").selectExpr(
             "slot", "unix_micros(event_time) AS micros", f"micros - slot * {NOMINAL_SLOT_MICROS}D AS lateness"
@@ -37,13 +37,20 @@ class ChainClock:
         while True:
             stretches = dated.groupBy(F.expr(f"slot div {max(1, slots_per_knot // STRETCHES_PER_KNOT)} AS stretch"))
             earliest = stretches.agg(F.expr("min(struct(lateness, micros, slot)) AS point"))
-            medians = earliest.groupBy(F.expr(f"stretch div {STRETCHES_PER_KNOT}")).agg(
-                F.expr("sort_array(collect_list(point))[(count(*) - 1) div 2] AS knot")
+            ranges = earliest.groupBy(F.expr(f"stretch div {STRETCHES_PER_KNOT} AS place")).agg(
+                F.expr("sort_array(collect_list(point))[(count(*) - 1) div 2] AS knot"),
+                F.expr("min(point.slot) AS first_slot"),
+                F.expr("max(point.slot) AS last_slot"),
             )
-            knots = medians.select("knot.micros", "knot.slot").take(max_knots + 1)
-            if len(knots) <= max_knots:
-                return cls(_longest_rising(sorted(map(tuple, knots), key=lambda knot: knot[1])))
+            found = sorted(ranges.take(max_knots - 1))
+            if len(found) <= max_knots - 2:
+                break
             slots_per_knot *= 8
+        if not found:
+            return cls(())
+        knots = _longest_rising([(row.knot.micros, row.knot.slot) for row in found])
+        ends = _carried(knots[0], found[0].first_slot), _carried(knots[-1], found[-1].last_slot)
+        return cls(tuple(sorted({*knots, *ends})))
 
     def with_estimates(self, events: DataFrame) -> DataFrame:
         """Add ``estimated_slot``, interpolated between knots and flat beyond them; 0 if nothing was learned."""
@@ -61,6 +68,11 @@ class ChainClock:
         return between.selectExpr("* EXCEPT (_knots, _at, _low, _high)", f"{estimate} AS estimated_slot")
 
 
+def _carried(knot: tuple[int, int], slot: int) -> tuple[int, int]:
+    """Where the nominal rate leads from a knot to another slot, within what a time can hold."""
+    return max(-(2**61), min(2**61, knot[0] + (slot - knot[1]) * NOMINAL_SLOT_MICROS)), slot
+
+
 def _longest_rising(knots: list[tuple[int, int]]) -> tuple[tuple[int, int], ...]:
     """The longest subsequence with strictly rising times, by patience sorting over linked lists."""
     piles: list[tuple] = []

@@ -25,7 +25,9 @@ _INTERCEPT = "intercept"
 
 def features(documents: DataFrame, listings: DataFrame) -> DataFrame:
     """``(signature, slot, failed, feature, level)``: one row per transaction and thing known about it."""
-    known = transactions(documents).selectExpr("signature", "slot", "err IS NOT NULL AS failed", "fee_payer", "fee", "signers")
+    known = transactions(documents).selectExpr(
+        "signature", "slot", "err IS NOT NULL AS failed", "fee_payer", "fee", "signers"
+    )
     fee_step = "cast(floor(8 * log2(greatest(fee, 1))) AS string)"
     # The row without a program stands for the transaction's own features.
     programs = listings.select("signature", "program_id").union(documents.selectExpr("get(signatures, 0)", "NULL"))
@@ -49,7 +51,9 @@ class FailureModel:
         Levels are shrunk towards their feature's typical rate. No level counts more than ``PRIOR_STRENGTH``
         times in that, so one busy bot does not make every newcomer look risky.
         """
-        counts = examples.groupBy("feature", "level").agg(F.expr("count(*) AS seen"), F.expr("count_if(failed) AS failures"))
+        counts = examples.groupBy("feature", "level").agg(
+            F.expr("count(*) AS seen"), F.expr("count_if(failed) AS failures")
+        )
         say = f"least(seen, {PRIOR_STRENGTH})"
         typical = f"(double(sum(cast({say} * failures / seen AS decimal(20,10)))) + 0.1) / (sum({say}) + 0.2)"
         with cached(counts):

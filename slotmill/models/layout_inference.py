@@ -80,7 +80,9 @@ def _integers(size: int) -> list[_Candidate]:
 
 
 def _option(item: str, fitting: str, telling: str, width: object) -> _Candidate:
-    return _Candidate(f"option<{item}>", f"{fitting} >= {_MOST} AND {telling} >= {_SOME}", f"1 + if(tag = 0, 0, {width})")
+    return _Candidate(
+        f"option<{item}>", f"{fitting} >= {_MOST} AND {telling} >= {_SOME}", f"1 + if(tag = 0, 0, {width})"
+    )
 
 
 # From the most telling type to the least. The first that is elected wins.

@@ -78,7 +78,8 @@ def _smallest_parents(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     above = _smallest_parents(links).withColumnRenamed("node", "parent")
-    return skew_join(links, above, ["parent"], "left").selectExpr("node", "coalesce(smallest, parent) AS parent").distinct()
+    joined = skew_join(links, above, ["parent"], "left")
+    return joined.selectExpr("node", "coalesce(smallest, parent) AS parent").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -97,7 +98,9 @@ def page_rank(
     """
     edges = materialize(edges.where("source != target").select("source", "target").distinct())
     ends = edges.selectExpr("stack(2, source, true, target, false) AS (node, sends)")
-    degrees = ends.groupBy("node").agg(F.expr("count_if(NOT sends) AS in_degree"), F.expr("count_if(sends) AS out_degree"))
+    degrees = ends.groupBy("node").agg(
+        F.expr("count_if(NOT sends) AS in_degree"), F.expr("count_if(sends) AS out_degree")
+    )
     # Numbers are far cheaper to shuffle and compare than names. Saving them makes them stable.
     nodes, graph = measured(
         materialize,
@@ -135,8 +138,8 @@ def _fixed_partitioning(spark: SparkSession, edges: int) -> AbstractContextManag
     """Without adaptive execution a checkpoint remembers its partitioning, which saves a shuffle per iteration."""
     usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
     fewest, most = (2 + edges // size for size in reversed(EDGES_PER_TASK))
-    settings = {"spark.sql.shuffle.partitions": str(max(fewest, min(most, usual))), "spark.sql.adaptive.enabled": "false"}
-    return overridden(spark, settings)
+    partitions = max(fewest, min(most, usual))
+    return overridden(spark, {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.enabled": "false"})
 
 
 def time_respecting_reach(edges: DataFrame, origin: str) -> DataFrame:

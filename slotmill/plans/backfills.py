@@ -88,7 +88,7 @@ FROM signature_listings GROUP BY program_id, signature QUALIFY recency <= {SIGNA
 
 
 def signature_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge every listed signature, and quarantine the listings of those that cannot be fetched."""
+    """Check every listed signature, and quarantine the listings of those that cannot be fetched."""
     listed = Dataset(spark, folder).read("signature_listings")
     schema = f"{SIGNATURE_LISTINGS}, verdict string"
     quarantine = Table(spark, scratch_folder(spark, "invalid-listings"), schema, keys=["program_id", "signature"])

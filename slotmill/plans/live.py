@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from slotmill.functions.fallbacks import split_fallbacks
 from slotmill.functions.times import instant_sql
-from slotmill.operators.joins import skew_join
 from slotmill.plans.shared import backfill_of, loaded_store, new_store, with_data, with_provenance
 from slotmill.session import scratch_folder
 from slotmill.sinks.documents import DocumentStore
 from slotmill.sinks.store import EventStore
+from slotmill.sinks.table import Table
 from slotmill.sinks.topics import TopicFolder
 from slotmill.sources.replay import even_slices, replay
-from slotmill.sources.schemas import EVENT_HEADER, LOG_NOTIFICATIONS
+from slotmill.sources.schemas import EVENT_HEADER, LOG_NOTIFICATIONS, STORED_EVENTS
 from slotmill.sources.tables import Dataset, stream_table
 from slotmill.sources.topics import parse_records
 from slotmill.streaming.live import LiveIndexer, notification_table, start_deduplication
@@ -91,12 +91,9 @@ def document_store_index(spark: SparkSession, folder: str) -> DataFrame:
 def stream_slot_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """Index the feed, giving events the slot and block time of their listing on the way in."""
     data = Dataset(spark, folder)
-    listings, store = data.read("signature_listings"), new_store(data)
-    _index_feed(data, LiveIndexer(data.catalog().valid(), store, listings=listings))
-    listed = listings.selectExpr("signature", "true AS listed").distinct()
-    return skew_join(store.read(), listed, ["signature"], "left").selectExpr(
-        "event_id", "signature", "event_name", "slot", "event_time", "listed IS NOT NULL AS is_listed"
-    )
+    store = Table(spark, scratch_folder(spark, "store"), f"{STORED_EVENTS}, is_listed boolean", ["event_id"]).create()
+    _index_feed(data, LiveIndexer(data.catalog().valid(), store, listings=data.read("signature_listings")))
+    return store.read().select("event_id", "signature", "event_name", "slot", "event_time", "is_listed")
 
 
 def stream_dedup_notifications(spark: SparkSession, folder: str) -> DataFrame:

@@ -157,7 +157,8 @@ QUEUE_FINDINGS_SQL = """
 WITH sent AS (
     SELECT record_key AS signature, topic AS event_name, count(DISTINCT (partition_no, record_offset)) AS sent
     FROM topic_messages WHERE record_key IS NOT NULL GROUP BY ALL),
-kept AS (SELECT signature, event_name, count(*) AS kept, count(*) FILTER (slot = 0) AS live FROM stored_events GROUP BY ALL),
+kept AS (
+    SELECT signature, event_name, count(*) AS kept, count(*) FILTER (slot = 0) AS live FROM stored_events GROUP BY ALL),
 paired AS (
     SELECT signature, event_name, coalesce(sent, 0) AS messages, coalesce(kept, 0) AS stored_rows,
            coalesce(live, 0) AS live_rows

@@ -67,9 +67,9 @@ class _SqlBackend(Backend):
 
 
 class Sqlite(_SqlBackend):
-    """``sqlite:<file>``. The file must be on a disk that executors share."""
+    """``sqlite:<file>``. Writers take turns, and the file must be on a disk that executors share."""
 
-    writers = 1
+    writers = 4
     column_types = ("BLOB", "INTEGER", "TEXT", "TEXT", "TEXT", "TEXT", "TEXT")
     placeholders = "?, ?, ?, ?, ?, ?, ?"
 
@@ -77,7 +77,7 @@ class Sqlite(_SqlBackend):
         import sqlite3
 
         path = self.url.removeprefix("sqlite:").removeprefix("//").partition("?")[0]
-        connection = sqlite3.connect(path, timeout=600)
+        connection = sqlite3.connect(path, timeout=6 * 3600)
         # Ids and signatures are random, so inserts touch index pages all over; a 512 MB cache keeps them at hand.
         connection.execute("PRAGMA cache_size = -524288")
         return connection

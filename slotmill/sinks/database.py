@@ -7,10 +7,11 @@ tasks and repeated runs are harmless.
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from contextlib import closing
 from functools import partial
+from itertools import batched
 from typing import Self
 
 import pyarrow as pa
@@ -22,12 +23,12 @@ from slotmill.functions.shipping import ship_with_tasks
 from slotmill.functions.times import to_rfc3339
 from slotmill.operators.evaluation import materialize
 from slotmill.sinks.backends import BY_SCHEME, Backend
-from slotmill.sinks.table import Transform
+from slotmill.sinks.table import Transform, unchanged
 
 ship_with_tasks(__name__)
 log = logging.getLogger(__name__)
 
-ROWS_PER_TRANSACTION = 250_000
+ROWS_PER_TRANSACTION = 50_000
 
 
 def is_database_url(location: str) -> bool:
@@ -62,7 +63,7 @@ class Database:
         """
         return materialize(self._delivery(events))
 
-    def insert(self, rows: DataFrame, complete: Transform = lambda rows: rows) -> int:
+    def insert(self, rows: DataFrame, complete: Transform = unchanged) -> int:
         """Deliver events and return how many were new, so that an indexer can use this as its store."""
         inserted, refused = self._delivery(complete(rows)).agg(F.sum("inserted"), F.sum("refused")).collect()[0]
         if refused:
@@ -71,11 +72,14 @@ class Database:
 
     def _delivery(self, events: DataFrame) -> DataFrame:
         rows = with_json(events, "event_data", "struct<>").select(
+            F.expr("event_name AS counted_under"),
+            F.expr(r"doc IS NOT NULL AND event_id RLIKE r'^(?:[0123456789abcdef]{2})++\z' AS is_sound"),
             *("event_id", "slot", "signature", "program_id", "event_name", "event_data"),
             to_rfc3339("event_time").alias("time_text"),
-            F.expr(r"doc IS NOT NULL AND event_id RLIKE r'^(?:[0123456789abcdef]{2})++\z' AS sound"),
         )
-        counts = rows.repartition(self.connections, "event_id").mapInArrow(
+        # In signature order, a transaction touches few pages of the database's largest index.
+        shares = rows.repartition(self.connections, "event_id").sortWithinPartitions("signature")
+        counts = shares.mapInArrow(
             partial(_write, self.backend), "event_name string, offered bigint, sound bigint, inserted bigint"
         )
         return counts.groupBy("event_name").agg(
@@ -87,20 +91,16 @@ class Database:
 
 
 def _write(backend: Backend, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each transaction's rows are made ready first, so that locks are held only while writing."""
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     with closing(backend.connect()) as connection:
-        uncommitted = 0
-        for batch in batches:
-            columns, by_name = batch.to_pydict(), defaultdict(list)
-            for name, row in zip(columns["event_name"], zip(*columns.values())):
-                by_name[name].append(row)
-            counts = []
-            for name, offered in by_name.items():
-                sound = [values for *values, is_sound in offered if is_sound]
-                inserted = backend.insert(connection, sound) if sound else 0
-                counts.append({"event_name": name, "offered": len(offered), "sound": len(sound), "inserted": inserted})
-            yield pa.RecordBatch.from_pylist(counts)
-            uncommitted += batch.num_rows
-            if uncommitted >= ROWS_PER_TRANSACTION:
-                backend.commit(connection)
-                uncommitted = 0
-        backend.commit(connection)
+        for transaction in batched(rows, ROWS_PER_TRANSACTION):
+            offered, sound = Counter(), defaultdict(list)
+            for name, is_sound, *values in transaction:
+                offered[name] += 1
+                if is_sound:
+                    sound[name].append(values)
+            inserted = Counter({name: backend.insert(connection, values) for name, values in sound.items()})
+            backend.commit(connection)
+            counts = [(name, count, len(sound[name]), inserted[name]) for name, count in offered.items()]
+            yield pa.record_batch(list(zip(*counts)), ["event_name", "offered", "sound", "inserted"])

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from slotmill import files
 from slotmill.functions.times import utc_day
+from slotmill.operators.evaluation import cached, small_frame
 from slotmill.operators.joins import narrowed
-from slotmill.sinks.table import Table, appending
+from slotmill.sinks.table import Table, Transform, appending, unchanged
 from slotmill.sources.schemas import EVENT_COLUMNS, STORED_EVENTS
 
 # The values of the column origin, which tells what wrote a row.
@@ -29,31 +30,54 @@ _FIRST_REVISION = "base"
 class EventStore(Table):
     """The seven event columns plus ``origin`` and ``event_date``.
 
-    With a ``view`` name, SQL in this session sees the store under that name, refreshed after every write.
+    With a ``view`` name, SQL in this session sees the store under that name, with ``event_data`` also as the
+    VARIANT column ``data``.
+
+    An insert scans the ids of the whole store. On a very large one, ``lookback_days`` limits that to the days from
+    so long before the batch's earliest event onwards. A repeat of an event stored under an earlier day is then
+    stored again, so choose it well above the feed's longest redelivery.
     """
 
-    def __init__(self, spark: SparkSession, path: str, view: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, view: str | None = None, lookback_days: int | None = None):
         schema = f"{STORED_EVENTS}, origin string, event_date date, revision string"
         super().__init__(spark, path, schema, keys=["event_id"], partition_by=["event_date", "revision"])
         self.view = view
+        self.lookback_days = lookback_days
 
     def create(self) -> Self:
         super().create()
-        self._refresh_view()
+        self.refresh_view()
         return self
 
     def read(self) -> DataFrame:
         _, revisions = self._revisions()
-        return super().read().where(F.col("revision") == _revision_of_day(revisions)).drop("revision")
+        return super().read().where(_is_current(revisions)).drop("revision")
+
+    def refresh_view(self) -> None:
+        """Let the view see what has been written since. Writes through this object do so by themselves."""
+        if self.view:
+            self.read().withColumn("data", F.try_parse_json("event_data")).createOrReplaceTempView(self.view)
 
     def load(self, events: DataFrame) -> int:
         """Insert the events of another store, ignoring ids that are here already."""
         return self.insert(events.withColumn("origin", F.lit(IMPORTED)))
 
+    def insert(self, rows: DataFrame, complete: Transform = unchanged) -> int:
+        if self.lookback_days is None:
+            return super().insert(rows, complete)
+        with cached(rows):
+            earliest = rows.agg(F.min(F.unix_date(utc_day("event_time")))).collect()[0][0]
+            if earliest is None:
+                return 0
+            recent = self.read().where(f"unix_date(event_date) >= {earliest - self.lookback_days}")
+            return self._insert_absent(rows, recent, complete)
+
     def append(self, rows: DataFrame) -> int:
         _, revisions = self._revisions()
-        added = super().append(_dated(rows).withColumn("revision", _revision_of_day(revisions)))
-        self._refresh_view()
+        current = small_frame(self.spark, revisions.items(), "day string, revision string")
+        placed = _dated(rows).join(F.broadcast(current), F.expr("event_date = date(day)"), "left")
+        added = super().append(placed.fillna({"revision": _FIRST_REVISION}))
+        self.refresh_view()
         return added
 
     def update(self, upserts: DataFrame, removed_ids: DataFrame | None = None) -> None:
@@ -99,7 +123,7 @@ class EventStore(Table):
         super().append(rows.withColumn("revision", F.lit(revision)))
         marker = json.dumps(revisions | dict.fromkeys(days, revision), sort_keys=True)
         files.publish_bytes(self.spark, f"{self.path}/_revisions/{number + 1}.json", marker.encode())
-        self._refresh_view()
+        self.refresh_view()
 
     def _revisions(self) -> tuple[int, dict[str, str]]:
         """The number of updates so far, and the current revision of each day that was ever rewritten."""
@@ -113,10 +137,6 @@ class EventStore(Table):
         ordered = rows.sortWithinPartitions(*self.partition_by, "event_name", "slot")
         appending(ordered, self.partition_by).parquet(self.path)
 
-    def _refresh_view(self) -> None:
-        if self.view:
-            self.read().createOrReplaceTempView(self.view)
-
 
 def _dated(events: DataFrame) -> DataFrame:
     return events.select(*EVENT_COLUMNS, "origin", utc_day("event_time").alias("event_date"))
@@ -131,7 +151,7 @@ def _on_days(days: list[str]) -> Column:
     return F.expr(f"array_contains(split('{','.join(days)}', ','), cast(event_date AS string))")
 
 
-def _revision_of_day(revisions: dict[str, str]) -> Column:
-    """This reads partition values only, so as a filter it prunes folders and costs nothing per row."""
+def _is_current(revisions: dict[str, str]) -> Column:
+    """This filter reads partition values only, so it prunes folders and costs nothing per row."""
     by_day = f"from_json('{json.dumps(revisions)}', 'map<string, string>')"
-    return F.expr(f"coalesce(try_element_at({by_day}, cast(event_date AS string)), '{_FIRST_REVISION}')")
+    return F.expr(f"revision = coalesce(try_element_at({by_day}, string(event_date)), '{_FIRST_REVISION}')")

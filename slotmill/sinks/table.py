@@ -18,6 +18,11 @@ from slotmill.operators.joins import is_large, narrowed, without_keys
 Transform = Callable[[DataFrame], DataFrame]
 
 
+def unchanged(rows: DataFrame) -> DataFrame:
+    """The transform for rows that are complete already."""
+    return rows
+
+
 def well_sized(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Gather the rows of each partition folder into few files, while a hot folder is split among many tasks."""
     return rows.hint("rebalance", *partition_by) if partition_by else rows
@@ -54,16 +59,14 @@ class Table:
         """The rows that the table holds now; none, but with the schema, if it was only just created."""
         return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def insert(self, rows: DataFrame, complete: Transform = lambda rows: rows) -> int:
+    def insert(self, rows: DataFrame, complete: Transform = unchanged) -> int:
         """Add the rows whose keys are absent, and return their number. ``rows`` must not repeat a key.
 
         ``complete`` adds the remaining columns to those rows only, which spares costly work on known ones.
         """
         if not files.has_data(self.spark, self.path):
             return self.append(complete(rows))
-        known = self.read().select(*self.keys)
-        with cached(rows) if is_large(known) else nullcontext():
-            return self.append(complete(without_keys(rows, narrowed(known, rows, self.keys), self.keys)))
+        return self._insert_absent(rows, self.read(), complete)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> int:
         """Add a micro-batch whose keys no other batch has. Only a replayed batch is compared with the table."""
@@ -77,6 +80,11 @@ class Table:
         """Add rows without looking at their keys, and return their number."""
         return self._write_counted(rows.select(*self.schema.names))
 
+    def _insert_absent(self, rows: DataFrame, held: DataFrame, complete: Transform) -> int:
+        known = held.select(*self.keys)
+        with cached(rows) if is_large(known) else nullcontext():
+            return self.append(complete(without_keys(rows, narrowed(known, rows, self.keys), self.keys)))
+
     def _write_counted(self, rows: DataFrame) -> int:
         written = Observation()
         self._write(well_sized(rows, self.partition_by).observe(written, F.expr("count(*) AS rows")))

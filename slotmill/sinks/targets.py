@@ -24,10 +24,10 @@ class EventTarget(Protocol):
         """Store ``complete(rows)`` except where ``keys`` are known, and return the number of new rows."""
 
 
-def open_target(spark: SparkSession, location: str) -> EventTarget:
+def open_target(spark: SparkSession, location: str, lookback_days: int | None = None) -> EventTarget:
     """Open, creating it if absent, a database URL, ``documents:<folder>``, or else an event store's folder."""
     if is_database_url(location):
         return Database(location).create()
     if location.startswith(DOCUMENTS_SCHEME):
         return DocumentStore(spark, location.removeprefix(DOCUMENTS_SCHEME)).create()
-    return EventStore(spark, location).create()
+    return EventStore(spark, location, lookback_days=lookback_days).create()

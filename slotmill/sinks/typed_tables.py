@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial, reduce
 from urllib.parse import quote
@@ -29,6 +30,7 @@ _SORTED = (
     " body binary, fault_reason string"
 )
 _FALLBACKS = "fallbacks"
+_FIELDS = "program_id string, definition_name string, field_name string, place int, is_integer boolean"
 _PROFILE = (
     "program_id string, definition_name string, field_name string, row_count bigint, null_count bigint,"
     " min_value decimal(20,0), max_value decimal(20,0), total decimal(38,0)"
@@ -43,6 +45,13 @@ class TypedTable:
     path: str
     columns: tuple[StructField, ...]
 
+    def fields(self) -> dict[str, tuple[str, bool]]:
+        """By field name: its column, and whether it is plainly an integer of up to 64 bits."""
+        return {
+            name: (column.name, isinstance(node, Integer) and node.size <= 8)
+            for (name, node), column in zip(self.definition.layout.root.fields, self.columns)
+        }
+
 
 @dataclass(frozen=True)
 class TypedTables:
@@ -96,62 +105,63 @@ class TypedTables:
 
     def profile(self) -> DataFrame:
         """Rows and nulls per field of every table, with the range and sum of plain integers up to 64 bits."""
-        scans = [self._profile(tables, columns) for tables, columns in self._compatible_groups()]
+        scans = map(self._profile, _compatible_groups(self.tables))
         return reduce(DataFrame.union, scans, small_frame(self.spark, [], _PROFILE))
 
-    def _compatible_groups(self) -> list[tuple[list[TypedTable], dict[str, StructField]]]:
-        """Tables whose equally named columns have equal types can share one scan."""
-        groups: list[tuple[list[TypedTable], dict[str, StructField]]] = []
-        for table in self.tables:
-            own = {column.name.lower(): column for column in StructType(list(table.columns)).toNullable()}
-            fitting = (g for g in groups if all(g[1].get(name, column) == column for name, column in own.items()))
-            if own and (group := next(fitting, None)):
-                group[0].append(table)
-                group[1].update(own)
-            elif own:
-                groups.append(([table], own))
-        return groups
-
-    def _profile(self, tables: list[TypedTable], columns: dict[str, StructField]) -> DataFrame:
-        place = {name: number for number, name in enumerate(columns)}
+    def _profile(self, tables: list[TypedTable]) -> DataFrame:
+        """Measure all columns of some tables in one scan, then pick each table's own fields."""
+        columns = {column.name: column for table in tables for column in table.columns}
+        places = {name: place for place, name in enumerate(columns)}
         fields = [
-            (
-                table.definition.program_id,
-                table.definition.name,
-                name,
-                place[column.name.lower()],
-                isinstance(node, Integer) and node.size <= 8,
-            )
+            (table.definition.program_id, table.definition.name, name, places[column], is_integer)
             for table in tables
-            for name, (node, column) in _by_field_name(table).items()
+            for name, (column, is_integer) in table.fields().items()
         ]
-        catalog = small_frame(
-            self.spark, fields, "program_id string, definition_name string, field_name string, place int, summed boolean"
-        )
-        summed = {number for *_, number, is_summed in fields if is_summed}
-        names = [identifier(column.name) for column in columns.values()]
-        values = [f"cast({name if n in summed else 'NULL'} AS decimal(20,0))" for n, name in enumerate(names)]
+        integers = {place for *_, place, is_integer in fields if is_integer}
+        measures = ", ".join(_measures_sql(name, place in integers) for name, place in places.items())
         schema = StructType(list(columns.values())).add("program_id", "string").add("definition_name", "string")
         reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/tables")
-        rows = reader.parquet(*(table.path for table in tables)).selectExpr(
-            *_TABLE,
-            f"array({', '.join(f'{name} IS NULL' for name in names)}) AS nulls",
-            f"array({', '.join(values)}) AS numbers",
+        measured = (
+            reader.parquet(*(table.path for table in tables))
+            .groupBy(*_TABLE)
+            .agg(F.expr("count(*) AS row_count"), F.expr(f"array({measures}) AS measures"))
         )
-        cells = rows.join(F.broadcast(catalog), list(_TABLE)).selectExpr(
-            *_TABLE, "field_name", "nulls[place] AS is_null", "if(summed, numbers[place], NULL) AS number"
-        )
-        return cells.groupBy(*_TABLE, "field_name").agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("count_if(is_null) AS null_count"),
-            F.expr("min(number) AS min_value"),
-            F.expr("max(number) AS max_value"),
-            F.expr("sum(cast(number AS decimal(38,0))) AS total"),
+        return measured.join(F.broadcast(small_frame(self.spark, fields, _FIELDS)), list(_TABLE)).selectExpr(
+            *_TABLE,
+            "field_name",
+            "row_count",
+            "row_count - measures[place].filled AS null_count",
+            *(
+                f"if(is_integer, measures[place].{name}, NULL) AS {name}" for name in (
+                    "min_value", "max_value", "total"
+                )
+            ),
         )
 
 
-def _by_field_name(table: TypedTable) -> dict:
-    return {name: (node, column) for (name, node), column in zip(table.definition.layout.root.fields, table.columns)}
+def _compatible_groups(tables: Iterable[TypedTable]) -> list[list[TypedTable]]:
+    """Tables whose equally named columns have equal types can share one scan."""
+    groups: list[tuple[list[TypedTable], dict[str, str]]] = []
+    for table in tables:
+        own = {column.name.lower(): column.simpleString() for column in table.columns}
+        for members, known in groups:
+            if all(known.get(name, column) == column for name, column in own.items()):
+                members.append(table)
+                known.update(own)
+                break
+        else:
+            groups.append(([table], own))
+    return [members for members, known in groups if known]
+
+
+def _measures_sql(column: str, is_integer: bool) -> str:
+    def measure(function: str, value: str, digits: int) -> str:
+        return f"cast({f'{function}({value})' if is_integer else 'NULL'} AS decimal({digits},0))"
+
+    name = identifier(column)
+    total = measure("sum", f"cast({name} AS decimal(38,0))", 38)
+    return f"""named_struct('filled', count({name}), 'total', {total},
+        'min_value', {measure("min", name, 20)}, 'max_value', {measure("max", name, 20)})"""
 
 
 def _escaped(name: str) -> str:

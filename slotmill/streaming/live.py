@@ -16,7 +16,7 @@ from slotmill.indexing.numbering import ARRIVAL_ORDER, live_matches
 from slotmill.operators.evaluation import cached
 from slotmill.operators.joins import narrowed
 from slotmill.operators.ranking import first_per_key
-from slotmill.sinks.table import Table, Transform
+from slotmill.sinks.table import Table, Transform, unchanged
 from slotmill.sinks.targets import EventTarget, open_target
 from slotmill.sources.idl_folder import read_idl_files
 from slotmill.sources.schemas import LOG_NOTIFICATIONS
@@ -42,11 +42,18 @@ class LiveIndexer:
 
     @classmethod
     def configure(
-        cls, spark: SparkSession, *, idl_folder: str, store: str, prefixes: DataFrame | str = "", **options
+        cls,
+        spark: SparkSession,
+        *,
+        idl_folder: str,
+        store: str,
+        prefixes: DataFrame | str = "",
+        lookback_days: int | None = None,
+        **options,
     ) -> LiveIndexer:
         """Load the IDLs and create the store if absent. Bad files and invalid ids are logged and skipped."""
         catalog = Catalog.load(read_idl_files(spark, idl_folder), prefixes).valid()
-        return cls(catalog, open_target(spark, store), **options)
+        return cls(catalog, open_target(spark, store, lookback_days), **options)
 
     def follow(self, spark: SparkSession, source: str, schedule: Schedule) -> StreamingQuery:
         """Index the notification files that arrive in a folder."""
@@ -63,7 +70,7 @@ class LiveIndexer:
             added = self._store(matches, notifications, self._decoded)
         else:
             with cached(self._decoded(matches)) as events:
-                added = self._store(events, notifications, lambda new: new)
+                added = self._store(events, notifications, unchanged)
                 self.publish(events, batch_id)
         log.info("Batch %d added %d events", batch_id, added)
 

@@ -127,7 +127,9 @@ class ThrottlingBursts(KeyedTable):
         numbered = self.read().selectExpr("*", f"{opens} AS opens").selectExpr("*", f"sum(opens) {in_order} AS burst")
         return (
             numbered.groupBy("run_id", "burst")
-            .agg(F.expr("min(first_hit) AS first_hit"), F.expr("max(last_hit) AS last_hit"), F.expr("sum(hits) AS hits"))
+            .agg(
+                F.expr("min(first_hit) AS first_hit"), F.expr("max(last_hit) AS last_hit"), F.expr("sum(hits) AS hits")
+            )
             .drop("burst")
         )
 

@@ -54,7 +54,11 @@ IDL_FILES = [
             Nested=fields(nothing=defined("Nothing"), point=defined("Point"), mixed=defined("Mixed")),
             Chained=fields(chain=defined("Chain")),
             Broken=fields(body=defined("Bodiless"), null=None, number=7),
-            **{"Odd name/é=%41:{}*": fields(**{'a.b `c` "d" {e}': "u8", "": "vec<option<bytes>>", "😀": "u8", "￮": "u8"})},
+            **{
+                "Odd name/é=%41:{}*": fields(
+                    **{'a.b `c` "d" {e}': "u8", "": "vec<option<bytes>>", "😀": "u8", "￮": "u8"}
+                )
+            },
         ),
     ),
     ("zz_beta.json", idl(BETA, Tick=fields(value="u32"))),
@@ -151,7 +155,11 @@ SIGNATURE_EDGES = [bytes(64), bytes(63), bytes(65), b"\xff" * 64, b"\1" + bytes(
 LISTINGS = [
     *(listing(program, "late") for program in (ALPHA, BETA, TOKEN_PROGRAM, COUNCIL_PROGRAM)),
     *(listing(BETA, label, slot=0) for label in ("failed first", "slot zero", "ancient", "failed binary")),
-    *(listing(ALPHA, "heard", slot, time) for slot, time in [(7, 1), (8, None), (8, 10**15), (8, -86_401), (8, -90_000)]),
+    *(
+        listing(ALPHA, "heard", slot, time) for slot, time in [
+            (7, 1), (8, None), (8, 10**15), (8, -86_401), (8, -90_000)
+        ]
+    ),
     listing(ALPHA, "timeless", 9, 10**15),
     *((ALPHA, to_base58(raw), 5, None, None, None) for raw in [*SIGNATURE_EDGES, b"\1" + bytes(300)]),
     *((ALPHA, text, 5, None, None, None) for text in ("", signature(1) + "\n", "é", "0" * 88)),
@@ -167,7 +175,9 @@ NOTIFICATIONS = [
     (6, NOON, ESCAPES, None, [tick(1)]),
 ]
 
-NOT_OBJECTS = ["", "null", "7", "[{}]", '"text"', '{"from":"a"} x', '{"a":1}{"a":1}', "{'a':1}", '{"a":01}', '{"a":"\t"}']
+NOT_OBJECTS = [
+    "", "null", "7", "[{}]", '"text"', '{"from":"a"} x', '{"a":1}{"a":1}', "{'a':1}", '{"a":01}', '{"a":"\t"}'
+]
 ESCAPED_WALLET = f"\\u0048{WATCHED_WALLET[1:]}"
 
 
@@ -183,7 +193,9 @@ STORED = [
     *(stored(f"not an object {text}", text, "amber_Transfer") for text in [*NOT_OBJECTS, '{"a":1.5.2}', '{"a":-}']),
     *(
         transfer(f"amount {amount!r}", "a", "b", amount)
-        for amount in (1001, -7, 2.5, 2**64 - 1, "9" * 20, "9" * 21, "0001001", "1001\n", "", "١٢٣٤", None, True, [5000])
+        for amount in (
+            1001, -7, 2.5, 2**64 - 1, "9" * 20, "9" * 21, "0001001", "1001\n", "", "١٢٣٤", None, True, [5000]
+        )
     ),
     transfer("number as sender", 7, "b", "1"),
     transfer("to oneself", "loner", "loner", "5"),

@@ -94,7 +94,9 @@ def read_value(stream, kind, types, legacy):
         return read_value(stream, item, types, legacy)
 
     def record(fields):
-        return {member(f, "name"): inner(member(f, "type") if member(f, "name", str) is not None else 0) for f in fields}
+        return {
+            member(f, "name"): inner(member(f, "type") if member(f, "name", str) is not None else 0) for f in fields
+        }
 
     if isinstance(kind, str):
         if kind == "bool":
@@ -163,7 +165,9 @@ def read_log(lines):
             calls.append(stack[-1])
         elif stack and (found := re.fullmatch(r"Program [A-Za-z0-9]+ (success|failed: .*)", line, re.DOTALL)):
             stack.pop()["end"] = found[1][:6]
-        elif stack and (found := re.fullmatch(r"Program (\w+) consumed ([0-9]{1,18}) of [0-9]{1,18} compute units", line)):
+        elif stack and (
+            found := re.fullmatch(r"Program (\w+) consumed ([0-9]{1,18}) of [0-9]{1,18} compute units", line)
+        ):
             if found[1] == stack[-1]["callee"]:
                 stack[-1]["cost"] = int(found[2])
         elif line.startswith("Program data: ") and len(raw := strict_base64(line[14:].strip(SPACES)) or b"") >= 8:
@@ -357,7 +361,9 @@ class Chain:
             usable = [s for s in taken if s in self.transactions and base58_size(s) == 64]
             counts = [len(self.events_of(program, signature)) for signature in usable if signature not in seen]
             skipped, with_events = len(usable) - len(counts), sum(map(bool, counts))
-            lines.append((program, len(taken), len(taken) - len(usable), skipped, len(counts), with_events, sum(counts)))
+            lines.append(
+                (program, len(taken), len(taken) - len(usable), skipped, len(counts), with_events, sum(counts))
+            )
             seen.update(usable)
         return [*lines, ("total", *(sum(line[column] for line in lines) for column in range(1, 7)))]
 

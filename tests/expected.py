@@ -40,7 +40,9 @@ def idl_event_catalog(chain):
     for d in chain.definitions:
         names, types = [f["name"] for f in d.fields], [dumps(f["type"]) for f in d.fields]
         shared = len(chain.by_kind[kind_of(d.name)]) - 1
-        yield d.program, d.name, f"{chain.prefixes[d.program]}_{d.name}", kind_of(d.name), d.source, names, types, shared
+        yield d.program, d.name, f"{chain.prefixes[d.program]}_{d.name}", kind_of(
+            d.name
+        ), d.source, names, types, shared
 
 
 def idl_type_closure(chain):
@@ -242,7 +244,9 @@ def export_import_events(chain):
 
 def external_database_sink(chain):
     for name, offered in grouped(chain.stored, lambda row: row["event_name"]):
-        sound = [row for row in offered if isinstance(row["data"], dict) and re.fullmatch("([0-9a-f]{2})+", row["event_id"])]
+        sound = [
+            row for row in offered if isinstance(row["data"], dict) and re.fullmatch("([0-9a-f]{2})+", row["event_id"])
+        ]
         yield name, len(offered), len(sound), 0, len(offered) - len(sound)
 
 
@@ -411,7 +415,9 @@ def payload_field_profile(chain):
     for row in chain.stored:
         if isinstance(row["data"], dict) and not is_fallback(row["data"]):
             for path, value in walk(row["data"], None, "{}[]".format):
-                found[row["event_name"], path, kinds.get(type(value), "null")].append((row["event_time"], row["event_id"]))
+                found[
+                    row["event_name"], path, kinds.get(type(value), "null")
+                ].append((row["event_time"], row["event_id"]))
     return [(*key, len(seen), len(set(seen)), min(seen)[0], max(seen)[0]) for key, seen in found.items()]
 
 

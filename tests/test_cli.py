@@ -22,7 +22,9 @@ def test_a_store_from_start_to_finish(spark, tmp_path, capsys):
     (tmp_path / "idls").mkdir()
     (tmp_path / "idls" / "alpha.json").write_text(idl(ALPHA, Tick=fields(value="i32")))
     result = {"slot": 7, "meta": {"logMessages": [tick(-1)]}, "transaction": {"signatures": [signature("old")]}}
-    responses = write_lines(tmp_path / "responses.json", {"response_id": 1, "response_text": json.dumps({"result": result})})
+    responses = write_lines(
+        tmp_path / "responses.json", {"response_id": 1, "response_text": json.dumps({"result": result})}
+    )
     listed = ({"program_id": ALPHA, "signature": signature(label), "slot": 8} for label in ("old", "new"))
     listings = write_lines(tmp_path / "listings.json", *listed, {"program_id": ALPHA, "signature": "0", "slot": 1})
     heard = {"notification_id": 1, "received_at": NOON.isoformat(), "signature": signature("new"), "logs": [tick(2)]}

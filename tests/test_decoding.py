@@ -9,13 +9,13 @@ from slotmill.catalog.registry import Catalog
 from slotmill.decoding.columns import columnar
 from slotmill.decoding.events import decode, match, with_event_data
 from slotmill.decoding.native import is_supported
-from slotmill.decoding.typed import decode_typed
+from slotmill.decoding.typed import decode_typed, with_typed_data
 from slotmill.functions.times import instant
 from slotmill.operators.evaluation import small_frame
 from slotmill.sinks.typed_tables import TypedTables
 from tests import brute_force
 from tests.comparing import assert_same, rows
-from tests.samples import ALPHA, NOON, counted, defined, enum, fields, number, struct
+from tests.samples import ALPHA, NOON, counted, defined, enum, fields, frame, number, stored, struct
 
 KEY = bytes(range(32))
 TYPES = [
@@ -31,7 +31,9 @@ PLAIN = [f"{sign}{bits}" for sign in "ui" for bits in (8, 16, 32, 64, 128)] + ["
 
 def payloads_of(spark, named_bodies):
     records = [("s", index, 1, brute_force.kind_of(name), body) for index, (name, body) in enumerate(named_bodies)]
-    return small_frame(spark, records, "signature string, log_index int, slot bigint, discriminator string, body binary")
+    return small_frame(
+        spark, records, "signature string, log_index int, slot bigint, discriminator string, body binary"
+    )
 
 
 def catalog_of(layouts: dict) -> Catalog:
@@ -57,7 +59,9 @@ def random_type(dice, depth=0):
         return name, lambda: dice.randbytes({"bool": 1, "pubkey": 32}.get(name) or int(name[1:]) // 8)
     if form == "defined":
         spot = number(-2, 2) + b"\1" + counted(b"tag") + b"\1"
-        samples = {"Side": [b"\0", b"\1"], "Spot": [spot, bytes(4)], "Stage": [b"\0", b"\1" + KEY[:8] + spot, b"\2\7" + KEY]}
+        samples = {
+            "Side": [b"\0", b"\1"], "Spot": [spot, bytes(4)], "Stage": [b"\0", b"\1" + KEY[:8] + spot, b"\2\7" + KEY]
+        }
         name = dice.choice(list(samples))
         return defined(name), lambda: dice.choice(samples[name])
     item, make = random_type(dice, depth + 1)
@@ -170,12 +174,27 @@ def test_built_in_expressions_agree_with_the_udf(spark, seed):
     assert_same(native, wanted)
 
 
+def test_stored_json_becomes_a_typed_struct(spark):
+    catalog = catalog_of({"Tick": {"slot": "u64", "spot": defined("Spot")}, "Clash": {"stage": defined("Stage")}})
+    data = {"slot": str(2**64 - 1), "spot": {"x": -1, "tag": None, "side": {"variant": "Sell"}}}
+    texts = [data, {"slot": "soon"}, {"hex": "", "decode_error": "made up"}, "[]"]
+    events = frame(
+        spark, "stored_events", [*(stored(n, text) for n, text in enumerate(texts)), stored(9, data, "x_Tick")]
+    )
+    typed = with_typed_data(events, catalog.definitions[0]).select("data")
+    assert_same(typed, [((2**64 - 1, (-1, None, "Sell")),), ((None, None),), (None,), (None,)])
+    with pytest.raises(ValueError, match="since"):
+        with_typed_data(events, catalog.definitions[1])
+
+
 def test_typed_tables_keep_every_value_and_set_fallbacks_aside(spark, tmp_path):
     layout = {"slot": "u64", "wide": "i128", "raw": "bytes", "stage": defined("Stage"), "rule": defined("Rule")}
     catalog = catalog_of({"Full": layout, "Empty": {}, "Unseen": {"a": "u8"}})
     body = number(2**64 - 1, 8) + number(-5, 16) + counted(b"\0\xff") + b"\2\7" + KEY + b"\1\2" + KEY
     payloads = payloads_of(spark, [("Full", body), ("Full", b"\1"), ("Empty", b"")])
-    written = {table.definition.name: table.path for table in TypedTables.write(payloads, catalog, str(tmp_path)).tables}
+    written = {
+        table.definition.name: table.path for table in TypedTables.write(payloads, catalog, str(tmp_path)).tables
+    }
     key = brute_force.to_base58(KEY)
     rule = brute_force.dumps({"variant": "Not", "inner": {"variant": "Signer", "who": key}})
     full = spark.read.parquet(written["Full"])

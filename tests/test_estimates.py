@@ -44,7 +44,9 @@ def test_sketches_count_transactions_at_every_grain(spark, chain):
 
 
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, chain):
-    amounts = {program: sorted(float(t[2]) for t in group) for program, group in grouped(chain.transfers, lambda t: t[4])}
+    amounts = {
+        program: sorted(float(t[2]) for t in group) for program, group in grouped(chain.transfers, lambda t: t[4])
+    }
     found = rows(estimates.approx_amount_quantiles(spark, chain.folder))
     assert len(found) == 5 * len(amounts)
     for program, percentile, count, estimate in found:
@@ -101,14 +103,18 @@ def area_under_curve(scored) -> float:
 
 def test_every_later_transaction_gets_a_failure_score(spark, chain):
     found = rows(estimates.failure_prediction(spark, chain.folder))
-    later = [(s, tx["err"] is not None) for s, tx in chain.transactions.items() if tx["slot"] >= estimates.FIRST_SCORED_SLOT]
+    later = [
+        (s, tx["err"] is not None) for s, tx in chain.transactions.items() if tx["slot"] >= estimates.FIRST_SCORED_SLOT
+    ]
     assert sorted(row[:2] for row in found) == sorted(later) and all(0 < row[2] < 1 for row in found)
 
 
 def test_failure_scores_beat_the_payers_own_record_and_repeat_exactly(spark, large_chain):
     found = sorted(rows(estimates.failure_prediction(spark, large_chain.folder)))
     earlier = [tx for tx in large_chain.transactions.values() if tx["slot"] < estimates.FIRST_SCORED_SLOT]
-    shares = {payer: mean(tx["err"] is not None for tx in own) for payer, own in grouped(earlier, lambda tx: tx["fee_payer"])}
+    shares = {
+        payer: mean(tx["err"] is not None for tx in own) for payer, own in grouped(earlier, lambda tx: tx["fee_payer"])
+    }
     shares[None] = mean(tx["err"] is not None for tx in earlier)
     baseline = [(failed, shares.get(large_chain.transactions[s]["fee_payer"], shares[None])) for s, failed, _ in found]
     assert area_under_curve([row[1:] for row in found]) >= area_under_curve(baseline) + 0.08
@@ -164,7 +170,9 @@ def test_proposed_layouts_are_the_true_ones_and_decode_their_payloads(spark):
         "02" * 8: ("u64", "pubkey", "pubkey", "u16"),
         "03" * 8: ("pubkey", "vec<u32>"),
     }
-    records = [(ALPHA, kind, b"".join(makers[t]() for t in types)) for kind, types in layouts.items() for _ in range(200)]
+    records = [
+        (ALPHA, kind, b"".join(makers[t]() for t in types)) for kind, types in layouts.items() for _ in range(200)
+    ]
     records += [(ALPHA, "00" * 8, b"cut"), (ALPHA, "ff" * 8, b"seen only once")]
     payloads = small_frame(spark, records, "emitter string, discriminator string, body binary")
     proposals = rows(propose_layouts(payloads))

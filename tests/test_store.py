@@ -32,10 +32,10 @@ def assert_holds(store, *events) -> None:
 
 def test_a_new_store_is_readable_and_open_to_sql(spark, tmp_path):
     store = EventStore(spark, str(tmp_path), view="store_under_test").create()
-    assert spark.table("store_under_test").columns == [*EVENT_COLUMNS, "origin", "event_date"]
+    assert spark.table("store_under_test").columns == [*EVENT_COLUMNS, "origin", "event_date", "data"]
     assert spark.table("store_under_test").count() == 0
     load(store, stored("a", {"value": 7}))
-    assert rows(spark.sql("SELECT get_json_object(event_data, '$.value') FROM store_under_test")) == [("7",)]
+    assert rows(spark.sql("SELECT data:value::int FROM store_under_test")) == [(7,)]
 
 
 @pytest.mark.parametrize("large_from", [joins.LARGE_TABLE_BYTES, 0])
@@ -48,6 +48,12 @@ def test_the_first_row_of_an_id_stays(store, monkeypatch, large_from):
     assert_holds(store, first, second)
 
 
+def test_a_lookback_limits_where_repeats_are_looked_for(spark, store):
+    load(store, stored("old", {}, time=at(days=-3)), stored("recent", {}, time=at(days=-2)))
+    hasty = EventStore(spark, store.path, lookback_days=2)
+    assert [load(hasty), load(hasty, stored("recent", {})), load(hasty, stored("old", {}))] == [0, 0, 1]
+
+
 def test_finished_tasks_of_a_killed_write_are_never_published(spark, store, tmp_path):
     killed = EventStore(spark, f"{tmp_path}/killed").create()
     load(killed, stored("a", {}))

@@ -96,7 +96,9 @@ def test_a_transfer_is_applied_once_across_resends_and_a_crash(spark, tmp_path,
         return "x_Transfer", 0, offset, NOON, None, json.dumps(value)
 
     balances, large = WalletBalances(spark, f"{tmp_path}/balances"), 2**64 - 1
-    start_transfers(arrive("topic_messages", message(0, "s", "a", "b", large)), balances.apply, schedule).awaitTermination()
+    start_transfers(
+        arrive("topic_messages", message(0, "s", "a", "b", large)), balances.apply, schedule
+    ).awaitTermination()
     feed = arrive("topic_messages", message(1, "s", "a", "b", large), message(2, "t", "a", "b", large))
     with pytest.raises(StreamingQueryException):
         start_transfers(feed, failing_after(balances.apply), schedule).awaitTermination()
@@ -110,7 +112,9 @@ def test_late_operations_correct_earlier_alerts(spark, tmp_path, arrive, schedul
 
     health = HealthAlerts(spark, f"{tmp_path}/alerts")
     other_run = (2, NOON, "healthy", "degraded", 0, 1, 1)
-    health.start(arrive("indexer_ops", call(1, 1, True), call(2, 2, True), call(9, 0, True, 2)), schedule).awaitTermination()
+    health.start(
+        arrive("indexer_ops", call(1, 1, True), call(2, 2, True), call(9, 0, True, 2)), schedule
+    ).awaitTermination()
     assert_same(health.alerts(), [(1, at(hours=1), "healthy", "degraded", 0, 1, 1), other_run])
     health.start(arrive("indexer_ops", call(1, 1, True), call(3, -100, None)), schedule).awaitTermination()
     assert_same(health.alerts(), [(1, at(hours=2), "healthy", "degraded", 0, 3, 2), other_run])
@@ -149,7 +153,9 @@ def test_a_keyed_table_keeps_old_keys_through_epochs_and_replays(spark, tmp_path
 
 
 def test_kafka_rows_are_read_like_landed_messages(spark):
-    value = {"event_name": "e", "signature": "s", "program_id": "p", "data": {}, "timestamp": "2025-03-10T13:00:00+01:00"}
+    value = {
+        "event_name": "e", "signature": "s", "program_id": "p", "data": {}, "timestamp": "2025-03-10T13:00:00+01:00"
+    }
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     messages = from_kafka_rows(small_frame(spark, [(b"s", json.dumps(value).encode(), "e", 1, 2, NOON)], schema))
     assert messages.dtypes == frame(spark, "topic_messages", []).dtypes
