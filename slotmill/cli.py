@@ -82,7 +82,8 @@ def _live(spark: SparkSession, arguments: Arguments) -> None:
         listings=arguments.listings and read_table(spark, arguments.listings, schemas.SIGNATURE_LISTINGS),
         refuse_negatives=arguments.refuse_negatives,
     )
-    indexer.follow(spark, arguments.source, Schedule(arguments.progress, arguments.interval)).awaitTermination()
+    schedule = Schedule(arguments.progress, arguments.interval)
+    indexer.follow(spark, arguments.source, schedule, arguments.bytes_per_batch).awaitTermination()
 
 
 def _sql(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -185,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(timezone.utc))
     backfill.add_argument("--summary", action="store_true", help="end with a report per program")
     live.add_argument("--interval", help='keep running, such as every "10 seconds"; else catch up and end')
+    live.add_argument("--bytes-per-batch", type=int, help="work off a backlog in batches of about this size")
     live.add_argument("--lookback-days", type=int, help="look for repeats only this far back; default: everywhere")
     live.add_argument("--listings", help="signature listings to take slots and block times from")
     queue = live.add_mutually_exclusive_group()

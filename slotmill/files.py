@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from slotmill.session import scratch_folder
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -81,3 +84,19 @@ def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     finally:
         stream.close()
     move(spark, draft, path)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new folder inside the shared one for the length of a block, then remove that folder again.
+
+    This is the only place where the library deletes anything.
+    """
+    folder = scratch_folder(spark, purpose)
+    system, location = _locate(spark, folder)
+    if system.exists(location) or not system.mkdirs(location):
+        raise OSError(f"Cannot make a new folder at {folder}")
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)

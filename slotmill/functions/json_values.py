@@ -79,4 +79,4 @@ def json_shape(text: Column | str) -> Column:
 def json_document(members: Column, nested_name: str, nested_text: Column | str) -> Column:
     """One JSON object of a struct's members, nulls kept, plus one member that is JSON text already."""
     plain = F.to_json(members, {"ignoreNullFields": "false"})
-    return F.concat(F.rtrim(plain, F.lit("}")), F.lit(f',"{nested_name}":'), nested_text, F.lit("}"))
+    return F.concat(F.regexp_replace(plain, r"\}\z", ""), F.lit(f',"{nested_name}":'), nested_text, F.lit("}"))

@@ -25,13 +25,13 @@ _LIST_ITEMS = {"bytes": 1, "vec<u16>": 2, "vec<u32>": 4, "vec<u64>": 8, "vec<pub
 def _looks(skip: int) -> dict[str, str]:
     """What the bytes look like at the read position, or one byte on, behind an option's tag."""
     content = f"cast(substring(rest, {skip + 5}, count_{skip}) AS string)"
-    key = f"substring(rest, {skip + 1}, 32)"
+    # Keys look random, while 32 bytes of numbers and lengths have runs of padding.
+    padded = " OR ".join(f"contains(substring(rest, {skip + 1}, 32), X'{run}')" for run in ("000000", "FFFFFF"))
     return {
         f"count_{skip}": f"cast(least({integer_sql('rest', str(skip + 1), 4)}, length(rest)) AS int)",
         f"utf8_{skip}": f"length(rest) >= {skip + 4} + count_{skip} AND is_valid_utf8({content})",
         f"text_{skip}": rf"utf8_{skip} AND NOT contains({content}, '\0')",
-        # Keys look random, while 32 bytes of numbers and lengths have runs of padding.
-        f"key_{skip}": f"length(rest) >= {skip + 32} AND NOT (contains({key}, X'000000') OR contains({key}, X'FFFFFF'))",
+        f"key_{skip}": f"length(rest) >= {skip + 32} AND NOT ({padded})",
     }
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -13,16 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from slotmill.session import scratch_folder, shared_folder
+from slotmill.session import overridden, shared_folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows into a table in the shared folder, and return that table.
+def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
+    """Compute rows into a table in the shared folder, or ``within`` a folder there, and return that table.
 
     This cuts their lineage and survives the loss of any executor. Later steps see the table's true size and read
     only the columns they need.
     """
-    folder = scratch_folder(rows.sparkSession, "step")
+    folder = f"{within or shared_folder(rows.sparkSession)}/step-{uuid.uuid4().hex}"
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -50,12 +51,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
+    with overridden(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The optimizer's size estimate, which for a table is the share of its files that will be read."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def with_struct_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a costly struct as columns, evaluating it once per row.
 

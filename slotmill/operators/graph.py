@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import AbstractContextManager
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotmill.files import temporary_folder
 from slotmill.functions.shipping import ship_with_tasks
 from slotmill.functions.sql_text import literal
 from slotmill.operators.evaluation import cached, checkpoint, materialize, measured
@@ -34,12 +37,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     are then merged by alternating large-star and small-star steps (Kiveris et al., "Connected Components in
     MapReduce and Beyond", 2014), whose number grows with the logarithm of a chain's length.
     """
-    stars = materialize(edges.select("source", "target").mapInArrow(_contract, "node string, parent string"))
-    links = stars.where("node != parent")
-    while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)))
-    nodes = stars.where("node = parent").union(links)
-    return nodes.groupBy("node").agg(F.expr("min(parent) AS component"))
+    with temporary_folder(edges.sparkSession, "components") as steps:
+        stars = materialize(edges.select("source", "target").mapInArrow(_contract, "node string, parent string"), steps)
+        links = stars.where("node != parent")
+        while not _is_star_forest(links):
+            links = materialize(_small_star(_large_star(links)), steps)
+        nodes = stars.where("node = parent").union(links)
+        return materialize(nodes.groupBy("node").agg(F.expr("min(parent) AS component")))
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,35 +146,71 @@ def _fixed_partitioning(spark: SparkSession, edges: int) -> AbstractContextManag
     return overridden(spark, {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.enabled": "false"})
 
 
-def time_respecting_reach(edges: DataFrame, origin: str) -> DataFrame:
+def time_respecting_reach(edges: DataFrame, origin: str, patience: int = 20) -> DataFrame:
     """``(node, first_reached, min_hops)`` for nodes that trails from ``origin`` reach without going back in time.
 
-    Edges have a ``time``. After ``k`` iterations each node holds its earliest arrival within ``k`` hops. Arriving
-    earlier never closes an edge, so only nodes that just improved are followed, until none does.
+    Edges have a ``time``. Each node keeps the arrivals that no other beats in both time and hops, and only new
+    ones are followed, until there are none. If that takes more than ``patience`` iterations, the graph has long
+    chains, which are then skipped in a logarithmic number of steps.
     """
-    onward = edges.where(f"target != source AND target != {literal(origin)}").select("source", "target", "time")
-    with cached(onward):
-        offers = onward.where(f"source = {literal(origin)}")
-        reached = onward.selectExpr("target AS node", "time AS first_reached", "0 AS min_hops").limit(0)
-        hops = 0
-        while True:
-            hops += 1
-            both = reached.union(offers.selectExpr("target", "time", str(hops)))
-            best, frontier_size = measured(
+    start = literal(origin)
+    legs = edges.where(f"target != source AND target != {start}").selectExpr(
+        "source", "target", "time AS departs", "time AS arrives", "1L AS length"
+    )
+    fewer_hops = "PARTITION BY node ORDER BY hops ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    with temporary_folder(edges.sparkSession, "trails") as steps, cached(legs):
+        arrivals = legs.where(f"source = {start}").selectExpr(
+            "target AS node", "length AS hops", "arrives AS time", "true AS is_new"
+        )
+        for iteration in count(1):
+            earliest = arrivals.groupBy("node", "hops").agg(
+                F.expr("min(time) AS time"), F.expr("NOT min(time) <=> min(if(is_new, NULL, time)) AS is_new")
+            )
+            unbeaten = earliest.selectExpr("*", f"time >= min(time) OVER ({fewer_hops}) AS beaten")
+            arrivals, new = measured(
                 checkpoint,
-                both.groupBy("node").agg(
-                    F.expr("min(first_reached) AS first_reached"),
-                    F.expr("min(min_hops) AS min_hops"),
-                    F.expr(f"NOT min(first_reached) <=> min(if(min_hops < {hops}, first_reached, NULL)) AS improved"),
-                ),
-                bytes=f"sum(if(improved, octet_length(node) + {BYTES_PER_ENTRY}, 0))",
+                unbeaten.where("beaten IS NOT TRUE").drop("beaten"),
+                bytes=f"sum(if(is_new, octet_length(node) + {2 * BYTES_PER_ENTRY}, 0))",
             )
-            reached = best.drop("improved")
-            if not frontier_size["bytes"]:
-                return reached
-            frontier = best.where("improved").selectExpr("node AS source", "first_reached")
-            if frontier_size["bytes"] <= BROADCAST_BYTES:
-                offers = onward.join(F.broadcast(frontier), "source")
+            if not new["bytes"]:
+                best = F.expr("min(time) AS first_reached"), F.expr("int(min(hops)) AS min_hops")
+                return arrivals.groupBy("node").agg(*best)
+            frontier = arrivals.withColumnRenamed("node", "source")
+            if iteration == patience:
+                # The shortened legs start further back, so all arrivals, and the origin, are followed once more.
+                legs = _skip_chains(legs, steps)
+                followed = skew_join(legs, frontier, ["source"], "left")
+            elif new["bytes"] <= BROADCAST_BYTES:
+                followed = legs.join(F.broadcast(frontier.where("is_new")), "source")
             else:
-                offers = skew_join(onward, frontier, ["source"])
-            offers = offers.where("time >= first_reached")
+                followed = skew_join(legs, frontier.where("is_new"), ["source"])
+            onward = followed.where(f"departs >= time OR source = {start}")
+            arrivals = arrivals.selectExpr("node", "hops", "time", "false AS is_new").union(
+                onward.selectExpr("target", "coalesce(hops, 0) + length", "arrives", "true")
+            )
+
+
+def _skip_chains(legs: DataFrame, steps: str) -> DataFrame:
+    """Let each leg that leaves a node with only one way in start where that way starts, doubling its reach.
+
+    This adds no legs and loses no trail. A leg longer than the number of legs circles where no trail can enter.
+    """
+    legs, found = measured(partial(materialize, within=steps), legs.distinct(), total="count(*)")
+    longest_trail = found["total"]
+    while True:
+        entries = legs.groupBy("target").count().where("count = 1").select("target")
+        only_way = skew_join(legs, entries, ["target"], "left_semi").selectExpr(
+            "target AS source", "struct(source, departs, arrives, length) AS way"
+        )
+        joined = skew_join(legs, only_way, ["source"], "left").where("way IS NULL OR way.arrives <= departs")
+        longer = joined.selectExpr(
+            "coalesce(way.source, source) AS source",
+            "target",
+            "coalesce(way.departs, departs) AS departs",
+            "arrives",
+            "length + coalesce(way.length, 0) AS length",
+            "way IS NOT NULL AS grew",
+        ).where(f"length <= {longest_trail}")
+        legs, found = measured(partial(materialize, within=steps), longer, grown="count_if(grew)")
+        if not found["grown"]:
+            return legs

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotmill.operators.evaluation import estimated_bytes
+
 LARGE_TABLE_BYTES = 1 << 30
 BROADCAST_BYTES = 64 << 20
 # What a broadcast hash table needs for each key, beyond the key itself.
@@ -27,7 +29,7 @@ def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
 
 def is_large(table: DataFrame) -> bool:
     """Whether a table's files are big enough that avoiding its shuffle is worth an extra pass over a batch."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) > LARGE_TABLE_BYTES
+    return estimated_bytes(table) > LARGE_TABLE_BYTES
 
 
 def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

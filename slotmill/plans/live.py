@@ -29,7 +29,7 @@ BACKFILL_STARTS = datetime(2025, 4, 1, tzinfo=timezone.utc)
 def _deliveries(data: Dataset, count: int = 2) -> Iterator[str]:
     notifications = data.read("log_notifications")
     slice_no = even_slices(notifications, "notification_id", count)
-    return replay(notifications, slice_no, count, scratch_folder(data.spark, "notifications"))
+    return replay(notifications, slice_no, count)
 
 
 def _index_feed(data: Dataset, indexer: LiveIndexer, deliveries: int = 2) -> None:
@@ -73,10 +73,10 @@ def shared_store_first_writer(spark: SparkSession, folder: str) -> DataFrame:
     catalog, store = data.catalog(), new_store(data)
     indexer, schedule = LiveIndexer(catalog.valid(), store), Schedule(scratch_folder(spark, "progress"))
     is_late = F.expr(f"cast(received_at >= {instant_sql(BACKFILL_STARTS)} AS int)")
-    deliveries = replay(data.read("log_notifications"), is_late, 2, scratch_folder(spark, "notifications"))
-    indexer.follow(spark, next(deliveries), schedule).awaitTermination()
-    backfill_of(data, catalog).run(store)
-    indexer.follow(spark, next(deliveries), schedule).awaitTermination()
+    for delivery, feed in enumerate(replay(data.read("log_notifications"), is_late, 2)):
+        indexer.follow(spark, feed, schedule).awaitTermination()
+        if delivery == 0:
+            backfill_of(data, catalog).run(store)
     return store.read().selectExpr(*EVENT_HEADER, "origin AS writer")
 
 

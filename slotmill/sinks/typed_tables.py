@@ -20,14 +20,14 @@ from slotmill.decoding.events import match
 from slotmill.decoding.typed import expand_decoded
 from slotmill.functions.sql_text import identifier
 from slotmill.operators.evaluation import run_together, small_frame, with_struct_fields
-from slotmill.session import scratch_folder
 from slotmill.sinks.table import well_sized
 
 _PLACE = ("signature", "log_index", "slot")
 _TABLE = ("program_id", "definition_name")
-_SORTED = (
-    "signature string, log_index int, slot bigint, program_id string, definition_name string, decoded string,"
-    " body binary, fault_reason string"
+_DECODED_ROWS = "signature string, log_index int, slot bigint, decoded string"
+_FALLBACK_ROWS = (
+    "signature string, log_index int, slot bigint, program_id string, definition_name string, body binary,"
+    " fault_reason string"
 )
 _FALLBACKS = "fallbacks"
 _FIELDS = "program_id string, definition_name string, field_name string, place int, is_integer boolean"
@@ -65,7 +65,7 @@ class TypedTables:
     def write(cls, payloads: DataFrame, catalog: Catalog, folder: str) -> TypedTables:
         """Write a table for every definition that has rows into a new folder, and set fallbacks aside.
 
-        The payloads are decoded in one pass and sorted into a folder per layout, so that each table's job reads
+        The payloads are decoded in one pass and sorted into a folder per definition, so that each table's job reads
         only its own rows. Those jobs run side by side.
         """
         spark = payloads.sparkSession
@@ -80,28 +80,18 @@ class TypedTables:
             "fault_reason",
             f"if(decoded IS NULL, '{_FALLBACKS}', concat(program_id, '-', discriminator)) AS part",
         )
-        sorted_folder = scratch_folder(spark, "typed-tables")
-        well_sized(decoded, ["part"]).write.partitionBy("part").parquet(sorted_folder)
-        parts = {name.removeprefix("part=") for name in files.subfolders(spark, sorted_folder)}
-
-        def read_part(part: str) -> DataFrame:
-            return spark.read.schema(_SORTED).parquet(f"{sorted_folder}/part={part}")
-
-        def write_table(definition: Definition, part: str, layout: Layout) -> TypedTable:
-            names = (quote(definition.program_id, safe=""), _escaped(definition.name))
-            path = f"{folder}/tables/program_id={names[0]}/definition_name={names[1]}"
-            typed = expand_decoded(read_part(part).select(*_PLACE, "decoded"), layout.root)
-            typed.write.parquet(path)
-            return TypedTable(definition, path, tuple(typed.schema[len(_PLACE) :]))
-
-        if _FALLBACKS in parts:
-            read_part(_FALLBACKS).drop("decoded").write.parquet(f"{folder}/{_FALLBACKS}")
-        writes = [
-            partial(write_table, definition, part, layouts[definition.layout_key])
-            for definition in catalog.definitions
-            if (part := f"{definition.program_id}-{definition.discriminator}") in parts
-        ]
-        return cls(spark, folder, tuple(run_together(spark, writes)))
+        with files.temporary_folder(spark, "typed-tables") as staging:
+            well_sized(decoded, ["part"]).write.partitionBy("part").parquet(staging, mode="append")
+            parts = {name.removeprefix("part="): f"{staging}/{name}" for name in files.subfolders(spark, staging)}
+            if _FALLBACKS in parts:
+                fallbacks = spark.read.schema(_FALLBACK_ROWS).parquet(parts[_FALLBACKS])
+                fallbacks.write.parquet(f"{folder}/{_FALLBACKS}")
+            writes = [
+                partial(_write_table, spark, source, definition, layouts[definition.layout_key], folder)
+                for definition in catalog.definitions
+                if (source := parts.get(f"{definition.program_id}-{definition.discriminator}"))
+            ]
+            return cls(spark, folder, tuple(run_together(spark, writes)))
 
     def profile(self) -> DataFrame:
         """Rows and nulls per field of every table, with the range and sum of plain integers up to 64 bits."""
@@ -139,6 +129,13 @@ class TypedTables:
         )
 
 
+def _write_table(spark: SparkSession, source: str, definition: Definition, layout: Layout, folder: str) -> TypedTable:
+    path = f"{folder}/tables/program_id={_escaped(definition.program_id)}/definition_name={_escaped(definition.name)}"
+    typed = expand_decoded(spark.read.schema(_DECODED_ROWS).parquet(source), layout.root)
+    typed.write.parquet(path)
+    return TypedTable(definition, path, tuple(typed.schema[len(_PLACE) :]))
+
+
 def _compatible_groups(tables: Iterable[TypedTable]) -> list[list[TypedTable]]:
     """Tables whose equally named columns have equal types can share one scan."""
     groups: list[tuple[list[TypedTable], dict[str, str]]] = []

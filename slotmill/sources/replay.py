@@ -17,17 +17,18 @@ def even_slices(rows: DataFrame, order: str, slices: int) -> Column:
     return F.expr(" + ".join(["0", *(f"cast({order} > {cut} AS int)" for cut in cuts)]))
 
 
-def replay(rows: DataFrame, slice_no: Column, slices: int, folder: str) -> Iterator[str]:
-    """Deliver all rows, unchanged, into a feed folder slice by slice, yielding its path after each delivery.
+def replay(rows: DataFrame, slice_no: Column, slices: int) -> Iterator[str]:
+    """Deliver all rows, unchanged, into a temporary feed folder, yielding its path after each slice.
 
     ``slice_no`` runs from 0 to ``slices - 1``. A file stream promises no order among the files of one write, so
-    a consumer that needs order catches up between deliveries.
+    a consumer that needs order takes each delivery as one batch before it asks for the next.
     """
     spark = rows.sparkSession
-    waiting, feed = f"{folder}/waiting", f"{folder}/feed"
-    rows.withColumn("slice", slice_no).write.partitionBy("slice").parquet(waiting)
-    files.make_folder(spark, feed)
-    for number in range(slices):
-        if files.exists(spark, f"{waiting}/slice={number}"):
-            files.move(spark, f"{waiting}/slice={number}", f"{feed}/{number}")
-        yield feed
+    with files.temporary_folder(spark, "replay") as folder:
+        waiting, feed = f"{folder}/waiting", f"{folder}/feed"
+        rows.withColumn("slice", slice_no).write.partitionBy("slice").parquet(waiting)
+        files.make_folder(spark, feed)
+        for number in range(slices):
+            if files.exists(spark, f"{waiting}/slice={number}"):
+                files.move(spark, f"{waiting}/slice={number}", f"{feed}/{number}")
+            yield feed

@@ -23,12 +23,15 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.load(path, _format(path), schema, mode="FAILFAST")
 
 
-def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like :func:`read_table`, as a stream that takes files in the order they were written."""
+def stream_table(spark: SparkSession, path: str, schema: str, bytes_per_batch: int | None = None) -> DataFrame:
+    """Like :func:`read_table`, as a stream that takes files in the order they were written.
+
+    A batch takes all that has arrived, or whole files up to ``bytes_per_batch``; the rest follows in later ones.
+    """
     parent, separator, name = path.rstrip("/").rpartition("/")
     # A file stream refuses a single file as its source, but accepts a pattern that matches one.
     pattern = f"{parent}{separator}{{{name}}}"
-    pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    pace = {"maxBytesPerTrigger": bytes_per_batch} if bytes_per_batch else {}
     return spark.readStream.load(pattern, _format(path), schema, recursiveFileLookup=True, mode="FAILFAST", **pace)
 
 
@@ -46,7 +49,8 @@ class Dataset:
         return read_table(self.spark, self.path(table), schemas.BY_TABLE[table])
 
     def stream(self, table: str) -> DataFrame:
-        return stream_table(self.spark, self.path(table), schemas.BY_TABLE[table])
+        """The table as a stream, in no particular order."""
+        return stream_table(self.spark, self.path(table), schemas.BY_TABLE[table], BYTES_PER_BATCH)
 
     def idl_files(self) -> DataFrame:
         return read_idl_files(self.spark, self.path("idl_files"))

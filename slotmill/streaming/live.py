@@ -55,9 +55,11 @@ class LiveIndexer:
         catalog = Catalog.load(read_idl_files(spark, idl_folder), prefixes).valid()
         return cls(catalog, open_target(spark, store, lookback_days), **options)
 
-    def follow(self, spark: SparkSession, source: str, schedule: Schedule) -> StreamingQuery:
+    def follow(
+        self, spark: SparkSession, source: str, schedule: Schedule, bytes_per_batch: int | None = None
+    ) -> StreamingQuery:
         """Index the notification files that arrive in a folder."""
-        return self.start(stream_table(spark, source, LOG_NOTIFICATIONS), schedule)
+        return self.start(stream_table(spark, source, LOG_NOTIFICATIONS, bytes_per_batch), schedule)
 
     def start(self, notifications: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Index any stream of notifications."""

@@ -26,18 +26,22 @@ class Schedule:
     """Where a stream records its progress, and how it is paced.
 
     With an ``interval`` such as ``"10 seconds"`` it runs until it is stopped. Without one it works off what has
-    arrived and ends. Either way the next start continues from ``progress``.
+    arrived and ends. Either way the next start continues from ``progress``. The first start fixes the number of
+    ``state_partitions`` for good; by default it is the session's number of shuffle partitions.
     """
 
     progress: str
     interval: str | None = None
+    state_partitions: int | None = None
 
 
 def start(stream: DataFrame, sink: BatchSink, schedule: Schedule, mode: str = "append") -> StreamingQuery:
     """Hand each micro-batch and its number to ``sink``. After a failure the last batch is handed over again."""
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(sink).trigger(**trigger)
-    return writer.start(outputMode=mode, checkpointLocation=schedule.progress)
+    sizing = {"spark.sql.shuffle.partitions": str(schedule.state_partitions)} if schedule.state_partitions else {}
+    with overridden(stream.sparkSession, sizing):
+        return writer.start(outputMode=mode, checkpointLocation=schedule.progress)
 
 
 def start_distinct(stream: DataFrame, sink: BatchSink, schedule: Schedule) -> StreamingQuery:

@@ -116,10 +116,19 @@ def test_page_rank_with_a_hub_split_over_many_rows(spark):
     assert_same(ranks, expected.page_ranks(edges))
 
 
-def test_trails_never_go_back_in_time(spark, monkeypatch):
+@pytest.mark.parametrize("patience, nodes", [(20, 40), (2, 40), (1, 90)])
+def test_trails_never_go_back_in_time(spark, monkeypatch, patience, nodes):
     monkeypatch.setattr("slotmill.operators.graph.BROADCAST_BYTES", 200)
     dice = random.Random(7)
-    edges = [(str(dice.randrange(40)), str(dice.randrange(40)), dice.randrange(6)) for _ in range(160)]
-    edges += [("0", "1", 0)]
-    reached = time_respecting_reach(small_frame(spark, edges, "source string, target string, time int"), "0")
+    edges = [(str(dice.randrange(nodes)), str(dice.randrange(nodes)), dice.randrange(6)) for _ in range(160)]
+    edges += [("0", str(node), 0) for node in range(1, nodes // 20)]
+    reached = time_respecting_reach(small_frame(spark, edges, "source string, target string, time int"), "0", patience)
+    assert_same(reached, expected.trails(edges, "0"))
+
+
+def test_trails_follow_chains_of_thousands_of_hops(spark):
+    edges = [(str(hop), str(hop + 1), hop // 3) for hop in range(3000)] * 2
+    edges += [("0", "2000", 5000), ("0", "1000", 333), ("2500", "too early", 0), ("2500", "aside", 9000)]
+    edges += [("a", "b", 1), ("b", "c", 1), ("c", "a", 1)]
+    reached = time_respecting_reach(small_frame(spark, edges, "source string, target string, time int"), "0", 3)
     assert_same(reached, expected.trails(edges, "0"))

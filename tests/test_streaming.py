@@ -42,7 +42,7 @@ def arrive(spark, tmp_path):
 
     def deliver(table, *records):
         frame(spark, table, records).coalesce(1).write.parquet(f"{tmp_path}/feed/{next(numbers)}")
-        return stream_table(spark, f"{tmp_path}/feed", BY_TABLE[table], files_per_batch=1)
+        return stream_table(spark, f"{tmp_path}/feed", BY_TABLE[table], bytes_per_batch=1)
 
     return deliver
 
