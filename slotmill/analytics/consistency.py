@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from slotmill.functions.fallbacks import with_fallback_parts
 from slotmill.functions.ids import recovered_ordinal
 from slotmill.functions.json_trees import canonical_json
+from slotmill.indexing.numbering import COMMON_ORDINALS, with_ordinal
 from slotmill.operators.evaluation import materialize, with_struct_fields
 from slotmill.operators.joins import skew_join
 from slotmill.operators.ranking import top_per_group
@@ -29,7 +30,10 @@ def paired_rows(events: DataFrame) -> DataFrame:
     A transaction may really emit equal events, so rows pair off one to one, smallest ids first. Only transactions
     that both indexers wrote have their JSON compared.
     """
-    shared = skew_join(events, _written_by_both(events, _SAME_KIND).select(*_SAME_KIND), _SAME_KIND, "left_semi")
+    # Saved as hashes, the suspects are small and of known size, so Spark need not shuffle the store to find them.
+    kind = F.xxhash64(*_SAME_KIND).alias("kind")
+    suspects = materialize(_written_by_both(events.select(kind, "slot"), ["kind"]).select("kind"))
+    shared = events.select("*", kind).join(suspects, "kind", "left_semi")
     text = F.struct(canonical_json("event_data").alias("text"))
     contents = with_struct_fields(with_fallback_parts(shared), text).where("startswith(text, '{')")
     rows = materialize(contents.selectExpr(*_SAME_KIND, "coalesce(fallback_hex, text) AS content", "event_id", "slot"))
@@ -45,7 +49,8 @@ def double_writes(events: DataFrame) -> DataFrame:
 
 def unexplained_ids(events: DataFrame, ordinals: int = 1000) -> DataFrame:
     """The rows whose id no ordinal below ``ordinals`` produces. A later run would store their events again."""
-    return events.where(F.isnull(recovered_ordinal(ordinals)))
+    uncommon = events.where(F.isnull(recovered_ordinal(min(ordinals, COMMON_ORDINALS))))
+    return with_ordinal(uncommon, ordinals).where("ordinal IS NULL").drop("ordinal")
 
 
 def id_divergence(backfill_events: DataFrame, live_events: DataFrame) -> DataFrame:

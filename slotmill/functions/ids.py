@@ -31,14 +31,6 @@ def event_id(signature: str = "signature", ordinal: str = "ordinal", event_name:
 
 
 def recovered_ordinal(below: int) -> Column:
-    """The ordinal that went into a stored row's ``event_id``; null if no number under ``below`` fits.
-
-    Nearly all ordinals are tiny, so the search widens in steps and most rows pay for only a few hashes.
-    """
-    searches, start = [], 0
-    while start < below:
-        stop = min(below, max(2, start * 4))
-        fits = f"{_event_id_sql('signature', 'n', 'event_name')} = event_id"
-        searches.append(f"get(filter(sequence({start}, {stop - 1}), n -> {fits}), 0)")
-        start = stop
-    return F.expr(f"coalesce({', '.join(searches)})")
+    """The ordinal that went into a stored row's ``event_id``, trying each number under a small ``below`` in turn."""
+    tries = (f"WHEN {_event_id_sql('signature', str(number), 'event_name')} THEN {number}" for number in range(below))
+    return F.expr(f"CASE event_id {' '.join(tries)} END")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,9 +16,9 @@ from slotmill.functions.base58 import is_signature
 from slotmill.functions.times import instant
 from slotmill.indexing.listings import by_signature, listed_pairs, newest_per_program, of_programs, with_verdict
 from slotmill.indexing.numbering import backfill_matches
-from slotmill.indexing.transactions import transactions, unreadable
-from slotmill.operators.evaluation import run_together, small_frame
-from slotmill.operators.joins import without_keys
+from slotmill.indexing.transactions import narrowed_to, transactions, unreadable
+from slotmill.operators.evaluation import materialize, run_together, small_frame
+from slotmill.operators.joins import is_large, without_keys
 from slotmill.operators.ranking import first_per_key
 from slotmill.sinks.table import Table
 from slotmill.sinks.targets import EventTarget, open_target
@@ -56,12 +57,12 @@ class Backfill:
 
     def matches(self, slots: range | None = None) -> DataFrame:
         """The events with their ids, not yet decoded; only of signatures last listed in ``slots`` if given."""
-        work = by_signature(self._taken())
+        work = by_signature(self._taken)
         if slots is not None:
             work = work.where(f"slot >= {slots.start} AND slot < {slots.stop}")
         if self.single_program:
             work = work.withColumn("program_ids", F.expr("slice(program_ids, 1, 1)"))
-        return backfill_matches(work, self.documents, self.catalog, self.run_time)
+        return backfill_matches(work, self._documents, self.catalog, self.run_time)
 
     def events(self) -> DataFrame:
         """The events as they are stored."""
@@ -86,7 +87,7 @@ class Backfill:
 
     def rejects(self) -> DataFrame:
         """What cannot be indexed, with a ``reason``: invalid signatures and unreadable documents."""
-        invalid = with_verdict(listed_pairs(self._taken().where(~is_signature("signature")))).selectExpr(
+        invalid = with_verdict(listed_pairs(self._taken.where(~is_signature("signature")))).selectExpr(
             "concat_ws(':', program_id, signature) AS reject_id", "verdict AS reason", "signature", "slot", "program_id"
         )
         broken = unreadable(self.documents).selectExpr(
@@ -100,10 +101,10 @@ class Backfill:
         Each ``fetched`` signature is an error (invalid, or without a transaction), ``skipped`` (handled for
         another program) or ``processed``.
         """
-        kinds = transactions(self.documents, kinds="payloads.discriminator").selectExpr(
+        kinds = transactions(self._documents, kinds="payloads.discriminator").selectExpr(
             "signature", "coalesce(kinds, array()) AS kinds"
         )
-        taken = listed_pairs(self._taken()).join(kinds.where(is_signature("signature")), "signature", "left")
+        taken = listed_pairs(self._taken).join(kinds.where(is_signature("signature")), "signature", "left")
         handler = F.min("program_id").over(Window.partitionBy("signature"))
         lines = taken.withColumn("handler", handler if self.single_program else F.col("program_id")).selectExpr(
             "program_id",
@@ -128,12 +129,22 @@ class Backfill:
             )
         )
 
+    @cached_property
     def _taken(self) -> DataFrame:
-        own = of_programs(self.listings, self.catalog.program_ids)
-        taken = own if self.limit is None else newest_per_program(own, self.limit)
-        if self.heard is None:
-            return taken
-        return without_keys(listed_pairs(taken), self.heard.select("signature").distinct(), ["signature"])
+        taken = of_programs(self.listings, self.catalog.program_ids)
+        if self.limit is not None:
+            taken = newest_per_program(taken, self.limit)
+        if self.heard is not None:
+            taken = without_keys(listed_pairs(taken), self.heard.select("signature").distinct(), ["signature"])
+        return materialize(taken) if self._needs_few_documents else taken
+
+    @cached_property
+    def _needs_few_documents(self) -> bool:
+        return self.limit is not None and is_large(self.documents)
+
+    @cached_property
+    def _documents(self) -> DataFrame:
+        return narrowed_to(self.documents, self._taken) if self._needs_few_documents else self.documents
 
     def _decoded(self, matches: DataFrame) -> DataFrame:
         return with_event_data(matches, self.catalog, instant(self.run_time), self.refuse_negatives)
@@ -170,14 +181,14 @@ def run_backfill(
         read_table(spark, documents, schemas.CHAIN_TRANSACTIONS),
         **options,
     )
-    target = open_target(spark, store)
+    target, rejects = open_target(spark, store), backfill.rejects()
 
     def index() -> None:
         for slots in backfill.stages(stages) if stages > 1 else [None]:
             backfill.run(target, slots)
 
     def set_aside() -> None:
-        added = Table(spark, quarantine, REJECTS, keys=["reject_id"]).insert(backfill.rejects())
+        added = Table(spark, quarantine, REJECTS, keys=["reject_id"]).insert(rejects)
         log.info("Backfill set aside %d signatures and documents", added)
 
     run_together(spark, [index, set_aside] if quarantine else [index])

@@ -24,7 +24,7 @@ def _mark(kind: str, program: str = "NULL", cost: str = "NULL") -> str:
 
 def _marks_sql(with_costs: bool) -> str:
     """The lines that concern calls. Cheap tests of how a line ends spare most of them the patterns."""
-    program, units = "split_part(line, ' ', 2)", "split_part(line, ' ', 4)"
+    program, units = (f"substring_index(substring_index(line, ' ', {word}), ' ', -1)" for word in (2, 4))
     cost = _mark("cost", program, units)
     return f"""array_compact(transform(logs, (line, i) -> CASE
         WHEN endswith(line, ']') AND line RLIKE r'{CALL_OPENED}' THEN {_mark("open", program)}
@@ -47,7 +47,8 @@ def emitted_payloads(documents: DataFrame, wanted: str | None = None) -> DataFra
 
     ``wanted`` is an SQL condition on a payload ``p``; logs without such a payload are not followed.
     """
-    found = transactions(documents, wanted, marks=_marks_sql(with_costs=False)).where("size(payloads) > 0")
+    marks = f"if(size(payloads) > 0, {_marks_sql(with_costs=False)}, NULL)"
+    found = transactions(documents, wanted, marks=marks)
     lines = found.selectExpr(
         "signature",
         "slot",

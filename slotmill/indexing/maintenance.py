@@ -11,9 +11,10 @@ from slotmill.analytics.consistency import paired_rows
 from slotmill.catalog.registry import Catalog
 from slotmill.decoding.events import decode
 from slotmill.functions.fallbacks import with_fallback_parts
-from slotmill.functions.ids import event_id, recovered_ordinal
+from slotmill.functions.ids import event_id
 from slotmill.functions.sql_text import literal
 from slotmill.indexing.listings import with_chain_position
+from slotmill.indexing.numbering import with_ordinal
 from slotmill.operators.evaluation import materialize
 from slotmill.sinks.store import BACKFILL, BOTH, LIVE, EventStore
 from slotmill.sources.schemas import EVENT_COLUMNS, EVENT_HEADER
@@ -83,9 +84,7 @@ def rename_prefix(store: EventStore, old: str, new: str, ordinals: int = 1000) -
         raise ValueError("The new prefix must differ from the old one.")
     stored = store.read()
     affected = stored.where(f"startswith(event_name, {literal(old + '_')})")
-    # The generator keeps the optimizer from repeating the search for the join's null check.
-    numbered = affected.withColumn("ordinal", F.explode(F.array(recovered_ordinal(ordinals))))
-    renamed = numbered.selectExpr(
+    renamed = with_ordinal(affected, ordinals).selectExpr(
         "* EXCEPT (event_id, event_name)",
         "event_id AS old_event_id",
         f"concat({literal(new)}, substring(event_name, {len(old) + 1})) AS event_name",

@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 
 from slotmill.catalog.registry import Catalog
 from slotmill.decoding.events import match
-from slotmill.functions.ids import event_id
+from slotmill.functions.ids import event_id, recovered_ordinal
 from slotmill.functions.logs import payloads_sql
 from slotmill.functions.times import instant
 from slotmill.indexing.transactions import successful
+from slotmill.operators.evaluation import materialize
 from slotmill.operators.ranking import first_per_key
 from slotmill.sinks.store import BACKFILL, LIVE
 
 ARRIVAL_ORDER = ("notification_id", "ordinal")
+COMMON_ORDINALS = 12
 
 
 def backfill_matches(work: DataFrame, documents: DataFrame, catalog: Catalog, run_time: datetime) -> DataFrame:
@@ -65,3 +67,23 @@ def live_matches(notifications: DataFrame, catalog: Catalog) -> DataFrame:
         "received_at AS event_time",
         f"'{LIVE}' AS origin",
     ).withColumn("event_id", event_id())
+
+
+def with_ordinal(events: DataFrame, below: int) -> DataFrame:
+    """Add the ``ordinal`` that went into each stored row's id; null if no number under ``below`` fits.
+
+    Most ordinals are tiny and are found inside the row. The other rows mostly share a few long transactions, so
+    the remaining ids are computed once per transaction and name, and joined.
+    """
+    quick = events.withColumn("ordinal", recovered_ordinal(min(below, COMMON_ORDINALS)))
+    if below <= COMMON_ORDINALS:
+        return quick
+    quick = materialize(quick)
+    unsolved = quick.where("ordinal IS NULL").drop("ordinal")
+    # These are few rows that each make much work, so adaptive execution must not gather them in one task.
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kinds = unsolved.select("signature", "event_name").distinct().repartition(tasks, "signature", "event_name")
+    candidates = kinds.withColumn("ordinal", F.expr(f"explode(sequence({COMMON_ORDINALS}, {below - 1}))"))
+    identified = candidates.withColumn("event_id", event_id()).hint("merge")
+    solved = unsolved.join(identified, ["event_id", "signature", "event_name"], "left")
+    return quick.where("ordinal IS NOT NULL").unionByName(solved)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from slotmill.functions.logs import payloads_sql
 from slotmill.functions.sql_text import literal
 from slotmill.functions.times import block_timestamp
-from slotmill.operators.joins import skew_join
+from slotmill.operators.joins import narrowed, skew_join
 from slotmill.operators.ranking import first_per_key
 
 _SIGNATURE = "get(signatures, 0)"
@@ -18,8 +18,13 @@ _READABLE = (
 
 
 def readable_signatures(documents: DataFrame) -> DataFrame:
-    """The distinct signatures that have a readable document, failed or not."""
-    return documents.where(_READABLE).selectExpr(f"{_SIGNATURE} AS signature").distinct()
+    """The signature of every readable document, failed or not."""
+    return documents.where(_READABLE).selectExpr(f"{_SIGNATURE} AS signature")
+
+
+def narrowed_to(documents: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Drop other transactions' documents right at the scan, if a saved list of signatures is short enough."""
+    return narrowed(documents.withColumn("signature", F.expr(_SIGNATURE)), signatures, ["signature"]).drop("signature")
 
 
 def unreadable(documents: DataFrame) -> DataFrame:
@@ -35,7 +40,7 @@ def unreadable(documents: DataFrame) -> DataFrame:
 
 def rejects(documents: DataFrame) -> DataFrame:
     """Unreadable documents that might have held events, and whether another fetch ``recovered`` them."""
-    readable = readable_signatures(documents).withColumn("recovered", F.lit(True))
+    readable = readable_signatures(documents).distinct().withColumn("recovered", F.lit(True))
     joined = skew_join(unreadable(documents).where("meta.err IS NULL"), readable, ["signature"], "left")
     return joined.fillna({"recovered": False})
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from slotmill.operators.evaluation import estimated_bytes
 
-LARGE_TABLE_BYTES = 1 << 30
+LARGE_TABLE_BYTES = 64 << 20
 BROADCAST_BYTES = 64 << 20
 # What a broadcast hash table needs for each key, beyond the key itself.
 BYTES_PER_ENTRY = 48
@@ -32,18 +32,21 @@ def is_large(table: DataFrame) -> bool:
     return estimated_bytes(table) > LARGE_TABLE_BYTES
 
 
+def fits_broadcast(keys: DataFrame) -> bool:
+    """Measure a frame of keys, which should be cached or cheap to read, against ``BROADCAST_BYTES``."""
+    width = " + ".join(f"coalesce(octet_length(string({key})), 0)" for key in keys.columns)
+    return keys.agg(F.expr(f"coalesce(sum({width} + {BYTES_PER_ENTRY}), 0)")).collect()[0][0] <= BROADCAST_BYTES
+
+
 def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shrink a large table, ahead of a join, to the keys in ``batch``, which should be cached or cheap to read.
 
-    The batch's keys are measured first. If they are small they are broadcast, so the table is scanned but never
-    shuffled. In any other case the table comes back whole.
+    If those keys are small they are broadcast, so the table is scanned but never shuffled. In any other case the
+    table comes back whole.
     """
-    if not is_large(table):
-        return table
-    wanted = batch.select(*keys)
-    width = " + ".join(f"coalesce(octet_length(cast({key} AS string)), 0)" for key in keys)
-    size = wanted.agg(F.expr(f"coalesce(sum({width} + {BYTES_PER_ENTRY}), 0)")).collect()[0][0]
-    return table.join(F.broadcast(wanted), list(keys), "left_semi") if size <= BROADCAST_BYTES else table
+    if is_large(table) and fits_broadcast(wanted := batch.select(*keys)):
+        return table.join(F.broadcast(wanted), list(keys), "left_semi")
+    return table
 
 
 def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -126,7 +126,7 @@ def remove_double_writes(spark: SparkSession, folder: str) -> DataFrame:
 
 def unexplained_event_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The stored events whose id does not follow from their signature and name."""
-    return consistency.unexplained_ids(Dataset(spark, folder).read("stored_events")).select(*EVENT_HEADER)
+    return consistency.unexplained_ids(Dataset(spark, folder).read("stored_events").select(*EVENT_HEADER))
 
 
 def compact_event_store(spark: SparkSession, folder: str) -> DataFrame:

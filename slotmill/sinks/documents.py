@@ -64,13 +64,15 @@ def _exchange(spark: SparkSession, folder: str) -> DocumentStore:
 def export_events(events: DataFrame, folder: str, quarantine: str) -> int:
     """Write each event that is not there yet as a document. Rows whose data is no JSON object are quarantined."""
     spark = events.sparkSession
-    rejects = Table(spark, quarantine, f"{STORED_EVENTS}, reason string", keys=["event_id"]).create()
     checked = with_json(events, "event_data", "struct<>")
-    rejects.insert(checked.where("doc IS NULL").withColumn("reason", F.lit("not_an_object")))
     # A number beyond the range of a double has no normal form; such data keeps its own, on one line.
     one_line = F.coalesce(canonical_json("event_data"), F.translate("event_data", "\r\n", "  "))
     documents = _exchange(spark, folder).create()
-    return documents.insert(checked.where("doc IS NOT NULL"), lambda new: new.withColumn("event_data", one_line))
+    exported = documents.insert(checked.where("doc IS NOT NULL"), lambda new: new.withColumn("event_data", one_line))
+    rejects = Table(spark, quarantine, f"{STORED_EVENTS}, reason string", keys=["event_id"]).create()
+    if exported < events.count():
+        rejects.insert(checked.where("doc IS NULL").withColumn("reason", F.lit("not_an_object")))
+    return exported
 
 
 def import_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from slotmill import files
 from slotmill.functions.times import utc_day
 from slotmill.operators.evaluation import cached, small_frame
-from slotmill.operators.joins import narrowed
+from slotmill.operators.joins import fits_broadcast, is_large
 from slotmill.sinks.table import Table, Transform, appending, unchanged
 from slotmill.sources.schemas import EVENT_COLUMNS, STORED_EVENTS
 
@@ -89,9 +89,11 @@ class EventStore(Table):
         touched = upserts.select("event_id", "event_date")
         if removed_ids is not None:
             touched = touched.unionByName(removed_ids.select("event_id"), allowMissingColumns=True)
-        losing = narrowed(stored, touched, self.keys).join(touched, self.keys, "left_semi")
-        days = _days(losing.select("event_id", "event_date").union(touched))
-        kept = stored.where(_on_days(days)).join(touched, self.keys, "left_anti")
+        ids = touched.select(*self.keys)
+        if is_large(stored) and fits_broadcast(ids):
+            ids = F.broadcast(ids)
+        days = _days(stored.join(ids, self.keys, "left_semi").select("event_id", "event_date").union(touched))
+        kept = stored.where(_on_days(days)).join(ids, self.keys, "left_anti")
         self._replace_days(days, kept.unionByName(upserts))
 
     def compact(self, small_file_bytes: int = 8 << 20) -> list[str]:

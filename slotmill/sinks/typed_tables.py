@@ -19,9 +19,10 @@ from slotmill.decoding.columns import columnar
 from slotmill.decoding.events import match
 from slotmill.decoding.typed import expand_decoded
 from slotmill.functions.sql_text import identifier
-from slotmill.operators.evaluation import run_together, small_frame, with_struct_fields
+from slotmill.operators.evaluation import estimated_bytes, run_together, small_frame, with_struct_fields
 from slotmill.sinks.table import well_sized
 
+_SMALL_TABLE_BYTES = 4 << 20
 _PLACE = ("signature", "log_index", "slot")
 _TABLE = ("program_id", "definition_name")
 _DECODED_ROWS = "signature string, log_index int, slot bigint, decoded string"
@@ -44,6 +45,7 @@ class TypedTable:
     definition: Definition
     path: str
     columns: tuple[StructField, ...]
+    is_small: bool
 
     def fields(self) -> dict[str, tuple[str, bool]]:
         """By field name: its column, and whether it is plainly an integer of up to 64 bits."""
@@ -131,18 +133,24 @@ class TypedTables:
 
 def _write_table(spark: SparkSession, source: str, definition: Definition, layout: Layout, folder: str) -> TypedTable:
     path = f"{folder}/tables/program_id={_escaped(definition.program_id)}/definition_name={_escaped(definition.name)}"
-    typed = expand_decoded(spark.read.schema(_DECODED_ROWS).parquet(source), layout.root)
+    decoded = spark.read.schema(_DECODED_ROWS).parquet(source)
+    typed = expand_decoded(decoded, layout.root)
     typed.write.parquet(path)
-    return TypedTable(definition, path, tuple(typed.schema[len(_PLACE) :]))
+    columns = tuple(typed.schema[len(_PLACE) :])
+    return TypedTable(definition, path, columns, estimated_bytes(decoded) <= _SMALL_TABLE_BYTES)
 
 
 def _compatible_groups(tables: Iterable[TypedTable]) -> list[list[TypedTable]]:
-    """Tables whose equally named columns have equal types can share one scan."""
+    """Tables whose equally named columns have equal types can share one scan.
+
+    Every row then pays for the columns of all of them, so only small tables do.
+    """
     groups: list[tuple[list[TypedTable], dict[str, str]]] = []
     for table in tables:
         own = {column.name.lower(): column.simpleString() for column in table.columns}
         for members, known in groups:
-            if all(known.get(name, column) == column for name, column in own.items()):
+            agree = all(known.get(name, column) == column for name, column in own.items())
+            if agree and table.is_small and members[0].is_small:
                 members.append(table)
                 known.update(own)
                 break

@@ -3,6 +3,7 @@
 import pytest
 
 from slotmill.indexing.backfill import TOTAL, Backfill
+from slotmill.operators import joins
 from slotmill.sinks.documents import DocumentStore
 from slotmill.sinks.store import EventStore
 from slotmill.sources.schemas import EVENT_COLUMNS
@@ -29,7 +30,9 @@ def test_each_program_numbers_its_own_events_and_fallbacks_count(backfill):
     assert_same(events, [(ALPHA, 1, 0), (ALPHA, 3, 1), (BETA, 2, 0)])
 
 
-def test_invalid_signatures_use_up_places_and_shared_ones_are_handled_once(backfill):
+@pytest.mark.parametrize("large_from", [joins.LARGE_TABLE_BYTES, 0])
+def test_invalid_signatures_use_up_places_and_shared_ones_are_handled_once(backfill, monkeypatch, large_from):
+    monkeypatch.setattr(joins, "LARGE_TABLE_BYTES", large_from)
     limited = backfill(limit=2, single_program=True)
     assert_same(limited.matches().select("program_id", "slot").distinct(), [(ALPHA, 30), (BETA, 20)])
     assert_same(limited.summary(), [(ALPHA, 2, 1, 0, 1, 1, 2), (BETA, 2, 0, 1, 1, 1, 1), (TOTAL, 4, 1, 1, 2, 2, 3)])

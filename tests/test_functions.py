@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 
 from slotmill.functions import base58, times
 from slotmill.functions.binary import integer_sql
-from slotmill.functions.ids import discriminator, event_id, recovered_ordinal
+from slotmill.functions.ids import discriminator, event_id
 from slotmill.functions.json_trees import canonical_json, member_counts, paths_to
 from slotmill.functions.json_values import as_amount, as_long, as_string, json_shape, with_json
 from slotmill.functions.logs import payloads_sql
 from slotmill.functions.sql_text import literal
+from slotmill.indexing.numbering import with_ordinal
 from slotmill.operators.evaluation import small_frame
 from tests import brute_force
 from tests.awkward import ESCAPES, NOT_OBJECTS
-from tests.comparing import plain, rows
+from tests.comparing import assert_same, plain, rows
 from tests.samples import number
 
 
@@ -63,10 +64,10 @@ def test_a_known_discriminator(spark):
 
 
 def test_an_id_gives_its_ordinal_back(spark):
-    ordinals = [0, 1, 2, 7, 8, 127, 128, 199, 200]
+    ordinals = [0, 1, 2, 7, 8, 11, 12, 127, 128, 199, 200]
     events = small_frame(spark, [("s", n, "a_B") for n in ordinals], "signature string, ordinal int, event_name string")
-    found = rows(events.withColumn("event_id", event_id()).select("event_id", recovered_ordinal(200)))
-    assert found == [(brute_force.event_id("s", n, "a_B"), n if n < 200 else None) for n in ordinals]
+    found = with_ordinal(events.withColumn("event_id", event_id()).drop("ordinal"), 200).select("event_id", "ordinal")
+    assert_same(found, [(brute_force.event_id("s", n, "a_B"), n if n < 200 else None) for n in ordinals])
 
 
 def test_only_strict_base64_after_the_mark_is_a_payload(spark):
