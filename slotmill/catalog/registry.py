@@ -25,6 +25,7 @@ log = logging.getLogger(__name__)
 # The catalog travels with every task, so its size is bounded. A larger one is refused, never cut short.
 MAX_PROGRAMS = 20_000
 MAX_DEFINITIONS = 100_000
+MAX_LAYOUT_CHARACTERS = 64 << 20
 
 _MATCH_SCHEMA = (
     "discriminator string, program_id string, definition_name string, event_name string,"
@@ -92,6 +93,8 @@ class Catalog:
         settings = prefix_settings(idl_files.sparkSession, prefixes) if isinstance(prefixes, str) else prefixes
         rows = configured_programs(idl_files, settings).take(MAX_PROGRAMS + 1)
         _check_size(len(rows), MAX_PROGRAMS, "programs")
+        texts = (text or "" for row in rows for text in (row.definitions_json, row.types_json))
+        _check_size(sum(map(len, texts)), MAX_LAYOUT_CHARACTERS, "characters of events and types")
         for name in sorted(row.broken_file for row in rows if row.program_id is None):
             log.warning("Skipping %s: not a loadable IDL", name)
         programs, definitions = [], []

@@ -72,7 +72,10 @@ class FailureModel:
         return cls(spark.read.schema(_WEIGHTS).parquet(folder))
 
     def score(self, examples: DataFrame) -> DataFrame:
-        """``(signature, failed, failure_score)``. ``failed`` is only passed through."""
+        """``(signature, failed, failure_score)``. ``failed`` is only passed through.
+
+        The default weights are one row per feature, so they are safe to broadcast.
+        """
         defaults = self.weights.where("level IS NULL").selectExpr("feature", "weight AS default_weight")
         weighted = skew_join(examples, self.weights, ["feature", "level"], "left").join(
             F.broadcast(defaults), "feature", "left"

@@ -24,6 +24,7 @@ class Backend(ABC):
     """One kind of database. ``writers`` is how many connections may write to it at a time."""
 
     writers = 16
+    stores_nul_characters = True
 
     def __init__(self, url: str):
         self.url = url
@@ -86,6 +87,7 @@ class Sqlite(_SqlBackend):
 class Postgres(_SqlBackend):
     """``postgres://...`` or ``postgresql://...``, through ``psycopg``. Payload fields get an index too."""
 
+    stores_nul_characters = False
     column_types = ("BYTEA", "BIGINT", "TEXT", "TEXT", "TEXT", "JSONB", "TIMESTAMPTZ")
     placeholders = "%s, %s, %s, %s, %s, %s::jsonb, %s::timestamptz"
 

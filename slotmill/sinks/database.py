@@ -58,8 +58,8 @@ class Database:
     def deliver(self, events: DataFrame) -> DataFrame:
         """Write events now, and count per name those ``inserted``, ``already_there`` or ``refused``.
 
-        A row is refused if its id is not hex or its data is no JSON object, since it would fail its whole
-        transaction. Rows that a lost task had committed count as already there.
+        A row is refused if its id is not hex or its data is no JSON object that the database can hold, since it
+        would fail its whole transaction. Rows that a lost task had committed count as already there.
         """
         return materialize(self._delivery(events))
 
@@ -67,13 +67,16 @@ class Database:
         """Deliver events and return how many were new, so that an indexer can use this as its store."""
         inserted, refused = self._delivery(complete(rows)).agg(F.sum("inserted"), F.sum("refused")).collect()[0]
         if refused:
-            log.warning("%d events were refused: their id is not hex or their data is no JSON object", refused)
+            log.warning("%d events were refused: the database cannot hold their id or data", refused)
         return inserted or 0
 
     def _delivery(self, events: DataFrame) -> DataFrame:
+        sound = r"doc IS NOT NULL AND event_id RLIKE r'^(?:[0123456789abcdef]{2})++\z'"
+        if not self.backend.stores_nul_characters:
+            sound += r" AND NOT contains(replace(event_data, r'\\'), r'\u0000')"
         rows = with_json(events, "event_data", "struct<>").select(
             F.expr("event_name AS counted_under"),
-            F.expr(r"doc IS NOT NULL AND event_id RLIKE r'^(?:[0123456789abcdef]{2})++\z' AS is_sound"),
+            F.expr(f"{sound} AS is_sound"),
             *("event_id", "slot", "signature", "program_id", "event_name", "event_data"),
             to_rfc3339("event_time").alias("time_text"),
         )

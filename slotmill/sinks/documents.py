@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from slotmill.functions.json_trees import canonical_json
 from slotmill.functions.json_values import json_document, with_json
 from slotmill.functions.times import to_rfc3339, utc_day
 from slotmill.sinks.table import Table, appending
-from slotmill.sources.schemas import STORED_EVENTS
+from slotmill.sources.schemas import EVENT_COLUMNS, STORED_EVENTS
 
 
 class DocumentStore(Table):
@@ -28,18 +29,22 @@ class DocumentStore(Table):
         self.id_member = id_member
 
     def read(self) -> DataFrame:
-        """The documents as event rows. Declaring ``data`` a string makes Spark hand over its text unchanged."""
-        documents = self.spark.read.schema(self.schema).json(self.path, mode="FAILFAST")
-        return documents.select(
-            F.expr(f"{self.id_member} AS event_id"),
-            "slot",
-            "signature",
-            "program_id",
-            "event_name",
-            F.expr("data AS event_data"),
-            F.expr("cast(timestamp AS timestamp) AS event_time"),
-            F.expr("timestamp AS time_text"),
+        """The documents as event rows. Declaring ``data`` a string makes Spark hand over its text unchanged.
+
+        A recursive event can nest deeper than Spark's parser allows. Such a document is taken apart at ``data``,
+        which is written last, so that one hostile event cannot make the store unreadable.
+        """
+        reader = self.spark.read.schema(StructType(list(self.schema)).add("unparsed", "string"))
+        head = """substring_index(unparsed, ',"data":', 1)"""
+        rescued = F.from_json(F.expr(f"concat({head}, '}}')"), self.schema, {"mode": "FAILFAST"}).withField(
+            "data", F.expr(f"substring(left(unparsed, length(unparsed) - 1), length({head}) + 9)")
+        )
+        documents = reader.json(self.path, columnNameOfCorruptRecord="unparsed").withColumn("rescued", rescued)
+        columns = {self.id_member: "event_id", "data": "event_data", "timestamp": "time_text"}
+        events = documents.selectExpr(
+            *(f"coalesce(rescued.{name}, {name}) AS {columns.get(name, name)}" for name in self.schema.names)
         )
+        return events.withColumn("event_time", F.expr("timestamp(time_text)")).select(*EVENT_COLUMNS, "time_text")
 
     def append(self, rows: DataFrame) -> int:
         members = F.struct(

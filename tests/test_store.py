@@ -10,7 +10,7 @@ from slotmill import files
 from slotmill.analytics import lookups
 from slotmill.indexing import maintenance
 from slotmill.operators import joins
-from slotmill.sinks.documents import export_events, import_events
+from slotmill.sinks.documents import DocumentStore, export_events, import_events
 from slotmill.sinks.store import BACKFILL, BOTH, LIVE, EventStore
 from slotmill.sources.schemas import EVENT_COLUMNS
 from tests.comparing import assert_same, rows
@@ -139,6 +139,13 @@ def test_compaction_rewrites_scattered_days_only(store):
     assert_holds(store, *events)
 
 
+def test_documents_of_any_depth_are_read_back_and_remembered(spark, tmp_path):
+    events = [stored("deep", '{"data":' * 5000 + '"é"' + "}" * 5000), stored("flat", '{"a":1,"data":2}')]
+    documents = DocumentStore(spark, str(tmp_path))
+    assert [documents.insert(frame(spark, "stored_events", events)) for _ in range(2)] == [2, 0]
+    assert_same(documents.read().drop("time_text"), events)
+
+
 def test_an_export_can_be_repeated_and_quarantines_bad_data(spark, tmp_path):
     good, huge, bad = stored("a", '{"a":null,"b":[]}', time=at(microseconds=7)), '{"a":\n1e999}', stored("c", "[1]")
     events = frame(spark, "stored_events", [good, stored("b", huge), bad])
