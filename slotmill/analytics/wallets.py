@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotmill.operators.graph import connected_components, page_rank, time_respecting_reach
+from slotmill.operators.components import connected_components
 from slotmill.operators.joins import skew_join
+from slotmill.operators.page_rank import page_rank
+from slotmill.operators.trails import time_respecting_reach
 
 
 def _edges(transfers: DataFrame) -> DataFrame:

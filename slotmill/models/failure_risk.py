@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotmill.indexing.transactions import transactions
-from slotmill.operators.evaluation import cached
+from slotmill.operators.evaluation import cached, small_frame
 from slotmill.operators.joins import skew_join
 
 # A level's own failure rate counts for half once it has been seen this often.
@@ -25,17 +25,32 @@ _INTERCEPT = "intercept"
 
 def features(documents: DataFrame, listings: DataFrame) -> DataFrame:
     """``(signature, slot, failed, feature, level)``: one row per transaction and thing known about it."""
-    known = transactions(documents).selectExpr(
-        "signature", "slot", "err IS NOT NULL AS failed", "fee_payer", "fee", "signers"
-    )
-    fee_step = "cast(floor(8 * log2(greatest(fee, 1))) AS string)"
-    # The row without a program stands for the transaction's own features.
-    programs = listings.select("signature", "program_id").union(documents.selectExpr("get(signatures, 0)", "NULL"))
-    levels = f"""if(program_id IS NOT NULL, map('program', program_id), map(
-        '{_INTERCEPT}', '', 'payer', coalesce(fee_payer, ''), 'fee', {fee_step}, 'signers', cast(signers AS string)))"""
-    return known.join(programs.distinct(), "signature").selectExpr(
-        "signature", "slot", "failed", f"explode({levels}) AS (feature, level)"
+    own_levels = f"""map(
+        '{_INTERCEPT}', '',
+        'payer', coalesce(fee_payer, ''),
+        'fee', string(floor(8 * log2(greatest(fee, 1)))),
+        'signers', string(signers))"""
+    listed = transactions(documents).join(listings.select("signature", "program_id").distinct(), "signature", "left")
+    is_first = "row_number() OVER (PARTITION BY signature ORDER BY program_id) = 1"
+    levels = f"map_concat(map('program', program_id), if(is_first, {own_levels}, map()))"
+    rows = listed.selectExpr("*", f"{is_first} AS is_first").selectExpr(
+        "signature", "slot", "err IS NOT NULL AS failed", f"explode({levels}) AS (feature, level)"
     )
+    return rows.where("level IS NOT NULL")
+
+
+def _typical_rates(counts: DataFrame) -> dict[str, float]:
+    """Each feature's failure rate, strictly between 0 and 1.
+
+    No level counts more than ``PRIOR_STRENGTH`` times, so one busy bot does not make every newcomer look risky.
+    """
+    votes = f"least(seen, {PRIOR_STRENGTH})"
+    rate = f"(double(sum(cast({votes} * failures / seen AS decimal(20,10)))) + 0.1) / (sum({votes}) + 0.2)"
+    return dict(counts.groupBy("feature").agg(F.expr(rate)).collect())
+
+
+def _log_odds(rate: str) -> str:
+    return f"ln(({rate}) / (1 - ({rate})))"
 
 
 @dataclass(frozen=True)
@@ -48,23 +63,20 @@ class FailureModel:
     def train(cls, examples: DataFrame, folder: str) -> FailureModel:
         """Learn from :func:`features`, save the model in a new folder, and return it as loaded from there.
 
-        Levels are shrunk towards their feature's typical rate. No level counts more than ``PRIOR_STRENGTH``
-        times in that, so one busy bot does not make every newcomer look risky.
+        A level's weight is how far its failure rate, shrunk towards its feature's typical one, moves the log-odds
+        from the overall rate.
         """
         counts = examples.groupBy("feature", "level").agg(
             F.expr("count(*) AS seen"), F.expr("count_if(failed) AS failures")
         )
-        say = f"least(seen, {PRIOR_STRENGTH})"
-        typical = f"(double(sum(cast({say} * failures / seen AS decimal(20,10)))) + 0.1) / (sum({say}) + 0.2)"
         with cached(counts):
-            priors = dict(counts.groupBy("feature").agg(F.expr(typical)).collect()) or {_INTERCEPT: 0.5}
-            rates = ", ".join(f"'{feature}', {rate!r}D" for feature, rate in priors.items())
-            unseen = examples.sparkSession.sql(f"SELECT explode(map_keys(map({rates}))), NULL, 0, 0")
-            rate = f"((failures + {PRIOR_STRENGTH} * map({rates})[feature]) / (seen + {PRIOR_STRENGTH}))"
-            overall = f"if(feature = '{_INTERCEPT}', 0.5D, {priors[_INTERCEPT]!r}D)"
-            weight = f"ln({rate} / (1 - {rate})) - ln({overall} / (1 - {overall}))"
-            weights = counts.union(unseen).selectExpr("feature", "level", f"cast({weight} AS decimal(20,10)) AS weight")
-            weights.write.parquet(folder)
+            typical = _typical_rates(counts)
+            priors = small_frame(examples.sparkSession, typical.items(), "feature string, prior double")
+            levels = counts.union(priors.selectExpr("feature", "NULL", "0", "0")).join(F.broadcast(priors), "feature")
+            shrunk = _log_odds(f"(failures + {PRIOR_STRENGTH} * prior) / (seen + {PRIOR_STRENGTH})")
+            overall = _log_odds(f"{typical.get(_INTERCEPT, 0.5)!r}D")
+            weight = f"cast({shrunk} - if(feature = '{_INTERCEPT}', 0, {overall}) AS decimal(20,10)) AS weight"
+            levels.selectExpr("feature", "level", weight).write.parquet(folder)
         return cls.load(examples.sparkSession, folder)
 
     @classmethod

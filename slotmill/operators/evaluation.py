@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 
 from slotmill.session import overridden, shared_folder
 
+MIN_ROWS_PER_TASK = 50_000
+MAX_ROWS_PER_TASK = 2_000_000
+
 
 def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
     """Compute rows into a table in the shared folder, or ``within`` a folder there, and return that table.
@@ -38,13 +41,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured(save: Callable[[DataFrame], DataFrame], rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
+def measured(save: Callable[[DataFrame], DataFrame], rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict]:
     """Save rows with :func:`materialize` or :func:`checkpoint`, evaluating SQL aggregates in the same pass."""
     observation = Observation()
     saved = save(rows.observe(observation, *[F.expr(f"{sql} AS {name}") for name, sql in measures.items()]))
     return saved, observation.get
 
 
+def fixed_partitioning(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Size shuffles for a known number of rows, in place of adaptive execution, for the length of a block.
+
+    An iteration is then a single job, and its checkpoint remembers its partitioning for the next one.
+    """
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(2, rows // MAX_ROWS_PER_TASK, min(usual, rows // MIN_ROWS_PER_TASK))
+    return overridden(spark, {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.enabled": "false"})
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost parts are recomputed from their lineage."""

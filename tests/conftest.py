@@ -29,7 +29,7 @@ def pytest_generate_tests(metafunc):
 def spark(tmp_path_factory):
     session = build_session(
         "slotmill-tests",
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from slotmill.operators import joins
 from slotmill.operators.bloom import build_filter, probe_filter
+from slotmill.operators.components import connected_components
 from slotmill.operators.evaluation import small_frame
-from slotmill.operators.graph import connected_components, page_rank, time_respecting_reach
 from slotmill.operators.ordered import fill_forward, number_rows, number_runs, with_neighbour
+from slotmill.operators.page_rank import page_rank
 from slotmill.operators.ranking import first_per_key, top_per_group
+from slotmill.operators.trails import time_respecting_reach
 from slotmill.session import overridden
 from tests import expected
 from tests.comparing import assert_same, final_plan, rows
@@ -118,7 +120,7 @@ def test_page_rank_with_a_hub_split_over_many_rows(spark):
 
 @pytest.mark.parametrize("patience, nodes", [(20, 40), (2, 40), (1, 90)])
 def test_trails_never_go_back_in_time(spark, monkeypatch, patience, nodes):
-    monkeypatch.setattr("slotmill.operators.graph.BROADCAST_BYTES", 200)
+    monkeypatch.setattr("slotmill.operators.trails.BROADCAST_BYTES", 200)
     dice = random.Random(7)
     edges = [(str(dice.randrange(nodes)), str(dice.randrange(nodes)), dice.randrange(6)) for _ in range(160)]
     edges += [("0", str(node), 0) for node in range(1, nodes // 20)]
