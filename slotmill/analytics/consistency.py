@@ -33,7 +33,9 @@ def paired_rows(events: DataFrame) -> DataFrame:
     # Saved as hashes, the suspects are small and of known size, so Spark need not shuffle the store to find them.
     kind = F.xxhash64(*_SAME_KIND).alias("kind")
     suspects = materialize(_written_by_both(events.select(kind, "slot"), ["kind"]).select("kind"))
-    shared = events.select("*", kind).join(suspects, "kind", "left_semi")
+    shared = skew_join(
+        events.select(*_SAME_KIND, "event_id", "slot", "event_data", kind), suspects, ["kind"], "left_semi"
+    )
     text = F.struct(canonical_json("event_data").alias("text"))
     contents = with_struct_fields(with_fallback_parts(shared), text).where("startswith(text, '{')")
     rows = materialize(contents.selectExpr(*_SAME_KIND, "coalesce(fallback_hex, text) AS content", "event_id", "slot"))

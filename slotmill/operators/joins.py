@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from slotmill.operators.evaluation import estimated_bytes
 
+HOT_SHARE = 0.02
+SALTS = 256
 LARGE_TABLE_BYTES = 64 << 20
 BROADCAST_BYTES = 64 << 20
 # What a broadcast hash table needs for each key, beyond the key itself.
@@ -18,13 +20,19 @@ BYTES_PER_ENTRY = 48
 def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, in which a key may be hot, to a table with one row per key.
 
-    Adaptive execution splits a hot partition only if both sides of the join come straight from a shuffle. That
-    is not so when ``lookup`` was just aggregated by the same keys. Joining on a hash of the keys as well gives
-    it a shuffle of its own.
+    Unless Spark will broadcast ``lookup`` anyway, one pass over ``rows`` finds the keys above ``HOT_SHARE``. Their
+    rows are salted, and their lookup rows copied for each salt. Adaptive execution can split what skew is left,
+    because the salt gives ``lookup`` a shuffle of its own even if it was just aggregated by the same keys.
     """
-    key_hash = F.xxhash64(*keys)
-    left, right = rows.withColumn("_key_hash", key_hash), lookup.withColumn("_key_hash", key_hash)
-    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+    spark = rows.sparkSession
+    if estimated_bytes(lookup) <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+        return rows.join(lookup, list(keys), how)
+    key_hash = f"xxhash64({', '.join(keys)})"
+    (hot_hashes,) = rows.selectExpr(f"{key_hash} AS hash").freqItems(["hash"], HOT_SHARE).collect()[0]
+    is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)})" if hot_hashes else "false"
+    salted = rows.selectExpr("*", f"if({is_hot}, int(pmod(xxhash64(*), {SALTS})), 0) AS _salt")
+    copied = lookup.selectExpr("*", f"explode(sequence(0, if({is_hot}, {SALTS - 1}, 0))) AS _salt")
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def is_large(table: DataFrame) -> bool:

@@ -78,9 +78,11 @@ class LiveIndexer:
 
     def _store(self, events: DataFrame, notifications: DataFrame, complete: Transform) -> int:
         first = first_per_key(events, self.store.keys, ARRIVAL_ORDER)
-        if self.listings is not None:
-            first = with_chain_position(first, narrowed(self.listings, notifications, ["signature"]))
-        return self.store.insert(first, complete)
+        if self.listings is None:
+            return self.store.insert(first, complete)
+        with cached(first):
+            placed = with_chain_position(first, narrowed(self.listings, notifications, ["signature"]))
+            return self.store.insert(placed, complete)
 
     def _decoded(self, matches: DataFrame) -> DataFrame:
         return with_event_data(matches, self.catalog, F.col("event_time"), self.refuse_negatives)

@@ -77,7 +77,18 @@ def test_copies_are_dropped_before_the_shuffle(skewed):
     assert "row_number(), 1, Partial" in final_plan(first_per_key(skewed, ["key"], ["id"]))
 
 
-def test_a_hot_key_is_split_in_a_join_with_its_own_aggregate(spark, many_partitions):
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_hot_and_null_keys_are_spread_over_the_tasks_of_a_join(spark, many_partitions, how):
+    hot = spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key")
+    counts = hot.where("id < 20000").groupBy("key").count()
+    joined = joins.skew_join(hot, counts, ["key"], how)
+    assert_same(joined, rows(hot.join(counts, "key", how)))
+    shares = [size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())]
+    assert max(shares) < 0.15 * sum(shares)
+
+
+def test_adaptive_execution_can_split_what_salting_leaves(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(joins, "SALTS", 1)
     hot = spark.range(0, 200_000, numPartitions=8).selectExpr("id", "if(id % 3 > 0, -1, id) AS key")
     thresholds = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
