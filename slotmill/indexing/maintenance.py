@@ -17,9 +17,11 @@ from slotmill.indexing.listings import with_chain_position
 from slotmill.indexing.numbering import with_ordinal
 from slotmill.operators.evaluation import materialize
 from slotmill.sinks.store import BACKFILL, BOTH, LIVE, EventStore
+from slotmill.sinks.table import in_turn
 from slotmill.sources.schemas import EVENT_COLUMNS, EVENT_HEADER
 
 
+@in_turn
 def merge_events(store: EventStore, events: DataFrame) -> None:
     """Upsert live or backfill events, one per id, so that the backfill's row wins whichever came first.
 
@@ -41,6 +43,7 @@ def merge_events(store: EventStore, events: DataFrame) -> None:
     store.update(materialize(changes.select("winner.*", "origin")))
 
 
+@in_turn
 def repair_live_slots(store: EventStore, listings: DataFrame) -> DataFrame:
     """Give rows with slot 0 the slot and block time of their signature's listing, and return those rows."""
     placed = with_chain_position(store.read().where("slot = 0"), listings)
@@ -49,6 +52,7 @@ def repair_live_slots(store: EventStore, listings: DataFrame) -> DataFrame:
     return repaired
 
 
+@in_turn
 def redecode_fallbacks(store: EventStore, catalog: Catalog) -> DataFrame:
     """Decode the stored fallbacks again and replace the data of those that now succeed.
 
@@ -73,6 +77,7 @@ def redecode_fallbacks(store: EventStore, catalog: Catalog) -> DataFrame:
     return outcomes.select("event_id", "program_id", "event_name", "outcome", "event_data")
 
 
+@in_turn
 def rename_prefix(store: EventStore, old: str, new: str, ordinals: int = 1000) -> DataFrame:
     """Move events to another name prefix, with the ids that later runs under that prefix will compute.
 
@@ -105,6 +110,7 @@ def rename_prefix(store: EventStore, old: str, new: str, ordinals: int = 1000) -
     )
 
 
+@in_turn
 def remove_double_writes(store: EventStore) -> DataFrame:
     """Remove live rows that repeat a backfilled event under another id, and return them.
 

@@ -18,7 +18,7 @@ from slotmill import files
 from slotmill.functions.times import utc_day
 from slotmill.operators.evaluation import cached, small_frame
 from slotmill.operators.joins import fits_broadcast, is_large
-from slotmill.sinks.table import Table, Transform, appending, unchanged
+from slotmill.sinks.table import Table, Transform, appending, in_turn, unchanged
 from slotmill.sources.schemas import EVENT_COLUMNS, STORED_EVENTS
 
 # The values of the column origin, which tells what wrote a row.
@@ -62,6 +62,7 @@ class EventStore(Table):
         """Insert the events of another store, ignoring ids that are here already."""
         return self.insert(events.withColumn("origin", F.lit(IMPORTED)))
 
+    @in_turn
     def insert(self, rows: DataFrame, complete: Transform = unchanged) -> int:
         if self.lookback_days is None:
             return super().insert(rows, complete)
@@ -72,6 +73,7 @@ class EventStore(Table):
             recent = self.read().where(f"unix_date(event_date) >= {earliest - self.lookback_days}")
             return self._insert_absent(rows, recent, complete)
 
+    @in_turn
     def append(self, rows: DataFrame) -> int:
         _, revisions = self._revisions()
         current = small_frame(self.spark, revisions.items(), "day string, revision string")
@@ -80,6 +82,7 @@ class EventStore(Table):
         self.refresh_view()
         return added
 
+    @in_turn
     def update(self, upserts: DataFrame, removed_ids: DataFrame | None = None) -> None:
         """Insert or replace rows by ``event_id`` and drop ``removed_ids``, all at once or not at all.
 
@@ -96,6 +99,7 @@ class EventStore(Table):
         kept = stored.where(_on_days(days)).join(ids, self.keys, "left_anti")
         self._replace_days(days, kept.unionByName(upserts))
 
+    @in_turn
     def compact(self, small_file_bytes: int = 8 << 20) -> list[str]:
         """Rewrite the days that small writes have left in several, mostly small files, and return them."""
         stored = self.read()

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
+import threading
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
+from functools import wraps
 from typing import Self
+from weakref import WeakValueDictionary
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +20,9 @@ from slotmill.operators.joins import is_large, narrowed, without_keys
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_TURNS: WeakValueDictionary = WeakValueDictionary()
+_TURNS_GUARD = threading.Lock()
+
 
 def unchanged(rows: DataFrame) -> DataFrame:
     """The transform for rows that are complete already."""
@@ -38,8 +44,23 @@ def appending(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     return writer.option("mapreduce.job.application.attempt.id", random.SystemRandom().randrange(1, 2**31))
 
 
+def in_turn(job: Callable) -> Callable:
+    """Let a job that reads and then writes a table, its first argument, have that table to itself meanwhile."""
+
+    @wraps(job)
+    def waiting(table: Table, *arguments, **options):
+        with table.turn:
+            return job(table, *arguments, **options)
+
+    return waiting
+
+
 class Table:
-    """An append-only table with a declared schema. Writers must take turns; readers can come at any time."""
+    """An append-only table with a declared schema.
+
+    Readers can come at any time. Writers in one Spark application, such as a running stream and a backfill, wait
+    for their turn; separate applications must not write at the same time.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], partition_by: Sequence[str] = ()
@@ -49,6 +70,8 @@ class Table:
         self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
         self.partition_by = list(partition_by)
+        with _TURNS_GUARD:
+            self.turn = _TURNS.setdefault(files.qualified(spark, self.path), threading.RLock())
 
     def create(self) -> Self:
         """Create the table if it is absent. An existing one is left as it is."""
@@ -59,6 +82,7 @@ class Table:
         """The rows that the table holds now; none, but with the schema, if it was only just created."""
         return self.spark.read.schema(self.schema).parquet(self.path)
 
+    @in_turn
     def insert(self, rows: DataFrame, complete: Transform = unchanged) -> int:
         """Add the rows whose keys are absent, and return their number. ``rows`` must not repeat a key.
 
@@ -76,6 +100,7 @@ class Table:
         files.publish_bytes(self.spark, marker, b"")
         return self.append(rows)
 
+    @in_turn
     def append(self, rows: DataFrame) -> int:
         """Add rows without looking at their keys, and return their number."""
         return self._write_counted(rows.select(*self.schema.names))

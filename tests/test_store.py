@@ -10,6 +10,7 @@ from slotmill import files
 from slotmill.analytics import lookups
 from slotmill.indexing import maintenance
 from slotmill.operators import joins
+from slotmill.operators.evaluation import run_together
 from slotmill.sinks.documents import DocumentStore, export_events, import_events
 from slotmill.sinks.store import BACKFILL, BOTH, LIVE, EventStore
 from slotmill.sources.schemas import EVENT_COLUMNS
@@ -48,6 +49,15 @@ def test_the_first_row_of_an_id_stays(store, monkeypatch, large_from):
     assert_holds(store, first, second)
 
 
+def test_writers_in_one_application_take_turns(spark, store):
+    def write(own, path):
+        return lambda: load(EventStore(spark, path), stored("shared", {}), stored(own, {}))
+
+    writers = [write(n, path) for n, path in enumerate([store.path, f"{store.path}/", f"file:{store.path}"])]
+    assert sorted(run_together(spark, writers)) == [1, 1, 2]
+    assert_holds(store, *(stored(label, {}) for label in ("shared", 0, 1, 2)))
+
+
 def test_a_lookback_limits_where_repeats_are_looked_for(spark, store):
     load(store, stored("old", {}, time=at(days=-3)), stored("recent", {}, time=at(days=-2)))
     hasty = EventStore(spark, store.path, lookback_days=2)
