@@ -7,11 +7,13 @@ position, fields after a string or an option are found too. All kinds of payload
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotmill.files import temporary_folder
 from slotmill.functions.binary import integer_sql
 from slotmill.operators.evaluation import materialize, measured
 from slotmill.operators.joins import skew_join
@@ -108,30 +110,44 @@ def propose_layouts(payloads: DataFrame, min_payloads: int = 5, max_fields: int
     """``field_types`` for each emitter and discriminator seen at least ``min_payloads`` times.
 
     The types can go straight into :meth:`Catalog.register`. ``decodable`` counts the payloads that they decode.
+    Field number ``max_fields`` takes all bytes that are left, so a proposal always covers the whole body.
     """
-    votes = [F.expr(f"avg(int(({condition}) IS TRUE)) AS {name}") for name, condition in _VOTES.items()]
-    election = " ".join(f"WHEN {candidate.elected} THEN '{candidate.idl_type}'" for candidate in _CANDIDATES)
-    widths = " ".join(f"WHEN '{candidate.idl_type}' THEN {candidate.width}" for candidate in _CANDIDATES)
     # A payload's position is kept as its unread rest, which is null once the payload has stopped fitting.
     rows = payloads.selectExpr(*_KIND, "body AS rest", "cast(array() AS array<string>) AS field_types", "true AS open")
-    for _ in range(max_fields):
-        rows, state = measured(
-            materialize,
-            rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in _LOOKS.items())),
-            unfinished="count_if(open AND unread > 0)",
-        )
-        if not state["unfinished"]:
-            break
-        shares = rows.where("open AND rest IS NOT NULL").groupBy(*_KIND).agg(F.expr("count(*) AS voters"), *votes)
-        winners = shares.where(f"voters >= {min_payloads}").selectExpr(*_KIND, f"CASE {election} END AS winner")
-        sized = skew_join(rows, winners, _KIND, "left").withColumn("width", F.expr(f"CASE winner {widths} ELSE 0 END"))
-        rows = sized.selectExpr(
-            *_KIND,
-            "if(width <= unread, substring(rest, int(width) + 1), NULL) AS rest",
-            "if(winner IS NULL, field_types, array_append(field_types, winner)) AS field_types",
-            "winner IS NOT NULL AS open",
+    with temporary_folder(payloads.sparkSession, "layouts") as steps:
+        for field_no in range(1, max_fields + 1):
+            rows, state = measured(
+                partial(materialize, within=steps),
+                rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in _LOOKS.items())),
+                unfinished="count_if(open AND unread > 0)",
+            )
+            if not state["unfinished"]:
+                break
+            winners = _elect(rows, min_payloads, takes_rest=field_no == max_fields)
+            rows = _advance(skew_join(rows, winners, _KIND, "left"))
+        proposals = rows.groupBy(*_KIND, "field_types").agg(
+            F.expr("count(*) AS payloads"), F.expr("count_if(length(rest) = 0) AS decodable")
         )
-    proposals = rows.groupBy(*_KIND, "field_types").agg(
-        F.expr("count(*) AS payloads"), F.expr("count_if(length(rest) = 0) AS decodable")
+        return materialize(proposals.where(f"payloads >= {min_payloads}"))
+
+
+def _elect(rows: DataFrame, quorum: int, takes_rest: bool) -> DataFrame:
+    """Each kind's next type as ``winner``; null if its payloads have been read to their end."""
+    votes = [F.expr(f"avg(int(({condition}) IS TRUE)) AS {name}") for name, condition in _VOTES.items()]
+    usual_rest = F.expr(f"{'mode(unread, true)' if takes_rest else 0} AS usual_rest")
+    voters = rows.where("open AND rest IS NOT NULL").groupBy(*_KIND)
+    shares = voters.agg(F.expr("count(*) AS voters"), usual_rest, *votes).where(f"voters >= {quorum}")
+    choices = " ".join(f"WHEN {candidate.elected} THEN '{candidate.idl_type}'" for candidate in _CANDIDATES)
+    winner = f"CASE WHEN usual_rest > 0 THEN concat('[u8; ', usual_rest, ']') {choices} END"
+    return shares.selectExpr(*_KIND, "usual_rest", f"{winner} AS winner")
+
+
+def _advance(rows: DataFrame) -> DataFrame:
+    """Move each payload past its kind's ``winner``."""
+    widths = " ".join(f"WHEN '{candidate.idl_type}' THEN {candidate.width}" for candidate in _CANDIDATES)
+    return rows.withColumn("width", F.expr(f"CASE winner {widths} ELSE coalesce(usual_rest, 0) END")).selectExpr(
+        *_KIND,
+        "if(width <= unread, substring(rest, int(width) + 1), NULL) AS rest",
+        "if(winner IS NULL, field_types, array_append(field_types, winner)) AS field_types",
+        "winner IS NOT NULL AS open",
     )
-    return proposals.where(f"payloads >= {min_payloads}")

@@ -18,9 +18,10 @@ from slotmill.models.layout_inference import propose_layouts
 from slotmill.models.segments import segment_wallets
 from slotmill.operators.evaluation import small_frame
 from slotmill.plans import estimates
+from slotmill.plans.logs import KEEPER_PING, KEEPER_PROGRAM
 from slotmill.session import overridden
 from slotmill.sources.tables import Dataset
-from tests.brute_force import Chain, grouped
+from tests.brute_force import Chain, grouped, kind_of
 from tests.comparing import rows
 from tests.samples import ALPHA, at, counted, frame, number, stored
 
@@ -182,3 +183,15 @@ def test_proposed_layouts_are_the_true_ones_and_decode_their_payloads(spark):
         catalog = catalog.register(emitter, kind, list(zip("abcde", types)), discriminator=kind)
     decoded = decode(match(payloads, catalog), catalog).where("decoded IS NOT NULL")
     assert decoded.count() == sum(row[4] for row in proposals) == 800
+
+
+def test_the_last_proposed_field_takes_the_rest_of_a_long_body(spark):
+    records = [(ALPHA, "00" * 8, random.Random(seed).randbytes(5000)) for seed in range(20)]
+    payloads = small_frame(spark, records, "emitter string, discriminator string, body binary")
+    assert rows(propose_layouts(payloads, max_fields=2)) == [(ALPHA, "00" * 8, ("pubkey", "[u8; 4968]"), 20, 20)]
+
+
+def test_the_undescribed_event_in_the_logs_is_worked_out(spark, chain):
+    found = {row[:2]: row[2] for row in rows(estimates.unknown_layout_inference(spark, chain.folder))}
+    wanted = tuple(kind for _, kind in KEEPER_PING) if chain.transactions else None
+    assert found.get((KEEPER_PROGRAM, kind_of("KeeperPing"))) == wanted
