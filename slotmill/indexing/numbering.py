@@ -18,6 +18,7 @@ from slotmill.functions.logs import payloads_sql
 from slotmill.functions.times import instant
 from slotmill.indexing.transactions import successful
 from slotmill.operators.evaluation import materialize
+from slotmill.operators.joins import fits_broadcast
 from slotmill.operators.ranking import first_per_key
 from slotmill.sinks.store import BACKFILL, LIVE
 
@@ -82,8 +83,11 @@ def with_ordinal(events: DataFrame, below: int) -> DataFrame:
     unsolved = quick.where("ordinal IS NULL").drop("ordinal")
     # These are few rows that each make much work, so adaptive execution must not gather them in one task.
     tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    kinds = unsolved.select("signature", "event_name").distinct().repartition(tasks, "signature", "event_name")
+    kinds = unsolved.select("signature", "event_name").distinct().repartition(tasks, "signature")
     candidates = kinds.withColumn("ordinal", F.expr(f"explode(sequence({COMMON_ORDINALS}, {below - 1}))"))
-    identified = candidates.withColumn("event_id", event_id()).hint("merge")
-    solved = unsolved.join(identified, ["event_id", "signature", "event_name"], "left")
+    identified = candidates.withColumn("event_id", event_id())
+    if fits_broadcast(wanted := unsolved.select("event_id")):
+        identified = identified.join(F.broadcast(wanted), "event_id", "left_semi")
+    # Spark's size estimate misses the generated rows, so it must not choose to broadcast them.
+    solved = unsolved.join(identified.hint("merge"), ["event_id", "signature", "event_name"], "left")
     return quick.where("ordinal IS NOT NULL").unionByName(solved)

@@ -23,6 +23,8 @@ from slotmill.operators.evaluation import estimated_bytes, run_together, small_f
 from slotmill.sinks.table import well_sized
 
 _SMALL_TABLE_BYTES = 4 << 20
+# Spark stops compiling an aggregation at 100 fields, and a column can need five.
+_SHARED_COLUMNS = 18
 _PLACE = ("signature", "log_index", "slot")
 _TABLE = ("program_id", "definition_name")
 _DECODED_ROWS = "signature string, log_index int, slot bigint, decoded string"
@@ -150,7 +152,7 @@ def _compatible_groups(tables: Iterable[TypedTable]) -> list[list[TypedTable]]:
         own = {column.name.lower(): column.simpleString() for column in table.columns}
         for members, known in groups:
             agree = all(known.get(name, column) == column for name, column in own.items())
-            if agree and table.is_small and members[0].is_small:
+            if agree and table.is_small and members[0].is_small and len(known | own) <= _SHARED_COLUMNS:
                 members.append(table)
                 known.update(own)
                 break
