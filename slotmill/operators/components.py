@@ -28,8 +28,9 @@ EDGES_PER_CONTRACTION = 2_000_000
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)``, where a component is named after its smallest node."""
+    ends = edges.selectExpr("source AS node", "target AS parent")
     with temporary_folder(edges.sparkSession, "components") as steps:
-        stars = materialize(edges.select("source", "target").mapInArrow(_contract, "node string, parent string"), steps)
+        stars = materialize(ends.mapInArrow(_contract, ends.schema), steps)
         links = stars.where("node != parent")
         while not _is_star_forest(links):
             links = materialize(_small_star(_large_star(links)), steps)
@@ -52,7 +53,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _stars(edges: pa.Table) -> pa.RecordBatch:
     """Hook the larger end of each edge under the smaller and shorten the paths, until all edges are loops."""
-    nodes = pc.unique(pa.chunked_array(edges["source"].chunks + edges["target"].chunks)).sort()
+    nodes = pc.unique(pa.chunked_array(edges["node"].chunks + edges["parent"].chunks)).sort()
     ends = np.stack([pc.index_in(column, nodes).to_numpy() for column in edges.columns])
     parent = np.arange(len(nodes))
     while (ends := ends[:, ends[0] != ends[1]]).size:
