@@ -78,7 +78,9 @@ def map_values(
             *carried, last = piece.columns
             yield pa.record_batch([*carried, *map(pa.array, function(last), types)], names)
 
-    return source.mapInArrow(run, StructType(source.schema.fields[:-1] + added.fields))
+    # mapInArrow looks its input columns up by name, which fails on names that hold a point.
+    numbered = source.toDF(*(f"c{place}" for place in range(len(kept) + 1)))
+    return numbered.mapInArrow(run, StructType(source.schema.fields[:-1] + added.fields))
 
 
 def map_texts(
