@@ -56,6 +56,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Names such as "has-sidebar" and "tag-social" describe an element's surroundings or topic, not the element.
 _MODIFIER = re.compile(r"(?<![\w-])(?:has|with|no|is|tag|category)[-_][\w-]*")
+# Python refuses to read numbers of thousands of digits, and nine are already beyond any character.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{10})0*([0-9]{1,9})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -105,7 +107,7 @@ class _Builder:
 
     def add_text(self, raw: str) -> None:
         if self.inline_hint != HIDDEN:
-            self.pieces.append(text := unescape(raw))
+            self.pieces.append(text := unescape(_LONG_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw)
             if visible := len(text.strip()):
                 self.text_hints.add(self.inline_hint)
                 self.linked += visible * self.in_link

@@ -33,6 +33,9 @@ _STAND_INS = {tag: kind for kind, tags in _ALIKE.items() for tag in tags}
 _KINDS = [ROOT, TEXT, "input", *sorted(BLOCKS - _STAND_INS.keys())]
 _KIND_OF = {tag: _KINDS.index(_STAND_INS.get(tag, tag)) for tag in (*_KINDS, *BLOCKS)}
 _HINT_OF = {hint: number for number, hint in enumerate(("", HIDDEN, *HINT_WORDS))}
+_ASIDE_KINDS = [_KIND_OF[tag] for tag in ("aside", "footer", "nav")]
+_ASIDE_HINTS = [number for hint, number in _HINT_OF.items() if hint not in ("", "article", "content")]
+_ASIDE_CHARS = 40
 
 # Wording of notices and footers, and the whole captions of boxes that are not part of an article.
 _NOTICE = re.compile(r"©|\b(?:uses? cookies|privacy policy|terms of (?:use|service)|our newsletter|powered by)\b")
@@ -54,7 +57,6 @@ class Forest:
         self.parent = np.array(parents) + self.root
         self.levels = np.split(np.argsort(depths, kind="stable"), np.bincount(depths).cumsum()[:-1])
         self.is_root = self.parent == np.arange(len(self.page))
-        self.siblings = np.maximum(1, np.bincount(self.parent, ~self.is_root)[self.parent])
         self.kind = np.array([*map(_KIND_OF.get, tags)])
         self.is_text = self.kind == _KIND_OF[TEXT]
         self.hint = np.array([*map(_HINT_OF.get, hints)])
@@ -73,6 +75,22 @@ class Forest:
         firsts = np.cumsum([0, *(count for _, count in described)])
         return np.stack([values + first for (values, _), first in zip(described, firsts)]), int(firsts[-1])
 
+    def _inside(self, is_box: np.ndarray) -> np.ndarray:
+        """Whether each node is such a box or lies in one."""
+        inside = is_box.copy()
+        for level in self.levels[1:]:
+            inside[level] |= inside[self.parent[level]]
+        return inside
+
+    def _weighed_text(self, unlinked: np.ndarray, titles: np.ndarray) -> np.ndarray:
+        """The text below each node, in which a box that is marked as an aside counts for little, however long it is."""
+        is_aside = (np.isin(self.kind, _ASIDE_KINDS) | np.isin(self.hint, _ASIDE_HINTS)) & (titles == 0)
+        sums = unlinked.astype(np.int64)
+        for level in reversed(self.levels[1:]):
+            sums[level] = np.where(is_aside[level], np.minimum(sums[level], _ASIDE_CHARS), sums[level])
+            np.add.at(sums, self.parent[level], sums[level])
+        return sums
+
     def _described(self) -> list[tuple[np.ndarray, int]]:
         parent, root, nodes = self.parent, self.root, np.arange(len(self.parent))
         cues = np.array([*map(_cue, self.texts)])
@@ -81,12 +99,16 @@ class Forest:
         is_marked = np.isin(self.kind, (_KIND_OF["article"], _KIND_OF["main"])) | (self.hint == _HINT_OF["article"])
         own = [[*map(len, self.texts)], self.linked, self.is_text, is_title, is_control, is_marked, cues > 0]
         chars, linked, blocks, titles, controls, marked, cued = self.totals(np.stack(own, axis=1)).T
-        plain = chars - linked
+        plain = self._weighed_text(np.array(own[0]) - self.linked, titles)
         largest = np.zeros_like(plain)
         np.maximum.at(largest, parent, plain * ~self.is_root)
         # The cue of an element is that of its first block of text, which is where captions stand.
         first_text = np.minimum.accumulate(np.where(self.is_text, nodes, nodes[-1])[::-1])[::-1]
 
+        # The innermost element with a title and more text is usually the article.
+        has_story = (titles > 0) & (blocks > titles)
+        is_story = has_story & (self.totals(has_story) == 1)
+
         def bucket(values: np.ndarray, *edges: float) -> tuple[np.ndarray, int]:
             return np.digitize(values, edges), len(edges) + 1
 
@@ -114,6 +136,7 @@ class Forest:
             both(kind, links),
             both(is_text, title),
             both(is_text, marking),
+            both(bucket(self._inside(is_story) + 2 * has_story, 1, 2, 3), links),
             both(is_text, of_parent),
             both(is_text, share(plain, plain[root], 0.02, 0.2, 0.5, 0.8, 1)),
             both(is_text, bucket(chars, 1, 15, 60, 250)),

@@ -22,7 +22,7 @@ ship_with_tasks(__name__)
 _SEMANTIC_TAGS = {"menu": "nav", "sidebar": "aside", "footer": "footer", "header": "header", "article": "article"}
 
 
-def starter_pages(spark: SparkSession, count: int = 800, seed: int = 0) -> DataFrame:
+def starter_pages(spark: SparkSession, count: int = 900, seed: int = 0) -> DataFrame:
     """``(html, main_text)`` for ``count`` composed pages, the same for the same seed."""
 
     def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -33,27 +33,34 @@ def starter_pages(spark: SparkSession, count: int = 800, seed: int = 0) -> DataF
     return spark.range(count).mapInArrow(compose, "html string, main_text string")
 
 
+def _table(rows: list[list[str]]) -> str:
+    return "<table>" + "".join("<tr>" + "".join(f"<td>{cell}</td>" for cell in row) for row in rows) + "</table>"
+
+
 class _Site(random.Random):
     """One site's habits, and a page in them. ``content`` gathers the article's blocks as they are written."""
 
     def __init__(self, seed: str):
         super().__init__(seed)
         self.uses_tags, self.uses_names = self.chance(0.45), self.chance(0.7)
+        self.uses_table, self.is_terse = self.chance(0.12), self.chance(0.1)
         self.content: list[str] = []
 
     def page(self) -> tuple[str, str]:
         middle = self.article()
-        if self.chance(0.5):
+        if not self.uses_table and self.chance(0.5):
             inner = self.some(0.15, self.menu, self.advert) + middle + self.some(0.3, self.social, self.comments)
             middle = self.box("content", inner, "main" if self.uses_tags else "div")
         columns = [self.some(0.3, self.sidebar), middle, self.some(0.4, self.sidebar)]
-        if self.chance(0.1):
-            middle = f"<table><tr>{''.join(f'<td>{column}</td>' for column in columns)}</tr></table>"
-        else:
-            middle = self.wrapped("".join(columns))
         top = self.some(0.5, self.header, self.menu, self.advert) + self.some(0.25, self.notice)
-        bottom = self.some(0.2, self.comments, self.social, self.advert, self.form, self.notice)
-        body = self.wrapped(top + middle + bottom + self.some(0.85, self.footer))
+        bottom = self.some(0.35, self.comments) + self.some(0.2, self.social, self.advert, self.form, self.notice)
+        bottom += self.some(0.85, self.footer)
+        if self.uses_table:
+            body = _table([[top], columns, [bottom]]) if self.chance(0.6) else top + _table([columns]) + bottom
+        else:
+            # A name such as "sidebar-right" on the box around all columns says nothing about what is in it.
+            around = self.box("sidebar", "".join(columns), "div") if self.chance(0.04) else "".join(columns)
+            body = self.wrapped(top + self.wrapped(around) + bottom)
         body = f"<form><input>{body}</form>" if self.chance(0.03) else body
         return f"<html><body>{body}</body></html>", "\n".join(self.content)
 
@@ -65,10 +72,16 @@ class _Site(random.Random):
         body = ""
         for _ in range(self.choice((1, 1, 1, 1, 2, 3))):
             passages = "".join(self.passage(style) for _ in range(self.choice((1, 1, 2, 3, 5, 9))))
-            body += self.box("", passages, self.choice(("div", "section"))) if self.chance(0.15) else passages
+            kind, tag = self.choice(("", "", "content", "article")), self.choice(("div", "section"))
+            body += self.box(kind, passages, tag) if self.chance(0.15) else passages
         body = self.box(self.choice(("article", "content")), body, "div") if self.chance(0.25) else body
         if self.uses_names:
             body += self.some(0.12, self.social, self.comments, self.footer)
+        if self.uses_names and self.chance(0.04):
+            rest = self.advert() + self.box("content", self.passage(style), "div")
+            return self.box("", self.box("content", title + body, "div") + rest)
+        if self.chance(0.6 if self.uses_table else 0.1 * (self.uses_tags or self.uses_names)):
+            return title + body
         return title + self.box("article", body) if self.chance(0.05) else self.box("article", title + body)
 
     def passage(self, style: str) -> str:
@@ -91,14 +104,14 @@ class _Site(random.Random):
         return self.kept(self.choice(("blockquote", "pre")), 25)
 
     def table(self) -> str:
-        return f"<table>{''.join(f'<tr>{self.kept("td", 2)}{self.kept("td", 4)}</tr>' for _ in range(2))}</table>"
+        return _table([[self.kept("br", 2), self.kept("br", 4)] for _ in range(2)])
 
     def figure(self) -> str:
         return f"<figure><img>{self.kept('figcaption', 8)}</figure>"
 
     def kept(self, tag: str, words: int) -> str:
         """A block of the article. Some have links, or wording that would mark a notice elsewhere."""
-        text = self.filler(words) + (" ©" if self.chance(0.02) else "")
+        text = self.filler(min(words, 3) if self.is_terse else words) + (" ©" if self.chance(0.02) else "")
         self.content.append(text)
         if self.chance(0.15):
             cut = len(text) if self.chance(0.15) else self.randint(0, min(40, len(text)))
@@ -158,8 +171,8 @@ class _Site(random.Random):
             said = author + self.prose() + '<a href="/">Reply</a>' * answerable
             return self.box(self.choice(("comments", "", "article")), said, tag) if tag else said
 
-        thread = "".join(comment() for _ in range(self.choice((1, 2, 3, 6))))
-        caption = self.caption("Comments", "3 responses") if self.chance(0.7) or not self.uses_names else ""
+        thread = "".join(comment() for _ in range(self.choice((1, 1, 2, 3, 8))))
+        caption = self.caption("Comments", "3 responses") if self.chance(0.7) else ""
         return self.box("comments", caption + (f"<ol>{thread}</ol>" if tag == "li" else thread))
 
     def box(self, kind: str, inner: str, tag: str = "") -> str:

@@ -5,8 +5,9 @@ joins the state of each node to that of its parent, and is log-linear in the nod
 sum-product messages towards the root and one back give the exact marginals of all nodes. The same two sweeps give
 the gradient of the likelihood of labelled pages.
 
-Siblings share one vote on their parent's state. Otherwise a long thread of comments would outweigh everything that
-marks it as one, and a model trained on short pages would misjudge long ones.
+However many children a node has, they and all below them together pull on its state no more than two would. Otherwise
+a long thread of comments would outweigh all that marks it as one, and a model trained on short pages would misjudge
+long ones.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from slotmill.llm.extraction.forest import Forest
 ship_with_tasks(__name__)
 
 BOILERPLATE, FRAME, CONTENT = STATES = range(3)
+# Scaling the common weights up makes them the cheaper ones under the penalty.
+_COMMON = 1.5
+_FULL_VOTES = 2
 
 
 @dataclass(frozen=True)
@@ -35,27 +39,32 @@ class TreeModel:
         """Maximise the likelihood, less a ridge penalty, of pages whose blocks of content are marked."""
         features, count = forest.features()
         # Many nodes look alike, so potentials and their gradients are worked out once for each look.
-        looks, look_of = np.unique(np.vstack([features, forest.siblings]).astype(int), axis=1, return_inverse=True)
-        features, siblings = looks[:-1], looks[-1]
+        looks, look_of = np.unique(np.vstack([features, _votes(forest)]), axis=1, return_inverse=True)
+        features, votes = looks[:-1].astype(int), looks[-1]
         states = labelled_states(forest, is_content)
         seen = np.zeros((len(STATES), len(STATES), len(states)))
         seen[np.where(forest.is_root, FRAME, states[forest.parent]), states, np.arange(len(states))] = 1
-        seen = _sum_by(look_of, seen, len(siblings))
+        seen = _sum_by(look_of, seen, len(votes))
+
+        def weights(flat: np.ndarray) -> np.ndarray:
+            """One table is common to all states of the parent, so what is learned under one carries over."""
+            tables = flat.reshape(len(STATES) + 1, len(STATES), count)
+            return tables[:-1] + _COMMON * tables[-1]
 
         def loss(flat: np.ndarray) -> tuple[float, np.ndarray]:
-            weights = flat.reshape(len(STATES), len(STATES), count)
-            potentials, tilt = _potentials(weights, features, siblings)
+            potentials, tilt = _potentials(weights(flat), features, votes)
             log_total, pairs = sum_product(forest, potentials.take(look_of, axis=2))
-            excess = _sum_by(look_of, pairs, len(siblings)) - seen
+            excess = _sum_by(look_of, pairs, len(votes)) - seen
             excess -= tilt * excess.sum(axis=1, keepdims=True)
-            gradient = sum(_sum_by(row, excess, count) for row in features)
-            return log_total - (potentials * seen).sum() + penalty * flat @ flat / 2, gradient.ravel() + penalty * flat
+            slopes = sum(_sum_by(row, excess, count) for row in features)
+            gradient = np.append(slopes, _COMMON * slopes.sum(axis=0))
+            return log_total - (potentials * seen).sum() + penalty * flat @ flat / 2, gradient + penalty * flat
 
-        return cls(_minimize(loss, np.zeros(len(STATES) ** 2 * count), steps).reshape(len(STATES), len(STATES), count))
+        return cls(weights(_minimize(loss, np.zeros((len(STATES) + 1) * len(STATES) * count), steps)))
 
     def content_marginals(self, forest: Forest) -> np.ndarray:
         """The probability that each node is content."""
-        potentials, _ = _potentials(self.weights, forest.features()[0], forest.siblings)
+        potentials, _ = _potentials(self.weights, forest.features()[0], _votes(forest))
         return sum_product(forest, potentials)[1][:, CONTENT].sum(axis=0)
 
 
@@ -90,12 +99,20 @@ def labelled_states(forest: Forest, is_content: np.ndarray) -> np.ndarray:
     return states
 
 
-def _potentials(weights: np.ndarray, features: np.ndarray, siblings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log potentials in which a node's pull on its parent is divided among its siblings, and that term's slope."""
+def _votes(forest: Forest) -> np.ndarray:
+    """The share of its pull that each node keeps."""
+    siblings = np.bincount(forest.parent, ~forest.is_root)[forest.parent]
+    votes = _FULL_VOTES / np.maximum(_FULL_VOTES, siblings * ~forest.is_root)
+    for level in forest.levels[1:]:
+        votes[level] *= votes[forest.parent[level]]
+    return votes
+
+
+def _potentials(weights: np.ndarray, features: np.ndarray, votes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log potentials in which a node's pull on its parent is cut to its share, and the slope of what is cut."""
     scores = sum(weights.take(row, axis=2) for row in features)
     pull, conditional = _normalized(scores)
-    withheld = 1 - 1 / siblings
-    return scores - withheld * pull[:, None], withheld * conditional
+    return scores - (1 - votes) * pull[:, None], (1 - votes) * conditional
 
 
 def _normalized(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -36,6 +36,10 @@ PAGES = {
     "long thread": f'<div>{STORY}</div><div class="comments">{f"<div><p>{OTHER}</p></div>" * 3000}</div>',
     "deep": f"<nav>{LINKS}</nav>{'<div>' * 3000}{STORY}",
     "bare": STORY,
+    "unwrapped": f"<nav>{LINKS}</nav>{STORY}<aside>{OTHER}</aside><footer>{OTHER}</footer>",
+    "main alone": f"<div>{LINKS}</div><main>{STORY}</main><div>{OTHER}</div>",
+    "split": f"""<div id="menu">{LINKS}</div><div><div class="text"><h1>A title</h1><p>{ONE}</p></div>
+        <div class="promo">{OTHER}</div><div class="text"><p>{TWO}</p></div></div>""",
 }
 
 
@@ -51,9 +55,10 @@ def model(spark):
         ("<title>t</title><script>x='</p>'</script><style>p{}</style><!-- <p>c -->a < b <3", ["a < b <3"]),
         ('<p title="a>b">x<span style="display: none">y<span>y</span>y</span>z</div></i>w<a href="', ["xz", "w"]),
         ("a<svg/>b<svg><text>c</text></svg>d<!-- open", ["abd"]),
+        (f"&#{'0' * 5000}65; &#{'9' * 5000};", ["A \ufffd"]),
         ("<a " * 50_000 + ">x" + "<" * 50_000, ["x" + "<" * 50_000]),
     ],
-    ids=["references", "embedded matter", "broken tags", "open comment", "hostile"],
+    ids=["references", "embedded matter", "broken tags", "open comment", "endless numbers", "hostile"],
 )
 def test_blocks_of_text(markup, blocks):
     assert [node.text for node in parse(markup) if node.text] == blocks
