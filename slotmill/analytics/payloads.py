@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotmill.functions.fallbacks import with_fallback_parts
+from slotmill.functions.json_limits import replace_tokens
 from slotmill.functions.json_trees import member_counts, paths_to
 from slotmill.functions.json_values import as_string, json_shape, with_json
 from slotmill.functions.sql_text import identifier, literal
@@ -33,11 +34,12 @@ def with_field_text(events: DataFrame, path: str, name: str) -> DataFrame:
     Text compares by its bytes, so ``'999'`` is greater than ``'1000'``.
     """
     value = _member("doc", path)
-    # VARIANT cannot tell a very long integer from a fraction, so those rare numbers are read again as written.
-    written = _member(f"from_json(event_data, {literal(_shape(path, 'string'))})", path)
-    text = rf"""CASE WHEN schema_of_variant({value}) IN ('STRING', 'BIGINT') THEN cast({value} AS string)
-        WHEN {value} IS NOT NULL AND {written} RLIKE r'^-?[0-9]++\z' THEN {written} END"""
-    return with_json(events, "event_data", _shape(path, "variant")).withColumn(name, F.expr(text)).drop("doc")
+    # VARIANT cannot tell a very long integer from a fraction, so those rare numbers are put in quotes first.
+    quoted = replace_tokens("event_data", r"(?<=[:\s])-?[1-9]\d{18,}+(?=\s*+[,}])", '"$2"')
+    source = rf"if(event_data RLIKE r':\s*+-?\d{{19}}', {quoted}, event_data)"
+    text = f"if(schema_of_variant({value}) IN ('STRING', 'BIGINT'), cast({value} AS string), NULL)"
+    parsed = with_json(events.withColumn("_source", F.expr(source)), "_source", _shape(path, "variant"))
+    return parsed.withColumn(name, F.expr(text)).drop("doc", "_source")
 
 
 def with_field_number(events: DataFrame, path: str, name: str) -> DataFrame:

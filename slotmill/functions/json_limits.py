@@ -1,0 +1,55 @@
+"""Bringing valid JSON within the limits of Spark's parser, without leaving the JVM.
+
+That parser refuses nesting beyond 1,000 levels, numbers of over 1,000 digits, keys of over 50,000 characters and
+strings of over 20 million. One such member must not hide a document's other members, so the rare text that could have
+one is rewritten first. The rewritten text is valid exactly if the original is. Arguments and results are SQL.
+"""
+
+from __future__ import annotations
+
+LAYER_DEPTH = 500
+_DIGITS, _KEY_LENGTH, _STRING_LENGTH = 300, 20_000, 10_000_000
+
+_ANY_STRING = r'"(?:[^"\\]++|\\.)*+"?'
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+
+
+def could_exceed_limits(text: str) -> str:
+    """A cheap test that nearly all text fails."""
+    brackets = f"octet_length({text}) - octet_length(replace(replace({text}, '['), '{{'))"
+    return rf"""(octet_length({text}) > 1000 AND (
+        octet_length({text}) > {_KEY_LENGTH} OR {brackets} > {LAYER_DEPTH} OR {text} RLIKE r'\d{{{_DIGITS}}}'))"""
+
+
+def replace_tokens(text: str, token: str, replacement: str, tail: str = "") -> str:
+    """Replace the patterns ``token`` and ``tail`` where they start outside a string. ``$2`` stands for the token."""
+    skipped = rf"(?:(?!{token}{tail})(?:{_ANY_STRING}|\d++|.))*+"
+    return rf"regexp_replace({text}, r'(?s)\G({skipped})({token}){tail}', r'$1{replacement}')"
+
+
+def within_limits(text: str, seal: str) -> str:
+    """The items of a list: the document's top ``LAYER_DEPTH`` levels, the text ``seal``, then the deeper parts.
+
+    A deeper part leaves null in its place, and so does an endless string. An endless number keeps its first digits,
+    and an endless key becomes the empty one.
+    """
+    text = replace_tokens(text, rf"\d{{{_DIGITS}}}", "$2", tail=r"\d++")
+    text = replace_tokens(text, rf'"{_CHARACTER}{{{_KEY_LENGTH},}}+"(?=\s*+:)', '""')
+    text = replace_tokens(text, rf'"{_CHARACTER}{{{_STRING_LENGTH},}}+"', " null ")
+    # Each piece ends in a bracket; the last one in a closing bracket that is added here and left out again.
+    pieces = rf"""regexp_extract_all(
+        concat({text}, {seal}, ']'), r'(?s)\G(?:{_ANY_STRING}|[^"\[\]{{}}]++)*+[\[\]{{}}]', 0)"""
+    numbered = f"""transform({pieces}, (piece, at) ->
+        named_struct('at', at, 'lead', left(piece, length(piece) - 1), 'mark', right(piece, 1)))"""
+
+    def part(depth: str, place: str, content: str) -> str:
+        return f"struct(greatest(0, ({depth} - 1) DIV {LAYER_DEPTH}) AS layer, {place} AS place, {content} AS content)"
+
+    # The n-th opening bracket has p.at - n closing ones before it, which gives its depth without a running sum.
+    outside, cut = "2 * n - p.at", f"2 * n > p.at AND (2 * n - p.at) % {LAYER_DEPTH} = 0"
+    opened = f"""flatten(transform(filter(pieces, p -> p.mark IN ('[', '{{')), (p, n) -> array(
+        {part(outside, "2 * p.at", f"concat(p.lead, if({cut}, ' null ', ''))")},
+        {part(f"{outside} + 1", "2 * p.at + 1", f"concat(if({cut}, ',', ''), p.mark)")})))"""
+    closed = f"""transform(filter(pieces, p -> p.mark IN (']', '}}')), (p, n) ->
+        {part("p.at - 2 * n", "2 * p.at", "concat(p.lead, if(p.at = size(pieces) - 1, '', p.mark))")})"""
+    return f"transform(array({numbered}), pieces -> array_join(sort_array(concat({opened}, {closed})).content, ''))[0]"

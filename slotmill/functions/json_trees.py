@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import json
+import math
 import sys
 from collections import Counter
+from collections.abc import Callable
+from dataclasses import dataclass
 from json.scanner import py_make_scanner
 
 import pyarrow as pa
@@ -16,8 +19,17 @@ from slotmill.functions.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+
+@dataclass(frozen=True)
+class _Verbatim:
+    """JSON text that is written as it is, such as a number too long or too large for Python's own types."""
+
+    text: str
+
+
 _KINDS = {
     str: "string",
+    _Verbatim: "number",
     int: "number",
     float: "number",
     bool: "boolean",
@@ -30,8 +42,7 @@ _KINDS = {
 def canonical_json(text: Column | str, *path: str) -> Column:
     """The value at ``path`` as compact JSON with sorted keys, so that equal values have equal text.
 
-    Null if the text is not JSON or lacks the path. Unlike a detour through VARIANT, which is no faster, this
-    keeps integers of any length.
+    Null if the text is not JSON or lacks the path. There is no limit on depth or on the length of numbers.
     """
 
     def normalise(texts: pa.Array) -> pa.Array:
@@ -45,9 +56,12 @@ def canonical_json(text: Column | str, *path: str) -> Column:
                 value = parse(document)
                 for key in path:
                     value = value[key]
-                return _utf8(write(value))
-            except (ValueError, KeyError, TypeError, RecursionError):
+            except (ValueError, KeyError, TypeError):
                 return None
+            try:
+                return _utf8(write(value))
+            except (ValueError, TypeError, RecursionError):
+                return _utf8(_write_stepwise(value, write))
 
         return pa.array([None if item is None else rewrite(item) for item in texts.to_pylist()], pa.string())
 
@@ -111,7 +125,12 @@ def _parser():
     def refuse(constant: str):
         raise ValueError(f"{constant} is not JSON")
 
-    fast, deep = json.JSONDecoder(parse_constant=refuse), json.JSONDecoder(parse_constant=refuse)
+    hooks = {
+        "parse_constant": refuse,
+        "parse_int": lambda text: int(text) if len(text) < sys.int_info.str_digits_check_threshold else _Verbatim(text),
+        "parse_float": lambda text: number if math.isfinite(number := float(text)) else _Verbatim(text),
+    }
+    fast, deep = json.JSONDecoder(**hooks), json.JSONDecoder(**hooks)
     deep.scan_once = py_make_scanner(deep)
 
     def parse(text: str):
@@ -124,6 +143,24 @@ def _parser():
     return parse
 
 
+def _write_stepwise(document: object, write_leaf: Callable[[object], str]) -> str:
+    """The normal form without recursion, for values that the standard encoder refuses."""
+    written, pending = [], [document]
+    while pending:
+        value = pending.pop()
+        if isinstance(value, (dict, list)):
+            is_object = isinstance(value, dict)
+            labels = [f"{write_leaf(key)}:" for key in sorted(value)] if is_object else [""] * len(value)
+            children = [value[key] for key in sorted(value)] if is_object else value
+            written.append("{" if is_object else "[")
+            pending.append(_Verbatim("}" if is_object else "]"))
+            for place in reversed(range(len(value))):
+                pending += [children[place], _Verbatim("," * bool(place) + labels[place])]
+        else:
+            written.append(value.text if isinstance(value, _Verbatim) else write_leaf(value))
+    return "".join(written)
+
+
 def _utf8(text: str) -> bytes:
     # JSON can spell half a surrogate pair, which UTF-8 cannot; it stays an escape.
     return text.encode("utf-8", "backslashreplace")

@@ -11,6 +11,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotmill.functions.json_limits import could_exceed_limits, within_limits
+from slotmill.functions.json_trees import canonical_json
 from slotmill.functions.sql_text import literal
 
 # The tokens of JSON. Letters and digits are listed first because Java matches such a class fastest.
@@ -18,6 +20,9 @@ _STRING = rf'"(?:[{string.ascii_letters}{string.digits} _]++|[^"\\\x00-\x1f]|\\[
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _NEXT_VALUE = rf'\G((?:[\[\]{{}}:, \t\r\naeflnrstu]++|(?<!:){_STRING}\s*+:)*+)(?:(?=(")){_STRING}|{_NUMBER})'
 
+# What VARIANT might write differently from the normal form: escapes, keys beyond U+FFFF, fractions and long integers.
+_UNUSUAL = r"[\\\x{10000}-\x{10FFFF}]|[:,\[]\s*+-?(?:\d{19}|\d++[.eE])[\d.eE+-]*+\s*+[,\]}]"
+
 
 def with_json(
     rows: DataFrame, text: str, shape: str = "variant", name: str = "doc", only_if: str = "true"
@@ -27,11 +32,14 @@ def with_json(
     Parts that do not fit ``shape`` are null, and so is the whole if the text is not one JSON value. Leaves of
     type ``variant`` keep their JSON kind for :func:`as_string` and :func:`as_long`. Rows that fail the SQL
     condition ``only_if`` are not parsed. The last of repeated keys counts, which is switched on in the session.
+    Members too deep or too long for Spark's parser do not keep the others from being read.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value. Inside a list, followed by its own hash, the text has to end there.
     seal = f"xxhash64({text})"
-    sealed = f"if({only_if}, try_parse_json(concat('[', {text}, ',', cast({seal} AS string), ']')), NULL)"
+    ending = f"concat(',', cast({seal} AS string))"
+    items = f"if({could_exceed_limits(text)}, {within_limits(text, ending)}, concat({text}, {ending}))"
+    sealed = f"if({only_if}, try_parse_json(concat('[', {items}, ']')), NULL)"
     value = f"try_variant_get(_sealed, '$[0]', {literal(shape)})"
     checked = f"if(try_variant_get(_sealed, '$[1]', 'bigint') = {seal}, {value}, NULL)"
     # Filters cannot be pushed below a generator, so they do not repeat the parsing.
@@ -44,6 +52,11 @@ def as_string_sql(value: str) -> str:
     return f"if(schema_of_variant({value}) = 'STRING', cast({value} AS string), NULL)"
 
 
+def as_long_sql(value: str) -> str:
+    """SQL form of :func:`as_long`."""
+    return f"if(schema_of_variant({value}) = 'BIGINT', cast({value} AS bigint), NULL)"
+
+
 def is_given_sql(value: str) -> str:
     """SQL for whether a variant member is there and is not JSON null."""
     return f"({value} IS NOT NULL AND NOT is_variant_null({value}))"
@@ -56,7 +69,7 @@ def as_string(value: str) -> Column:
 
 def as_long(value: str) -> Column:
     """A variant that is a JSON integer of at most 64 bits, else null."""
-    return F.expr(f"if(schema_of_variant({value}) = 'BIGINT', cast({value} AS bigint), NULL)")
+    return F.expr(as_long_sql(value))
 
 
 def as_amount(value: str, digits: int = 20) -> Column:
@@ -68,6 +81,20 @@ def as_amount(value: str, digits: int = 20) -> Column:
     return F.expr(f"try_cast({text} AS decimal(38,0))")
 
 
+def is_object_sql(value: str) -> str:
+    """SQL for whether a variant is a JSON object. An empty struct type accepts any object and nothing else."""
+    return f"(try_variant_get({value}, '$', 'struct<>') IS NOT NULL)"
+
+
+def normal_form(value: str, text: str, *path: str) -> Column:
+    """:func:`canonical_json` of the variant ``value``, which was parsed from ``path`` in the column ``text``.
+
+    The variant is written out in the JVM. Only text with something unusual in it is read again in Python.
+    """
+    unusual = f"{value} IS NOT NULL AND ({text} RLIKE r'{_UNUSUAL}' OR {could_exceed_limits(text)})"
+    return F.coalesce(canonical_json(F.expr(f"if({unusual}, {text}, NULL)"), *path), F.expr(f"to_json({value})"))
+
+
 def json_shape(text: Column | str) -> Column:
     """JSON text with every string value turned into ``"0"`` and every number into ``0``.
 

@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotmill.functions.json_trees import canonical_json
-from slotmill.functions.json_values import as_string_sql, with_json
+from slotmill.functions.json_values import as_string_sql, is_object_sql, normal_form, with_json
 from slotmill.functions.times import parse_rfc3339
 from slotmill.operators.evaluation import with_struct_fields
 
-# An empty struct type accepts any JSON object and nothing else.
-_RECORD = "struct<event_name: variant, signature: variant, program_id: variant, timestamp: variant, data: struct<>>"
+_RECORD = "struct<event_name: variant, signature: variant, program_id: variant, timestamp: variant, data: variant>"
 
 
 def stream_kafka(spark: SparkSession, brokers: str, topic_pattern: str) -> DataFrame:
@@ -43,12 +41,12 @@ def parse_records(messages: DataFrame) -> DataFrame:
         *(f"{as_string_sql(f'doc.{name}')} AS {name}" for name in ("event_name", "signature", "program_id")),
         f"{as_string_sql('doc.timestamp')} AS time_text",
     )
-    status = """CASE
+    status = f"""CASE
         WHEN doc IS NULL THEN 'malformed'
-        WHEN event_name IS NULL OR signature IS NULL OR program_id IS NULL OR time_text IS NULL OR doc.data IS NULL
-            THEN 'incomplete'
+        WHEN event_name IS NULL OR signature IS NULL OR program_id IS NULL OR time_text IS NULL
+            OR NOT {is_object_sql("doc.data")} THEN 'incomplete'
         WHEN sent_at IS NULL THEN 'bad_time'
         ELSE 'ok' END"""
     timed = with_struct_fields(members, F.struct(parse_rfc3339("time_text").alias("sent_at")))
-    added = {"status": F.expr(status), "event_data": canonical_json("record_value", "data")}
+    added = {"status": F.expr(status), "event_data": normal_form("doc.data", "record_value", "data")}
     return timed.withColumns(added).drop("doc")

@@ -6,11 +6,11 @@ from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
-from slotmill.functions import base58, times
+from slotmill.functions import base58, json_limits, json_values, times
 from slotmill.functions.binary import integer_sql
 from slotmill.functions.ids import discriminator, event_id
 from slotmill.functions.json_trees import canonical_json, member_counts, paths_to
-from slotmill.functions.json_values import as_amount, as_long, as_string, json_shape, with_json
+from slotmill.functions.json_values import as_amount, as_long, as_string, json_shape, normal_form, with_json
 from slotmill.functions.logs import payloads_sql
 from slotmill.functions.sql_text import literal
 from slotmill.indexing.numbering import with_ordinal
@@ -129,6 +129,31 @@ def test_walks_have_no_depth_limit(spark):
     assert evaluate(spark, ['{"a":' + "[" * 1500 + "]" * 1500 + "}"], F.size(member_counts("value"))) == [1500]
 
 
+def test_text_brought_within_the_parsers_limits_is_json_exactly_if_it_was(spark, monkeypatch):
+    # Deliberately corrupted text, made up for the test.
+    for name, limit in {"LAYER_DEPTH": 2, "_DIGITS": 3, "_KEY_LENGTH": 4, "_STRING_LENGTH": 6}.items():
+        monkeypatch.setattr(json_limits, name, limit)
+    monkeypatch.setattr(json_values, "could_exceed_limits", lambda text: "true")
+    dice = random.Random(3)
+    sound = json.dumps({"a": [[1, {"long]key": [[-1234567.25]], "b": {}}], '"[long\\'], "c": [[[]], [[[0]]]], "k": "v"})
+    places = [dice.randrange(len(sound) + 1) for _ in range(4000)]
+    texts = [sound[:at] + dice.choice('"\\:,{}[]0.-e \t') + sound[at + dice.randrange(3) :] for at in places]
+    parsed = with_json(column_of(spark, [sound, *texts]), "value", "struct<k: string>")
+    found = dict(rows(parsed.select("value", "doc")))
+    assert found[sound] == ("v",)
+    assert [text for text in texts if (found[text] is None) == isinstance(brute_force.loads(text), dict)] == []
+
+
+def test_only_unusual_text_is_normalised_in_python(spark, monkeypatch):
+    usual = ['{"b": [1, -20, null], "a": {"é": "12:00:00.5", "z": true}, "a": {"y": {}, "x": ""}}', '{"n":-0}']
+    unusual = [r'{"a":"\u001f"}', '{"😀":1,"￮":2}', '{"a":[1.50]}', '{"a": 1E2 }', f'{{"a":{10**40}}}']
+    parsed = with_json(column_of(spark, usual + unusual), "value")
+    wanted = [(brute_force.dumps(json.loads(text)),) for text in usual + unusual]
+    assert rows(parsed.select(normal_form("doc", "value"))) == wanted
+    monkeypatch.setattr(json_values, "canonical_json", lambda text: F.when(text.isNotNull(), "Python"))
+    assert rows(parsed.select(normal_form("doc", "value"))) == wanted[:2] + [("Python",)] * 5
+
+
 def test_a_shape_is_json_exactly_if_its_text_is(spark):
     # Deliberately corrupted text, made up for the test.
     dice = random.Random(4)
