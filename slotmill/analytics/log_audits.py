@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotmill.catalog.registry import Catalog
-from slotmill.decoding.events import decode, match
+from slotmill.decoding.events import match, with_faults
 from slotmill.functions.ids import DISCRIMINATOR_BYTES
 from slotmill.functions.logs import DATA_LINE, DATA_MARK, body_sql, discriminator_sql, encoded_data_sql
 from slotmill.functions.sql_text import is_one_of
@@ -35,8 +35,9 @@ def data_line_outcomes(documents: DataFrame, catalog: Catalog) -> DataFrame:
         f"{body_sql('bytes')} AS body",
     )
     outcome = """coalesce(refusal, CASE WHEN count(layout_key) = 0 THEN 'unknown_discriminator'
-                                        WHEN count(decoded) > 0 THEN 'decoded' ELSE 'fallback' END)"""
-    matched = decode(match(judged, catalog, "left"), catalog)
+                                        WHEN count(layout_key) > count(fault_reason) THEN 'decoded'
+                                        ELSE 'fallback' END)"""
+    matched = with_faults(match(judged, catalog, "left"), catalog)
     per_line = matched.groupBy("signature", "place", "refusal").agg(F.expr(f"{outcome} AS outcome"))
     return per_line.groupBy("outcome").agg(
         F.expr("count(*) AS line_count"), F.expr("count(DISTINCT signature) AS transactions")
@@ -67,7 +68,7 @@ def unknown_discriminators(documents: DataFrame, catalog: Catalog) -> DataFrame:
 
 def failed_decodes(documents: DataFrame, catalog: Catalog) -> DataFrame:
     """Every match whose body does not decode, with its bytes and the first fault met."""
-    decoded = decode(match(payloads(documents), catalog), catalog)
+    decoded = with_faults(match(payloads(documents), catalog), catalog)
     return decoded.where("fault_reason IS NOT NULL").selectExpr(
         "signature",
         "log_index",
@@ -88,13 +89,13 @@ def daily_drift(documents: DataFrame, catalog: Catalog) -> DataFrame:
         catalog.frame(documents.sparkSession), ["program_id", "discriminator"], "left"
     )
     return (
-        decode(matched, catalog)
+        with_faults(matched, catalog)
         .groupBy("program_id", utc_day("block_time").alias("event_date"))
         .agg(
-            F.expr("count(decoded) AS decoded"),
+            F.expr("count(layout_key) - count(fault_reason) AS decoded"),
             F.expr("count(fault_reason) AS fallbacks"),
             F.expr("count_if(layout_key IS NULL) AS unmatched"),
-            F.expr("count_if(decoded IS NULL) / count(*) AS failure_share"),
+            F.expr("count_if(layout_key IS NULL OR fault_reason IS NOT NULL) / count(*) AS failure_share"),
         )
     )
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotmill.functions.json_values import as_string_sql, is_given_sql, with_json
+from slotmill.functions.json_values import as_long_sql, as_string_sql, is_given_sql, with_json
 from slotmill.operators.ranking import first_per_key
 
 IDL_SUFFIX = ".json"
@@ -17,7 +17,7 @@ IDL_SUFFIX = ".json"
 _FIELDS = "array<struct<name: variant, type: variant>>"
 _FILE = """struct<
     address: variant, name: variant, version: variant, metadata: variant, types: variant,
-    events: array<struct<name: variant, fields: variant>>>"""
+    events: array<struct<name: variant, fields: variant>>, errors: array<struct<code: variant, name: variant>>>"""
 _TYPES = f"""array<struct<
     name: variant,
     type: struct<kind: variant, fields: {_FIELDS}, variants: array<struct<fields: {_FIELDS}>>>>>"""
@@ -75,6 +75,8 @@ def parse_files(files: DataFrame) -> DataFrame:
             'fields', coalesce(c.own, c.borrowed, array()))) AS definitions""",
         "types",
         "to_json(doc.types) AS types_json",
+        f"""transform(doc.errors, e -> named_struct(
+            'error_code', {as_long_sql("e.code")}, 'error_name', {as_string_sql("e.name")})) AS errors""",
     )
 
 
@@ -104,6 +106,13 @@ def definitions(files: DataFrame) -> DataFrame:
     return idls_in_force(files).selectExpr("program_id", "inline(definitions)")
 
 
+def error_names(files: DataFrame) -> DataFrame:
+    """``(program_id, error_code, error_name)``: the first name that each IDL in force gives to each of its codes."""
+    listed = idls_in_force(files).selectExpr("program_id", "posexplode(errors) AS (place, error)")
+    named = listed.select("program_id", "place", "error.*").dropna()
+    return named.groupBy("program_id", "error_code").agg(F.expr("min_by(error_name, place) AS error_name"))
+
+
 def type_closure(files: DataFrame) -> DataFrame:
     """The named types that each definition depends on, with their least depth, kind and whether they recurse.
 

@@ -10,7 +10,9 @@ import json
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
+from slotmill.functions.base58 import ADDRESS_BYTES
 from slotmill.functions.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -94,6 +96,7 @@ _PLAIN_TYPES: dict[str, Node] = {
     **{kind: Scalar(kind) for kind in ("bool", "string", "bytes")},
     **{spelling: Scalar("pubkey") for spelling in ("pubkey", "publicKey", "Pubkey")},
 }
+_SHALLOW_LINKS = 64
 
 
 @dataclass(frozen=True)
@@ -133,6 +136,43 @@ class Layout:
             pending += new
         return name in reached
 
+    def fixed_bytes(self, node: Node) -> int | None:
+        """The width of a node if it is known that any bytes of that number decode as it, and no others do."""
+        match node:
+            case Integer(size):
+                return size
+            case Scalar(kind):
+                return {"bool": 1, "pubkey": ADDRESS_BYTES}.get(kind)
+            case Items(_, 0):
+                return 0
+            case Items(item, int(length)) if width := self.fixed_bytes(item):
+                return length * width
+            case Struct(fields) if None not in (widths := [self.fixed_bytes(field) for _, field in fields]):
+                return sum(widths)
+            case Named(name) if self.is_shallow:
+                return self.fixed_bytes(self.types[name])
+        return None
+
+    def nodes(self) -> Iterator[Node]:
+        """Every node of the root and of the named types."""
+        pending = [self.root, *self.types.values()]
+        while pending:
+            yield (node := pending.pop())
+            match node:
+                case Option(item) | Items(item) | Quoted(item):
+                    pending.append(item)
+                case Struct(children) | Enum(children):
+                    pending += [child for _, child in children]
+
+    @cached_property
+    def is_shallow(self) -> bool:
+        """Whether the root is small even with each named type written out in place, which no recursive one is."""
+        pending = list(_links(self.root))
+        for _ in range(_SHALLOW_LINKS):
+            if pending:
+                pending += _links(self.types[pending.pop()])
+        return not pending
+
 
 def _links(node: Node | None) -> Iterator[str]:
     match node:

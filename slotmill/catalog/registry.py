@@ -10,9 +10,10 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from slotmill.catalog.idl import parse_files
 from slotmill.catalog.layout import Layout
 from slotmill.catalog.programs import DEFAULT_PREFIX, configured_programs, prefix_settings, status
 from slotmill.functions.base58 import ADDRESS_BYTES, count_bytes
@@ -29,7 +30,7 @@ MAX_LAYOUT_CHARACTERS = 64 << 20
 
 _MATCH_SCHEMA = (
     "discriminator string, program_id string, definition_name string, event_name string,"
-    " field_count int, layout_key bigint"
+    " field_count int, layout_key bigint, fixed_bytes bigint"
 )
 
 
@@ -63,6 +64,16 @@ class Definition:
     def event_name(self) -> str:
         return f"{self.program.prefix}_{self.name}"
 
+    @property
+    def field_count(self) -> int:
+        return len(self.layout.root.fields)
+
+    @cached_property
+    def fixed_bytes(self) -> int | None:
+        """The length that alone makes a body sound, if the layout has one that a body can reach."""
+        width = self.layout.fixed_bytes(self.layout.root)
+        return width if width is not None and width < 2**31 else None
+
     @cached_property
     def discriminator(self) -> str:
         digest = hashlib.sha256((EVENT_NAMESPACE + self.name).encode()).digest()
@@ -82,7 +93,7 @@ class Catalog:
     definitions: tuple[Definition, ...] = ()
 
     def __post_init__(self) -> None:
-        _check_size(len(self.definitions), MAX_DEFINITIONS, "event definitions")
+        check_size(len(self.definitions), MAX_DEFINITIONS, "event definitions")
 
     @classmethod
     def load(cls, idl_files: DataFrame, prefixes: DataFrame | str = "") -> Catalog:
@@ -91,14 +102,26 @@ class Catalog:
         ``prefixes`` is a list like ``id:prefix,id:prefix``, or a table of such lists (``setting_no, mappings``).
         """
         settings = prefix_settings(idl_files.sparkSession, prefixes) if isinstance(prefixes, str) else prefixes
-        rows = configured_programs(idl_files, settings).take(MAX_PROGRAMS + 1)
-        _check_size(len(rows), MAX_PROGRAMS, "programs")
-        texts = (text or "" for row in rows for text in (row.definitions_json, row.types_json))
-        _check_size(sum(map(len, texts)), MAX_LAYOUT_CHARACTERS, "characters of events and types")
-        for name in sorted(row.broken_file for row in rows if row.program_id is None):
-            log.warning("Skipping %s: not a loadable IDL", name)
+        return cls._of(_collect_checked(configured_programs(idl_files, settings)))
+
+    @classmethod
+    def load_each(cls, idl_files: DataFrame) -> dict[str, Catalog]:
+        """A catalog of its own for each loadable file, by file name. The others are logged and skipped."""
+        parsed = parse_files(idl_files).selectExpr(
+            "file_name",
+            "program_id",
+            "if(program_id IS NULL, file_name, NULL) AS broken_file",
+            f"'{DEFAULT_PREFIX}' AS prefix",
+            "true AS has_idl",
+            "to_json(definitions) AS definitions_json",
+            "types_json",
+        )
+        return {row.file_name: cls._of([row]) for row in _collect_checked(parsed)}
+
+    @classmethod
+    def _of(cls, rows: Sequence[Row]) -> Catalog:
         programs, definitions = [], []
-        for row in sorted((row for row in rows if row.program_id is not None), key=lambda row: row.program_id):
+        for row in sorted(rows, key=lambda row: row.program_id):
             programs.append(Program(row.program_id, row.prefix, row.has_idl))
             types = json.loads(row.types_json or "null") or ()
             for event in json.loads(row.definitions_json or "[]"):
@@ -106,6 +129,11 @@ class Catalog:
                 definitions.append(Definition(programs[-1], event["definition_name"], Layout.from_idl(fields, types)))
         return cls(tuple(programs), tuple(definitions))
 
+    @property
+    def layouts(self) -> dict[int, Layout]:
+        """The distinct layouts by their keys."""
+        return {definition.layout_key: definition.layout for definition in self.definitions}
+
     @property
     def program_ids(self) -> list[str]:
         return [program.program_id for program in self.programs]
@@ -183,11 +211,33 @@ class Catalog:
 
     def _match_records(self) -> list[tuple]:
         return [
-            (d.discriminator, d.program_id, d.name, d.event_name, len(d.layout.root.fields), d.layout_key)
+            (d.discriminator, d.program_id, d.name, d.event_name, d.field_count, d.layout_key, d.fixed_bytes)
             for d in self.definitions
         ]
 
 
-def _check_size(size: int, limit: int, what: str) -> None:
+def _collect_checked(described: DataFrame) -> list[Row]:
+    """The rows of programs. Spark measures them first, and lets no text through if they are too many or too long."""
+    is_program = "program_id IS NOT NULL"
+    texts = ("definitions_json", "types_json")
+    measured = described.selectExpr(
+        "*",
+        f"count(program_id) OVER (PARTITION BY {is_program}) AS programs",
+        f"sum(if({is_program}, length(concat_ws('', {', '.join(texts)})), 0)) OVER (PARTITION BY {is_program}) AS size",
+    )
+    fits = F.expr(f"{is_program} AND programs <= {MAX_PROGRAMS} AND size <= {MAX_LAYOUT_CHARACTERS}")
+    one_will_do = f"programs <= {MAX_PROGRAMS} OR program_id = min(program_id) OVER (PARTITION BY {is_program})"
+    guarded = measured.withColumns({text: F.when(fits, F.col(text)) for text in texts})
+    rows = guarded.withColumn("wanted", F.expr(one_will_do)).where("wanted").collect()
+    for row in sorted(rows, key=lambda row: row.broken_file or ""):
+        check_size(row.programs, MAX_PROGRAMS, "programs")
+        check_size(row.size, MAX_LAYOUT_CHARACTERS, "characters of events and types")
+        if row.program_id is None:
+            log.warning("Skipping %s: not a loadable IDL", row.broken_file)
+    return [row for row in rows if row.program_id is not None]
+
+
+def check_size(size: int, limit: int, what: str) -> None:
+    """Refuse a job whose catalog would be too large to send to every task."""
     if size > limit:
         raise ValueError(f"One job takes at most {limit} {what}; split the IDL folder between several jobs.")

@@ -1,0 +1,142 @@
+"""Turning all bodies of one layout into JSON text at once, with array operations and no Python call per row.
+
+Each field is read for every body together, from an array of positions. A body that does not fit, or holds text that
+needs validating or escaping, is only marked here; :mod:`slotmill.decoding.bodies` reads those one by one.
+"""
+
+from __future__ import annotations
+
+from json.encoder import encode_basestring as quote
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from slotmill.catalog.layout import Enum, Integer, Items, Layout, Named, Node, Option, Scalar, Struct
+from slotmill.functions.base58 import ADDRESS_BYTES, encode_addresses
+from slotmill.functions.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+_HEX_PAIRS = np.frombuffer(bytes(range(256)).hex().encode(), np.uint16)
+_NOT_PLAIN = r'[^ -~]|["\\]'
+
+
+def reads_in_bulk(layout: Layout, node: Node) -> bool:
+    """Whether a node suits arrays: nothing in it recurses or is unsupported, and list items have a fixed width."""
+    match node:
+        case Integer() | Scalar():
+            return True
+        case Option(item):
+            return reads_in_bulk(layout, item)
+        case Items(item, length):
+            return bool(layout.fixed_bytes(item)) and reads_in_bulk(layout, item) and (length or 0) < 1 << 24
+        case Struct(children) | Enum(children):
+            return all(reads_in_bulk(layout, child) for _, child in children)
+        case Named(name):
+            return layout.is_shallow and reads_in_bulk(layout, layout.types[name])
+    return False
+
+
+def decode_in_bulk(layout: Layout, bodies: pa.BinaryArray, refuse_negatives: bool) -> pa.StringArray:
+    """The JSON text of each body, or null where it has to be read on its own."""
+    bounds = np.frombuffer(bodies.buffers()[1], np.int32, len(bodies) + 1, 4 * bodies.offset).astype(np.int64)
+    cursors = _Cursors(layout, np.frombuffer(bodies.buffers()[2] or b"\0", np.uint8), bounds, refuse_negatives)
+    texts = cursors.read(layout.root, np.arange(len(bodies)))
+    return pc.if_else(cursors.sound & (cursors.at == cursors.ends), texts, None)
+
+
+class _Cursors:
+    """A read position in each of many stretches of one buffer, and whether all was ``sound`` there so far."""
+
+    def __init__(self, layout: Layout, data: np.ndarray, bounds: np.ndarray, refuse_negatives: bool):
+        self.layout, self.data, self.refuse_negatives = layout, data, refuse_negatives
+        self.at, self.ends = bounds[:-1].copy(), bounds[1:]
+        self.sound = np.ones(len(self.at), bool)
+
+    def read(self, node: Node, rows: np.ndarray) -> pa.StringArray:
+        """The text of one value for each of ``rows``, whose positions move on."""
+        match node:
+            case _ if not len(rows):
+                return pa.array([], pa.string())
+            case Integer(size, signed):
+                return self._integers(size, signed, rows)
+            case Scalar("bool"):
+                return pa.array(self._take(rows, 1)[:, 0] != 0).cast(pa.string())
+            case Scalar("pubkey"):
+                return _joined('"', encode_addresses(self._take(rows, ADDRESS_BYTES).tobytes()), '"')
+            case Scalar(kind):
+                return _joined('"', self._contents(kind, rows), '"')
+            case Option(item):
+                present = self._take(rows, 1)[:, 0] != 0
+                return pc.replace_with_mask(pa.repeat("null", len(rows)), present, self.read(item, rows[present]))
+            case Items(item, length):
+                return self._lists(item, length, rows)
+            case Struct(fields):
+                return self._objects(fields, rows, {})
+            case Enum(variants):
+                return self._variants(variants, rows)
+        return self.read(self.layout.types[node.name], rows)
+
+    def _take(self, rows: np.ndarray, size: int) -> np.ndarray:
+        """The next bytes of each row. One that is too short reads into its neighbour, and so overruns its end."""
+        taken = self.data.take(self.at[rows, None] + np.arange(size), mode="clip")
+        self.at[rows] += size
+        return taken
+
+    def _take_counted(self, rows: np.ndarray, width: int, count: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of each row's items, side by side, and the bounds between the rows, counted in items."""
+        counts = np.full(len(rows), self._take(rows, 4).view("<u4")[:, 0] if count is None else count, np.int64)
+        self.sound[rows] &= counts <= (self.ends[rows] - self.at[rows]) // width
+        counts *= self.sound[rows]
+        bounds = np.append(0, counts.cumsum())
+        places = np.repeat(self.at[rows] - bounds[:-1] * width, counts * width) + np.arange(bounds[-1] * width)
+        self.at[rows] += counts * width
+        return self.data[places], bounds.astype(np.int32)
+
+    def _integers(self, size: int, signed: bool, rows: np.ndarray) -> pa.StringArray:
+        raw = self._take(rows, size)
+        negative = (raw[:, -1] >= 0x80) & signed
+        if size == 16:
+            widened = np.hstack([raw, np.full_like(raw, 0xFF) * negative[:, None]])
+            numbers = pa.Array.from_buffers(pa.decimal256(39), len(rows), [None, pa.py_buffer(widened)])
+        else:
+            numbers = pa.array(raw.view(f"<{'i' if signed else 'u'}{size}")[:, 0])
+            self.sound[rows[negative]] &= not self.refuse_negatives
+        return _joined('"', numbers.cast(pa.string()), '"') if size > 4 else numbers.cast(pa.string())
+
+    def _contents(self, kind: str, rows: np.ndarray) -> pa.StringArray:
+        content, bounds = self._take_counted(rows, 1)
+        buffers = (2 * bounds, _HEX_PAIRS[content]) if kind == "bytes" else (bounds, content)
+        raw = pa.Array.from_buffers(pa.binary(), len(rows), [None, *map(pa.py_buffer, buffers)])
+        self.sound[rows] &= ~pc.match_substring_regex(raw, _NOT_PLAIN).to_numpy(zero_copy_only=False)
+        return raw.view(pa.string())
+
+    def _lists(self, item: Node, length: int | None, rows: np.ndarray) -> pa.StringArray:
+        width = self.layout.fixed_bytes(item)
+        content, bounds = self._take_counted(rows, width, length)
+        items = _Cursors(self.layout, content, np.arange(bounds[-1] + 1, dtype=np.int64) * width, self.refuse_negatives)
+        texts = items.read(item, np.arange(bounds[-1]))
+        self.sound[np.repeat(rows, np.diff(bounds))[~items.sound]] = False
+        return _joined("[", pc.binary_join(pa.ListArray.from_arrays(bounds, texts), ","), "]")
+
+    def _objects(self, fields: tuple[tuple[str, Node], ...], rows: np.ndarray, given: dict[str, str]) -> pa.StringArray:
+        """Fields are read in layout order and written in key order. Of equal names the last one counts."""
+        members = given | {name: self.read(field, rows) for name, field in fields}
+        parts = [part for name in sorted(members) for part in (",", f"{quote(name)}:", members[name])]
+        return _joined(pa.repeat("{", len(rows)), *parts[1:], "}")
+
+    def _variants(self, variants: tuple[tuple[str, Struct], ...], rows: np.ndarray) -> pa.StringArray:
+        tags = self._take(rows, 1)[:, 0].astype(int)
+        self.sound[rows] &= tags < len(variants)
+        texts = pa.repeat("", len(rows))
+        for tag in np.unique(tags[tags < len(variants)]):
+            (name, struct), chosen = variants[tag], tags == tag
+            objects = self._objects(struct.fields, rows[chosen], {"variant": quote(name)})
+            texts = pc.replace_with_mask(texts, chosen, objects)
+        return texts
+
+
+def _joined(*parts: pa.StringArray | str) -> pa.StringArray:
+    typed = (pa.scalar(part, pa.string()) if isinstance(part, str) else part for part in (*parts, ""))
+    return pc.binary_join_element_wise(*typed)

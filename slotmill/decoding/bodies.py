@@ -1,8 +1,9 @@
 """The Arrow UDF that turns event bodies of any layout into JSON text.
 
-One pass serves a whole catalog, so the plan stays the same size however many events are defined, and recursive
-types need no depth limit. Each layout is compiled once per batch into readers of the form
-``(body, position) -> (JSON text, next position)``.
+One pass serves a whole catalog, so the plan stays the same size however many events are defined. The layout decides
+how its bodies are read. Most are read a column at a time, in :mod:`slotmill.decoding.batches`. Recursive types, lists
+of items of varying width and faulty bodies are read here, without a depth limit: the layout is compiled once per
+batch into readers of the form ``(body, position) -> (JSON text, next position)``.
 """
 
 from __future__ import annotations
@@ -12,11 +13,14 @@ from collections.abc import Callable, Mapping
 from functools import cache
 from json.encoder import encode_basestring as quote
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from slotmill.catalog.layout import Enum, Integer, Items, Layout, Named, Node, Option, Quoted, Scalar, Struct
+from slotmill.decoding.batches import decode_in_bulk, reads_in_bulk
 from slotmill.functions.base58 import ADDRESS_BYTES, encode_addresses
 from slotmill.functions.shipping import ship_with_tasks
 
@@ -30,9 +34,13 @@ BAD_VARIANT = "Invalid discriminant"
 UNSUPPORTED = "Unsupported type"
 LEFT_OVER = "Data length mismatch"
 NEGATIVE = "Integer conversion failed"
+TOO_LARGE = "Decoded text too large"
 
-# Items that take no bytes are the one case where a count is not bounded by the body's length.
-MAX_EMPTY_ITEMS = 1 << 20
+# The largest JSON value that Spark can hold as a VARIANT.
+_SPARK_VALUE_BYTES = 128 << 20
+# Only empty lists take no bytes, so only they can be repeated beyond a body's length. A count of them is passed on
+# between two of these marks and written out in the JVM, one row at a time.
+_REPEAT_MARK, _REPEATED = "\1", ",[]"
 # JSON text never holds a raw NUL, so it can mark the keys that are encoded for the whole batch at the end.
 _KEY_MARK = "\0"
 
@@ -43,39 +51,85 @@ class Fault(Exception):
     """A body that does not fit its layout: the reason and, if there is more to say, a fuller message."""
 
 
-def decode_bodies(layouts: Mapping[int, Layout], refuse_negatives: bool = False) -> Column:
-    """``struct<decoded, fault_reason, fault_message>`` for the columns ``layout_key`` and ``body``.
+def decode_bodies(
+    layouts: Mapping[int, Layout], refuse_negatives: bool = False, key: str = "layout_key", body: Column | str = "body"
+) -> Column:
+    """``struct<decoded, fault_reason, fault_message>`` for a layout's ``key`` and a ``body``.
 
-    All three are null if either column is. With ``refuse_negatives``, negative integers of up to 64 bits are a
+    All three are null if either of those is. With ``refuse_negatives``, negative integers of up to 64 bits are a
     fault.
     """
 
     def decode_batch(keys: pa.Array, bodies: pa.Array) -> pa.Array:
-        reader_for = cache(lambda key: _compile(layouts[key], refuse_negatives))
-
-        @cache
-        def decode(key: int | None, body: bytes | None) -> tuple[str, str | None, str | None]:
-            if key is None or body is None:
-                return "", None, None
-            try:
-                text, end = reader_for(key)(body, 0)
-            except Fault as fault:
-                return "", fault.args[0], fault.args[-1]
-            if end != len(body):
-                return "", LEFT_OVER, f"{LEFT_OVER}: decoded {end} bytes, but data is {len(body)} bytes"
-            return text, None, None
-
-        usual_depth = sys.getrecursionlimit()
-        sys.setrecursionlimit(2**30)
+        return decode_arrays(layouts, keys, bodies.cast(pa.binary()), refuse_negatives)
+
+    schema = "struct<decoded string, fault_reason string, fault_message string>"
+    result = F.arrow_udf(decode_batch, schema)(key, body)
+    lists = (node for layout in layouts.values() for node in layout.nodes() if isinstance(node, Items))
+    if all(node.length != 0 for node in lists):
+        return result
+    pieces = F.transform(
+        F.split(result.decoded, _REPEAT_MARK),
+        lambda piece, place: F.when(place % 2 == 0, piece).otherwise(F.repeat(F.lit(_REPEATED), piece.cast("int"))),
+    )
+    return result.withField("decoded", F.array_join(pieces, ""))
+
+
+def decode_arrays(
+    layouts: Mapping[int, Layout], keys: pa.Array, bodies: pa.BinaryArray, refuse_negatives: bool = False
+) -> pa.StructArray:
+    """The work of :func:`decode_bodies` on one batch."""
+    given = np.flatnonzero(pc.and_(keys.is_valid(), bodies.is_valid()))
+    given = given[pc.sort_indices(keys.take(given))]
+    found, firsts = np.unique(keys.take(given), return_index=True)
+    places, texts, leftovers = [], [], [given[:0]]
+    for key, rows in zip(found, np.split(given, firsts[1:])):
+        if reads_in_bulk(layouts[key], layouts[key].root):
+            decoded = decode_in_bulk(layouts[key], bodies.take(rows), refuse_negatives)
+            places.append(rows)
+            texts.append(decoded)
+            rows = rows[decoded.is_null().to_numpy(zero_copy_only=False)]
+        leftovers.append(rows)
+    rest = np.concatenate(leftovers)
+    singly, reasons, messages = _decode_singly(layouts, keys.take(rest), bodies.take(rest), refuse_negatives)
+
+    def in_place(rows: np.ndarray, values: pa.Array) -> pa.Array:
+        """Each value at its row, the last one counting, and null elsewhere."""
+        source = np.full(len(keys), -1)
+        np.maximum.at(source, rows, np.arange(len(rows)))
+        return values.take(pa.array(source, mask=source < 0))
+
+    decoded = in_place(np.concatenate([*places, rest]), pa.concat_arrays([*texts, singly]))
+    columns = [decoded, in_place(rest, reasons), in_place(rest, messages)]
+    return pa.StructArray.from_arrays(columns, ["decoded", "fault_reason", "fault_message"])
+
+
+def _decode_singly(
+    layouts: Mapping[int, Layout], keys: pa.Array, bodies: pa.Array, refuse_negatives: bool
+) -> list[pa.StringArray]:
+    reader_for = cache(lambda key: _compile(layouts[key], refuse_negatives))
+
+    @cache
+    def decode(key: int, body: bytes) -> tuple[str, str | None, str | None]:
         try:
-            texts, reasons, messages = zip(*map(decode, keys.to_pylist(), bodies.to_numpy(zero_copy_only=False)))
-        finally:
-            sys.setrecursionlimit(usual_depth)
-        columns = [pa.array(column, pa.string()) for column in (_with_addresses(texts), reasons, messages)]
-        return pa.StructArray.from_arrays(columns, ["decoded", "fault_reason", "fault_message"])
-
-    result = "struct<decoded string, fault_reason string, fault_message string>"
-    return F.arrow_udf(decode_batch, result)("layout_key", "body")
+            text, end = reader_for(key)(body, 0)
+        except Fault as fault:
+            return "", fault.args[0], fault.args[-1]
+        if end != len(body):
+            return "", LEFT_OVER, f"{LEFT_OVER}: decoded {end} bytes, but data is {len(body)} bytes"
+        if (repeats := sum(map(int, text.split(_REPEAT_MARK)[1::2]))) * len(_REPEATED) > _SPARK_VALUE_BYTES:
+            return "", TOO_LARGE, f"{TOO_LARGE}: over {repeats * len(_REPEATED)} bytes"
+        return text, None, None
+
+    if not len(keys):
+        return [pa.array([], pa.string())] * 3
+    usual_depth = sys.getrecursionlimit()
+    sys.setrecursionlimit(2**30)
+    try:
+        texts, reasons, messages = zip(*map(decode, keys.to_pylist(), bodies.to_numpy(zero_copy_only=False)))
+    finally:
+        sys.setrecursionlimit(usual_depth)
+    return [pa.array(column, pa.string()) for column in (_with_addresses(texts), reasons, messages)]
 
 
 def _with_addresses(texts: tuple[str, ...]) -> list[str | None]:
@@ -180,8 +234,8 @@ def _items(item: Reader, length: int | None) -> Reader:
         values, at = [], start
         for _ in range(count):
             value, at = item(body, at)
-            if at == start and count > MAX_EMPTY_ITEMS:
-                raise Fault(UNSUPPORTED, f"{UNSUPPORTED}: {count} items without content")
+            if at == start:
+                return f"[{value}{_REPEAT_MARK}{count - 1}{_REPEAT_MARK}]", at
             values.append(value)
         return f"[{','.join(values)}]", at
 
@@ -219,7 +273,8 @@ def _choice(variants: list[Reader]) -> Reader:
 def _quoted(item: Reader) -> Reader:
     def read(body: bytes, at: int) -> tuple[str, int]:
         text, end = item(body, at)
-        return quote(_with_addresses((text,))[0]), end
+        pieces = _with_addresses((text,))[0].split(_REPEAT_MARK)
+        return f'"{_REPEAT_MARK.join(quote(piece)[1:-1] for piece in pieces)}"', end
 
     return read
 

@@ -22,8 +22,13 @@ def decode(matches: DataFrame, catalog: Catalog, refuse_negatives: bool = False)
     ``refuse_negatives`` reproduces stores written by older indexers, in which any negative integer of up to 64
     bits made the event a fallback.
     """
-    layouts = {definition.layout_key: definition.layout for definition in catalog.definitions}
-    return with_struct_fields(matches, decode_bodies(layouts, refuse_negatives))
+    return with_struct_fields(matches, decode_bodies(catalog.layouts, refuse_negatives))
+
+
+def with_faults(matches: DataFrame, catalog: Catalog) -> DataFrame:
+    """Add ``fault_reason`` alone, for jobs that count. A body of its layout's fixed width is sound without a look."""
+    doubtful = F.expr("if(length(body) = fixed_bytes, NULL, body)")
+    return with_struct_fields(matches, decode_bodies(catalog.layouts, body=doubtful)).drop("decoded", "fault_message")
 
 
 def with_event_data(

@@ -3,11 +3,13 @@
 import json
 import random
 
+import pyarrow as pa
 import pytest
 
 from slotmill.catalog.registry import Catalog
+from slotmill.decoding import bodies as decoder
 from slotmill.decoding.columns import columnar
-from slotmill.decoding.events import decode, match, with_event_data
+from slotmill.decoding.events import decode, match, with_event_data, with_faults
 from slotmill.decoding.native import is_supported
 from slotmill.decoding.typed import decode_typed, with_typed_data
 from slotmill.functions.times import instant
@@ -111,7 +113,7 @@ def test_each_fault_is_named(spark):
         ("bool", b"", "Unexpected end of data for bool"),
         ("string", counted(b"ab\xff"), "Invalid UTF-8: bad sequence from index 2"),
         ("vec<u64>", b"\xff" * 4, "Not enough data for integer"),
-        ("vec<[u8; 0]>", b"\xff" * 4, "Unsupported type: 4294967295 items without content"),
+        ("vec<[u8; 0]>", b"\xff" * 4, "Decoded text too large: over 12884901882 bytes"),
         ("u8", b"\1\2", "Data length mismatch: decoded 1 bytes, but data is 2 bytes"),
         ("f32", b"", "Unsupported field type: f32. Consider using hex encoding."),
         ("[[u8; 3]; 3]", b"", "Invalid array type: [[u8; 3]; 3]"),
@@ -134,6 +136,33 @@ def test_recursive_types_have_no_depth_limit(spark):
     assert text.count('"Not"') == 20_000
 
 
+def test_lists_of_empty_items_have_no_limit_but_the_size_of_a_value(spark):
+    counts = (0, 1, 2, 2**20 + 1)
+    cases = [*(("vec<[u8; 0]>", number(count, 4)) for count in counts), ("vec<[u8; 0]>", b"\xff" * 5)]
+    wanted = [(brute_force.dumps({"a": [[]] * count}), None) for count in counts]
+    assert decode_cases(spark, cases, "decoded", "fault_reason") == [*wanted, (None, "Data length mismatch")]
+
+
+@pytest.mark.parametrize("refuse_negatives", [False, True])
+def test_reading_by_column_agrees_with_reading_one_by_one(monkeypatch, refuse_negatives):
+    events = [random_event(seed) for seed in range(300)]
+    layouts = {key: catalog_of({"E": types}).definitions[0].layout for key, (types, _) in enumerate(events)}
+    batch = [(None, b""), (0, None), *((key, body) for key, (_, samples) in enumerate(events) for body in samples)]
+    keys, bodies = map(pa.array, zip(*random.Random(0).sample(batch, len(batch))))
+    mixed = decoder.decode_arrays(layouts, keys, bodies, refuse_negatives)
+    monkeypatch.setattr(decoder, "reads_in_bulk", lambda *arguments: False)
+    assert mixed.to_pylist() == decoder.decode_arrays(layouts, keys, bodies, refuse_negatives).to_pylist()
+
+
+def test_sound_bodies_of_ordinary_layouts_need_no_call_per_row(monkeypatch):
+    monkeypatch.setattr(decoder, "_compile", None)
+    layout = catalog_of({"E": {"to": "pubkey", "n": "vec<i128>", "spot": defined("Spot")}}).definitions[0].layout
+    body = KEY + number(1, 4) + number(-7, 16) + number(3, 2) + b"\1" + counted(b"tag") + b"\1"
+    data = {"to": brute_force.to_base58(KEY), "n": ["-7"], "spot": {"x": 3, "tag": "tag", "side": {"variant": "Sell"}}}
+    decoded = decoder.decode_arrays({5: layout}, pa.array([5, 5]), pa.array([body, body])).field("decoded")
+    assert decoded.to_pylist() == [brute_force.dumps(data)] * 2
+
+
 def test_a_fallback_keeps_the_bytes_and_the_cause(spark):
     catalog = catalog_of({"Tick": {"value": "u32"}})
     events = with_event_data(match(payloads_of(spark, [("Tick", b"\xab")]), catalog), catalog, instant(NOON))
@@ -157,6 +186,8 @@ def test_random_layouts_decode_as_by_brute_force(spark):
     ]
     decoded = decode(match(payloads_of(spark, bodies), catalog), catalog)
     assert_same(decoded.select("log_index", "decoded", "fault_reason"), wanted)
+    judged = with_faults(match(payloads_of(spark, bodies), catalog), catalog)
+    assert_same(judged.select("log_index", "fault_reason"), [row[::2] for row in wanted])
 
 
 def _is_native(seed) -> bool:
