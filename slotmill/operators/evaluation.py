@@ -5,16 +5,16 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from slotmill.session import overridden, shared_folder
+from slotmill.session import shared_folder, with_settings
 
 MIN_ROWS_PER_TASK = 50_000
 MAX_ROWS_PER_TASK = 2_000_000
@@ -48,28 +48,28 @@ def measured(save: Callable[[DataFrame], DataFrame], rows: DataFrame, /, **measu
     return saved, observation.get
 
 
-def fixed_partitioning(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
-    """Size shuffles for a known number of rows, in place of adaptive execution, for the length of a block.
+def fixed_partitioning(rows: DataFrame, count: int) -> DataFrame:
+    """The same rows, with shuffles sized for a known ``count`` of rows in place of adaptive execution.
 
-    An iteration is then a single job, and its checkpoint remembers its partitioning for the next one.
+    An iteration is then a single job, and its checkpoint remembers its partitioning for the next one. This holds for
+    all that is built on the result, until that is handed back with :func:`slotmill.session.in_session`.
     """
-    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(2, rows // MAX_ROWS_PER_TASK, min(usual, rows // MIN_ROWS_PER_TASK))
-    return overridden(spark, {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.enabled": "false"})
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(2, count // MAX_ROWS_PER_TASK, min(usual, count // MIN_ROWS_PER_TASK))
+    return with_settings(rows, {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.enabled": "false"})
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost parts are recomputed from their lineage."""
-    if rows.is_cached:
+    if rows.storageLevel != StorageLevel.NONE:
         yield rows
         return
-    with overridden(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
-        rows.persist()
+    kept = with_settings(rows, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}).persist()
     try:
         yield rows
     finally:
-        rows.unpersist()
+        kept.unpersist()
 
 
 def estimated_bytes(table: DataFrame) -> int:

@@ -21,10 +21,10 @@ from slotmill.operators.evaluation import materialize
 class _Blocks:
     """Rows cut into ordered blocks, with the windows that work within and across them."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], within: str | None = None):
         # Range bounds are sampled, so the block numbers are saved to make all readers agree on them.
         ranged = rows.repartitionByRange(*keys, *order)
-        self.rows = materialize(ranged.selectExpr("*", "spark_partition_id() AS _block", "0 AS _whole"))
+        self.rows = materialize(ranged.selectExpr("*", "spark_partition_id() AS _block", "0 AS _whole"), within)
         self.keys = list(keys) or ["_whole"]
         self.order = F.struct(*order)
         self.block = Window.partitionBy("_block", *self.keys)
@@ -106,6 +106,19 @@ def fill_forward(rows: DataFrame, keys: Sequence[str], order: Sequence[str], val
     return joined.withColumn(value, F.coalesce(value, "_inherited")).select(*rows.columns)
 
 
+def running_max(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, within: str | None = None
+) -> DataFrame:
+    """Replace the column ``value`` by the group's greatest value so far, working ``within`` a folder if given."""
+    blocks = _Blocks(rows, keys, order, within)
+    joined = blocks.attach(
+        blocks.rows.withColumn(value, F.max(value).over(blocks.so_far)),
+        blocks.summarise(blocks.rows, F.max(value).alias("_greatest")),
+        F.max("_greatest").over(blocks.earlier_blocks).alias("_inherited"),
+    )
+    return joined.withColumn(value, F.greatest(value, "_inherited")).select(*rows.columns)
+
+
 def with_neighbour(
     rows: DataFrame, keys: Sequence[str], number: str, value: str, step: int, name: str
 ) -> DataFrame:

@@ -30,9 +30,11 @@ def page_rank(
             has_hubs=f"max(out_degree) > {targets_per_row}",
         )
         keys = ["id", "piece"] if graph["has_hubs"] else ["id"]
-        adjacency = materialize(_adjacency(edges, nodes, damping, targets_per_row), steps).repartition(*keys)
+        adjacency = materialize(_adjacency(edges, nodes, damping, targets_per_row), steps)
+        adjacency = fixed_partitioning(adjacency, graph["edges"])
+        adjacency = adjacency.repartition(int(adjacency.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
         inflow, even_part = nodes.selectExpr("id", "0D AS inflow").limit(0), 1 / graph["nodes"]
-        with fixed_partitioning(spark, graph["edges"]), cached(adjacency):
+        with cached(adjacency):
             for _ in range(iterations):
                 following = _next_inflow(adjacency, keys, inflow, even_part)
                 inflow, moved = measured(checkpoint, following, total="coalesce(sum(inflow), 0)")

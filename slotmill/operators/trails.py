@@ -7,7 +7,6 @@ Trails are made of legs: at first single edges, later whole stretches of a chain
 
 from __future__ import annotations
 
-from contextlib import nullcontext
 from functools import partial
 from itertools import count
 
@@ -18,6 +17,8 @@ from slotmill.files import temporary_folder
 from slotmill.functions.sql_text import literal
 from slotmill.operators.evaluation import cached, checkpoint, fixed_partitioning, materialize, measured
 from slotmill.operators.joins import BROADCAST_BYTES, BYTES_PER_ENTRY, skew_join
+from slotmill.operators.ordered import running_max
+from slotmill.session import in_session
 
 
 def time_respecting_reach(edges: DataFrame, origin: str, patience: int = 20) -> DataFrame:
@@ -26,11 +27,12 @@ def time_respecting_reach(edges: DataFrame, origin: str, patience: int = 20) ->
     There is no limit on hops. If the search takes more than ``patience`` iterations, the graph has long chains,
     which are then skipped in a logarithmic number of steps.
     """
+    spark = edges.sparkSession
     from_origin = f"source = {literal(origin)}"
     legs = edges.where(f"target != source AND target != {literal(origin)}").selectExpr(
         "source", "target", "time AS departs", "time AS arrives", "1L AS length"
     )
-    with temporary_folder(edges.sparkSession, "trails") as steps, cached(legs):
+    with temporary_folder(spark, "trails") as steps, cached(legs):
         edge_count = legs.count()
         first = legs.where(from_origin).selectExpr(
             "target AS node", "length AS hops", "arrives AS time", "true AS is_new"
@@ -39,21 +41,21 @@ def time_respecting_reach(edges: DataFrame, origin: str, patience: int = 20) ->
         for iteration in count(1):
             if not new["bytes"]:
                 break
-            starts, execution = arrivals.withColumnRenamed("node", "source"), nullcontext()
+            starts = in_session(spark, arrivals).withColumnRenamed("node", "source")
             if iteration == patience:
                 # The longer legs start further back, so all arrivals, and the origin, are followed once more.
                 legs = _skip_chains(legs, steps)
                 followed = skew_join(legs, starts, ["source"], "left")
             elif new["bytes"] <= BROADCAST_BYTES:
-                followed = legs.join(F.broadcast(starts.where("is_new")), "source")
-                execution = fixed_partitioning(edges.sparkSession, edge_count)
+                followed = fixed_partitioning(legs, edge_count).join(F.broadcast(starts.where("is_new")), "source")
             else:
                 followed = skew_join(legs, starts.where("is_new"), ["source"])
-            onward = followed.where(f"departs >= time OR {from_origin}")
-            offers = onward.selectExpr("target", "coalesce(hops, 0) + length", "arrives", "true")
-            with execution:
-                arrivals, new = _keep_unbeaten(arrivals.withColumn("is_new", F.lit(False)).union(offers))
-    return arrivals.groupBy("node").agg(F.expr("min(time) AS first_reached"), F.expr("int(min(hops)) AS min_hops"))
+            offers = followed.where(f"departs >= time OR {from_origin}").selectExpr(
+                "target AS node", "coalesce(hops, 0) + length AS hops", "arrives AS time", "true AS is_new"
+            )
+            arrivals, new = _keep_unbeaten(offers.union(arrivals.withColumn("is_new", F.lit(False))))
+    reached = in_session(spark, arrivals).groupBy("node")
+    return reached.agg(F.expr("min(time) AS first_reached"), F.expr("int(min(hops)) AS min_hops"))
 
 
 def _keep_unbeaten(arrivals: DataFrame) -> tuple[DataFrame, dict]:
@@ -73,22 +75,28 @@ def _keep_unbeaten(arrivals: DataFrame) -> tuple[DataFrame, dict]:
 def _skip_chains(legs: DataFrame, steps: str) -> DataFrame:
     """Let each leg that leaves a node with only one way in start where that way starts, doubling its reach.
 
-    This adds no legs and loses no trail. A leg longer than the number of legs circles where no trail can enter.
+    A way is any number of legs of one length from one predecessor. Of those that arrive in time for a leg, the one
+    that departs last beats all others, so this adds no legs and loses no trail. It is repeated until no leg grows. A
+    leg longer than the number of legs circles where no trail can enter.
     """
     save = partial(materialize, within=steps)
     legs, graph = measured(save, legs.distinct(), legs="count(*)")
     while True:
-        single_entry = legs.groupBy("target").count().where("count = 1").select("target")
-        only_way = skew_join(legs, single_entry, ["target"], "left_semi").selectExpr(
-            "target AS source", "struct(source, departs, arrives, length) AS way"
+        one_way = F.expr("min(struct(source, length)) = max(struct(source, length)) AS one_way")
+        passages = legs.groupBy("target").agg(one_way).where("one_way").select("target")
+        entering = skew_join(legs, passages, ["target"], "left_semi").selectExpr(
+            "target AS node", "arrives AS time", "NULL AS leg", "struct(departs, source, length) AS way"
         )
-        joined = skew_join(legs, only_way, ["source"], "left").where("way IS NULL OR way.arrives <= departs")
-        longer = joined.selectExpr(
-            "coalesce(way.source, source) AS source",
-            "target",
-            "coalesce(way.departs, departs) AS departs",
-            "arrives",
-            "length + coalesce(way.length, 0) AS length",
+        leaving = legs.selectExpr("source", "departs", "struct(target, arrives, length)", "NULL")
+        matched = running_max(entering.union(leaving), ["node"], ["time", "leg"], "way", steps).where("leg IS NOT NULL")
+        # A leg that leaves such a node before anything can have arrived there leads nowhere.
+        usable = skew_join(matched, passages.selectExpr("target AS node", "true AS is_passage"), ["node"], "left")
+        longer = usable.where("way IS NOT NULL OR is_passage IS NULL").selectExpr(
+            "coalesce(way.source, node) AS source",
+            "leg.target",
+            "coalesce(way.departs, time) AS departs",
+            "leg.arrives",
+            "leg.length + coalesce(way.length, 0) AS length",
             "way IS NOT NULL AS grew",
         )
         legs, step = measured(save, longer.where(f"length <= {graph['legs']}"), grown="count_if(grew)")

@@ -2,11 +2,12 @@
 
 import operator
 import random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from slotmill.operators import joins
+from slotmill.operators import joins, trails
 from slotmill.operators.bloom import build_filter, probe_filter
 from slotmill.operators.components import connected_components
 from slotmill.operators.evaluation import small_frame
@@ -139,6 +140,17 @@ def test_trails_never_go_back_in_time(spark, monkeypatch, patience, nodes):
     assert_same(reached, expected.trails(edges, "0"))
 
 
+def test_a_chain_with_two_transfers_per_hop_takes_few_passes(spark, monkeypatch):
+    passes = {name: Mock(wraps=getattr(trails, name)) for name in ("_keep_unbeaten", "running_max")}
+    for name, counted in passes.items():
+        monkeypatch.setattr(trails, name, counted)
+    edges = [(str(hop), str(hop + 1), 2 * hop + later) for hop in range(2000) for later in (0, 3)]
+    reached = time_respecting_reach(small_frame(spark, edges, "source string, target string, time int"), "0")
+    assert_same(reached, [(str(hop), 2 * hop - 2, hop) for hop in range(1, 2001)])
+    assert sum(counted.call_count for counted in passes.values()) <= 40
+    assert reached.sparkSession is spark and spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 def test_trails_follow_chains_of_thousands_of_hops(spark):
     edges = [(str(hop), str(hop + 1), hop // 3) for hop in range(3000)] * 2
     edges += [("0", "2000", 5000), ("0", "1000", 333), ("2500", "too early", 0), ("2500", "aside", 9000)]

@@ -5,11 +5,14 @@ from unittest.mock import MagicMock
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from slotmill.files import temporary_folder
-from slotmill.operators.evaluation import checkpoint, materialize, measured
+from slotmill.operators.evaluation import checkpoint, fixed_partitioning, materialize, measured
 from slotmill.session import overridden, shared_folder
 from slotmill.sinks.table import Table
+from tests.comparing import final_plan
 
 
 def flaky(rows):
@@ -56,3 +59,10 @@ def test_overridden_settings_are_put_back_after_a_failure(spark):
     with pytest.raises(ZeroDivisionError), overridden(spark, settings):
         raise ZeroDivisionError
     assert [spark.conf.get(key, None) for key in settings] == ["8", None]
+
+
+def test_a_jobs_own_settings_leave_the_session_alone(spark):
+    counts = fixed_partitioning(spark.range(100), 100).groupBy(F.expr("id % 7")).count()
+    assert checkpoint(counts).rdd.getNumPartitions() == 2 and "Adaptive" not in final_plan(counts)
+    assert "Adaptive" in final_plan(spark.range(100).groupBy(F.expr("id % 7")).count())
+    assert SparkSession.getActiveSession().conf.get("spark.sql.adaptive.enabled") == "true"
