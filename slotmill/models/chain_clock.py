@@ -2,85 +2,81 @@
 
 from __future__ import annotations
 
-import json
-from bisect import bisect_left
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotmill.operators.evaluation import materialize
+from slotmill.operators.ordered import fill_forward, number_rows, with_neighbour
+
 NOMINAL_SLOT_MICROS = 400_000
 # About 27 minutes of slots; the rate of slots hardly drifts within that.
 SLOTS_PER_KNOT = 4096
 STRETCHES_PER_KNOT = 32
-MAX_KNOTS = 16_384
+# So many knots in a row may have wrong times without bending the line.
+NEIGHBOURS = 3
 
 
 @dataclass(frozen=True)
 class ChainClock:
-    """A rising line through ``knots`` of ``(epoch microseconds, slot)``."""
+    """A rising line, as a table of ``pieces`` from a ``low`` to a ``high`` knot of epoch ``micros`` and ``slot``.
+
+    The resolution is the same however long the history is.
+    """
 
-    knots: tuple[tuple[int, int], ...]
+    pieces: DataFrame
 
     @classmethod
-    def fit(cls, events: DataFrame, slots_per_knot: int = SLOTS_PER_KNOT, max_knots: int = MAX_KNOTS) -> ChainClock:
+    def fit(cls, events: DataFrame, slots_per_knot: int = SLOTS_PER_KNOT) -> ChainClock:
         """Learn from all rows with a real slot.
 
         A row whose block time was missing carries a later time, so each short stretch of slots is represented
-        by its earliest row. Of the stretches in one range, the median by lateness becomes a knot. Ranges are
-        widened until there are at most ``max_knots``. Knots that still contradict their neighbours are dropped
-        by keeping the longest rising sequence, and the line is carried on to the first and last slot seen.
+        by its earliest row. Of the stretches in one range, the median by lateness becomes a knot, and each knot then
+        takes the median lateness of its neighbourhood. The line is carried on to the first and last slot seen. Last,
+        times and slots are sorted apart and paired again, which makes the line rise whatever is left.
         """
-        dated = events.where("slot > 0").selectExpr(
-            "slot", "unix_micros(event_time) AS micros", f"micros - slot * {NOMINAL_SLOT_MICROS}D AS lateness"
-        )
-        while True:
-            stretches = dated.groupBy(F.expr(f"slot div {max(1, slots_per_knot // STRETCHES_PER_KNOT)} AS stretch"))
-            earliest = stretches.agg(F.expr("min(struct(lateness, micros, slot)) AS point"))
-            ranges = earliest.groupBy(F.expr(f"stretch div {STRETCHES_PER_KNOT} AS place")).agg(
-                F.expr("sort_array(collect_list(point))[(count(*) - 1) div 2] AS knot"),
-                F.expr("min(point.slot) AS first_slot"),
-                F.expr("max(point.slot) AS last_slot"),
-            )
-            found = sorted(ranges.take(max_knots - 1))
-            if len(found) <= max_knots - 2:
-                break
-            slots_per_knot *= 8
-        if not found:
-            return cls(())
-        knots = _longest_rising([(row.knot.micros, row.knot.slot) for row in found])
-        ends = _carried(knots[0], found[0].first_slot), _carried(knots[-1], found[-1].last_slot)
-        return cls(tuple(sorted({*knots, *ends})))
+        knots = _smoothed(number_rows(_range_medians(events, slots_per_knot), [], ["slot"]))
+        slots, times = (number_rows(knots.select(name), [], [name]) for name in ("slot", "micros"))
+        rising = slots.join(times, "position").selectExpr("position", "struct(micros, slot) AS low")
+        pieces = with_neighbour(rising, [], "position", "low", 1, "high")
+        return cls(materialize(pieces.selectExpr("position", "low", "coalesce(high, low) AS high")))
 
     def with_estimates(self, events: DataFrame) -> DataFrame:
         """Add ``estimated_slot``, interpolated between knots and flat beyond them; 0 if nothing was learned."""
-        knots = [{"micros": micros, "slot": slot} for micros, slot in self.knots or [(0, 0)]]
-        last = len(knots) - 1
-        strides = ", ".join(str(1 << bit) for bit in reversed(range(max(1, last.bit_length()))))
-        now = "unix_micros(event_time)"
-        search = f"aggregate(array({strides}), 0, (at, by) -> if(get(_knots, at + by).micros <= {now}, at + by, at))"
-        located = events.withColumn(
-            "_knots", F.from_json(F.lit(json.dumps(knots)), "array<struct<micros bigint, slot bigint>>")
-        ).selectExpr("*", f"{search} AS _at")
-        between = located.selectExpr("*", "_knots[_at] AS _low", f"_knots[least(_at + 1, {last})] AS _high")
-        share = f"greatest(0D, try_divide({now} - _low.micros, _high.micros - _low.micros))"
-        estimate = f"least(_high.slot, _low.slot + floor({share} * (_high.slot - _low.slot)))"
-        return between.selectExpr("* EXCEPT (_knots, _at, _low, _high)", f"{estimate} AS estimated_slot")
-
-
-def _carried(knot: tuple[int, int], slot: int) -> tuple[int, int]:
-    """Where the nominal rate leads from a knot to another slot, within what a time can hold."""
-    return max(-(2**61), min(2**61, knot[0] + (slot - knot[1]) * NOMINAL_SLOT_MICROS)), slot
-
-
-def _longest_rising(knots: list[tuple[int, int]]) -> tuple[tuple[int, int], ...]:
-    """The longest subsequence with strictly rising times, by patience sorting over linked lists."""
-    piles: list[tuple] = []
-    for knot in knots:
-        length = bisect_left(piles, knot[0], key=lambda top: top[0][0])
-        piles[length : length + 1] = [(knot, piles[length - 1] if length else None)]
-    kept, link = [], piles[-1] if piles else None
-    while link:
-        knot, link = link
-        kept.append(knot)
-    return tuple(reversed(kept))
+        pieces = self.pieces.selectExpr(
+            "if(position = 1, NULL, low.micros) micros", "false asks", "position tie", "struct(low, high) piece"
+        )
+        asking = events.selectExpr("unix_micros(event_time) micros", "true asks", "xxhash64(*) tie", "struct(*) event")
+        both = pieces.unionByName(asking, allowMissingColumns=True)
+        placed = fill_forward(both, [], ["micros", "asks", "tie"], "piece").where("asks").select("*", "piece.*")
+        share = "greatest(0D, try_divide(micros - low.micros, high.micros - low.micros))"
+        estimate = f"least(high.slot, low.slot + floor({share} * (high.slot - low.slot)))"
+        return placed.selectExpr("event.*", f"coalesce({estimate}, 0) AS estimated_slot")
+
+
+def _range_medians(events: DataFrame, slots_per_knot: int) -> DataFrame:
+    """For each range of slots, a typical ``slot`` with its ``lateness``, and its first and last slot."""
+    dated = events.where("slot > 0").selectExpr(
+        "slot", f"unix_micros(event_time) - slot * {NOMINAL_SLOT_MICROS}D AS lateness"
+    )
+    stretches = dated.groupBy(F.expr(f"slot div {max(1, slots_per_knot // STRETCHES_PER_KNOT)} AS stretch"))
+    earliest = stretches.agg(F.expr("min(struct(lateness, slot)) AS point"))
+    ranges = earliest.groupBy(F.expr(f"stretch div {STRETCHES_PER_KNOT} AS place")).agg(
+        F.expr("sort_array(collect_list(point))[(count(*) - 1) div 2] AS knot"),
+        F.expr("min(point.slot) AS first_slot"),
+        F.expr("max(point.slot) AS last_slot"),
+    )
+    return materialize(ranges.select("knot.*", "first_slot", "last_slot"))
+
+
+def _smoothed(ranges: DataFrame) -> DataFrame:
+    """``(slot, micros)`` of all knots. Near the ends the neighbourhood shrinks, so that it stays centred."""
+    centres = f"explode(sequence(position - {NEIGHBOURS}, position + {NEIGHBOURS})) AS centre"
+    votes = ranges.selectExpr("*", centres).where("abs(position - centre) <= least(centre - 1, group_size - centre)")
+    slots = "array(slot, if(position = 1, first_slot, slot), if(position = group_size, last_slot, slot))"
+    knots = votes.groupBy("centre").agg(
+        F.expr("median(lateness) AS lateness"), F.expr(f"max(if(position = centre, {slots}, NULL)) AS slots")
+    )
+    micros = f"bigint(greatest(-pow(2, 61), least(pow(2, 61), lateness + slot * {NOMINAL_SLOT_MICROS}D))) AS micros"
+    return materialize(knots.selectExpr("lateness", "explode(array_distinct(slots)) slot").selectExpr("slot", micros))

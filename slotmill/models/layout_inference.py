@@ -3,11 +3,15 @@
 Every payload carries a read position. In each pass, all payloads of an emitter and discriminator vote on which
 type the bytes at their positions look like, and then move past the winner. Because each payload has its own
 position, fields after a string or an option are found too. All kinds of payload are worked on at once.
+
+Equal bodies vote as one weighted row, and a kind leaves the work as soon as it is finished. While a type of fixed width
+keeps winning, each pass also votes on the next few places where it would stand, so long runs take few passes.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -21,6 +25,8 @@ from slotmill.operators.joins import skew_join
 _KIND = ["emitter", "discriminator"]
 # Some bodies are cut or overlong, so a type needs most votes, not all.
 _MOST, _SOME = 0.9, 0.1
+# This bounds the rows of one pass, not the length of a run.
+_PLACES_PER_PASS = 64
 _LIST_ITEMS = {"bytes": 1, "vec<u16>": 2, "vec<u32>": 4, "vec<u64>": 8, "vec<pubkey>": 32}
 
 
@@ -106,48 +112,68 @@ _CANDIDATES = [
 ]
 
 
-def propose_layouts(payloads: DataFrame, min_payloads: int = 5, max_fields: int = 32) -> DataFrame:
+def propose_layouts(payloads: DataFrame, min_payloads: int = 5) -> DataFrame:
     """``field_types`` for each emitter and discriminator seen at least ``min_payloads`` times.
 
     The types can go straight into :meth:`Catalog.register`. ``decodable`` counts the payloads that they decode.
-    Field number ``max_fields`` takes all bytes that are left, so a proposal always covers the whole body.
+    There is no limit on their number.
     """
-    # A payload's position is kept as its unread rest, which is null once the payload has stopped fitting.
-    rows = payloads.selectExpr(*_KIND, "body AS rest", "cast(array() AS array<string>) AS field_types", "true AS open")
+    # A payload's position is kept as its unread rest. It is tried at ``places`` multiples of ``stride`` from there.
+    weighted = payloads.groupBy(*_KIND, F.expr("body AS rest")).agg(F.expr("count(*) AS weight"))
+    rows = weighted.selectExpr("*", "string(NULL) AS repeated", "0 AS stride", "1 AS places")
     with temporary_folder(payloads.sparkSession, "layouts") as steps:
-        for field_no in range(1, max_fields + 1):
-            rows, state = measured(
-                partial(materialize, within=steps),
-                rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in _LOOKS.items())),
-                unfinished="count_if(open AND unread > 0)",
-            )
+        save, passes = partial(materialize, within=steps), []
+        for number in count():
+            tried = save(_tried(rows))
+            outcomes, state = measured(save, _outcomes(tried, min_payloads), unfinished="count(winner)")
+            passes.append(outcomes.withColumn("pass", F.lit(number)))
             if not state["unfinished"]:
                 break
-            winners = _elect(rows, min_payloads, takes_rest=field_no == max_fields)
-            rows = _advance(skew_join(rows, winners, _KIND, "left"))
-        proposals = rows.groupBy(*_KIND, "field_types").agg(
-            F.expr("count(*) AS payloads"), F.expr("count_if(length(rest) = 0) AS decodable")
+            winners = outcomes.where("winner IS NOT NULL").select(*_KIND, "place", "winner")
+            rows = _advance(skew_join(tried, winners, [*_KIND, "place"]))
+        proposals = reduce(DataFrame.union, passes).groupBy(*_KIND).agg(
+            F.expr("flatten(sort_array(collect_list(struct(pass, types))).types) AS field_types"),
+            F.expr("max(voters) AS payloads"),
+            F.expr("sum(if(winner IS NULL, finished, 0)) AS decodable"),
         )
         return materialize(proposals.where(f"payloads >= {min_payloads}"))
 
 
-def _elect(rows: DataFrame, quorum: int, takes_rest: bool) -> DataFrame:
-    """Each kind's next type as ``winner``; null if its payloads have been read to their end."""
-    votes = [F.expr(f"avg(int(({condition}) IS TRUE)) AS {name}") for name, condition in _VOTES.items()]
-    usual_rest = F.expr(f"{'mode(unread, true)' if takes_rest else 0} AS usual_rest")
-    voters = rows.where("open AND rest IS NOT NULL").groupBy(*_KIND)
-    shares = voters.agg(F.expr("count(*) AS voters"), usual_rest, *votes).where(f"voters >= {quorum}")
+def _tried(rows: DataFrame) -> DataFrame:
+    """Each payload at each ``place`` that it reaches, with what its bytes look like there."""
+    placed = rows.selectExpr("*", "explode(sequence(0, places - 1)) AS place").where("place * stride <= length(rest)")
+    moved = placed.withColumn("rest", F.expr("substring(rest, place * stride + 1)"))
+    return moved.selectExpr("*", *(f"{sql} AS {name}" for name, sql in _LOOKS.items()))
+
+
+def _outcomes(tried: DataFrame, quorum: int) -> DataFrame:
+    """Each kind's ``place`` where the run of the repeated type ends, and the ``types`` up to the ``winner`` there.
+
+    The winner is null if the payloads have been read to their end.
+    """
+    votes = [F.expr(f"sum(if({condition}, weight, 0)) / sum(weight) AS {name}") for name, condition in _VOTES.items()]
+    counts = F.expr("sum(weight) AS voters"), F.expr("sum(if(unread = 0, weight, 0)) AS finished")
+    shares = tried.groupBy(*_KIND, "repeated", "places", "place").agg(*counts, *votes)
     choices = " ".join(f"WHEN {candidate.elected} THEN '{candidate.idl_type}'" for candidate in _CANDIDATES)
-    winner = f"CASE WHEN usual_rest > 0 THEN concat('[u8; ', usual_rest, ']') {choices} END"
-    return shares.selectExpr(*_KIND, "usual_rest", f"{winner} AS winner")
+    elected = shares.selectExpr("*", f"CASE WHEN voters < {quorum} THEN NULL {choices} END AS winner")
+    types = "array_compact(array_append(array_repeat(repeated, place), winner)) AS types"
+    stops = elected.where("(winner = repeated) IS NOT TRUE OR place = places - 1").groupBy(*_KIND)
+    return stops.agg(F.expr(f"min(struct(place, winner, {types}, voters, finished)) stop")).select(*_KIND, "stop.*")
 
 
 def _advance(rows: DataFrame) -> DataFrame:
-    """Move each payload past its kind's ``winner``."""
-    widths = " ".join(f"WHEN '{candidate.idl_type}' THEN {candidate.width}" for candidate in _CANDIDATES)
-    return rows.withColumn("width", F.expr(f"CASE winner {widths} ELSE coalesce(usual_rest, 0) END")).selectExpr(
+    """Move each payload past its kind's ``winner``, and drop it if that does not fit."""
+
+    def by_winner(candidates: list[_Candidate]) -> str:
+        return f"CASE winner {' '.join(f"WHEN '{one.idl_type}' THEN {one.width}" for one in candidates)} END"
+
+    fixed = [candidate for candidate in _CANDIDATES if candidate.width.isdigit()]
+    sized = rows.withColumns({"width": F.expr(by_winner(_CANDIDATES)), "stride": F.expr(by_winner(fixed))})
+    return sized.where("width <= unread").selectExpr(
         *_KIND,
-        "if(width <= unread, substring(rest, int(width) + 1), NULL) AS rest",
-        "if(winner IS NULL, field_types, array_append(field_types, winner)) AS field_types",
-        "winner IS NOT NULL AS open",
+        "substring(rest, int(width) + 1) AS rest",
+        "weight",
+        "winner AS repeated",
+        "coalesce(stride, 0) AS stride",
+        f"if(stride IS NULL, 1, least(if(winner = repeated, 4 * places, 2), {_PLACES_PER_PASS})) AS places",
     )

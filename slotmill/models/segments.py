@@ -1,22 +1,26 @@
 """Segments of wallets by their transfer behaviour, which separate hubs, bots and casual users.
 
-This is k-means on a grid summary. Spark reduces all wallets to the weighted centres of the occupied grid cells,
-the cluster centres are fitted to that bounded summary, and Spark assigns every wallet to the nearest one. It
-takes two passes over the wallets instead of one per iteration, and does not depend on partitioning.
+This is k-means over the distinct behaviours, each weighted by its number of wallets. Every step is one Spark
+aggregation, which serves several seeded runs at once and returns only their centres. Draws come from hashes and sums
+are decimal, so the result does not depend on partitioning.
 """
 
 from __future__ import annotations
 
-import numpy as np
+import json
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotmill.operators.evaluation import materialize
+from slotmill.operators.evaluation import fixed_partitioning, materialize, measured
 
 MEASURES = ("sent_count", "received_count", "counterparties")
-MAX_CELLS = 50_000
-_CELL_WIDTH = 0.05
-_RESTARTS = 8
+# A run has settled when a step lowers its cost by less than this share.
+TOLERANCE = 1e-3
+_RUNS = 8
+
+Centres = list[list[float]]
 
 
 def behaviour(transfers: DataFrame) -> DataFrame:
@@ -29,52 +33,53 @@ def behaviour(transfers: DataFrame) -> DataFrame:
     )
 
 
-def segment_wallets(transfers: DataFrame, segments: int = 5, max_cells: int = MAX_CELLS) -> DataFrame:
+def segment_wallets(transfers: DataFrame, segments: int = 5) -> DataFrame:
     """:func:`behaviour` with a ``segment``, numbered from the least active. Counts are compared as ``ln(1 + x)``."""
     wallets = materialize(behaviour(transfers))
-    cells = _grid_summary(wallets, max_cells)
-    centres = _fit_centres(cells[:, 1:], cells[:, 0], segments) if len(cells) else np.zeros((1, len(MEASURES)))
-    distances = ", ".join(
-        " + ".join(f"pow(log1p({measure}) - {float(at)!r}D, 2)" for measure, at in zip(MEASURES, centre))
-        for centre in sorted(centres, key=sum)
+    points, extent = measured(materialize, wallets.groupBy(*MEASURES).agg(F.expr("count(*) weight")), rows="count(*)")
+    points = fixed_partitioning(points, extent["rows"])
+    centres = _settled(points, _seeded(points, segments)) if extent["rows"] else []
+    return _assigned(wallets, [sorted(centres, key=sum)]).select(*wallets.columns, "segment")
+
+
+def _assigned(points: DataFrame, runs: list[Centres]) -> DataFrame:
+    """Each point once per ``run``, with its nearest centre as ``segment`` and the squared ``distance`` to it."""
+    squares = " + ".join(f"pow(log1p({measure}) - centre[{axis}], 2)" for axis, measure in enumerate(MEASURES))
+    listed = F.from_json(F.lit(json.dumps(runs)), "array<array<array<double>>>")
+    return (
+        points.select("*", F.posexplode(listed).alias("run", "centres"))
+        .selectExpr("*", f"transform(centres, centre -> {squares}) AS distances")
+        .selectExpr("*", "array_min(distances) AS distance", "int(array_position(distances, distance) - 1) AS segment")
     )
-    nearest = f"array_position(array({distances}), array_min(array({distances})))"
-    return wallets.withColumn("segment", F.expr(f"cast({nearest} - 1 AS int)"))
-
-
-def _grid_summary(wallets: DataFrame, max_cells: int) -> np.ndarray:
-    """Weight and mean point of each occupied cell. Cells are widened until there are at most ``max_cells``."""
-    means = [F.expr(f"double(avg(cast(log1p({name}) AS decimal(12,8)))) AS {name}") for name in MEASURES]
-    width = _CELL_WIDTH
-    while True:
-        cell = [F.expr(f"floor(log1p({name}) / {width})") for name in MEASURES]
-        summary = wallets.groupBy(*cell).agg(F.expr("count(*) AS weight"), *means).select("weight", *MEASURES)
-        cells = summary.take(max_cells + 1)
-        if len(cells) <= max_cells:
-            return np.array(sorted(cells), dtype=float)
-        width *= 2
-
-
-def _fit_centres(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
-    """The best of several seeded runs of weighted k-means++."""
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None, :] - centres) ** 2).sum(axis=2)
-
-    def cost(centres: np.ndarray) -> float:
-        return float(weights @ squared_distances(centres).min(axis=1))
-
-    def fit(random: np.random.Generator) -> np.ndarray:
-        centres, odds = np.empty((0, points.shape[1])), weights
-        while len(centres) < count and odds.sum() > 0:
-            centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-            odds = weights * squared_distances(centres).min(axis=1)
-        while True:
-            nearest = squared_distances(centres).argmin(axis=1)
-            groups = [nearest == segment for segment in np.unique(nearest)]
-            moved = np.array([np.average(points[group], axis=0, weights=weights[group]) for group in groups])
-            if cost(moved) >= cost(centres):
-                return moved
-            centres = moved
-
-    return min((fit(np.random.default_rng(seed)) for seed in range(_RESTARTS)), key=cost)
+
+
+def _seeded(points: DataFrame, count: int) -> list[Centres]:
+    """k-means++: each further centre is the winner of a race in which far and heavy points run faster."""
+    runs: list[Centres] = [[] for _ in range(_RUNS)]
+    place = f"array({', '.join(f'log1p({measure})' for measure in MEASURES)})"
+    for draw in range(count):
+        uniform = f"(shiftrightunsigned(xxhash64(run, {draw}, {', '.join(MEASURES)}), 11) + 1) / pow(2, 53)"
+        winner = f"min(struct(-ln({uniform}) / (weight * coalesce(distance, 1)), {place} AS place)).place"
+        racing = _assigned(points, runs).where("NOT distance <=> 0")
+        for run, centre in racing.groupBy("run").agg(F.expr(winner)).collect():
+            runs[run].append(centre)
+    return runs
+
+
+def _settled(points: DataFrame, runs: list[Centres]) -> Centres:
+    """Move each run's centres to the means of their points until it settles, and return those of the best run."""
+
+    def total(value: str) -> str:
+        return f"double(sum(weight * cast({value} AS decimal(15,9))))"
+
+    means = ", ".join(f"{total(f'log1p({measure})')} / sum(weight)" for measure in MEASURES)
+    moving, settled = [(math.inf, centres) for centres in runs], []
+    while moving:
+        groups = _assigned(points, [centres for _, centres in moving]).groupBy("run", "segment")
+        found = sorted(groups.agg(F.expr(f"array({means}) AS mean"), F.expr(f"{total('distance')} AS cost")).collect())
+        earlier_costs, moving = [cost for cost, _ in moving], []
+        for run, earlier_cost in enumerate(earlier_costs):
+            own = [group for group in found if group.run == run]
+            cost = sum(group.cost for group in own)
+            (moving if cost < earlier_cost * (1 - TOLERANCE) else settled).append((cost, [group.mean for group in own]))
+    return min(settled)[1]

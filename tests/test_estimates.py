@@ -90,11 +90,17 @@ def test_the_clock_ignores_rows_with_wrong_times(spark):
     shifts = {200: 20_000, 500: -100_000, 501: 20_000}
     events = [stored(n, {}, slot=10_000 * n, time=at(seconds=4000 * n + shifts.get(n, 0))) for n in range(1, 1000)]
     asked = small_frame(spark, [(at(seconds=s),) for s in (-5, 802_000, 1_902_000, 9**9)], "event_time timestamp")
-    for max_knots in (1000, 100):
-        clock = ChainClock.fit(frame(spark, "stored_events", events), max_knots=max_knots)
-        found = [slot for _, slot in rows(clock.with_estimates(asked))]
-        assert len(clock.knots) <= max_knots
-        assert found == pytest.approx([10_000, 2_005_000, 4_755_000, clock.knots[-1][1]], abs=1)
+    clock = ChainClock.fit(frame(spark, "stored_events", events))
+    found = [slot for _, slot in sorted(rows(clock.with_estimates(asked)))]
+    assert found == pytest.approx([10_000, 2_005_000, 4_755_000, 9_990_000], abs=1)
+
+
+def test_the_clock_keeps_its_resolution_over_years(spark):
+    wobbling = "timestamp_micros(slot * 400000 + bigint(2e8 * sin(id / 9))) AS event_time"
+    events = spark.range(1, 40_001).selectExpr("id * 4096 AS slot", wobbling)
+    clock = ChainClock.fit(events)
+    assert clock.pieces.count() == 40_000
+    assert clock.with_estimates(events).selectExpr("median(abs(estimated_slot - slot))").first()[0] <= 1
 
 
 def area_under_curve(scored) -> float:
@@ -142,12 +148,12 @@ def test_wallets_are_measured_and_segmented(spark, chain):
         assert_tight_segments(found)
 
 
-def test_segments_on_a_coarse_grid_do_not_depend_on_partitioning(spark, large_chain):
+def test_segments_do_not_depend_on_partitioning(spark, large_chain):
     paid = transfers(Dataset(spark, large_chain.folder).read("stored_events"))
-    found = sorted(rows(segment_wallets(paid, max_cells=150)))
+    found = sorted(rows(segment_wallets(paid)))
     assert_tight_segments(found)
     with overridden(spark, OTHER_PARTITIONING):
-        assert sorted(rows(segment_wallets(paid.repartition(3), max_cells=150))) == found
+        assert sorted(rows(segment_wallets(paid.repartition(3)))) == found
 
 
 def test_proposed_layouts_are_the_true_ones_and_decode_their_payloads(spark):
@@ -185,10 +191,20 @@ def test_proposed_layouts_are_the_true_ones_and_decode_their_payloads(spark):
     assert decoded.count() == sum(row[4] for row in proposals) == 800
 
 
-def test_the_last_proposed_field_takes_the_rest_of_a_long_body(spark):
-    records = [(ALPHA, "00" * 8, random.Random(seed).randbytes(5000)) for seed in range(20)]
+def test_a_layout_may_have_any_number_of_fields(spark):
+    dice = random.Random(9)
+
+    def wide():
+        return b"".join(number(dice.getrandbits(20), 8) for _ in range(34)) + counted(b"note" * dice.randint(1, 9))
+
+    records = [(ALPHA, "wide", wide()) for _ in range(200)] + [(ALPHA, "keys", dice.randbytes(4800)) for _ in range(20)]
+    records += [(ALPHA, "same", counted(b"again"))] * 9
     payloads = small_frame(spark, records, "emitter string, discriminator string, body binary")
-    assert rows(propose_layouts(payloads, max_fields=2)) == [(ALPHA, "00" * 8, ("pubkey", "[u8; 4968]"), 20, 20)]
+    assert sorted(rows(propose_layouts(payloads))) == [
+        (ALPHA, "keys", ("pubkey",) * 150, 20, 20),
+        (ALPHA, "same", ("string",), 9, 9),
+        (ALPHA, "wide", ("u64",) * 34 + ("string",), 200, 200),
+    ]
 
 
 def test_the_undescribed_event_in_the_logs_is_worked_out(spark, chain):
