@@ -10,6 +10,7 @@ import json
 from abc import ABC, abstractmethod
 from contextlib import closing
 from datetime import datetime
+from pathlib import Path
 
 from slotmill.functions.shipping import ship_with_tasks
 
@@ -78,6 +79,7 @@ class Sqlite(_SqlBackend):
         import sqlite3
 
         path = self.url.removeprefix("sqlite:").removeprefix("//").partition("?")[0]
+        Path(path).parent.mkdir(parents=True, exist_ok=True)
         connection = sqlite3.connect(path, timeout=6 * 3600)
         # Ids and signatures are random, so inserts touch index pages all over; a 512 MB cache keeps them at hand.
         connection.execute("PRAGMA cache_size = -524288")
@@ -110,8 +112,12 @@ class Mongo(Backend):
         return pymongo.MongoClient(self.url)
 
     def migrate(self, connection) -> None:
+        """An index that exists stays as it is, since older indexers made the one on ``signature`` unique."""
+        events = self._events(connection)
+        indexed = {index["key"][0][0] for index in events.index_information().values()}
         for column in INDEXED:
-            self._events(connection).create_index(column)
+            if column not in indexed:
+                events.create_index(column)
 
     def insert(self, connection, rows: list[tuple]) -> int:
         from pymongo import UpdateOne
