@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotmill.files import temporary_folder
 from slotmill.functions.fallbacks import with_fallback_parts
-from slotmill.functions.ids import recovered_ordinal
+from slotmill.functions.ids import event_id, recovered_ordinal
 from slotmill.functions.json_trees import canonical_json
-from slotmill.indexing.numbering import COMMON_ORDINALS, with_ordinal
-from slotmill.operators.evaluation import materialize, with_struct_fields
-from slotmill.operators.joins import skew_join
+from slotmill.indexing.numbering import COMMON_ORDINALS
+from slotmill.operators.evaluation import materialize, measured, with_struct_fields
+from slotmill.operators.joins import fits_broadcast, skew_join
 from slotmill.operators.ranking import top_per_group
 
 _SAME_KIND = ["signature", "program_id", "event_name"]
 _SAME_EVENT = [*_SAME_KIND, "content"]
+_ORDINALS_PER_ROW = 4096
 
 
 def _written_by_both(events: DataFrame, keys: list[str]) -> DataFrame:
@@ -49,10 +53,44 @@ def double_writes(events: DataFrame) -> DataFrame:
     return groups.agg(F.expr("sort_array(collect_list(event_id)) AS surplus_ids"))
 
 
-def unexplained_ids(events: DataFrame, ordinals: int = 1000) -> DataFrame:
-    """The rows whose id no ordinal below ``ordinals`` produces. A later run would store their events again."""
-    uncommon = events.where(F.isnull(recovered_ordinal(min(ordinals, COMMON_ORDINALS))))
-    return with_ordinal(uncommon, ordinals).where("ordinal IS NULL").drop("ordinal")
+def unexplained_ids(events: DataFrame, logged: DataFrame | None = None, gap: int = 1000) -> DataFrame:
+    """The rows whose id no ordinal produces. A later run would store their events again.
+
+    A hash cannot be undone, so ordinals are tried, as far as the data suggests for each signature: up to the number of
+    its events, and ``gap`` more for those that are missing. That number comes from its stored rows and from ``logged``,
+    any rows of ``(signature, ordinal)`` seen in logs. Each ordinal found carries the search ``gap`` beyond itself.
+    ``ordinals_tried`` tells how far it went.
+    """
+    with temporary_folder(events.sparkSession, "ordinals") as steps:
+        save = partial(materialize, within=steps)
+        quick = save(events.withColumn("ordinal", recovered_ordinal(COMMON_ORDINALS)))
+        sizes = quick.groupBy("signature").agg(F.expr("greatest(count(*), max(ordinal) + 1) AS size"))
+        if logged is not None:
+            sizes = sizes.union(logged.selectExpr("signature", "ordinal + 1"))
+        bounds = sizes.groupBy("signature").agg(F.expr(f"greatest(max(size) + {gap}, {COMMON_ORDINALS}) AS bound"))
+        unsolved = quick.where("ordinal IS NULL").selectExpr("* EXCEPT (ordinal)", f"{COMMON_ORDINALS}L AS tried")
+        unsolved = skew_join(unsolved, bounds, ["signature"])
+        while True:
+            unsolved, state = measured(save, unsolved, open="count_if(tried < bound)")
+            if not state["open"]:
+                return materialize(unsolved.select(*events.columns, F.expr("tried AS ordinals_tried")))
+            found = save(_ordinals_in_range(unsolved.where("tried < bound")))
+            further = found.groupBy("signature").agg(F.expr(f"max(ordinal) + 1 + {gap} AS further"))
+            left = skew_join(unsolved.join(found, "event_id", "left_anti"), further, ["signature"], "left")
+            unsolved = left.withColumns({"tried": F.col("bound"), "bound": F.greatest("bound", "further")})
+            unsolved = unsolved.drop("further")
+
+
+def _ordinals_in_range(rows: DataFrame) -> DataFrame:
+    """The ids of rows that some ordinal from ``tried`` to below ``bound`` produces, with that ``ordinal``."""
+    ranges = rows.select("signature", "event_name", "tried", "bound").distinct()
+    blocks = ranges.selectExpr("*", f"explode(sequence(tried, bound - 1, {_ORDINALS_PER_ROW})) AS first")
+    # These are few rows that each make much work, so adaptive execution must not gather them in one task.
+    spread = blocks.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "signature", "first")
+    ordinals = f"explode(sequence(first, least(first + {_ORDINALS_PER_ROW}, bound) - 1)) AS ordinal"
+    candidates = spread.selectExpr("signature", "event_name", ordinals).withColumn("event_id", event_id())
+    wanted = rows.select("event_id", "signature", "event_name")
+    return candidates.join(F.broadcast(wanted) if fits_broadcast(wanted) else wanted, wanted.columns, "left_semi")
 
 
 def id_divergence(backfill_events: DataFrame, live_events: DataFrame) -> DataFrame:

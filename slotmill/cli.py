@@ -15,20 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 from slotmill import plans
 from slotmill.analytics.metrics import count_by
 from slotmill.catalog.registry import Catalog
-from slotmill.indexing import maintenance
-from slotmill.indexing.backfill import run_backfill
+from slotmill.indexing import adoption, maintenance, upgrades
+from slotmill.indexing.backfill import Backfill, run_backfill
+from slotmill.indexing.transactions import payloads
 from slotmill.session import build_session
+from slotmill.sinks.catch_up import QueueTable, publish_unsent
 from slotmill.sinks.database import Database
 from slotmill.sinks.documents import export_events, import_events
 from slotmill.sinks.store import EventStore
 from slotmill.sinks.targets import open_target
 from slotmill.sinks.topics import KafkaTopics, TopicFolder
 from slotmill.sources import schemas
+from slotmill.sources.frames import FrameLanding
 from slotmill.sources.idl_folder import read_idl_files
 from slotmill.sources.responses import ResponseLanding
-from slotmill.sources.tables import read_table
+from slotmill.sources.tables import read_table, stream_table
 from slotmill.streaming.live import LiveIndexer
-from slotmill.streaming.runner import Schedule
+from slotmill.streaming.runner import Schedule, start
 
 Arguments = argparse.Namespace
 
@@ -59,6 +62,13 @@ def _ingest(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return landing.outcomes().groupBy("status").count()
 
 
+def _ingest_frames(spark: SparkSession, arguments: Arguments) -> None:
+    """Land raw subscription frames as log notifications, as they arrive in a folder."""
+    landing = FrameLanding.at(spark, arguments.notifications, arguments.quarantine)
+    frames = stream_table(spark, arguments.source, schemas.LOG_FRAMES)
+    start(frames, landing.land_batch, Schedule(arguments.progress, arguments.interval)).awaitTermination()
+
+
 def _backfill(spark: SparkSession, arguments: Arguments) -> DataFrame | None:
     """Index landed transactions."""
     not_options = ("command", "output", "show", "summary")
@@ -77,13 +87,13 @@ def _live(spark: SparkSession, arguments: Arguments) -> None:
         idl_folder=arguments.idl_folder,
         prefixes=arguments.prefixes,
         store=arguments.store,
-        lookback_days=arguments.lookback_days,
+        notifications_per_insert=arguments.notifications_per_insert,
         publish=queue and queue.publish,
         listings=arguments.listings and read_table(spark, arguments.listings, schemas.SIGNATURE_LISTINGS),
         refuse_negatives=arguments.refuse_negatives,
     )
     schedule = Schedule(arguments.progress, arguments.interval)
-    indexer.follow(spark, arguments.source, schedule, arguments.bytes_per_batch).awaitTermination()
+    indexer.follow(spark, arguments.source, schedule).awaitTermination()
 
 
 def _sql(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -104,6 +114,41 @@ def _redecode(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return count_by(maintenance.redecode_fallbacks(EventStore(spark, arguments.store), catalog), "outcome")
 
 
+def _upgrade_impact(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Show the past payloads that new IDL files would decode differently."""
+    found = payloads(read_table(spark, arguments.documents, schemas.CHAIN_TRANSACTIONS))
+    catalog = Catalog.load(read_idl_files(spark, arguments.idl_folder))
+    return upgrades.upgrade_impact(found, catalog, read_idl_files(spark, arguments.candidates))
+
+
+def _reindex(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Bring backfilled history in line with the IDLs now in force."""
+    backfill = Backfill(
+        Catalog.load(read_idl_files(spark, arguments.idl_folder), arguments.prefixes).valid(),
+        read_table(spark, arguments.listings, schemas.SIGNATURE_LISTINGS),
+        read_table(spark, arguments.documents, schemas.CHAIN_TRANSACTIONS),
+        arguments.run_time,
+    )
+    return count_by(upgrades.reindex(EventStore(spark, arguments.store), backfill), "change")
+
+
+def _adopt(spark: SparkSession, arguments: Arguments) -> str:
+    """Take over a Parquet dump of a store with the columns id, slot, signature, event_name, data and timestamp."""
+    adopted = adoption.adopt(
+        EventStore(spark, arguments.store).create(),
+        spark.read.parquet(arguments.source),
+        Catalog.load(read_idl_files(spark, arguments.idl_folder), arguments.prefixes).valid(),
+        read_table(spark, arguments.listings, schemas.SIGNATURE_LISTINGS),
+    )
+    return f"Adopted {adopted} events"
+
+
+def _publish_unsent(spark: SparkSession, arguments: Arguments) -> str:
+    """Send the stored events that a queue table lacks."""
+    queue, events = QueueTable(spark, arguments.queue).create(), EventStore(spark, arguments.store).read()
+    return f"Published {publish_unsent(queue, events, arguments.quarantine, datetime.now(timezone.utc))} events"
+
+
 def _rename_prefix(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Move events to another name prefix."""
     store = EventStore(spark, arguments.store)
@@ -175,19 +220,22 @@ def _parser() -> argparse.ArgumentParser:
 
     backfill = command(_backfill, "store", "idl-folder", "listings", "documents")
     live = command(_live, "store", "idl-folder", "source", "progress")
+    reindex = command(_reindex, "store", "idl-folder", "listings", "documents")
+    for naming in (backfill, live, reindex, command(_adopt, "store", "idl-folder", "listings", "source")):
+        naming.add_argument("--prefixes", default="", help="event-name prefixes: id:prefix,id:prefix")
+    for historical in (backfill, reindex):
+        historical.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(timezone.utc))
+    for stream in (live, command(_ingest_frames, "source", "notifications", "quarantine", "progress")):
+        stream.add_argument("--interval", help='keep running, such as every "10 seconds"; else catch up and end')
     for indexer in (backfill, live):
-        indexer.add_argument("--prefixes", default="", help="event-name prefixes: id:prefix,id:prefix")
         indexer.add_argument("--refuse-negatives", action="store_true", help="decode as older indexers did")
     backfill.add_argument("--accounts", help="account lookups, to skip ids that are not programs")
     backfill.add_argument("--quarantine", help="where to set aside what cannot be indexed")
     backfill.add_argument("--limit", type=int, help="take only this many of each program's newest signatures")
     backfill.add_argument("--single-program", action="store_true", help="handle each transaction for one program")
     backfill.add_argument("--stages", type=int, default=1, help="commit in this many ranges of slots")
-    backfill.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(timezone.utc))
     backfill.add_argument("--summary", action="store_true", help="end with a report per program")
-    live.add_argument("--interval", help='keep running, such as every "10 seconds"; else catch up and end')
-    live.add_argument("--bytes-per-batch", type=int, help="work off a backlog in batches of about this size")
-    live.add_argument("--lookback-days", type=int, help="look for repeats only this far back; default: everywhere")
+    live.add_argument("--notifications-per-insert", type=int, help="store a backlog in pieces of about this size")
     live.add_argument("--listings", help="signature listings to take slots and block times from")
     queue = live.add_mutually_exclusive_group()
     queue.add_argument("--kafka", help="publish events to these brokers")
@@ -197,6 +245,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_sql, "store").add_argument("query")
     command(_repair_slots, "store", "listings")
     command(_redecode, "store", "idl-folder")
+    command(_upgrade_impact, "idl-folder", "candidates", "documents")
+    command(_publish_unsent, "store", "queue", "quarantine")
     command(_rename_prefix, "store", "old", "new")
     command(_remove_doubles, "store")
     command(_compact, "store")

@@ -1,7 +1,8 @@
 """The call stack in a transaction's log: who printed a line, and who called whom.
 
-No stack is kept. A line's depth is a running sum of opens and closes, and its innermost call is the latest one
-opened at that depth. Transactions arrive partitioned by signature, so these windows sort but do not shuffle.
+To place every line, no stack is kept. A line's depth is a running sum of opens and closes, and its innermost call
+is the latest one opened at that depth. Transactions arrive partitioned by signature, so these windows sort but do not
+shuffle.
 """
 
 from __future__ import annotations
@@ -11,8 +12,12 @@ from pyspark.sql import functions as F
 
 from slotmill.functions.logs import CALL_COST, CALL_FAILED, CALL_OPENED, CALL_SUCCEEDED
 from slotmill.indexing.transactions import transactions
+from slotmill.operators.joins import skew_join
 
 TOP_LEVEL = "top"
+# How a program announces the instruction that it runs, and how the runtime words an error of a program's own.
+INSTRUCTION_MARK = "Program log: Instruction: "
+CUSTOM_ERROR = r"^custom program error: 0x(\p{XDigit}{1,8})\z"
 
 _SO_FAR = "ORDER BY log_index ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
@@ -97,3 +102,42 @@ def call_graph(documents: DataFrame) -> DataFrame:
             F.expr("sum(cast(cost AS decimal(38,0))) AS compute_units"),
         )
     )
+
+
+def error_causes(documents: DataFrame, error_names: DataFrame) -> DataFrame:
+    """Each failed transaction with the program, instruction and error of the first call that failed, if any did.
+
+    The callers that fail after it only pass its error on. ``error_names`` has one row per program and code.
+    """
+    culprits = transactions(documents, culprit=f"if(err IS NULL, NULL, {_culprit_sql()})").where("err IS NOT NULL")
+    code = f"bigint(conv(nullif(regexp_extract(culprit.error_text, r'{CUSTOM_ERROR}'), ''), 16, 10)) AS error_code"
+    coded = culprits.selectExpr("signature", "slot", "culprit.*", code)
+    return skew_join(coded, error_names, ["program_id", "error_code"], "left").select(*coded.columns, "error_name")
+
+
+def _culprit_sql() -> str:
+    """One fold over ``logs`` that keeps the open calls, innermost first, and stops changing at the first failure."""
+
+    def state(calls: str, error_text: str = "string(NULL)") -> str:
+        return f"named_struct('calls', {calls}, 'error_text', {error_text})"
+
+    def call(program: str, instruction: str) -> str:
+        return f"named_struct('program_id', {program}, 'instruction', {instruction})"
+
+    outer = "slice(s.calls, 2, size(s.calls))"
+    opened = call("split_part(line, ' ', 2)", "string(NULL)")
+    announced = call("s.calls[0].program_id", f"substring(line, {len(INSTRUCTION_MARK) + 1})")
+    return f"""aggregate(
+        logs,
+        {state("cast(array() AS array<struct<program_id: string, instruction: string>>)")},
+        (s, line) -> CASE
+            WHEN s.error_text IS NOT NULL THEN s
+            WHEN line RLIKE r'{CALL_OPENED}' THEN {state(f"array_prepend(s.calls, {opened})")}
+            WHEN size(s.calls) = 0 THEN s
+            WHEN line RLIKE r'{CALL_SUCCEEDED}' THEN {state(outer)}
+            WHEN line RLIKE r'{CALL_FAILED}' THEN {state("s.calls", f"regexp_replace(line, r'{CALL_FAILED}', '')")}
+            WHEN startswith(line, '{INSTRUCTION_MARK}') AND s.calls[0].instruction IS NULL
+                THEN {state(f"array_prepend({outer}, {announced})")}
+            ELSE s END,
+        s -> if(s.error_text IS NULL, NULL, named_struct(
+            'program_id', s.calls[0].program_id, 'instruction', s.calls[0].instruction, 'error_text', s.error_text)))"""

@@ -8,28 +8,30 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotmill.applications import beside
 from slotmill.functions.fallbacks import split_fallbacks
 from slotmill.functions.times import instant_sql
+from slotmill.indexing.maintenance import redecode_fallbacks
+from slotmill.indexing.numbering import live_matches
 from slotmill.plans.shared import backfill_of, loaded_store, new_store, with_data, with_provenance
 from slotmill.session import scratch_folder
 from slotmill.sinks.documents import DocumentStore
-from slotmill.sinks.store import EventStore
+from slotmill.sinks.store import BOTH, EventStore
 from slotmill.sinks.table import Table
 from slotmill.sinks.topics import TopicFolder
-from slotmill.sources.replay import even_slices, replay
-from slotmill.sources.schemas import EVENT_HEADER, LOG_NOTIFICATIONS, STORED_EVENTS
+from slotmill.sources.frames import FrameLanding
+from slotmill.sources.replay import replay, replay_in_order
+from slotmill.sources.schemas import EVENT_HEADER, LOG_FRAMES, LOG_NOTIFICATIONS, STORED_EVENTS
 from slotmill.sources.tables import Dataset, stream_table
 from slotmill.sources.topics import parse_records
 from slotmill.streaming.live import LiveIndexer, notification_table, start_deduplication
-from slotmill.streaming.runner import Schedule
+from slotmill.streaming.runner import Schedule, start
 
 BACKFILL_STARTS = datetime(2025, 4, 1, tzinfo=timezone.utc)
 
 
 def _deliveries(data: Dataset, count: int = 2) -> Iterator[str]:
-    notifications = data.read("log_notifications")
-    slice_no = even_slices(notifications, "notification_id", count)
-    return replay(notifications, slice_no, count)
+    return replay_in_order(data.read("log_notifications"), "notification_id", at_least=count)
 
 
 def _index_feed(data: Dataset, indexer: LiveIndexer, deliveries: int = 2) -> None:
@@ -80,6 +82,45 @@ def shared_store_first_writer(spark: SparkSession, folder: str) -> DataFrame:
     return store.read().selectExpr(*EVENT_HEADER, "origin AS writer")
 
 
+def _backfill_and_repair(spark: SparkSession, folder: str, store_path: str) -> None:
+    data, store = Dataset(spark, folder), EventStore(spark, store_path)
+    catalog = data.catalog()
+    backfill_of(data, catalog).run(store)
+    redecode_fallbacks(store, catalog)
+
+
+def concurrent_store_writers(spark: SparkSession, folder: str) -> DataFrame:
+    """Index the feed while a second application backfills and repairs the same store, and return that store.
+
+    ``origin`` tells who had each id to offer, since the order in which the writers reach it is left to chance.
+    """
+    data = Dataset(spark, folder)
+    catalog, store = data.catalog(), loaded_store(data)
+    with beside(spark, _backfill_and_repair, folder, store.path):
+        _index_feed(data, LiveIndexer(catalog.valid(), store), deliveries=6)
+
+    heard = live_matches(data.read("log_notifications"), catalog.valid()).select("event_id", "origin")
+    offers = heard.union(backfill_of(data, catalog).matches().select("event_id", "origin")).groupBy("event_id")
+    offered = offers.agg(F.expr(f"if(min(origin) = max(origin), min(origin), '{BOTH}') AS offered_by"))
+    earlier = data.read("stored_events").selectExpr("event_id", "md5(event_data) AS earlier")
+    final = store.read().selectExpr(*EVENT_HEADER, "md5(event_data) AS now")
+    return (
+        final.join(earlier, "event_id", "left")
+        .join(offered, "event_id", "left")
+        .selectExpr(*EVENT_HEADER, "nvl2(earlier, 'stored', offered_by) AS origin", "(earlier != now) IS TRUE repaired")
+    )
+
+
+def ingest_log_frames(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the notifications among raw subscription frames, across a restart, and report on every frame."""
+    work = scratch_folder(spark, "frames")
+    landing = FrameLanding.at(spark, f"{work}/notifications", f"{work}/quarantine")
+    for feed in replay_in_order(Dataset(spark, folder).read("log_frames"), "frame_id"):
+        frames = stream_table(spark, feed, LOG_FRAMES)
+        start(frames, landing.land_batch, Schedule(f"{work}/progress")).awaitTermination()
+    return landing.outcomes()
+
+
 def document_store_index(spark: SparkSession, folder: str) -> DataFrame:
     """Index the feed into JSON documents that allow each signature once, and return them."""
     data = Dataset(spark, folder)

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slotmill.analytics import log_audits
+from slotmill.catalog.idl import error_names
 from slotmill.catalog.registry import Catalog
 from slotmill.decoding.bodies import NEGATIVE
 from slotmill.decoding.events import decode, match
 from slotmill.decoding.typed import decode_typed
-from slotmill.indexing.calls import call_graph
+from slotmill.indexing.calls import call_graph, error_causes
 from slotmill.indexing.transactions import payloads
+from slotmill.indexing.upgrades import upgrade_impact
+from slotmill.operators.evaluation import materialize
 from slotmill.plans.shared import EXCHANGE_PROGRAM
 from slotmill.session import scratch_folder
 from slotmill.sinks.typed_tables import TypedTables
@@ -142,3 +145,15 @@ def typed_event_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Write one typed table per event definition, and return a profile of their fields."""
     documents, catalog = _logs_and_catalog(spark, folder)
     return TypedTables.write(payloads(documents), catalog.valid(), scratch_folder(spark, "typed-events")).profile()
+
+
+def idl_upgrade_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """The past payloads that each waiting IDL file would decode differently, start to decode or stop decoding."""
+    documents, catalog = _logs_and_catalog(spark, folder)
+    return upgrade_impact(payloads(documents), catalog, Dataset(spark, folder).read("idl_candidates"))
+
+
+def program_error_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """The program and instruction behind each failed transaction, with the name that its IDL gives the error."""
+    data = Dataset(spark, folder)
+    return error_causes(data.read("chain_transactions"), materialize(error_names(data.idl_files())))

@@ -10,7 +10,7 @@ from slotmill.indexing.numbering import live_matches
 from slotmill.operators.evaluation import estimated_bytes
 from slotmill.plans.shared import EVENTS_CTE
 from slotmill.session import scratch_folder
-from slotmill.sources.replay import even_slices, replay
+from slotmill.sources.replay import replay_in_order
 from slotmill.sources.schemas import TOPIC_MESSAGES
 from slotmill.sources.tables import BYTES_PER_BATCH, Dataset, stream_table
 from slotmill.streaming.consumers import TopicLanding, WalletBalances, start_transfers
@@ -29,8 +29,7 @@ def _schedule(data: Dataset, table: str) -> Schedule:
 
 def _queue_with_a_restart(data: Dataset) -> Iterator[DataFrame]:
     """The queue as a stream, first with its older half and then, for a restart, with all messages."""
-    messages = data.read("topic_messages")
-    for feed in replay(messages, even_slices(messages, "unix_seconds(appended_at)", 2), 2):
+    for feed in replay_in_order(data.read("topic_messages"), "unix_seconds(appended_at)"):
         yield stream_table(data.spark, feed, TOPIC_MESSAGES, BYTES_PER_BATCH)
 
 

@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 from slotmill import files
 from slotmill.analytics import consistency
-from slotmill.indexing import maintenance
+from slotmill.catalog.registry import Catalog
+from slotmill.indexing import adoption, maintenance, upgrades
 from slotmill.indexing.numbering import live_matches
 from slotmill.operators.ranking import first_per_key
 from slotmill.plans.shared import EVENTS_CTE, backfill_of, loaded_store, new_store, with_data
 from slotmill.session import scratch_folder
+from slotmill.sinks.catch_up import QueueTable, publish_unsent
 from slotmill.sinks.database import Database
 from slotmill.sinks.documents import export_events, import_events
 from slotmill.sinks.store import BOTH, EventStore
 from slotmill.sources.schemas import EVENT_HEADER
 from slotmill.sources.tables import Dataset
+from slotmill.sources.topics import parse_records
 from slotmill.streaming.live import LiveIndexer
 
 DATABASE_SETTING = "spark.slotmill.database.url"
@@ -88,6 +92,43 @@ def rename_prefix(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.rename_prefix(loaded_store(Dataset(spark, folder)), "cobalt", "indigo")
 
 
+def adopt_six_column_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Take over the stored events without looking at their program, and report how each row's was recovered."""
+    data = Dataset(spark, folder)
+    catalog, store = data.catalog().valid(), new_store(data)
+    source = data.read("stored_events").selectExpr(
+        "event_id AS id", "slot", "signature", "event_name", "event_data AS data", "event_time AS timestamp"
+    )
+    adoption.adopt(store, source, catalog, data.read("signature_listings"))
+    return adoption.adoption_report(store.read(), catalog)
+
+
+def reindex_after_idl_upgrade(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill a store, put the waiting IDL files into force, update the store, and tell what became of each id."""
+    data = Dataset(spark, folder)
+    store = new_store(data)
+    backfill_of(data, data.catalog()).run(store)
+    # A reader keeps the revisions that it started with, so this stays the store as it is now.
+    before = store.read()
+    idl_files = upgrades.upgraded_files(data.idl_files(), data.read("idl_candidates"))
+    upgrades.reindex(store, backfill_of(data, Catalog.load(idl_files, data.read("prefix_settings"))))
+    old = with_data(before).selectExpr("event_id", "struct(*) AS old")
+    new = with_data(store.read()).selectExpr("event_id", "struct(*) AS new")
+    outcome = """CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed'
+                      WHEN old = new THEN 'kept' ELSE 'updated' END AS outcome"""
+    return old.join(new, "event_id", "full").selectExpr("coalesce(new, old) AS row", outcome).select("row.*", "outcome")
+
+
+def publish_unsent_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Send the stored events that the queue lacks to a copy of it, and return the new records as read back."""
+    data, work = Dataset(spark, folder), scratch_folder(spark, "queue")
+    queue = QueueTable(spark, f"{work}/topics").create()
+    queue.load(data.read("topic_messages"))
+    publish_unsent(queue, data.read("stored_events"), f"{work}/quarantine", datetime.now(timezone.utc))
+    new = queue.read().join(data.read("topic_messages").select(*queue.keys).distinct(), queue.keys, "left_anti")
+    return parse_records(new).select("topic", "record_key", "program_id", "event_data")
+
+
 def export_import_events(spark: SparkSession, folder: str) -> DataFrame:
     """Export the stored events as JSON documents, and return them as imported again."""
     work = scratch_folder(spark, "export")
@@ -125,8 +166,13 @@ def remove_double_writes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unexplained_event_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored events whose id does not follow from their signature and name."""
-    return consistency.unexplained_ids(Dataset(spark, folder).read("stored_events").select(*EVENT_HEADER))
+    """The stored events whose id does not follow from their signature and name, and how far that was tried."""
+    data = Dataset(spark, folder)
+    landed = data.read("chain_transactions").selectExpr("get(signatures, 0) AS signature", "meta.log_messages AS logs")
+    logs = data.read("log_notifications").unionByName(landed, allowMissingColumns=True)
+    # The live indexer numbers across all programs, so no ordinal of a backfill is higher than its own.
+    logged = live_matches(logs, data.catalog())
+    return consistency.unexplained_ids(data.read("stored_events").select(*EVENT_HEADER), logged)
 
 
 def compact_event_store(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slotmill.functions.json_trees import canonical_json
-from slotmill.functions.json_values import json_document, with_json
+from slotmill.functions.json_values import is_object_sql, json_document, normal_form, with_json
 from slotmill.functions.times import to_rfc3339, utc_day
-from slotmill.sinks.table import Table, appending
+from slotmill.sinks.table import Table
+from slotmill.sinks.writing import appending
 from slotmill.sources.schemas import EVENT_COLUMNS, STORED_EVENTS
 
 
@@ -46,7 +46,11 @@ class DocumentStore(Table):
         )
         return events.withColumn("event_time", F.expr("timestamp(time_text)")).select(*EVENT_COLUMNS, "time_text")
 
-    def append(self, rows: DataFrame) -> int:
+    def _uses_index(self) -> bool:
+        """Always, since a document's key cannot be read without parsing it."""
+        return True
+
+    def _add(self, rows: DataFrame) -> int:
         members = F.struct(
             F.expr(f"event_id AS {self.id_member}"),
             "slot",
@@ -69,14 +73,13 @@ def _exchange(spark: SparkSession, folder: str) -> DocumentStore:
 def export_events(events: DataFrame, folder: str, quarantine: str) -> int:
     """Write each event that is not there yet as a document. Rows whose data is no JSON object are quarantined."""
     spark = events.sparkSession
-    checked = with_json(events, "event_data", "struct<>")
-    # A number beyond the range of a double has no normal form; such data keeps its own, on one line.
-    one_line = F.coalesce(canonical_json("event_data"), F.translate("event_data", "\r\n", "  "))
+    checked = with_json(events, "event_data")
+    is_object, one_line = is_object_sql("doc"), normal_form("doc", "event_data")
     documents = _exchange(spark, folder).create()
-    exported = documents.insert(checked.where("doc IS NOT NULL"), lambda new: new.withColumn("event_data", one_line))
+    exported = documents.insert(checked.where(is_object), lambda new: new.withColumn("event_data", one_line))
     rejects = Table(spark, quarantine, f"{STORED_EVENTS}, reason string", keys=["event_id"]).create()
     if exported < events.count():
-        rejects.insert(checked.where("doc IS NULL").withColumn("reason", F.lit("not_an_object")))
+        rejects.insert(checked.where(f"NOT {is_object}").withColumn("reason", F.lit("not_an_object")))
     return exported
 
 

@@ -1,0 +1,104 @@
+"""A narrow table of a large table's keys, so that an insert need not list, read or shuffle the table itself.
+
+It holds 16 bytes of each key's SHA-256, sorted by *bucket*, the first two of those. A batch is cut into ranges of
+buckets small enough to broadcast, and each range is looked up in its own row groups. Only the batch is shuffled.
+
+The index is derived data, kept in numbered generations. A flag is up while a write is under way. If a writer dies in
+between, the flag stays, and the next one builds a new generation from the table. Call this only in the table's turn.
+"""
+
+from __future__ import annotations
+
+import math
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from slotmill import files
+from slotmill.operators import joins
+from slotmill.operators.evaluation import materialize, measured
+from slotmill.sinks.writing import appending
+
+# The files of this many writes are merged into a new generation.
+WRITES_PER_GENERATION = 256
+_DIGEST_BYTES, _BUCKETS = 16, 1 << 16
+_SCHEMA = "digest binary, bucket int"
+
+
+@dataclass(frozen=True)
+class KeyIndex:
+    """The index in ``folder`` over the columns ``keys``."""
+
+    spark: SparkSession
+    folder: str
+    keys: Sequence[str]
+
+    def exists(self) -> bool:
+        return files.exists(self.spark, self.folder)
+
+    @contextmanager
+    def inserting(self, rows: DataFrame, read_table: Callable[[], DataFrame]) -> Iterator[DataFrame]:
+        """Hand a block those of the cached ``rows`` that the table lacks, and record their keys once it has ended."""
+        generation = self._brought_up_to_date(read_table)
+        with files.temporary_folder(self.spark, "keys") as steps:
+            wanted, batch = measured(partial(materialize, within=steps), self._digests(rows), rows="count(*)")
+            ranges = math.ceil(batch["rows"] * (_DIGEST_BYTES + joins.BYTES_PER_ENTRY) / joins.BROADCAST_BYTES)
+            entries, known, width = self._entries(generation), wanted.limit(0), math.ceil(_BUCKETS / max(1, ranges))
+            for low in range(0, _BUCKETS if ranges else 0, width):
+                inside = f"bucket >= {low} AND bucket < {low + width}"
+                found = entries.where(inside).join(F.broadcast(wanted.where(inside)), "digest", "left_semi")
+                known = known.union(materialize(found, steps))
+            with files.flag(self.spark, f"{self.folder}/{generation}/_behind"):
+                yield rows.join(known.selectExpr("digest AS _known"), self._digest() == F.col("_known"), "left_anti")
+                self._write(wanted.join(known, "digest", "left_anti").hint("rebalance"), generation)
+
+    def invalidate(self) -> None:
+        """Have the next insert build the index anew. Call this before keys are changed in any other way."""
+        if (generation := self._current()) is not None:
+            files.publish_bytes(self.spark, f"{self.folder}/{generation}/_behind", b"")
+
+    def superseded_folders(self) -> list[str]:
+        return [f"{self.folder}/{generation}" for generation in self._generations()[:-1]]
+
+    def _brought_up_to_date(self, read_table: Callable[[], DataFrame]) -> int:
+        current = self._current()
+        if current is None:
+            entries = self._digests(read_table())
+        elif len(files.subfolders(self.spark, f"{self.folder}/{current}/_writes")) > WRITES_PER_GENERATION:
+            entries = self._entries(current)
+        else:
+            return current
+        generation = max(self._generations(), default=-1) + 1
+        self._write(entries, generation)
+        return generation
+
+    def _current(self) -> int | None:
+        """The latest generation, if it is complete and has missed no write."""
+        for generation in self._generations()[-1:]:
+            place = f"{self.folder}/{generation}"
+            if files.exists(self.spark, f"{place}/_writes") and not files.exists(self.spark, f"{place}/_behind"):
+                return generation
+        return None
+
+    def _generations(self) -> list[int]:
+        return sorted(map(int, files.subfolders(self.spark, self.folder)))
+
+    def _entries(self, generation: int) -> DataFrame:
+        return self.spark.read.schema(_SCHEMA).parquet(f"{self.folder}/{generation}")
+
+    def _write(self, entries: DataFrame, generation: int) -> None:
+        appending(entries.sortWithinPartitions("bucket"), ()).parquet(f"{self.folder}/{generation}")
+        files.make_folder(self.spark, f"{self.folder}/{generation}/_writes/{uuid.uuid4().hex}")
+
+    def _digest(self) -> Column:
+        spelled = F.to_json(F.array(*[F.col(key).cast("string") for key in self.keys]))
+        return F.unhex(F.substring(F.sha2(spelled, 256), 1, 2 * _DIGEST_BYTES))
+
+    def _digests(self, rows: DataFrame) -> DataFrame:
+        digests = rows.select(self._digest().alias("digest"))
+        return digests.selectExpr("digest", "int(conv(hex(substring(digest, 1, 2)), 16, 10)) AS bucket")

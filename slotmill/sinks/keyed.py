@@ -12,7 +12,7 @@ from slotmill import files
 from slotmill.operators.evaluation import cached
 from slotmill.operators.joins import is_large, narrowed
 from slotmill.operators.ranking import first_per_key
-from slotmill.sinks.table import appending
+from slotmill.sinks.writing import appending
 
 
 class KeyedTable:

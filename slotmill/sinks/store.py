@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from slotmill import files
 from slotmill.functions.times import utc_day
-from slotmill.operators.evaluation import cached, small_frame
 from slotmill.operators.joins import fits_broadcast, is_large
-from slotmill.sinks.table import Table, Transform, appending, in_turn, unchanged
+from slotmill.sinks.table import Table, in_turn
+from slotmill.sinks.writing import appending
 from slotmill.sources.schemas import EVENT_COLUMNS, STORED_EVENTS
 
 # The values of the column origin, which tells what wrote a row.
@@ -32,17 +32,12 @@ class EventStore(Table):
 
     With a ``view`` name, SQL in this session sees the store under that name, with ``event_data`` also as the
     VARIANT column ``data``.
-
-    An insert scans the ids of the whole store. On a very large one, ``lookback_days`` limits that to the days from
-    so long before the batch's earliest event onwards. A repeat of an event stored under an earlier day is then
-    stored again, so choose it well above the feed's longest redelivery.
     """
 
-    def __init__(self, spark: SparkSession, path: str, view: str | None = None, lookback_days: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, view: str | None = None):
         schema = f"{STORED_EVENTS}, origin string, event_date date, revision string"
         super().__init__(spark, path, schema, keys=["event_id"], partition_by=["event_date", "revision"])
         self.view = view
-        self.lookback_days = lookback_days
 
     def create(self) -> Self:
         super().create()
@@ -51,7 +46,7 @@ class EventStore(Table):
 
     def read(self) -> DataFrame:
         _, revisions = self._revisions()
-        return super().read().where(_is_current(revisions)).drop("revision")
+        return super().read().where(F.col("revision") == _current_revision(revisions)).drop("revision")
 
     def refresh_view(self) -> None:
         """Let the view see what has been written since. Writes through this object do so by themselves."""
@@ -62,26 +57,6 @@ class EventStore(Table):
         """Insert the events of another store, ignoring ids that are here already."""
         return self.insert(events.withColumn("origin", F.lit(IMPORTED)))
 
-    @in_turn
-    def insert(self, rows: DataFrame, complete: Transform = unchanged) -> int:
-        if self.lookback_days is None:
-            return super().insert(rows, complete)
-        with cached(rows):
-            earliest = rows.agg(F.min(F.unix_date(utc_day("event_time")))).collect()[0][0]
-            if earliest is None:
-                return 0
-            recent = self.read().where(f"unix_date(event_date) >= {earliest - self.lookback_days}")
-            return self._insert_absent(rows, recent, complete)
-
-    @in_turn
-    def append(self, rows: DataFrame) -> int:
-        _, revisions = self._revisions()
-        current = small_frame(self.spark, revisions.items(), "day string, revision string")
-        placed = _dated(rows).join(F.broadcast(current), F.expr("event_date = date(day)"), "left")
-        added = super().append(placed.fillna({"revision": _FIRST_REVISION}))
-        self.refresh_view()
-        return added
-
     @in_turn
     def update(self, upserts: DataFrame, removed_ids: DataFrame | None = None) -> None:
         """Insert or replace rows by ``event_id`` and drop ``removed_ids``, all at once or not at all.
@@ -97,6 +72,8 @@ class EventStore(Table):
             ids = F.broadcast(ids)
         days = _days(stored.join(ids, self.keys, "left_semi").select("event_id", "event_date").union(touched))
         kept = stored.where(_on_days(days)).join(ids, self.keys, "left_anti")
+        if days:
+            self.index.invalidate()
         self._replace_days(days, kept.unionByName(upserts))
 
     @in_turn
@@ -113,7 +90,7 @@ class EventStore(Table):
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader will open. An operator may expire them once running queries have ended."""
         _, revisions = self._revisions()
-        return [
+        return self.index.superseded_folders() + [
             f"{self.path}/{day}/{revision}"
             for day in files.subfolders(self.spark, self.path)
             if day.startswith("event_date=")
@@ -121,12 +98,19 @@ class EventStore(Table):
             if revision != f"revision={revisions.get(day.removeprefix('event_date='), _FIRST_REVISION)}"
         ]
 
+    def _add(self, rows: DataFrame) -> int:
+        _, revisions = self._revisions()
+        added = super()._add(_dated(rows).withColumn("revision", _current_revision(revisions)))
+        self.refresh_view()
+        return added
+
     def _replace_days(self, days: list[str], rows: DataFrame) -> None:
         if not days:
             return
         number, revisions = self._revisions()
         revision = f"r{number + 1}-{uuid.uuid4().hex[:12]}"
-        super().append(rows.withColumn("revision", F.lit(revision)))
+        super()._add(rows.withColumn("revision", F.lit(revision)))
+        self.lease.confirm()
         marker = json.dumps(revisions | dict.fromkeys(days, revision), sort_keys=True)
         files.publish_bytes(self.spark, f"{self.path}/_revisions/{number + 1}.json", marker.encode())
         self.refresh_view()
@@ -157,7 +141,7 @@ def _on_days(days: list[str]) -> Column:
     return F.expr(f"array_contains(split('{','.join(days)}', ','), cast(event_date AS string))")
 
 
-def _is_current(revisions: dict[str, str]) -> Column:
-    """This filter reads partition values only, so it prunes folders and costs nothing per row."""
+def _current_revision(revisions: dict[str, str]) -> Column:
+    """This reads partition values only, so a filter on it prunes folders and costs nothing per row."""
     by_day = f"from_json('{json.dumps(revisions)}', 'map<string, string>')"
-    return F.expr(f"revision = coalesce(try_element_at({by_day}, string(event_date)), '{_FIRST_REVISION}')")
+    return F.expr(f"coalesce(try_element_at({by_day}, string(event_date)), '{_FIRST_REVISION}')")

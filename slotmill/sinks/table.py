@@ -2,54 +2,35 @@
 
 from __future__ import annotations
 
-import random
-import threading
 from collections.abc import Callable, Sequence
-from contextlib import nullcontext
 from functools import wraps
 from typing import Self
-from weakref import WeakValueDictionary
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slotmill import files
 from slotmill.operators.evaluation import cached
-from slotmill.operators.joins import is_large, narrowed, without_keys
+from slotmill.operators.joins import is_large, without_keys
+from slotmill.sinks.key_index import KeyIndex
+from slotmill.sinks.lease import Lease
+from slotmill.sinks.writing import appending, well_sized
 
 Transform = Callable[[DataFrame], DataFrame]
 
-_TURNS: WeakValueDictionary = WeakValueDictionary()
-_TURNS_GUARD = threading.Lock()
-
 
 def unchanged(rows: DataFrame) -> DataFrame:
     """The transform for rows that are complete already."""
     return rows
 
 
-def well_sized(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Gather the rows of each partition folder into few files, while a hot folder is split among many tasks."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
-
-
-def appending(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    """A writer that adds files to a folder.
-
-    It gets a work folder of its own. In the default one, Hadoop's committer would also publish the finished
-    tasks of an earlier job that was killed, and so double their rows.
-    """
-    writer = rows.write.mode("append").partitionBy(list(partition_by))
-    return writer.option("mapreduce.job.application.attempt.id", random.SystemRandom().randrange(1, 2**31))
-
-
 def in_turn(job: Callable) -> Callable:
     """Let a job that reads and then writes a table, its first argument, have that table to itself meanwhile."""
 
     @wraps(job)
     def waiting(table: Table, *arguments, **options):
-        with table.turn:
+        with table.lease.held():
             return job(table, *arguments, **options)
 
     return waiting
@@ -58,8 +39,8 @@ def in_turn(job: Callable) -> Callable:
 class Table:
     """An append-only table with a declared schema.
 
-    Readers can come at any time. Writers in one Spark application, such as a running stream and a backfill, wait
-    for their turn; separate applications must not write at the same time.
+    Readers can come at any time. Writers, such as a running stream and a backfill, wait for their turn, whether
+    they run in one application or in several. Once the table is large, inserts look keys up in an index.
     """
 
     def __init__(
@@ -70,8 +51,8 @@ class Table:
         self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
         self.partition_by = list(partition_by)
-        with _TURNS_GUARD:
-            self.turn = _TURNS.setdefault(files.qualified(spark, self.path), threading.RLock())
+        self.lease = Lease.of(spark, self.path)
+        self.index = KeyIndex(spark, f"{self.path}/_keys", self.keys)
 
     def create(self) -> Self:
         """Create the table if it is absent. An existing one is left as it is."""
@@ -88,9 +69,13 @@ class Table:
 
         ``complete`` adds the remaining columns to those rows only, which spares costly work on known ones.
         """
-        if not files.has_data(self.spark, self.path):
-            return self.append(complete(rows))
-        return self._insert_absent(rows, self.read(), complete)
+        if not self._uses_index():
+            if not files.has_data(self.spark, self.path):
+                return self._add(complete(rows))
+            if not is_large(known := self.read().select(*self.keys)):
+                return self._add(complete(without_keys(rows, known, self.keys)))
+        with cached(rows), self.index.inserting(rows, self.read) as new:
+            return self._add(complete(new))
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> int:
         """Add a micro-batch whose keys no other batch has. Only a replayed batch is compared with the table."""
@@ -103,12 +88,14 @@ class Table:
     @in_turn
     def append(self, rows: DataFrame) -> int:
         """Add rows without looking at their keys, and return their number."""
-        return self._write_counted(rows.select(*self.schema.names))
+        self.index.invalidate()
+        return self._add(rows)
 
-    def _insert_absent(self, rows: DataFrame, held: DataFrame, complete: Transform) -> int:
-        known = held.select(*self.keys)
-        with cached(rows) if is_large(known) else nullcontext():
-            return self.append(complete(without_keys(rows, narrowed(known, rows, self.keys), self.keys)))
+    def _uses_index(self) -> bool:
+        return self.index.exists()
+
+    def _add(self, rows: DataFrame) -> int:
+        return self._write_counted(rows.select(*self.schema.names))
 
     def _write_counted(self, rows: DataFrame) -> int:
         written = Observation()

@@ -20,7 +20,7 @@ from slotmill.decoding.events import match
 from slotmill.decoding.typed import expand_decoded
 from slotmill.functions.sql_text import identifier
 from slotmill.operators.evaluation import estimated_bytes, run_together, small_frame, with_struct_fields
-from slotmill.sinks.table import well_sized
+from slotmill.sinks.writing import well_sized
 
 _SMALL_TABLE_BYTES = 4 << 20
 # Spark stops compiling an aggregation at 100 fields, and a column can need five.

@@ -2,19 +2,38 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotmill import files
+from slotmill.operators.evaluation import estimated_bytes
 
+BYTES_PER_DELIVERY = 16 << 30
 
-def even_slices(rows: DataFrame, order: str, slices: int) -> Column:
-    """A slice number that rises with the integer expression ``order`` and cuts the rows about evenly."""
-    shares = ", ".join(str(cut / slices) for cut in range(1, slices))
-    cuts = rows.agg(F.expr(f"percentile_approx({order}, array({shares}), 100)")).collect()[0][0] or []
-    return F.expr(" + ".join(["0", *(f"cast({order} > {cut} AS int)" for cut in cuts)]))
+
+def _cuts(rows: DataFrame, order: str, slices: int) -> list[int]:
+    """Rising values of the integer expression ``order`` that cut the rows about evenly."""
+    if slices < 2:
+        return []
+    shares = ", ".join(f"{cut / slices}D" for cut in range(1, slices))
+    return rows.agg(F.expr(f"percentile_approx({order}, array({shares}), {50 * slices})")).collect()[0][0] or []
+
+
+def in_pieces(rows: DataFrame, order: str, size: int) -> list[DataFrame]:
+    """All rows, as consecutive ranges of ``order`` with about ``size`` rows each. The ranges reach the scan."""
+    beyond = ["true", *(f"{order} > {cut}" for cut in _cuts(rows, order, math.ceil(rows.count() / size))), "false"]
+    return [rows.where(f"{low} AND NOT {high}") for low, high in pairwise(beyond)]
+
+
+def replay_in_order(table: DataFrame, order: str, at_least: int = 2) -> Iterator[str]:
+    """:func:`replay` a landed table by rising ``order``, in deliveries of about ``BYTES_PER_DELIVERY`` at most."""
+    slices = max(at_least, math.ceil(estimated_bytes(table) / BYTES_PER_DELIVERY))
+    cuts = ", ".join(f"{cut}L" for cut in _cuts(table, order, slices))
+    return replay(table, F.expr(f"size(filter(array({cuts}), cut -> {order} > cut))"), slices)
 
 
 def replay(rows: DataFrame, slice_no: Column, slices: int) -> Iterator[str]:

@@ -21,6 +21,8 @@ LOG_NOTIFICATIONS = (
     "notification_id bigint, received_at timestamp, signature string, err string, logs array<string>"
 )
 
+LOG_FRAMES = "frame_id bigint, received_at timestamp, frame_text string"
+
 STORED_EVENTS = (
     "event_id string, slot bigint, signature string, program_id string, event_name string, event_data string,"
     " event_time timestamp"
@@ -40,12 +42,14 @@ INDEXER_OPS = (
 
 BY_TABLE = {
     "idl_files": IDL_FILES,
+    "idl_candidates": IDL_FILES,
     "prefix_settings": PREFIX_SETTINGS,
     "program_accounts": PROGRAM_ACCOUNTS,
     "signature_listings": SIGNATURE_LISTINGS,
     "chain_transactions": CHAIN_TRANSACTIONS,
     "rpc_responses": RPC_RESPONSES,
     "log_notifications": LOG_NOTIFICATIONS,
+    "log_frames": LOG_FRAMES,
     "stored_events": STORED_EVENTS,
     "topic_messages": TOPIC_MESSAGES,
     "indexer_ops": INDEXER_OPS,

@@ -19,6 +19,7 @@ from slotmill.operators.ranking import first_per_key
 from slotmill.sinks.table import Table, Transform, unchanged
 from slotmill.sinks.targets import EventTarget, open_target
 from slotmill.sources.idl_folder import read_idl_files
+from slotmill.sources.replay import in_pieces
 from slotmill.sources.schemas import LOG_NOTIFICATIONS
 from slotmill.sources.tables import stream_table
 from slotmill.streaming.runner import BatchSink, Schedule, start
@@ -32,6 +33,9 @@ class LiveIndexer:
 
     ``publish`` receives every decoded event after it is stored, repeats included. With ``listings``, events
     are stored with their real slot and block time where those are known already.
+
+    A batch is all that has arrived, so that the lowest ``notification_id`` wins however the feed is cut into files.
+    With ``notifications_per_insert``, a backlog is stored in pieces of about that size, in order of that id.
     """
 
     catalog: Catalog
@@ -39,6 +43,7 @@ class LiveIndexer:
     publish: BatchSink | None = None
     listings: DataFrame | None = None
     refuse_negatives: bool = False
+    notifications_per_insert: int | None = None
 
     @classmethod
     def configure(
@@ -48,18 +53,15 @@ class LiveIndexer:
         idl_folder: str,
         store: str,
         prefixes: DataFrame | str = "",
-        lookback_days: int | None = None,
         **options,
     ) -> LiveIndexer:
         """Load the IDLs and create the store if absent. Bad files and invalid ids are logged and skipped."""
         catalog = Catalog.load(read_idl_files(spark, idl_folder), prefixes).valid()
-        return cls(catalog, open_target(spark, store, lookback_days), **options)
+        return cls(catalog, open_target(spark, store), **options)
 
-    def follow(
-        self, spark: SparkSession, source: str, schedule: Schedule, bytes_per_batch: int | None = None
-    ) -> StreamingQuery:
+    def follow(self, spark: SparkSession, source: str, schedule: Schedule) -> StreamingQuery:
         """Index the notification files that arrive in a folder."""
-        return self.start(stream_table(spark, source, LOG_NOTIFICATIONS, bytes_per_batch), schedule)
+        return self.start(stream_table(spark, source, LOG_NOTIFICATIONS), schedule)
 
     def start(self, notifications: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Index any stream of notifications."""
@@ -67,14 +69,18 @@ class LiveIndexer:
 
     def index_batch(self, notifications: DataFrame, batch_id: int) -> None:
         """Index one batch. Doing so twice adds nothing to the store."""
+        size = self.notifications_per_insert
+        pieces = in_pieces(notifications, "notification_id", size) if size else [notifications]
+        log.info("Batch %d added %d events", batch_id, sum(self._index(piece, batch_id) for piece in pieces))
+
+    def _index(self, notifications: DataFrame, batch_id: int) -> int:
         matches = live_matches(notifications, self.catalog)
         if self.publish is None:
-            added = self._store(matches, notifications, self._decoded)
-        else:
-            with cached(self._decoded(matches)) as events:
-                added = self._store(events, notifications, unchanged)
-                self.publish(events, batch_id)
-        log.info("Batch %d added %d events", batch_id, added)
+            return self._store(matches, notifications, self._decoded)
+        with cached(self._decoded(matches)) as events:
+            added = self._store(events, notifications, unchanged)
+            self.publish(events, batch_id)
+        return added
 
     def _store(self, events: DataFrame, notifications: DataFrame, complete: Transform) -> int:
         first = first_per_key(events, self.store.keys, ARRIVAL_ORDER)

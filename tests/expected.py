@@ -8,6 +8,7 @@ from slotmill.plans.logs import COUNCIL_PROGRAM, KEEPER_PING, KEEPER_PROGRAM, LE
 from slotmill.plans.shared import EXCHANGE_PROGRAM, WATCHED_WALLET
 from tests.brute_force import (
     SPACES,
+    Chain,
     Definition,
     base58_size,
     block_time,
@@ -19,8 +20,10 @@ from tests.brute_force import (
     grouped,
     is_fallback,
     kind_of,
+    load_idl,
     loads,
     member,
+    read_log,
     strict_base64,
     time_text,
     walk,
@@ -272,8 +275,143 @@ def remove_double_writes(chain):
 
 
 def unexplained_event_ids(chain):
-    stored = chain.after_inserting([])
-    return [row[:6] for row in stored if all(event_id(row[2], n, row[4]) != row[0] for n in range(1000))]
+    logs = [(row["signature"], row["logs"]) for row in chain.notifications if row["err"] is None]
+    documents = (row for row in chain.table("chain_transactions") if row["signatures"] and row["meta"])
+    logs += [(row["signatures"][0], row["meta"]["log_messages"]) for row in documents]
+    sizes = Counter()
+    for signature, lines in logs:
+        sizes[signature] = max(sizes[signature], sum(len(chain.by_kind.get(p.kind, [])) for p in read_log(lines)[0]))
+    for signature, left in grouped(chain.after_inserting([]), lambda row: row[2]):
+        tried, bound = 0, max(sizes[signature], len(left)) + 1000
+        left, names = {(row[0], row[4]): row for row in left}, {row[4] for row in left}
+        while left and tried < bound:
+            if [name for name in names if left.pop((event_id(signature, tried, name), name), None)]:
+                bound = max(bound, tried + 1001)
+            tried += 1
+        yield from ((*row[:6], tried) for row in left.values())
+
+
+def concurrent_store_writers(chain):
+    """Each id with the rows that it may have, since either writer can come first."""
+    repaired = {row[0] for row in redecode_fallbacks(chain) if row[3] == "repaired"}
+    offers = [(*event[:6], "live") for event in first_per_id(chain.live)]
+    offers += [(*event[:6], "backfill") for event in chain.backfill()]
+    allowed = {
+        identity: [(*row[:6], row[6] if len(own) == 1 else "both", False) for row in own]
+        for identity, own in grouped(offers, lambda row: row[0])
+    }
+    return allowed | {row[0]: [(*row[:6], "stored", row[0] in repaired)] for row in chain.after_inserting([])}
+
+
+def adopt_six_column_store(chain):
+    valid = [d for d in chain.definitions if chain.statuses[d.program] != "invalid_id"]
+    owners = dict(grouped(valid, lambda d: f"{chain.prefixes[d.program]}_{d.name}"))
+    for row in chain.table("stored_events"):
+        possible = sorted({d.program for d in owners.get(row["event_name"], [])})
+        listing = [program for program in possible if row["slot"] and row["signature"] in chain.listed[program]]
+        if len(possible) <= 1:
+            program, outcome = (possible[0], "by_name") if possible else (None, "unknown")
+        else:
+            program, outcome = (listing[0], "by_listing") if len(listing) == 1 else (None, "ambiguous")
+        yield *(row | {"program_id": program}).values(), outcome, possible
+
+
+def ingest_log_frames(chain):
+    for row in chain.table("log_frames"):
+        frame = loads(row["frame_text"])
+        result = member(member(frame, "params"), "result")
+        slot, value = member(member(result, "context"), "slot", int), member(result, "value")
+        signature, err, logs = member(value, "signature", str), member(value, "err"), member(value, "logs", list)
+        faults = {
+            "malformed": not isinstance(frame, dict),
+            "rpc_error": member(frame, "error") is not None,
+            "not_notification": member(frame, "method") != "logsNotification",
+            "no_slot": slot is None or not 0 <= slot < 2**63 or re.search(r'"slot":\s*-0\b', row["frame_text"]),
+            "no_signature": signature is None,
+            "no_logs": logs is None or not all(isinstance(line, str) for line in logs),
+        }
+        if status := next((name for name, applies in faults.items() if applies), None):
+            yield row["frame_id"], row["received_at"], status, *[None] * 4
+        else:
+            status, text = ("ok", None) if err is None else ("failed", dumps(err))
+            yield row["frame_id"], row["received_at"], status, slot, signature, text, logs
+
+
+def _candidates(chain):
+    loaded = {row["file_name"]: load_idl(*row.values()) for row in chain.table("idl_candidates", "file_name")}
+    return {name: idl for name, idl in loaded.items() if idl}
+
+
+def _with_idls(chain, idls):
+    changed = Chain(chain.folder)
+    changed.idls, changed.transactions = idls, chain.transactions
+    return changed
+
+
+def reindex_after_idl_upgrade(chain):
+    upgraded = _with_idls(chain, chain.idls | {idl["address"]: idl for idl in _candidates(chain).values()})
+    first, final = ({event.id: event[:8] for event in side.backfill()} for side in (chain, upgraded))
+    for identity, row in (first | final).items():
+        if identity in first and identity in final:
+            yield *row, "kept" if first[identity] == row else "updated"
+        else:
+            yield *row, "added" if identity in final else "removed"
+
+
+def idl_upgrade_impact(chain):
+    def outcome(definition, body):
+        data = definition and decode(definition, body)[0]
+        return "decoded" if data else "fallback" if definition else "unmatched", data
+
+    payloads = chain.payloads()
+    for name, idl in _candidates(chain).items():
+        program = idl["address"]
+        sides = (chain, _with_idls(chain, {program: idl}))
+        old, new = ({kind_of(d.name): d for d in side.definitions if d.program == program} for side in sides)
+        for signature, _, payload in payloads if base58_size(program) == 32 else ():
+            was, will = (outcome(side.get(payload.kind), payload.body) for side in (old, new))
+            if was != will:
+                event = (old | new)[payload.kind].name
+                yield name, signature, payload.index, program, event, was[0], will[0], was[1], will[1]
+
+
+def publish_unsent_events(chain):
+    def same(event):
+        content = event["data"]["hex"] if is_fallback(event["data"]) else dumps(event["data"])
+        return *(member(event, name, str) for name in ("event_name", "signature", "program_id")), content
+
+    messages = first_by(chain.table("topic_messages"), lambda row: tuple(row.values())[:3]).values()
+    values = [loads(message["record_value"]) for message in messages]
+    sent = Counter(same(value) for value in values if member(value, "data", dict) is not None)
+    for key, own in grouped((row for row in chain.stored if isinstance(row["data"], dict)), same):
+        live = sum(row["slot"] == 0 for row in own)
+        data = dumps(min(own, key=lambda row: row["event_id"])["data"])
+        yield from [(*key[:3], data)] * (max(live, len(own) - live) - sent[key])
+
+
+def program_error_causes(chain):
+    def culprit(lines):
+        stack = []
+        for line in filter(None, lines or []):
+            if found := re.fullmatch(r"Program ([A-Za-z0-9]+) invoke \[[0-9]+\]", line):
+                stack.append([found[1], None])
+            elif stack and (found := re.fullmatch(r"Program [A-Za-z0-9]+ failed: (.*)", line, re.DOTALL)):
+                return *stack[-1], found[1]
+            elif stack and re.fullmatch(r"Program [A-Za-z0-9]+ success", line):
+                stack.pop()
+            elif stack and stack[-1][1] is None and line.startswith("Program log: Instruction: "):
+                stack[-1][1] = line.removeprefix("Program log: Instruction: ")
+        return None, None, None
+
+    for signature, tx in chain.transactions.items():
+        if tx["err"] is not None:
+            program, instruction, text = culprit(tx["log_messages"])
+            digits = re.fullmatch("custom program error: 0x([0-9a-fA-F]{1,8})", text or "")
+            code = digits and int(digits[1], 16)
+            errors = member(chain.idls.get(program), "errors", list) or []
+            names = [member(error, "name", str) for error in errors if digits and member(error, "code", int) == code]
+            name = next((name for name in names if name is not None), None)
+            yield signature, tx["slot"], program, instruction, text, code, name
 
 
 def event_id_divergence(chain):

@@ -1,10 +1,12 @@
 """Every plan with an exact result, over whole datasets, against DuckDB SQL or a brute-force version."""
 
 import pytest
+from pyspark.sql.types import StructType
 
 from slotmill.plans import activity, backfills, catalogs, live, logs, monitors, operations, reads, upkeep
 from tests import expected
-from tests.comparing import assert_same, run_sql
+from tests.comparing import assert_same, plain, rows, run_sql
+from tests.result_columns import COLUMNS
 
 STATED_IN_SQL = {
     activity.daily_transfer_volume: activity.DAILY_TRANSFER_VOLUME_SQL,
@@ -47,17 +49,45 @@ BY_BRUTE_FORCE = [
     plan
     for module in (activity, backfills, catalogs, live, logs, monitors, operations, reads, upkeep)
     for name, plan in vars(module).items()
-    if getattr(plan, "__module__", None) == module.__name__ and not name.startswith("_") and plan not in STATED_IN_SQL
+    if getattr(plan, "__module__", None) == module.__name__ and not name.startswith("_")
+    if plan not in STATED_IN_SQL and plan is not live.concurrent_store_writers
 ]
 
 
+def with_known_columns(plan, spark, chain):
+    result = plan(spark, chain.folder)
+    if plan.__name__ in COLUMNS:
+        assert result.schema.simpleString() == StructType.fromDDL(COLUMNS[plan.__name__]).simpleString()
+    return result
+
+
 @pytest.mark.parametrize("plan", STATED_IN_SQL, ids=lambda plan: plan.__name__)
 def test_plan_agrees_with_its_sql(spark, chain, plan):
-    result, stated = plan(spark, chain.folder), run_sql(chain.folder, STATED_IN_SQL[plan])
+    result, stated = with_known_columns(plan, spark, chain), run_sql(chain.folder, STATED_IN_SQL[plan])
     assert result.columns == stated.columns
     assert_same(result, stated.fetchall())
 
 
 @pytest.mark.parametrize("plan", BY_BRUTE_FORCE, ids=lambda plan: plan.__name__)
 def test_plan_agrees_with_brute_force(spark, chain, plan):
-    assert_same(plan(spark, chain.folder), getattr(expected, plan.__name__)(chain))
+    assert_same(with_known_columns(plan, spark, chain), getattr(expected, plan.__name__)(chain))
+
+
+def test_two_applications_on_one_store_lose_and_double_nothing(spark, chain):
+    found = rows(with_known_columns(live.concurrent_store_writers, spark, chain))
+    allowed = expected.concurrent_store_writers(chain)
+    assert sorted(row[0] for row in found) == sorted(allowed)
+    assert [row for row in found if row not in plain(allowed[row[0]])] == []
+
+
+@pytest.mark.parametrize(
+    ("plan", "column", "falling"),
+    [
+        (reads.events_by_slot_range, "slot", False),
+        (reads.events_by_name, "slot", True),
+        (reads.recent_events, "event_time", True),
+    ],
+)
+def test_lookups_come_in_order(spark, data_root, plan, column, falling):
+    values = plan(spark, str(data_root / "sf0.01")).toArrow()[column].to_pylist()
+    assert len(set(values)) > 20 and values == sorted(values, reverse=falling)

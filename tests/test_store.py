@@ -1,6 +1,7 @@
 """The event store and the jobs that correct it: repeatable, atomic, and harmless when interrupted."""
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import date
 
 import pytest
@@ -11,7 +12,10 @@ from slotmill.analytics import lookups
 from slotmill.indexing import maintenance
 from slotmill.operators import joins
 from slotmill.operators.evaluation import run_together
+from slotmill.session import overridden
+from slotmill.sinks import key_index
 from slotmill.sinks.documents import DocumentStore, export_events, import_events
+from slotmill.sinks.lease import TERM_SETTING, Lease, LeaseLost
 from slotmill.sinks.store import BACKFILL, BOTH, LIVE, EventStore
 from slotmill.sources.schemas import EVENT_COLUMNS
 from tests.comparing import assert_same, rows
@@ -58,10 +62,79 @@ def test_writers_in_one_application_take_turns(spark, store):
     assert_holds(store, *(stored(label, {}) for label in ("shared", 0, 1, 2)))
 
 
-def test_a_lookback_limits_where_repeats_are_looked_for(spark, store):
-    load(store, stored("old", {}, time=at(days=-3)), stored("recent", {}, time=at(days=-2)))
-    hasty = EventStore(spark, store.path, lookback_days=2)
-    assert [load(hasty), load(hasty, stored("recent", {})), load(hasty, stored("old", {}))] == [0, 0, 1]
+@pytest.fixture
+def indexed(monkeypatch):
+    """Stores count as large from their first row, and a broadcast holds only a few keys."""
+    monkeypatch.setattr(joins, "LARGE_TABLE_BYTES", 0)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 200)
+
+
+@pytest.mark.parametrize("kind", [EventStore, DocumentStore])
+def test_the_key_index_catches_a_repeat_months_later_without_reading_the_store(
+    spark, tmp_path, indexed, monkeypatch, kind
+):
+    def insert(*labels, days=0):
+        events = frame(spark, "stored_events", [stored(label, {}, time=at(days=days)) for label in labels])
+        return table.insert(events.withColumn("origin", F.lit(LIVE)))
+
+    monkeypatch.setattr(key_index, "WRITES_PER_GENERATION", 2)
+    table = kind(spark, str(tmp_path))
+    assert [insert(0, 1, 2), insert(2, 3)] == [3, 1]
+    with monkeypatch.context() as blind:
+        blind.setattr(table, "read", None)
+        assert [insert(*range(6), days=200), insert(0, 5, days=400)] == [2, 0]
+    assert table.read().count() == 6 and table.index.superseded_folders()
+
+
+@pytest.mark.parametrize("failing", [key_index.KeyIndex, EventStore], ids=["index", "store"])
+def test_a_crash_between_index_and_store_loses_and_doubles_nothing(store, indexed, monkeypatch, failing):
+    def fail(*arguments):
+        raise OSError("made up for the test")
+
+    events = [stored(label, {}) for label in "abc"]
+    load(store, events[0])
+    load(store, events[1])
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(failing, "_write", fail)
+        load(store, events[2])
+    assert load(store, *events) == (failing is EventStore)
+    assert_holds(store, *events)
+
+
+def test_the_key_index_follows_an_update(spark, store, indexed):
+    old, new = stored("a", {}), stored("b", {})
+    assert [load(store, old), load(store, old)] == [1, 0]
+    upserts = frame(spark, "stored_events", [new]).withColumn("origin", F.lit(LIVE))
+    store.update(upserts, removed_ids=frame(spark, "stored_events", [old]))
+    assert load(store, old, new) == 1
+    assert_holds(store, old, new)
+
+
+def stranger_to(store):
+    """The same store as another application sees it: with no lock in common."""
+    other = EventStore(store.spark, store.path)
+    other.lease = Lease(store.spark, store.lease.folder)
+    return other
+
+
+def test_an_insert_waits_for_another_applications_update_however_long_it_takes(spark, store):
+    load(store, stored("a", {}, "old_Tick"))
+    with overridden(spark, {TERM_SETTING: "2"}), ThreadPoolExecutor() as pool:
+        with store.lease.held():
+            inserting = pool.submit(load, stranger_to(store), stored("a", {}, "new_Tick"), stored("b", {}))
+            assert not wait([inserting], timeout=3).done
+            maintenance.rename_prefix(store, "old", "new")
+        assert inserting.result() == 1
+    assert_holds(store, stored("a", {}, "new_Tick"), stored("b", {}))
+
+
+def test_a_stalled_writer_is_taken_over_and_cannot_finish_its_update(spark, store, monkeypatch):
+    monkeypatch.setattr(files, "touch", lambda *arguments: None)
+    with overridden(spark, {TERM_SETTING: "0.2"}), pytest.raises(LeaseLost), store.lease.held():
+        assert load(stranger_to(store), stored("a", {})) == 1
+        store.update(frame(spark, "stored_events", [stored("a", {"late": 1})]).withColumn("origin", F.lit(LIVE)))
+    assert load(store, stored("b", {})) == 1
+    assert_holds(store, stored("a", {}), stored("b", {}))
 
 
 def test_finished_tasks_of_a_killed_write_are_never_published(spark, store, tmp_path):
@@ -160,5 +233,5 @@ def test_an_export_can_be_repeated_and_quarantines_bad_data(spark, tmp_path):
     good, huge, bad = stored("a", '{"a":null,"b":[]}', time=at(microseconds=7)), '{"a":\n1e999}', stored("c", "[1]")
     events = frame(spark, "stored_events", [good, stored("b", huge), bad])
     assert [export_events(events, f"{tmp_path}/out", f"{tmp_path}/bad") for _ in range(2)] == [2, 0]
-    assert_same(import_events(spark, f"{tmp_path}/out").drop("time_text"), [good, stored("b", '{"a": 1e999}')])
+    assert_same(import_events(spark, f"{tmp_path}/out").drop("time_text"), [good, stored("b", '{"a":1e999}')])
     assert_same(spark.read.parquet(f"{tmp_path}/bad"), [(*bad, "not_an_object")])

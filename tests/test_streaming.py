@@ -89,6 +89,16 @@ def test_a_running_indexer_follows_the_feed_and_a_restart_reads_only_what_is_new
     assert batches == [(0, 1), (1, 2), (2, 3)] and store.read().count() == 6
 
 
+@pytest.mark.parametrize("per_insert", [None, 2])
+def test_the_first_delivery_wins_whatever_the_size_of_the_pieces(spark, tmp_path, arrive, schedule, per_insert):
+    for numbers in ([5, 4], [3, 1], [2]):
+        arrive("log_notifications", *(notification(n, n % 2, [tick(n)] * (1 + n // 4)) for n in numbers))
+    store = EventStore(spark, f"{tmp_path}/store").create()
+    indexer = LiveIndexer(tick_catalog(), store, notifications_per_insert=per_insert)
+    indexer.follow(spark, f"{tmp_path}/feed", schedule).awaitTermination()
+    assert sorted(json.loads(data)["value"] for (data,) in rows(store.read().select("event_data"))) == [1, 2, 4, 5]
+
+
 def test_a_transfer_is_applied_once_across_resends_and_a_crash(spark, tmp_path, arrive, schedule):
     def message(offset, label, sender, receiver, amount):
         data = {"from": sender, "to": receiver, "amount": str(amount)}
