@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from slotmill.session import scratch_folder
@@ -86,11 +88,50 @@ def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     move(spark, draft, path)
 
 
+def modified(spark: SparkSession, path: str) -> int | None:
+    """When a file was last written, by the storage's own clock; None if it is not there."""
+    system, location = _locate(spark, path)
+    try:
+        return system.getFileStatus(location).getModificationTime()
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "FileNotFoundException":
+            raise
+        return None
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Write an empty :func:`flag` anew, which moves its time on."""
+    system, location = _locate(spark, path)
+    system.create(location, True).close()
+
+
+@contextmanager
+def flag(spark: SparkSession, path: str) -> Iterator[None]:
+    """Create an empty file, or raise ``FileExistsError``, and remove it again if the block ends without an error.
+
+    Of several processes that try at once, one succeeds.
+    """
+    system, location = _locate(spark, path)
+    if system.getUri().getScheme() == "file":
+        # On mounted disks Hadoop looks first and creates afterwards, which two processes can both get through.
+        system.mkdirs(location.getParent())
+        os.close(os.open(system.makeQualified(location).toUri().getPath(), os.O_CREAT | os.O_EXCL, 0o666))
+    else:
+        try:
+            system.create(location, False).close()
+        except Py4JJavaError as error:
+            if "Already" not in error.java_exception.getClass().getSimpleName():
+                raise
+            raise FileExistsError(path) from error
+    yield
+    system.delete(location, False)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """Make a new folder inside the shared one for the length of a block, then remove that folder again.
 
-    This is the only place where the library deletes anything.
+    This and :func:`flag` are the only places where the library deletes anything.
     """
     folder = scratch_folder(spark, purpose)
     system, location = _locate(spark, folder)
