@@ -25,10 +25,15 @@ def decode(matches: DataFrame, catalog: Catalog, refuse_negatives: bool = False)
     return with_struct_fields(matches, decode_bodies(catalog.layouts, refuse_negatives))
 
 
+def doubtful_body() -> Column:
+    """A match's body, or null if it has its layout's fixed width and so is sound without a look at it."""
+    return F.expr("if(length(body) = fixed_bytes, NULL, body)")
+
+
 def with_faults(matches: DataFrame, catalog: Catalog) -> DataFrame:
-    """Add ``fault_reason`` alone, for jobs that count. A body of its layout's fixed width is sound without a look."""
-    doubtful = F.expr("if(length(body) = fixed_bytes, NULL, body)")
-    return with_struct_fields(matches, decode_bodies(catalog.layouts, body=doubtful)).drop("decoded", "fault_message")
+    """Add ``fault_reason`` alone, for jobs that only count. Most bodies then never leave the JVM."""
+    judged = with_struct_fields(matches, decode_bodies(catalog.layouts, body=doubtful_body()))
+    return judged.drop("decoded", "fault_message")
 
 
 def with_event_data(

@@ -16,8 +16,8 @@ from slotmill.catalog.layout import Integer, Layout
 from slotmill.catalog.registry import Catalog, Definition
 from slotmill.decoding.bodies import decode_bodies
 from slotmill.decoding.columns import columnar
-from slotmill.decoding.events import match
-from slotmill.decoding.typed import expand_decoded
+from slotmill.decoding.events import doubtful_body, match
+from slotmill.decoding.typed import decode_columns, expand_decoded
 from slotmill.functions.sql_text import identifier
 from slotmill.operators.evaluation import estimated_bytes, run_together, small_frame, with_struct_fields
 from slotmill.sinks.writing import well_sized
@@ -27,7 +27,7 @@ _SMALL_TABLE_BYTES = 4 << 20
 _SHARED_COLUMNS = 18
 _PLACE = ("signature", "log_index", "slot")
 _TABLE = ("program_id", "definition_name")
-_DECODED_ROWS = "signature string, log_index int, slot bigint, decoded string"
+_STAGED_ROWS = "signature string, log_index int, slot bigint, decoded string, body binary"
 _FALLBACK_ROWS = (
     "signature string, log_index int, slot bigint, program_id string, definition_name string, body binary,"
     " fault_reason string"
@@ -69,20 +69,21 @@ class TypedTables:
     def write(cls, payloads: DataFrame, catalog: Catalog, folder: str) -> TypedTables:
         """Write a table for every definition that has rows into a new folder, and set fallbacks aside.
 
-        The payloads are decoded in one pass and sorted into a folder per definition, so that each table's job reads
-        only its own rows. Those jobs run side by side.
+        The payloads are checked in one pass and sorted into a folder per definition, so that each table's job reads
+        only its own rows. Those jobs run side by side. Bodies of a fixed width are checked by their length and stay
+        bytes until built-in expressions read them; the others are checked by decoding them to JSON.
         """
         spark = payloads.sparkSession
         if files.has_data(spark, folder):
             raise FileExistsError(f"Typed tables need an empty folder: {folder}")
         layouts = {d.layout_key: columnar(d.layout, _PLACE + _TABLE) for d in catalog.definitions}
-        decoded = with_struct_fields(match(payloads, catalog), decode_bodies(layouts)).selectExpr(
+        decoded = with_struct_fields(match(payloads, catalog), decode_bodies(layouts, body=doubtful_body())).selectExpr(
             *_PLACE,
             *_TABLE,
             "decoded",
             "if(decoded IS NULL, body, NULL) AS body",
             "fault_reason",
-            f"if(decoded IS NULL, '{_FALLBACKS}', concat(program_id, '-', discriminator)) AS part",
+            f"if(fault_reason IS NOT NULL, '{_FALLBACKS}', concat(program_id, '-', discriminator)) AS part",
         )
         with files.temporary_folder(spark, "typed-tables") as staging:
             well_sized(decoded, ["part"]).write.partitionBy("part").parquet(staging, mode="append")
@@ -135,11 +136,14 @@ class TypedTables:
 
 def _write_table(spark: SparkSession, source: str, definition: Definition, layout: Layout, folder: str) -> TypedTable:
     path = f"{folder}/tables/program_id={_escaped(definition.program_id)}/definition_name={_escaped(definition.name)}"
-    decoded = spark.read.schema(_DECODED_ROWS).parquet(source)
-    typed = expand_decoded(decoded, layout.root)
+    staged = spark.read.schema(_STAGED_ROWS).parquet(source)
+    if definition.fixed_bytes is None:
+        typed = expand_decoded(staged.drop("body"), layout.root)
+    else:
+        typed = decode_columns(staged.drop("decoded"), layout)
     typed.write.parquet(path)
     columns = tuple(typed.schema[len(_PLACE) :])
-    return TypedTable(definition, path, columns, estimated_bytes(decoded) <= _SMALL_TABLE_BYTES)
+    return TypedTable(definition, path, columns, estimated_bytes(staged) <= _SMALL_TABLE_BYTES)
 
 
 def _compatible_groups(tables: Iterable[TypedTable]) -> list[list[TypedTable]]:
