@@ -26,6 +26,7 @@ class Backend(ABC):
 
     writers = 16
     stores_nul_characters = True
+    parses_json = True
 
     def __init__(self, url: str):
         self.url = url
@@ -72,6 +73,7 @@ class Sqlite(_SqlBackend):
     """``sqlite:<file>``. Writers take turns, and the file must be on a disk that executors share."""
 
     writers = 4
+    parses_json = False
     column_types = ("BLOB", "INTEGER", "TEXT", "TEXT", "TEXT", "TEXT", "TEXT")
     placeholders = "?, ?, ?, ?, ?, ?, ?"
 
