@@ -28,6 +28,7 @@ def beside(spark: SparkSession, job: Callable[..., object], *arguments: str) ->
     error in the block stops the job. ``job`` must be a function at the top of a module.
     """
     settings = {key: value for key, value in spark.sparkContext.getConf().getAll() if not key.startswith(_OWN)}
+    settings["spark.sql.shuffle.partitions"] = spark.conf.get("spark.sql.shuffle.partitions")
     settings["spark.checkpoint.dir"] = shared_folder(spark)
     environment = {name: value for name, value in os.environ.items() if not name.startswith("PYSPARK_GATEWAY")}
     search_path = [str(Path(__file__).resolve().parents[1]), *filter(None, [environment.get("PYTHONPATH")])]

@@ -33,7 +33,7 @@ def time_respecting_reach(edges: DataFrame, origin: str, patience: int = 20) ->
         "source", "target", "time AS departs", "time AS arrives", "1L AS length"
     )
     with temporary_folder(spark, "trails") as steps, cached(legs):
-        edge_count = legs.count()
+        looping = fixed_partitioning(legs, legs.count()).sparkSession
         first = legs.where(from_origin).selectExpr(
             "target AS node", "length AS hops", "arrives AS time", "true AS is_new"
         )
@@ -47,7 +47,7 @@ def time_respecting_reach(edges: DataFrame, origin: str, patience: int = 20) ->
                 legs = _skip_chains(legs, steps)
                 followed = skew_join(legs, starts, ["source"], "left")
             elif new["bytes"] <= BROADCAST_BYTES:
-                followed = fixed_partitioning(legs, edge_count).join(F.broadcast(starts.where("is_new")), "source")
+                followed = in_session(looping, legs).join(F.broadcast(starts.where("is_new")), "source")
             else:
                 followed = skew_join(legs, starts.where("is_new"), ["source"])
             offers = followed.where(f"departs >= time OR {from_origin}").selectExpr(

@@ -24,6 +24,8 @@ _DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Each stream runs in a copy of the session, which would otherwise compile its code and start Python afresh.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 _OVERRIDING = threading.RLock()
 
