@@ -2,11 +2,13 @@
 
 import json
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from slotmill.cli import main
 from tests.comparing import assert_same
-from tests.samples import ALPHA, NOON, fields, idl, signature, tick
+from tests.samples import ALPHA, NOON, fields, idl, signature, stored, tick
 
 
 def write_lines(path, *records) -> str:
@@ -14,10 +16,11 @@ def write_lines(path, *records) -> str:
     return str(path)
 
 
-def test_a_store_from_start_to_finish(spark, tmp_path, capsys):
-    def run(command, *positional, **options):
-        main([command, *positional, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
+def run(command, *positional, **options):
+    main([command, *positional, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
+
 
+def test_a_store_from_start_to_finish(spark, tmp_path, capsys):
     # The node's answers and notifications are made up for the test.
     (tmp_path / "idls").mkdir()
     (tmp_path / "idls" / "alpha.json").write_text(idl(ALPHA, Tick=fields(value="i32")))
@@ -54,6 +57,31 @@ def test_a_store_from_start_to_finish(spark, tmp_path, capsys):
     assert (tmp_path / "topics" / "topic=alpha_Tick").is_dir()
 
 
+def test_an_adopted_store_is_upgraded_and_published(spark, tmp_path, capsys):
+    # The old store, the transaction and the frame are made up for the test.
+    for folder, kind in (("idls", "u32"), ("new-idls", "i32")):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "alpha.json").write_text(idl(ALPHA, Tick=fields(value=kind)))
+    event_id, slot, signed, _, name, data, time = stored("a", {"value": 2**32 - 1})
+    old = {"id": event_id, "slot": slot, "signature": signed, "event_name": name, "data": data, "timestamp": time}
+    pq.write_table(pa.Table.from_pylist([old]), tmp_path / "old.parquet")
+    landed = {"slot": slot, "tx_encoding": "json", "signatures": [signed], "meta": {"log_messages": [tick(-1)]}}
+    documents = write_lines(tmp_path / "documents.json", landed)
+    listings = write_lines(tmp_path / "listings.json", {"program_id": ALPHA, "signature": signed, "slot": slot})
+    store, bad = tmp_path / "store", tmp_path / "bad"
+
+    run("adopt", store=store, idl_folder=tmp_path / "idls", listings=listings, source=tmp_path / "old.parquet")
+    run("upgrade-impact", idl_folder=tmp_path / "idls", candidates=tmp_path / "new-idls", documents=documents)
+    run("reindex", store=store, idl_folder=tmp_path / "new-idls", listings=listings, documents=documents)
+    run("publish-unsent", store=store, queue=tmp_path / "queue", quarantine=bad / "events")
+    printed = capsys.readouterr().out
+    assert all(text in printed for text in ("Adopted 1 events", '{"value":-1}', "updated", "Published 1 events"))
+
+    frames = write_lines(tmp_path / "frames.json", {"frame_id": 1, "frame_text": "{"})
+    run("ingest-frames", source=frames, notifications=tmp_path / "feed", quarantine=bad / "frames", progress=bad / "at")
+    assert_same(spark.read.parquet(f"{bad}/frames").select("status"), [("malformed",)])
+
+
 def test_plans_run_by_name(spark, data_root, capsys):
     main(["plan", "count_by_program_event", f"--folder={data_root / 'sf0.001'}"])
     assert "amber_Transfer" in capsys.readouterr().out
