@@ -6,6 +6,8 @@ the columns that they were given, whatever those are called. An empty table pass
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from slotmill.files import temporary_folder
@@ -15,6 +17,7 @@ from slotmill.llm.mixing import plan_mixture
 from slotmill.llm.simhash import drop_near_duplicates
 from slotmill.llm.tokenizer_files import TokenizerFile
 from slotmill.operators.evaluation import materialize
+from slotmill.session import build_session
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +58,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = materialize(stage(spark, docs, sf_dir), steps)
         return materialize(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("folder", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the encoded corpus")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.folder).write.parquet(arguments.output)
