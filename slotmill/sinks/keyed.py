@@ -58,12 +58,6 @@ class KeyedTable:
             rows = self._latest(rows.withColumn("batch_id", F.lit(batch_id)).unionByName(earlier))
         appending(rows.withColumn("batch_id", F.expr(f"{batch_id}L")), ()).parquet(f"{self.path}/{epoch}")
 
-    def accumulate(self, changes: DataFrame, batch_id: int, **combine: str) -> None:
-        """Fold a batch's partial results into the table. ``combine`` names an SQL aggregate for each column."""
-        totals = [F.expr(f"{aggregate}({name}) AS {name}") for name, aggregate in {**combine, "changed": "max"}.items()]
-        with self.with_earlier_rows(changes, batch_id, self.keys) as rows:
-            self.upsert(rows.groupBy(*self.keys).agg(*totals).where("changed").drop("changed"), batch_id)
-
     def _changes(self) -> DataFrame:
         epochs = sorted(map(int, files.subfolders(self.spark, self.path)))[-2:]
         reader = self.spark.read.schema(f"{self.schema}, batch_id bigint")

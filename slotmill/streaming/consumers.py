@@ -12,8 +12,8 @@ from slotmill.analytics.tokens import TRANSFER_DATA, TRANSFER_SUFFIX, transfer_c
 from slotmill.functions.json_values import as_string, with_json
 from slotmill.operators.evaluation import cached
 from slotmill.operators.ranking import first_per_key
-from slotmill.sinks.keyed import KeyedTable
 from slotmill.sinks.table import Table
+from slotmill.sinks.totals import RunningTotals
 from slotmill.sources.topics import parse_records
 from slotmill.streaming.runner import BatchSink, Schedule, start, start_distinct
 
@@ -66,12 +66,12 @@ def start_transfers(messages: DataFrame, sink: BatchSink, schedule: Schedule) ->
     return start_distinct(transfers.dropna(), sink, schedule)
 
 
-class WalletBalances(KeyedTable):
+class WalletBalances(RunningTotals):
     """Each wallet's balance per token. :meth:`apply` is a sink for :func:`start_transfers`."""
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "program_id string, wallet string, balance decimal(38,0), transfers bigint"
-        super().__init__(spark, path, schema, ["program_id", "wallet"])
+        super().__init__(spark, path, schema, ["program_id", "wallet"], {"balance": "sum", "transfers": "sum"})
 
     def apply(self, transfers: DataFrame, batch_id: int) -> None:
         legs = transfers.selectExpr(
@@ -79,4 +79,4 @@ class WalletBalances(KeyedTable):
             "stack(2, sender, -amount, 1, receiver, amount, int(sender != receiver)) AS (wallet, change, counted)",
         )
         changes = legs.groupBy(*self.keys).agg(F.expr("sum(change) AS balance"), F.expr("sum(counted) AS transfers"))
-        self.accumulate(changes, batch_id, balance="sum", transfers="sum")
+        self.accumulate(changes, batch_id)

@@ -15,6 +15,7 @@ from slotmill.analytics.health import CALL_COUNTERS, HEALTHY, IS_THROTTLED, Heal
 from slotmill.functions.fallbacks import with_fallback_parts
 from slotmill.functions.times import period_start
 from slotmill.sinks.keyed import KeyedTable
+from slotmill.sinks.totals import RunningTotals
 from slotmill.streaming.runner import Schedule, start, start_distinct
 
 
@@ -102,7 +103,7 @@ class HealthAlerts(KeyedTable):
             self.upsert(rated.where("changed").drop("changed"), batch_id)
 
 
-class ThrottlingBursts(KeyedTable):
+class ThrottlingBursts(RunningTotals):
     """Periods in which the node throttles a run: refused calls that follow each other by less than ``gap``.
 
     Calls are summed per period of ``gap``. Those of one period always belong together, so bursts are put
@@ -111,7 +112,8 @@ class ThrottlingBursts(KeyedTable):
 
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = timedelta(minutes=30)):
         schema = "run_id bigint, period timestamp, first_hit timestamp, last_hit timestamp, hits bigint"
-        super().__init__(spark, path, schema, ["run_id", "period"])
+        combine = {"first_hit": "min", "last_hit": "max", "hits": "sum"}
+        super().__init__(spark, path, schema, ["run_id", "period"], combine)
         self.gap = gap
 
     def start(self, operations: DataFrame, schedule: Schedule) -> StreamingQuery:
@@ -137,4 +139,4 @@ class ThrottlingBursts(KeyedTable):
         periods = hits.groupBy("run_id", period_start("op_time", self.gap).alias("period")).agg(
             F.expr("min(op_time) AS first_hit"), F.expr("max(op_time) AS last_hit"), F.expr("count(*) AS hits")
         )
-        self.accumulate(periods, batch_id, first_hit="min", last_hit="max", hits="sum")
+        self.accumulate(periods, batch_id)

@@ -3,9 +3,11 @@
 import itertools
 import json
 from datetime import timedelta
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from slotmill.operators import joins
 from slotmill.operators.evaluation import small_frame
@@ -13,6 +15,7 @@ from slotmill.session import overridden
 from slotmill.sinks.keyed import KeyedTable
 from slotmill.sinks.store import EventStore
 from slotmill.sinks.topics import TopicFolder
+from slotmill.sinks.totals import RunningTotals
 from slotmill.sources.schemas import BY_TABLE
 from slotmill.sources.tables import stream_table
 from slotmill.sources.topics import from_kafka_rows, parse_records
@@ -157,7 +160,21 @@ def test_a_keyed_table_keeps_old_keys_through_epochs_and_replays(spark, tmp_path
     schema = "key string, total bigint"
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], batches_per_epoch=2)
     for batch_id in (0, 0, 1, 2, 2, 3, 4, 4):
-        table.accumulate(small_frame(spark, [("always", 1), (str(batch_id), 7)], schema), batch_id, total="sum")
+        changes = small_frame(spark, [("always", 1), (str(batch_id), 7)], schema)
+        with table.with_earlier_rows(changes, batch_id, ["key"]) as known:
+            sums = known.groupBy("key").agg(F.sum("total").alias("total"), F.max("changed").alias("changed"))
+            table.upsert(sums.where("changed").drop("changed"), batch_id)
+    assert_same(table.read(), [("always", 5), *((str(batch_id), 7) for batch_id in range(5))])
+    assert not any(f"{tmp_path}/0/" in path for path in table.read().inputFiles())
+
+
+def test_running_totals_survive_replays_and_are_read_only_to_start_an_epoch(spark, tmp_path, monkeypatch):
+    schema = "key string, total bigint"
+    table = RunningTotals(spark, str(tmp_path), schema, ["key"], {"total": "sum"}, batches_per_epoch=3)
+    monkeypatch.setattr(table, "_changes", reads := Mock(wraps=table._changes))
+    for batch_id in (0, 0, 1, 2, 3, 3, 4, 4):
+        table.accumulate(small_frame(spark, [("always", 1), (str(batch_id), 7)], schema), batch_id)
+    assert reads.call_count == 2
     assert_same(table.read(), [("always", 5), *((str(batch_id), 7) for batch_id in range(5))])
     assert not any(f"{tmp_path}/0/" in path for path in table.read().inputFiles())
 
