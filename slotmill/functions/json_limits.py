@@ -7,7 +7,7 @@ one is rewritten first. The rewritten text is valid exactly if the original is.
 
 from __future__ import annotations
 
-LAYER_DEPTH = 500
+LAYER_DEPTH = 990
 _DIGITS, _KEY_LENGTH, _STRING_LENGTH = 300, 20_000, 10_000_000
 
 _ANY_STRING = r'"(?:[^"\\]++|\\.)*+"?'
