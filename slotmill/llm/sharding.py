@@ -87,12 +87,22 @@ def write_shards(rows: DataFrame, folder: str, key: str, size: Column, max_bytes
     """
     directory = build_directory(rows, key, size, max_bytes)
     assigned = assign_shards(rows, key, directory)
-    gathered = assigned.repartition("shard").sortWithinPartitions("shard", named(key))
+    gathered = _dealt_evenly(assigned, directory).sortWithinPartitions("shard", named(key))
     gathered.write.parquet(f"{folder}/shards", partitionBy="shard", compression="zstd")
     directory.write.parquet(f"{folder}/directory")
     return rows.sparkSession.read.schema(assigned.schema).parquet(f"{folder}/shards")
 
 
+def _dealt_evenly(assigned: DataFrame, directory: DataFrame) -> DataFrame:
+    """Deal whole shards to tasks in turn, by their own bits. Hashing their names would heap several on some tasks."""
+    shards = directory.selectExpr("coalesce(sum(coalesce(ceil(n_rows / page_rows), 1)), 1)").first()[0]
+    bits = max(1, (shards - 1).bit_length())
+    place = f"bigint(conv(rpad(substring(split_part(shard, '-', 1), 2), {bits}, '0'), 2, 10))"
+    page = "coalesce(try_cast(split_part(shard, '-', 2) AS bigint), 0)"
+    tasks = min(1 << bits, int(assigned.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return assigned.repartitionById(tasks, F.expr(f"int(({place} + {page}) % {tasks})"))
+
+
 def _hash(key: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(named(key)), 64 - HASH_BITS)
 
