@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+import operator
 import os
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import cached_property, partial
+from itertools import batched, compress
 from pathlib import Path
 
 import numpy as np
@@ -19,11 +21,13 @@ ship_with_tasks(__name__)
 
 ID_LISTS = pa.list_(pa.int32())
 PACKED = "<u4"
-CACHED_WORDS = 1_800_000
+CACHED_WORDS = 2_000_000
 CACHED_BYTES = 64 << 20
-# Known words are hashed again for each slice of texts, so slices should not be much smaller than this.
+# Each distinct word of a slice of texts is looked up once, so slices should not be much smaller than this.
 SLICE_BYTES = 4 << 20
+_SLOTS = 1 << 23
 _TEXTS_PER_CALL = 1024
+_MARKS = '.,;:!?)"#$%&*'
 
 # Steps of a tokenizer that never look across white space. The splitters also drop it.
 _WORD_NORMALIZERS = (
@@ -77,37 +81,61 @@ class TokenizerFile:
 
     def text_encoder(self, encode: Callable[[list[str]], pa.ListArray] | None = None) -> TextEncoder:
         """An encoder of whole texts, which leaves new words to ``encode``, or else to the ``tokenizers`` library."""
-        return TextEncoder(encode or partial(_with_library, self.library), self.encodes_words_alone)
+        return TextEncoder(encode or self._library_encoder(), self.encodes_words_alone)
+
+    def _library_encoder(self) -> Callable[[list[str]], pa.ListArray]:
+        suffix = self.settings["model"].get("end_of_word_suffix")
+        splits_marks = self.encodes_words_alone and [step["type"] for step in self.splitters] == ["Split", "ByteLevel"]
+        if suffix and splits_marks and all(added["content"][0] in "<[" for added in self.settings["added_tokens"]):
+            tokens = map(self.library.id_to_token, range(max(self.library.get_vocab().values()) + 1))
+            ends_word = np.array([(token or "").endswith(suffix) for token in tokens])
+            return partial(_with_word_ends, self.library, ends_word)
+        return partial(_with_library, self.library)
 
 
 class TextEncoder:
     """Turns UTF-8 texts into lists of ids, remembering words where that cannot change the result.
 
-    The words and their ids are kept in two Arrow arrays of bounded size, so a known word costs no Python call.
+    Words and their ids are kept in two Arrow arrays of bounded size, a fraction of what a dictionary would take. A
+    word's hash leads to the place of the latest word with that hash, and comparing the two makes the lookup exact.
     """
 
     def __init__(self, encode: Callable[[list[str]], pa.ListArray], by_word: bool):
         self.encode = encode
         self.by_word = by_word
-        self.words, self.ids = pa.array([], pa.string()), pa.array([], ID_LISTS)
+        self.words, self.ids = pa.array([b""]), pa.array([[]], ID_LISTS)
 
     def __call__(self, texts: pa.BinaryArray) -> pa.ListArray:
         if not self.by_word:
             return self._encode_anew(texts)
         split = pc.ascii_split_whitespace(texts.view(pa.string()))
-        numbered = pa.concat_arrays([self.words, split.flatten()]).dictionary_encode()
-        ids = pa.concat_arrays([self.ids, self._encode_anew(numbered.dictionary[len(self.words) :])])
-        by_word = ids.take(numbered.indices[len(self.words) :])
-        # The words seen first are mostly the common ones, so those stay when room is made.
-        fullness = max(len(ids) / CACHED_WORDS, (numbered.dictionary.nbytes + ids.nbytes) / CACHED_BYTES)
-        staying = len(ids) if fullness <= 1 else int(len(ids) / fullness * 0.75)
-        self.words, self.ids = numbered.dictionary[:staying], ids[:staying]
+        numbered = split.flatten().view(pa.binary()).dictionary_encode()
+        by_word = self._look_up(numbered.dictionary).take(numbered.indices)
         return pa.ListArray.from_arrays(by_word.offsets.take(split.offsets), by_word.values)
 
-    def _encode_anew(self, texts: pa.Array) -> pa.ListArray:
-        raw = texts.view(pa.binary())
-        groups = (raw[start : start + _TEXTS_PER_CALL].to_pylist() for start in range(0, len(raw), _TEXTS_PER_CALL))
-        encoded = [self.encode([text.decode(errors="replace") for text in group]) for group in groups]
+    @cached_property
+    def _places(self) -> np.ndarray:
+        return np.zeros(_SLOTS, np.int32)
+
+    def _look_up(self, words: pa.BinaryArray) -> pa.ListArray:
+        slots = np.fromiter(map(hash, words.to_numpy(zero_copy_only=False)), np.int64, len(words)) % _SLOTS
+        places = self._places[slots]
+        missing = np.flatnonzero(pc.not_equal(self.words.take(places), words))
+        places[missing] = self._places[slots[missing]] = len(self.words) + np.arange(len(missing))
+        self.words = pa.concat_arrays([self.words, words.take(missing)])
+        self.ids = pa.concat_arrays([self.ids, self._encode_anew(words.take(missing))])
+        found = self.ids.take(places)
+        fullness = max(len(self.words) / CACHED_WORDS, (self.words.nbytes + self.ids.nbytes) / CACHED_BYTES)
+        if fullness > 1:
+            # The words seen first are mostly the common ones, so those stay when room is made.
+            staying = 1 + int(len(self.words) / fullness * 0.75)
+            self.words, self.ids = self.words[:staying], self.ids[:staying]
+            self._places[self._places >= staying] = 0
+        return found
+
+    def _encode_anew(self, texts: pa.BinaryArray) -> pa.ListArray:
+        decoded = (text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False))
+        encoded = [self.encode(list(group)) for group in batched(decoded, _TEXTS_PER_CALL)]
         return pa.concat_arrays([pa.array([], ID_LISTS), *encoded])
 
 
@@ -130,5 +158,24 @@ def _with_library(library: Tokenizer, texts: list[str]) -> pa.ListArray:
     return id_lists(np.bincount(np.array(encoding.word_ids, int), minlength=len(texts)), encoding.ids)
 
 
+def _with_word_ends(library: Tokenizer, ends_word: np.ndarray, words: list[str]) -> pa.ListArray:
+    """Encode plain words as one text, which is twice as fast, and cut it by counting the tokens that end a word.
+
+    A plain word is letters, which give at least one such token, and perhaps marks, which give another. If the count
+    of all of them is just that, so is each word's.
+    """
+    stems = [word.rstrip(_MARKS) for word in words]
+    is_plain = np.array([*map(str.isalpha, stems)])
+    expected = (1 + np.array([*map(operator.ne, stems, words)]))[is_plain]
+    (encoding,) = library.encode_batch_fast([" ".join(compress(words, is_plain))], add_special_tokens=False)
+    ids = np.array(encoding.ids, np.int32)
+    ends = np.flatnonzero(ends_word[ids])
+    if len(ends) != expected.sum():
+        return _with_library(library, words)
+    plain = id_lists(np.diff(ends[expected.cumsum() - 1], prepend=-1), ids)
+    both = pa.concat_arrays([plain, _with_library(library, [*compress(words, ~is_plain)])])
+    return both.take(np.argsort(np.argsort(~is_plain, kind="stable")))
+
+
 def _steps(stage: dict | None, key: str) -> list[dict]:
     return stage.get(key, [stage]) if stage else []
