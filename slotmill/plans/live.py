@@ -97,7 +97,7 @@ def concurrent_store_writers(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     catalog, store = data.catalog(), loaded_store(data)
     with beside(spark, _backfill_and_repair, folder, store.path):
-        _index_feed(data, LiveIndexer(catalog.valid(), store), deliveries=6)
+        _index_feed(data, LiveIndexer(catalog.valid(), store), deliveries=3)
 
     heard = live_matches(data.read("log_notifications"), catalog.valid()).select("event_id", "origin")
     offers = heard.union(backfill_of(data, catalog).matches().select("event_id", "origin")).groupBy("event_id")
