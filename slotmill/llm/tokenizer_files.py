@@ -131,6 +131,8 @@ class TextEncoder:
             staying = 1 + int(len(self.words) / fullness * 0.75)
             self.words, self.ids = self.words[:staying], self.ids[:staying]
             self._places[self._places >= staying] = 0
+        # The arrays grow a little each time, so the allocator would hoard their old places without reusing them.
+        pa.default_memory_pool().release_unused()
         return found
 
     def _encode_anew(self, texts: pa.BinaryArray) -> pa.ListArray:
