@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from slotmill.files import temporary_folder
 from slotmill.functions.shipping import ship_with_tasks
 from slotmill.llm.batches import map_texts
-from slotmill.llm.columns import fresh_name, named, text_of
+from slotmill.llm.columns import named, text_of
 from slotmill.operators.components import connected_components
 from slotmill.operators.evaluation import materialize
 from slotmill.operators.joins import skew_join
@@ -94,12 +94,11 @@ def drop_near_duplicates(
     The smallest key stays, and null keys come last. A hash of the text settles ties; of rows that are equal in key
     and text, any one stays.
     """
-    identity = fresh_name(documents, "identity")
-    firsts = _members(documents, method, key, text).groupBy("component").agg(F.min("identity").alias(identity))
-    distinct = first_per_key(
-        documents.select(_identity(key, text).alias(identity), F.struct("*").alias("row")), [identity], [F.lit(0)]
-    )
-    return distinct.join(firsts, identity).select("row.*")
+    firsts = _members(documents, method, key, text).groupBy("component").agg(F.min("identity").alias("identity"))
+    # With exactly the saved type, nullability included, the join reuses the shuffle that removes repeated rows.
+    identity = _identity(key, text).cast(firsts.schema["identity"].dataType)
+    packed = documents.select(identity.alias("identity"), F.struct("*").alias("row"))
+    return first_per_key(packed, ["identity"], [F.lit(0)]).join(firsts, "identity").select("row.*")
 
 
 def near_pairs(fingerprints: DataFrame, method: SimHash = SimHash(), folder: str | None = None) -> DataFrame:

@@ -10,7 +10,8 @@ import xxhash
 from slotmill.llm import plans
 from slotmill.llm.simhash import SimHash, drop_near_duplicates, near_duplicate_groups, near_pairs
 from slotmill.operators.evaluation import small_frame
-from tests.comparing import assert_same, rows
+from slotmill.session import with_settings
+from tests.comparing import assert_same, final_plan, rows
 from tests.llm.corpus import DOCUMENTS, documents, prose, with_clashes, write_table
 
 
@@ -68,6 +69,8 @@ def test_exactly_one_row_of_each_group_stays(spark):
     table = with_clashes(small_frame(spark, going + staying, DOCUMENTS))
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns
+    plan = final_plan(with_settings(kept, {"spark.sql.autoBroadcastJoinThreshold": "-1"}))
+    assert plan.count("Exchange hashpartitioning") == 3, "one for the rows, and two for the narrow table"
     assert_same(kept.select("doc_id", "text", "lang", "source"), staying)
 
 
