@@ -154,8 +154,10 @@ def _cell(width: int) -> Column:
 def _near_cells(cells: DataFrame, method: SimHash) -> DataFrame:
     """``(cell, other)``: the occupied cells within the Manhattan distance, and each shared cell with itself."""
     half = method.max_distance // 2
-    outward = _spots_around(cells, method.max_distance - half, method.segment_bits)
-    inward = _spots_around(cells, half, method.segment_bits).toDF("other", "spot")
+    # A cell is a few bytes that become dozens of rows, so the table's size must not decide the number of tasks.
+    spread = cells.repartition(int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")), "cell")
+    outward = _spots_around(spread, method.max_distance - half, method.segment_bits)
+    inward = _spots_around(spread, half, method.segment_bits).toDF("other", "spot")
     apart = outward.join(inward, "spot").where("cell < other").select("cell", "other").distinct()
     return apart.union(cells.where("residents > 1").selectExpr("cell", "cell AS other"))
 
