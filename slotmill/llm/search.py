@@ -1,37 +1,47 @@
 """Exact top-k search by inner product, with columnar branch and bound.
 
-Queries and candidates are cut into blocks of bounded size, and each two blocks meet in one task, so both sides may
-be of any size. There the vectors are laid out vertically, one row per dimension, and scores are accumulated a few
-dimensions at a time. What the remaining dimensions can add is at most the product of the two remaining norms. A
-pair that cannot reach its query's k-th best score even so is dropped, and the survivors are compacted (after de
-Vries et al., "Efficient k-NN Search on Vertically Decomposed Data", 2002).
+Queries are cut into blocks of bounded size. One block at a time is broadcast, and each task sweeps its own candidates
+against it, so both sides may be of any size and no vector is copied per block. In a task the vectors are laid out
+vertically, one row per dimension, and scores are accumulated a few dimensions at a time. What the remaining dimensions
+can add is at most the product of the two remaining norms. A pair that cannot reach its query's k-th best score even so
+is dropped, and the survivors are compacted (after de Vries et al., "Efficient k-NN Search on Vertically Decomposed
+Data", 2002).
 """
 
 from __future__ import annotations
 
 import math
 import operator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotmill.files import temporary_folder
 from slotmill.functions.shipping import ship_with_tasks
+from slotmill.llm.batches import share
 from slotmill.llm.columns import named
 from slotmill.operators.evaluation import materialize, measured
+from slotmill.operators.ordered import number_rows
 from slotmill.operators.ranking import first_per_key, top_per_group
+from slotmill.session import scratch_folder
 
 ship_with_tasks(__name__)
 
-BLOCK_COMPONENTS = 1 << 22
+# A block has at most this many queries, and this many components or results.
+BLOCK_QUERIES, BLOCK_COMPONENTS = 1 << 16, 1 << 22
 DIMENSIONS_PER_STEP = 16
 # The most queries and candidates whose partial scores are held at once.
 QUERIES_AT_ONCE, CANDIDATES_AT_ONCE = 256, 1024
 # Listing pairs costs more per pair than a matrix product, so survivors are compacted once they are this rare.
 COMPACTING_SHARE = 0.05
 _LONG = np.iinfo(np.int64)
+_RESULT = "query_id bigint, rank int, candidate_id bigint, score bigint"
 
 
 def top_k(
@@ -55,32 +65,37 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be positive.")
-    extent = {"rows": "count(*)", "width": "coalesce(max(size(vector)), 0)"}
-    asked, asked_extent = measured(materialize, _usable(queries, key, vector, scale), **extent)
-    offered, offered_extent = measured(materialize, _usable(candidates, key, vector, scale), **extent)
-
-    block_rows = max(1, block_components // max(1, asked_extent["width"], offered_extent["width"]))
-    query_blocks = max(1, math.ceil(asked_extent["rows"] / block_rows))
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    candidate_blocks = max(math.ceil(cores / query_blocks), math.ceil(offered_extent["rows"] / block_rows))
-
-    def tiled(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
-        copies = rows.selectExpr(
-            "*", f"int(pmod(xxhash64(id), {own_blocks})) AS {own}", f"explode(sequence(0, {other_blocks - 1})) {other}"
-        )
-        # Tiles are small for the work in them, so they are dealt out by count and not left to be merged by size.
-        return copies.repartition(4 * own_blocks * other_blocks, "down", "across").groupBy("down", "across")
-
-    def search(some_queries: pa.Table, some_candidates: pa.Table) -> pa.Table:
-        return search_tile(some_queries, some_candidates, k, scale, skip_own)
-
-    found = (
-        tiled(asked, "down", query_blocks, "across", candidate_blocks)
-        .cogroup(tiled(offered, "across", candidate_blocks, "down", query_blocks))
-        .applyInArrow(search, "query_id bigint, candidate_id bigint, score bigint")
-    )
-    best = top_per_group(found, ["query_id"], [F.desc("score"), "candidate_id"], k, "candidate_id", "rank")
-    return best.select("query_id", "rank", "candidate_id", "score")
+    spark = queries.sparkSession
+    result = scratch_folder(spark, "top-k")
+    with temporary_folder(spark, "search") as steps:
+        save = partial(materialize, within=steps)
+        offered = save(_usable(candidates, key, vector, scale))
+        asked, extent = measured(save, _usable(queries, key, vector, scale), rows="count(*)", width="max(size(vector))")
+        block_rows = max(1, min(BLOCK_QUERIES, block_components // max(k, extent["width"] or 0)))
+        for block in _blocks(asked, extent["rows"], block_rows, steps):
+            shared = share(spark, block.toArrow())
+            found = offered.mapInArrow(
+                lambda batches: sweep(shared.value, _at_most(batches, block_rows), k, scale, skip_own),
+                "query_id bigint, candidate_id bigint, score bigint",
+            )
+            best = top_per_group(found, ["query_id"], [F.desc("score"), "candidate_id"], k, "candidate_id", "rank")
+            best.write.parquet(result, mode="append")
+            shared.destroy()
+    return spark.read.schema(_RESULT).parquet(result)
+
+
+def _blocks(queries: DataFrame, count: int, block_rows: int, folder: str) -> Iterator[DataFrame]:
+    """Cut ``count`` queries by their position in order of id, so that no block has more than ``block_rows``."""
+    if count <= block_rows:
+        yield queries
+        return
+    numbered = materialize(number_rows(queries, [], ["id"]), folder)
+    for before in range(0, count, block_rows):
+        yield numbered.where(F.col("position").between(before + 1, before + block_rows)).select("id", "vector")
+
+
+def _at_most(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
 
 
 def _usable(rows: DataFrame, key: str, vector: str, scale: float) -> DataFrame:
@@ -110,59 +125,85 @@ class Columns:
         return Columns(self.ids[part], self.values[:, :, part], self.rest[:, part], self.norms[part])
 
 
-def search_tile(queries: pa.Table, candidates: pa.Table, k: int, scale: float, skip_own: bool) -> pa.Table:
-    """The best ``k`` of one block of candidates for each query of one block. Both have ``id`` and ``vector``."""
-    queries, candidates = queries.sort_by("id"), candidates.sort_by("id")
-    lengths = [table["vector"].combine_chunks().value_lengths().to_numpy() for table in (queries, candidates)]
-    width = DIMENSIONS_PER_STEP * math.ceil(np.concatenate(lengths).max(initial=1) / DIMENSIONS_PER_STEP)
-    with np.errstate(over="ignore", invalid="ignore"):
-        left, right = (_quantized(table, sizes, width, scale) for table, sizes in zip((queries, candidates), lengths))
-        # Bounds tighten soonest if the dimensions with the most mass come first.
-        order = np.argsort(-np.einsum("dv,dv->d", left, left) * np.einsum("dv,dv->d", right, right))
-        asked = Columns.of(queries["id"].to_numpy(), left[order])
-        offered = Columns.of(candidates["id"].to_numpy(), right[order])
-        groups = (asked[start : start + QUERIES_AT_ONCE] for start in range(0, len(queries), QUERIES_AT_ONCE))
-        found = np.hstack([np.empty((3, 0), np.int64), *(_best(group, offered, k, skip_own) for group in groups)])
-    return pa.table(list(found), ["query_id", "candidate_id", "score"])
+class _Leaders:
+    """The best candidates so far for a group of queries, as three rows: query position, candidate id and score."""
+
+    def __init__(self, queries: Columns, k: int, skip_own: bool):
+        self.queries, self.k, self.skip_own = queries, k, skip_own
+        self.best = np.empty((3, 0), np.int64)
+        self.kth_scores = np.full(len(queries.ids), -np.inf)
+        self.kth_ids = np.zeros(len(queries.ids), np.int64)
+        self.seen = 0
+
+    def challenge(self, candidates: Columns) -> None:
+        """Take candidates in strips that start small, so that thresholds are high before the large ones come."""
+        start = 0
+        while start < len(candidates.ids):
+            strip = candidates[start : start + min(CANDIDATES_AT_ONCE, max(self.seen, 2 * self.k))]
+            start, self.seen = start + len(strip.ids), self.seen + len(strip.ids)
+            # A strip whose ids are all larger than the k-th best one would lose a tie with it.
+            query, candidate, sums = survivors(self.queries, strip, self.kth_scores + (strip.ids[0] > self.kth_ids))
+            if len(query):
+                scores = _exact(self.queries, strip, query, candidate, sums)
+                self._admit(np.stack([query, strip.ids[candidate], scores]))
+
+    def found(self) -> pa.RecordBatch:
+        query, candidate_id, score = self.best
+        return pa.record_batch({"query_id": self.queries.ids[query], "candidate_id": candidate_id, "score": score})
+
+    def _admit(self, fresh: np.ndarray) -> None:
+        best = np.hstack([self.best, fresh[:, self.queries.ids[fresh[0]] != fresh[1]] if self.skip_own else fresh])
+        best = best[:, np.lexsort((best[1], ~best[2], best[0]))]
+        ranks = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0])
+        full, kth_ids, kth_scores = best[:, ranks == self.k - 1]
+        self.kth_ids[full], self.kth_scores[full] = kth_ids, kth_scores
+        self.best = best[:, ranks < self.k]
+
 
+def sweep(
+    queries: pa.Table, candidates: Iterable[pa.RecordBatch], k: int, scale: float, skip_own: bool
+) -> Iterator[pa.RecordBatch]:
+    """Each query's best ``k`` among batches of candidates that come in any order. Both have ``id`` and ``vector``.
 
-def _quantized(table: pa.Table, lengths: np.ndarray, width: int, scale: float) -> np.ndarray:
-    padded = np.zeros((len(table), width))
-    padded[np.arange(width) < lengths[:, None]] = table["vector"].combine_chunks().flatten().cast(pa.float64(), False)
+    Thresholds carry over from batch to batch, so pruning gets sharper the longer a sweep runs.
+    """
+    vectors = queries["vector"].combine_chunks()
+    width = DIMENSIONS_PER_STEP * math.ceil(vectors.value_lengths().to_numpy().max(initial=1) / DIMENSIONS_PER_STEP)
+    with np.errstate(over="ignore", invalid="ignore"):
+        values = _quantized(vectors, width, scale)
+        # Bounds tighten soonest if the dimensions with the most mass come first.
+        order = np.argsort(-np.einsum("dv,dv->d", values, values))
+        asked = Columns.of(queries["id"].to_numpy(), values[order])
+        starts = range(0, len(queries), QUERIES_AT_ONCE)
+        groups = [_Leaders(asked[start : start + QUERIES_AT_ONCE], k, skip_own) for start in starts]
+        for batch in candidates:
+            ordered = batch.sort_by("id")
+            offered = Columns.of(ordered["id"].to_numpy(), _quantized(ordered["vector"], width, scale)[order])
+            for group in groups:
+                group.challenge(offered)
+    return (group.found() for group in groups)
+
+
+def _quantized(vectors: pa.ListArray, width: int, scale: float) -> np.ndarray:
+    """One row for each of ``width`` dimensions. No query has any beyond those, so they add nothing to a score."""
+    reaching = pc.list_slice(vectors, 0, width) if (vectors.value_lengths().to_numpy() > width).any() else vectors
+    padded = np.zeros((len(vectors), width))
+    is_given = np.arange(width) < reaching.value_lengths().to_numpy()[:, None]
+    padded[is_given] = reaching.flatten().cast(pa.float64(), False)
     padded *= scale
     return np.floor(padded, out=padded).T
 
 
-def _best(queries: Columns, candidates: Columns, k: int, skip_own: bool) -> np.ndarray:
-    """Sweep the candidates in strips that start small, so that thresholds are high before the large ones come."""
-    best = np.empty((3, 0), np.int64)
-    thresholds = np.full(len(queries.ids), -np.inf)
-    start = 0
-    while start < len(candidates.ids):
-        strip = candidates[start : start + min(CANDIDATES_AT_ONCE, max(start, 2 * k))]
-        start += len(strip.ids)
-        query, candidate, sums = survivors(queries, strip, thresholds)
-        fresh = np.stack([query, strip.ids[candidate], _exact(queries, strip, query, candidate, sums)])
-        best = np.hstack([best, fresh[:, queries.ids[query] != fresh[1]] if skip_own else fresh])
-        best = best[:, np.lexsort((best[1], ~best[2], best[0]))]
-        ranks = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0])
-        full, _, kth_score = best[:, ranks == k - 1]
-        # Later candidates have larger ids and would lose a tie.
-        thresholds[full] = kth_score + 1.0
-        best = best[:, ranks < k]
-    return np.stack([queries.ids[best[0]], best[1], best[2]])
-
-
 def survivors(queries: Columns, candidates: Columns, thresholds: np.ndarray) -> tuple[np.ndarray, ...]:
     """The positions and scores of the pairs that reach their query's threshold. A bound that overflows prunes none."""
     steps = iter(range(len(queries.values)))
-    partial = np.zeros((len(queries.ids), len(candidates.ids)))
+    so_far = np.zeros((len(queries.ids), len(candidates.ids)))
     for step in steps:
-        partial += queries.values[step].T @ candidates.values[step]
-        alive = ~(partial + np.outer(queries.rest[step], candidates.rest[step]) < thresholds[:, None])
+        so_far += queries.values[step].T @ candidates.values[step]
+        alive = ~(so_far + np.outer(queries.rest[step], candidates.rest[step]) < thresholds[:, None])
         if np.count_nonzero(alive) <= COMPACTING_SHARE * alive.size:
             break
-    (query, candidate), sums = np.nonzero(alive), partial[alive]
+    (query, candidate), sums = np.nonzero(alive), so_far[alive]
     for step in steps:
         sums += np.einsum("dp,dp->p", queries.values[step][:, query], candidates.values[step][:, candidate])
         alive = ~(sums + queries.rest[step][query] * candidates.rest[step][candidate] < thresholds[query])

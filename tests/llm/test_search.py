@@ -7,8 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from slotmill.llm import plans
-from slotmill.llm.search import Columns, search_tile, survivors, top_k
+from slotmill.llm import plans, search
+from slotmill.llm.batches import share
+from slotmill.llm.search import Columns, survivors, sweep, top_k
 from slotmill.operators.evaluation import small_frame
 from tests.comparing import assert_same, rows
 from tests.llm.corpus import with_clashes
@@ -35,13 +36,15 @@ def test_the_plan_agrees_with_its_sql(spark, data_root):
 
 
 @pytest.mark.parametrize("spread", [0.001, 1, 1e5, 1e200], ids=["ties", "usual", "beyond doubles", "beyond longs"])
-def test_a_tile_is_exact(spread):
+@pytest.mark.parametrize("batch_rows", [400, 30])
+def test_a_sweep_is_exact_in_any_order(spread, batch_rows):
     chance = np.random.default_rng(0)
     centres = chance.normal(size=(40, 37))
     vectors = dict(enumerate(((centres[np.arange(400) % 40] + chance.normal(size=(400, 37)) / 20) * spread).tolist()))
     queries = {number: vectors[number] for number in range(0, 400, 57)}
-    tables = [pa.table({"id": list(some), "vector": list(some.values())}) for some in (queries, vectors)]
-    found = [tuple(row.values()) for row in search_tile(*tables, 3, 1024, True).to_pylist()]
+    asked, offered = (pa.table({"id": list(some), "vector": list(some.values())}) for some in (queries, vectors))
+    batches = offered.take(chance.permutation(400)).to_batches(batch_rows)
+    found = [tuple(row.values()) for batch in sweep(asked, batches, 3, 1024, True) for row in batch.to_pylist()]
     assert found == [(query, number, score) for query, _, number, score in ranked(queries, vectors, 3)]
 
 
@@ -56,7 +59,7 @@ def test_pruned_candidates_are_not_read_further():
     assert found.tolist() == [0] and scores.tolist() == [own_score]
 
 
-def test_odd_rows_over_many_tiles(spark):
+def test_odd_rows_over_many_blocks(spark):
     usable = {number: [number % 3 / 2, -0.25, number % 5 / 8] for number in range(-5, 30)} | {30: [], 31: [2.0]}
     unusable = [(40, None), (41, [1.0, None]), (42, [math.nan]), (43, [-math.inf]), (None, [9.0]), (0, [9.0])]
     records = [*usable.items(), (1, usable[1]), *unusable]
@@ -64,6 +67,16 @@ def test_odd_rows_over_many_tiles(spark):
     assert_same(top_k(table, table, 4, block_components=30), ranked(usable, usable, 4))
 
 
+def test_only_bounded_blocks_of_queries_are_broadcast(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(search, "share", lambda session, block: sizes.append(len(block)) or share(session, block))
+    queries = {number: [1.0, number / 4] for number in range(-3, 4)}
+    candidates = {number: [number % 4 / 2] * number for number in range(40)}
+    tables = (small_frame(spark, some.items(), "vec_id long, embedding array<float>") for some in (queries, candidates))
+    assert_same(top_k(*tables, 2, block_components=6), ranked(queries, candidates, 2))
+    assert sizes == [3, 3, 1]
+
+
 def test_few_or_no_candidates(spark):
     table = small_frame(spark, [(0, [1.0]), (1, [-1.0])], "vec_id long, embedding array<float>")
     assert_same(top_k(table.limit(1), table, skip_own=False), [(0, 1, 0, 1 << 20), (0, 2, 1, -(1 << 20))])
