@@ -41,6 +41,10 @@ class KeyIndex:
     def exists(self) -> bool:
         return files.exists(self.spark, self.folder)
 
+    def is_current(self) -> bool:
+        """Whether the index has been built, and has missed no write since."""
+        return self._current() is not None
+
     @contextmanager
     def inserting(self, rows: DataFrame, read_table: Callable[[], DataFrame]) -> Iterator[DataFrame]:
         """Hand a block those of the cached ``rows`` that the table lacks, and record their keys once it has ended."""

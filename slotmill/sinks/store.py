@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from contextlib import nullcontext
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,7 +62,8 @@ class EventStore(Table):
     def update(self, upserts: DataFrame, removed_ids: DataFrame | None = None) -> None:
         """Insert or replace rows by ``event_id`` and drop ``removed_ids``, all at once or not at all.
 
-        Only days that lose or gain a row are rewritten. The inputs are read several times, so save them first.
+        Only days that lose or gain a row are rewritten, and only dropping ids has the key index built anew. The
+        inputs are read several times, so save them first.
         """
         upserts, stored = _dated(upserts), self.read()
         touched = upserts.select("event_id", "event_date")
@@ -71,10 +73,13 @@ class EventStore(Table):
         if is_large(stored) and fits_broadcast(ids):
             ids = F.broadcast(ids)
         days = _days(stored.join(ids, self.keys, "left_semi").select("event_id", "event_date").union(touched))
+        if not days:
+            return
         kept = stored.where(_on_days(days)).join(ids, self.keys, "left_anti")
-        if days:
+        if removed_ids is not None and self.index.is_current() and not removed_ids.isEmpty():
             self.index.invalidate()
-        self._replace_days(days, kept.unionByName(upserts))
+        with self.index.inserting(upserts, self.read) if self.index.is_current() else nullcontext():
+            self._replace_days(days, kept.unionByName(upserts))
 
     @in_turn
     def compact(self, small_file_bytes: int = 8 << 20) -> list[str]:

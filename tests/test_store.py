@@ -3,6 +3,7 @@
 import shutil
 from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -110,6 +111,29 @@ def test_the_key_index_follows_an_update(spark, store, indexed):
     assert_holds(store, old, new)
 
 
+def test_an_update_that_drops_no_id_keeps_the_key_index(spark, store, indexed, monkeypatch):
+    live, repaired, new = stored("a", {}, slot=0), stored("a", {}), stored("b", {})
+    assert [load(store, live), load(store, live)] == [1, 0]
+    upserts = frame(spark, "stored_events", [repaired, new]).withColumn("origin", F.lit(BACKFILL))
+    store.update(upserts, removed_ids=upserts.limit(0))
+    with monkeypatch.context() as blind:
+        blind.setattr(store, "read", None)
+        assert load(store, live, new, stored("c", {})) == 1
+    assert store.index.superseded_folders() == []
+    assert_holds(store, repaired, new, stored("c", {}))
+
+
+@pytest.mark.parametrize("failing", [key_index.KeyIndex, EventStore], ids=["index", "store"])
+def test_a_crash_in_an_update_leaves_no_wrong_key_index(spark, store, indexed, monkeypatch, failing):
+    old, new = stored("a", {}), stored("b", {})
+    assert [load(store, old), load(store, old)] == [1, 0]
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(failing, "_write", Mock(side_effect=OSError("made up for the test")))
+        store.update(frame(spark, "stored_events", [new]).withColumn("origin", F.lit(LIVE)))
+    assert load(store, old, new) == (failing is EventStore)
+    assert_holds(store, old, new)
+
+
 def stranger_to(store):
     """The same store as another application sees it: with no lock in common."""
     other = EventStore(store.spark, store.path)
