@@ -45,9 +45,9 @@ class _Blocks:
         return rows.join(inherited, ["_block", *self.keys], "left")
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add each row's ``position`` in its group, from 1, and the ``group_size``."""
-    blocks = _Blocks(rows, keys, order)
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], within: str | None = None) -> DataFrame:
+    """Add each row's ``position`` in its group, from 1, and ``group_size``, working ``within`` a folder if given."""
+    blocks = _Blocks(rows, keys, order, within)
     local = blocks.rows.withColumns(
         {"_position": F.row_number().over(blocks.within), "_size": F.count("*").over(blocks.block)}
     )
