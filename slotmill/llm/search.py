@@ -89,7 +89,7 @@ def _blocks(queries: DataFrame, count: int, block_rows: int, folder: str) -> Ite
     if count <= block_rows:
         yield queries
         return
-    numbered = materialize(number_rows(queries, [], ["id"]), folder)
+    numbered = materialize(number_rows(queries, [], ["id"], folder), folder)
     for before in range(0, count, block_rows):
         yield numbered.where(F.col("position").between(before + 1, before + block_rows)).select("id", "vector")
 
