@@ -54,8 +54,14 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Names such as "has-sidebar" and "tag-social" describe an element's surroundings or topic, not the element.
-_MODIFIER = re.compile(r"(?<![\w-])(?:has|with|no|is|tag|category)[-_][\w-]*")
+# Words for a place or a container, which names such as "rightsidebar" and "adbox" run together with a hint word.
+_FILLER_WORDS = "top bottom left right site page user reader box bar block area wrap wrapper container section list"
+_NAME_PART = "|".join(sorted(set(_FILLER_WORDS.split()).union(*_HINT_SETS.values())))
+_RUN_TOGETHER = re.compile(f"({_NAME_PART})({_NAME_PART})({_NAME_PART})?")
+# Names such as "has-sidebar", "tag-social" and "comments-open" tell of surroundings, topic or state, not of the element.
+_MODIFIER = re.compile(
+    r"(?<![\w-])(?:(?:has|with|no|is|tag|category)[-_][\w-]*|[\w-]*[-_](?:open|closed|enabled|disabled)(?![\w-]))"
+)
 # Python refuses to read numbers of thousands of digits, and nine are already beyond any character.
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{10})0*([0-9]{1,9})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -173,4 +179,5 @@ def _hint(attributes: str) -> str:
             return HIDDEN
         if name in ("class", "id", "role", "itemprop"):
             words.update(map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", value))))
+    words.update([part for glued in map(_RUN_TOGETHER.fullmatch, words) if glued for part in glued.groups("")])
     return next((kind for kind, known in _HINT_SETS.items() if words & known), "") if words else ""

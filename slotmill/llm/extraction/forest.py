@@ -60,6 +60,7 @@ class Forest:
         self.kind = np.array([*map(_KIND_OF.get, tags)])
         self.is_text = self.kind == _KIND_OF[TEXT]
         self.hint = np.array([*map(_HINT_OF.get, hints)])
+        self.is_aside = np.isin(self.kind, _ASIDE_KINDS) | np.isin(self.hint, _ASIDE_HINTS)
         self.linked = np.array(linked)
 
     def totals(self, values: np.ndarray) -> np.ndarray:
@@ -84,26 +85,34 @@ class Forest:
 
     def _weighed_text(self, unlinked: np.ndarray, titles: np.ndarray) -> np.ndarray:
         """The text below each node, in which a box that is marked as an aside counts for little, however long it is."""
-        is_aside = (np.isin(self.kind, _ASIDE_KINDS) | np.isin(self.hint, _ASIDE_HINTS)) & (titles == 0)
+        is_aside = self.is_aside & (titles == 0)
         sums = unlinked.astype(np.int64)
         for level in reversed(self.levels[1:]):
             sums[level] = np.where(is_aside[level], np.minimum(sums[level], _ASIDE_CHARS), sums[level])
             np.add.at(sums, self.parent[level], sums[level])
         return sums
 
+    def _titles(self, is_marked: np.ndarray, first_text: np.ndarray) -> np.ndarray:
+        """The top headings. One in the page's header only names the site, if the article opens with its own."""
+        opens_with_heading = np.isin(self.kind[self.parent[first_text]], (_KIND_OF["h1"], _KIND_OF["h2"]))
+        is_headed = is_marked & opens_with_heading & ~self._inside(self.is_aside)
+        in_header = self._inside((self.kind == _KIND_OF["header"]) | (self.hint == _HINT_OF["header"]))
+        names_site = in_header & ~self._inside(is_marked) & (np.bincount(self.page, is_headed) > 0)[self.page]
+        return (self.kind == _KIND_OF["h1"]) & ~names_site
+
     def _described(self) -> list[tuple[np.ndarray, int]]:
         parent, root, nodes = self.parent, self.root, np.arange(len(self.parent))
         cues = np.array([*map(_cue, self.texts)])
-        is_title = self.kind == _KIND_OF["h1"]
         is_control = np.isin(self.kind, (_KIND_OF["input"], _KIND_OF["button"]))
         is_marked = np.isin(self.kind, (_KIND_OF["article"], _KIND_OF["main"])) | (self.hint == _HINT_OF["article"])
+        # The cue of an element is that of its first block of text, which is where captions stand.
+        first_text = np.minimum.accumulate(np.where(self.is_text, nodes, nodes[-1])[::-1])[::-1]
+        is_title = self._titles(is_marked, first_text)
         own = [[*map(len, self.texts)], self.linked, self.is_text, is_title, is_control, is_marked, cues > 0]
         chars, linked, blocks, titles, controls, marked, cued = self.totals(np.stack(own, axis=1)).T
         plain = self._weighed_text(np.array(own[0]) - self.linked, titles)
         largest = np.zeros_like(plain)
         np.maximum.at(largest, parent, plain * ~self.is_root)
-        # The cue of an element is that of its first block of text, which is where captions stand.
-        first_text = np.minimum.accumulate(np.where(self.is_text, nodes, nodes[-1])[::-1])[::-1]
 
         # The innermost element with a title and more text is usually the article.
         has_story = (titles > 0) & (blocks > titles)

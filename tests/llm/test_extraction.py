@@ -40,6 +40,12 @@ PAGES = {
     "main alone": f"<div>{LINKS}</div><main>{STORY}</main><div>{OTHER}</div>",
     "split": f"""<div id="menu">{LINKS}</div><div><div class="text"><h1>A title</h1><p>{ONE}</p></div>
         <div class="promo">{OTHER}</div><div class="text"><p>{TWO}</p></div></div>""",
+    "names run together": f"""<div id="topnav">{LINKS}</div><div id="maincontent">{STORY}
+        <div class="adbox"><p>{OTHER}</p></div><div id="usercomments"><p>{OTHER}</p></div></div>""",
+    "names of states": f"""<div class="wrapper nav-closed"><nav>{LINKS}</nav>
+        <article class="post comments-open">{STORY}</article><aside><p>{OTHER}</p></aside></div>""",
+    "site name on top": f"""<header><h1>Site</h1><p>A motto</p></header>
+        <div class="post">{STORY.replace("h1>", "h2>")}</div><div class="sidebar"><p>{OTHER}</p></div>""",
 }
 
 
