@@ -119,6 +119,19 @@ def running_max(
     return joined.withColumn(value, F.greatest(value, "_inherited")).select(*rows.columns)
 
 
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, within: str | None = None
+) -> DataFrame:
+    """Add ``name``: a struct of the ``order`` columns of the group's previous row, else null. They must not tie."""
+    blocks = _Blocks(rows, keys, order, within)
+    joined = blocks.attach(
+        blocks.rows.withColumn(name, F.lag(blocks.order).over(blocks.within)),
+        blocks.summarise(blocks.rows, F.max(blocks.order).alias("_last")),
+        F.lag("_last").over(blocks.across).alias("_inherited"),
+    )
+    return joined.select(*rows.columns, F.coalesce(name, "_inherited").alias(name))
+
+
 def with_neighbour(
     rows: DataFrame, keys: Sequence[str], number: str, value: str, step: int, name: str
 ) -> DataFrame:
