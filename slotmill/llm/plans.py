@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotmill.llm import bpe, presets, quality
+from slotmill.files import temporary_folder
+from slotmill.llm import alignment, bpe, presets, quality
 from slotmill.llm.chats import format_chats
 from slotmill.llm.extraction.layouts import starter_pages
 from slotmill.llm.extraction.pages import extract_main_text, train_extractor
 from slotmill.llm.licenses import scan_licenses
 from slotmill.llm.mixing import plan_mixture
+from slotmill.llm.neighbours import train_voter
 from slotmill.llm.search import top_k
 from slotmill.llm.sharding import write_shards
 from slotmill.llm.simhash import near_duplicate_groups
 from slotmill.llm.token_store import TokenStore
 from slotmill.llm.tokenizer_files import TokenizerFile
+from slotmill.llm.tokenizer_pairs import TokenizerPair
 from slotmill.operators.evaluation import materialize
 from slotmill.session import scratch_folder
 
@@ -107,3 +110,21 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents")
     written = write_shards(documents, scratch_folder(spark, "shards"), "doc_id", size, presets.SHARD_BYTES)
     return written.select("doc_id", "shard", size.alias("n_bytes"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality, by the vote of its labelled neighbours. A third of the ids lend no label."""
+    documents, held_out = _table(spark, folder, "documents"), "crc32(binary(string(doc_id))) % 3 = 1"
+    voter = train_voter(documents, _table(spark, folder, "labels").where(f"NOT {held_out}"), "quality")
+    verdict = ("score", "int(score >= 0.5) AS predicted", "similarity")
+    return voter.score(documents).selectExpr("doc_id", f"{held_out} AS held_out", *verdict)
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common its links are in the corpus."""
+    tokenizers = TokenizerPair.named(*presets.ALIGNED_TOKENIZERS)
+    aligned = alignment.align(_table(spark, folder, "documents"), tokenizers, spelled=True)
+    with temporary_folder(spark, "alignment") as steps:
+        aligned = materialize(aligned.withColumn("groups", F.expr("if(n_a = 0, '', sha2(groups, 256))")), steps)
+        scored = alignment.score_links(aligned, alignment.count_links(aligned))
+        return materialize(scored.selectExpr("* EXCEPT (groups)", "groups AS groups_sha256"))

@@ -6,6 +6,7 @@ from slotmill.llm.mixing import OTHER, Domain, Recipe
 from slotmill.llm.simhash import SimHash
 
 TOKENIZER = "word_bpe_49k.json"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 END_ID = 1
 SHARD_BYTES = 64 << 20
 NEAR_COPIES = SimHash(shingle_words=3, max_distance=2, seed=42)
