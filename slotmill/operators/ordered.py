@@ -119,6 +119,19 @@ def running_max(
     return joined.withColumn(value, F.greatest(value, "_inherited")).select(*rows.columns)
 
 
+def running_sum(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str, within: str | None = None
+) -> DataFrame:
+    """Add ``name``: the group's sum of the column ``value`` so far, working ``within`` a folder if given."""
+    blocks = _Blocks(rows, keys, order, within)
+    joined = blocks.attach(
+        blocks.rows.withColumn(name, F.sum(value).over(blocks.so_far)),
+        blocks.summarise(blocks.rows, F.sum(value).alias("_total")),
+        F.sum("_total").over(blocks.earlier_blocks).alias("_inherited"),
+    )
+    return joined.select(*rows.columns, (F.col(name) + F.zeroifnull("_inherited")).alias(name))
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, within: str | None = None
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from slotmill.operators import joins, trails
 from slotmill.operators.bloom import build_filter, probe_filter
 from slotmill.operators.components import connected_components
 from slotmill.operators.evaluation import small_frame
-from slotmill.operators.ordered import fill_forward, number_rows, number_runs, with_neighbour
+from slotmill.operators.ordered import fill_forward, number_rows, number_runs, running_sum, with_neighbour, with_previous
 from slotmill.operators.page_rank import page_rank
 from slotmill.operators.ranking import first_per_key, top_per_group
 from slotmill.operators.trails import time_respecting_reach
@@ -56,6 +56,13 @@ def test_runs_are_numbered_across_blocks(skewed, keys, window):
     assert_same(number_runs(skewed, keys, ["id"], "label", operator.eq), rows(plain))
 
 
+def test_sums_and_predecessors_cross_blocks(skewed):
+    plain = skewed.selectExpr("*", f"sum(label) {IN_ORDER}", f"lag(id) {IN_ORDER}")
+    summed = running_sum(skewed, ["key"], ["id"], "label", "total")
+    paired = with_previous(summed, ["key"], ["id"], "previous")
+    assert_same(paired.withColumn("previous", F.col("previous.id")), rows(plain))
+
+
 def test_values_are_carried_through_blocks_that_have_none(skewed):
     plain = skewed.withColumn("rare", F.expr(f"last(rare, true) {IN_ORDER}"))
     assert_same(fill_forward(skewed, ["key"], ["id"], "rare"), rows(plain))
