@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotmill.catalog.registry import Catalog
-from slotmill.decoding.bodies import decode_bodies
+from slotmill.decoding.fold import with_decoded, with_fault_reason
 from slotmill.functions.fallbacks import fallback_object
-from slotmill.operators.evaluation import with_struct_fields
+
+# A match's body, or null if it has its layout's fixed width and so is sound without a look at it.
+DOUBTFUL_BODY = "if(length(body) = fixed_bytes, NULL, body)"
 
 
 def match(payloads: DataFrame, catalog: Catalog, how: str = "inner") -> DataFrame:
@@ -22,18 +24,12 @@ def decode(matches: DataFrame, catalog: Catalog, refuse_negatives: bool = False)
     ``refuse_negatives`` reproduces stores written by older indexers, in which any negative integer of up to 64
     bits made the event a fallback.
     """
-    return with_struct_fields(matches, decode_bodies(catalog.layouts, refuse_negatives))
-
-
-def doubtful_body() -> Column:
-    """A match's body, or null if it has its layout's fixed width and so is sound without a look at it."""
-    return F.expr("if(length(body) = fixed_bytes, NULL, body)")
+    return with_decoded(matches, catalog.layouts, refuse_negatives)
 
 
 def with_faults(matches: DataFrame, catalog: Catalog) -> DataFrame:
-    """Add ``fault_reason`` alone, for jobs that only count. Most bodies then never leave the JVM."""
-    judged = with_struct_fields(matches, decode_bodies(catalog.layouts, body=doubtful_body()))
-    return judged.drop("decoded", "fault_message")
+    """Add ``fault_reason`` alone, for jobs that only count. Most bodies are then judged by their length."""
+    return with_fault_reason(matches, catalog.layouts, DOUBTFUL_BODY)
 
 
 def with_event_data(

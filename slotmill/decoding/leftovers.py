@@ -1,9 +1,7 @@
-"""The Arrow UDF that turns event bodies of any layout into JSON text.
+"""The bodies that :mod:`slotmill.decoding.fold` gives up on: faulty ones, and those that really recurse.
 
-One pass serves a whole catalog, so the plan stays the same size however many events are defined. The layout decides
-how its bodies are read. Most are read a column at a time, in :mod:`slotmill.decoding.batches`. Recursive types, lists
-of items of varying width and faulty bodies are read here, without a depth limit: the layout is compiled once per
-batch into readers of the form ``(body, position) -> (JSON text, next position)``.
+They are read one by one and without a depth limit. A layout is compiled once per batch into readers of the form
+``(body, position) -> (JSON text, next position)``.
 """
 
 from __future__ import annotations
@@ -13,14 +11,12 @@ from collections.abc import Callable, Mapping
 from functools import cache
 from json.encoder import encode_basestring as quote
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from slotmill.catalog.layout import Enum, Integer, Items, Layout, Named, Node, Option, Quoted, Scalar, Struct
-from slotmill.decoding.batches import decode_in_bulk, reads_in_bulk
 from slotmill.functions.base58 import ADDRESS_BYTES, encode_addresses
 from slotmill.functions.shipping import ship_with_tasks
 
@@ -51,17 +47,14 @@ class Fault(Exception):
     """A body that does not fit its layout: the reason and, if there is more to say, a fuller message."""
 
 
-def decode_bodies(
-    layouts: Mapping[int, Layout], refuse_negatives: bool = False, key: str = "layout_key", body: Column | str = "body"
-) -> Column:
-    """``struct<decoded, fault_reason, fault_message>`` for a layout's ``key`` and a ``body``.
-
-    All three are null if either of those is. With ``refuse_negatives``, negative integers of up to 64 bits are a
-    fault.
-    """
+def decode_leftovers(layouts: Mapping[int, Layout], refuse_negatives: bool, key: str, body: str) -> Column:
+    """``struct<decoded, fault_reason, fault_message>`` for a layout's ``key`` and a ``body``, unless one is null."""
 
     def decode_batch(keys: pa.Array, bodies: pa.Array) -> pa.Array:
-        return decode_arrays(layouts, keys, bodies.cast(pa.binary()), refuse_negatives)
+        given = pc.and_(keys.is_valid(), bodies.is_valid())
+        found = _decode_singly(layouts, keys.filter(given), bodies.filter(given), refuse_negatives)
+        columns = [pc.replace_with_mask(pa.nulls(len(keys), pa.string()), given, column) for column in found]
+        return pa.StructArray.from_arrays(columns, ["decoded", "fault_reason", "fault_message"])
 
     schema = "struct<decoded string, fault_reason string, fault_message string>"
     result = F.arrow_udf(decode_batch, schema)(key, body)
@@ -75,35 +68,6 @@ def decode_bodies(
     return result.withField("decoded", F.array_join(pieces, ""))
 
 
-def decode_arrays(
-    layouts: Mapping[int, Layout], keys: pa.Array, bodies: pa.BinaryArray, refuse_negatives: bool = False
-) -> pa.StructArray:
-    """The work of :func:`decode_bodies` on one batch."""
-    given = np.flatnonzero(pc.and_(keys.is_valid(), bodies.is_valid()))
-    given = given[pc.sort_indices(keys.take(given))]
-    found, firsts = np.unique(keys.take(given), return_index=True)
-    places, texts, leftovers = [], [], [given[:0]]
-    for key, rows in zip(found, np.split(given, firsts[1:])):
-        if reads_in_bulk(layouts[key], layouts[key].root):
-            decoded = decode_in_bulk(layouts[key], bodies.take(rows), refuse_negatives)
-            places.append(rows)
-            texts.append(decoded)
-            rows = rows[decoded.is_null().to_numpy(zero_copy_only=False)]
-        leftovers.append(rows)
-    rest = np.concatenate(leftovers)
-    singly, reasons, messages = _decode_singly(layouts, keys.take(rest), bodies.take(rest), refuse_negatives)
-
-    def in_place(rows: np.ndarray, values: pa.Array) -> pa.Array:
-        """Each value at its row, the last one counting, and null elsewhere."""
-        source = np.full(len(keys), -1)
-        np.maximum.at(source, rows, np.arange(len(rows)))
-        return values.take(pa.array(source, mask=source < 0))
-
-    decoded = in_place(np.concatenate([*places, rest]), pa.concat_arrays([*texts, singly]))
-    columns = [decoded, in_place(rest, reasons), in_place(rest, messages)]
-    return pa.StructArray.from_arrays(columns, ["decoded", "fault_reason", "fault_message"])
-
-
 def _decode_singly(
     layouts: Mapping[int, Layout], keys: pa.Array, bodies: pa.Array, refuse_negatives: bool
 ) -> list[pa.StringArray]:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 from slotmill.functions.shipping import ship_with_tasks
 
@@ -67,6 +67,17 @@ def to_address(key: Column | str) -> Column:
     return F.arrow_udf(encode, StringType())(key)
 
 
+def to_addresses(keys: Column | str) -> Column:
+    """Base58 text of each 32 bytes of a binary column, whose length must be a multiple of that."""
+
+    def encode(runs: pa.Array) -> pa.Array:
+        ends = np.append(0, np.cumsum(pc.binary_length(runs).fill_null(0))) // ADDRESS_BYTES
+        (packed,) = pc.binary_join(pa.ListArray.from_arrays([0, len(runs)], runs.cast(pa.binary()).fill_null(b"")), b"")
+        return pa.ListArray.from_arrays(ends, encode_addresses(packed.as_buffer()))
+
+    return F.arrow_udf(encode, ArrayType(StringType()))(keys)
+
+
 def count_bytes(text: str | None) -> int | None:
     """One byte per leading ``1``, plus the fewest bytes that hold the rest; None if it is not base58."""
     if text is None or not set(text).issubset(ALPHABET):

@@ -19,7 +19,8 @@ def integer_type(size: int, signed: bool) -> str:
 def integer_sql(data: str, at: str, size: int, signed: bool = False) -> str:
     """The integer of ``size`` bytes at a position, as its :func:`integer_type`."""
     if size == 16:
-        return _wide_integer_sql(data, at, signed)
+        high = integer_sql(data, f"{at} + 8", 8)
+        return wide_integer_sql(high, integer_sql(data, at, 8), f"{high} >= {2**63}" if signed else None)
     digits = f"conv({_big_endian_hex_sql(data, at, size)}, 16, {-10 if signed else 10})"
     if signed and size < 8:
         spare_bits = 64 - 8 * size
@@ -32,20 +33,23 @@ def flag_sql(data: str, at: str) -> str:
     return f"(substring({data}, {at}, 1) != X'00')"
 
 
-def _big_endian_hex_sql(data: str, at: str, size: int) -> str:
+def reversed_hex_sql(data: str) -> str:
+    """Bytes from last to first, in hex."""
     # reverse() works on characters, and Latin-1 is the encoding with exactly one character per byte.
+    return f"hex(encode(reverse(decode({data}, 'ISO-8859-1')), 'ISO-8859-1'))"
+
+
+def _big_endian_hex_sql(data: str, at: str, size: int) -> str:
     piece = f"substring({data}, {at}, {size})"
-    if size == 1:
-        return f"hex({piece})"
-    return f"hex(encode(reverse(decode({piece}, 'ISO-8859-1')), 'ISO-8859-1'))"
+    return f"hex({piece})" if size == 1 else reversed_hex_sql(piece)
 
 
-def _wide_integer_sql(data: str, at: str, signed: bool) -> str:
-    low, high = integer_sql(data, at, 8), integer_sql(data, f"{at} + 8", 8)
-    if not signed:
+def wide_integer_sql(high: str, low: str, is_negative: str | None) -> str:
+    """Decimal text of a 128-bit integer, from its two unsigned halves and, if it has a sign, a test of that."""
+    if is_negative is None:
         return _digits_sql(high, low)
     negated = _digits_sql(f"cast({2**64 - 1} - {high} AS decimal(20,0))", f"({2**64} - {low})")
-    return f"if({high} >= {2**63}, concat('-', {negated}), {_digits_sql(high, low)})"
+    return f"if({is_negative}, concat('-', {negated}), {_digits_sql(high, low)})"
 
 
 def _digits_sql(high: str, low: str) -> str:

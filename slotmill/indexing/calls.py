@@ -27,14 +27,16 @@ def _mark(kind: str, program: str = "NULL", cost: str = "NULL") -> str:
         'log_index', i, 'kind', '{kind}', 'program', cast({program} AS string), 'cost', cast({cost} AS bigint))"""
 
 
-def _marks_sql(with_costs: bool) -> str:
+def _marks_sql(with_costs: bool, with_instructions: bool = False) -> str:
     """The lines that concern calls. Cheap tests of how a line ends spare most of them the patterns."""
     program, units = (f"substring_index(substring_index(line, ' ', {word}), ' ', -1)" for word in (2, 4))
     cost = _mark("cost", program, units)
+    instruction = _mark("instruction", f"substring(line, {len(INSTRUCTION_MARK) + 1})")
     return f"""array_compact(transform(logs, (line, i) -> CASE
         WHEN endswith(line, ']') AND line RLIKE r'{CALL_OPENED}' THEN {_mark("open", program)}
         WHEN endswith(line, 'success') AND line RLIKE r'{CALL_SUCCEEDED}' THEN {_mark("success")}
         WHEN {with_costs} AND endswith(line, 'units') AND line RLIKE r'{CALL_COST}' THEN {cost}
+        WHEN {with_instructions} AND startswith(line, '{INSTRUCTION_MARK}') THEN {instruction}
         WHEN contains(line, ' failed: ') AND line RLIKE r'{CALL_FAILED}' THEN {_mark("failure")} END))"""
 
 
@@ -67,12 +69,14 @@ def emitted_payloads(documents: DataFrame, wanted: str | None = None) -> DataFra
     return placed.select("signature", "slot", "block_time", "payload.*", "emitter", "depth")
 
 
-def calls(documents: DataFrame) -> DataFrame:
+def calls(documents: DataFrame, with_instructions: bool = False) -> DataFrame:
     """Every call of every transaction, with its ``caller``, ``callee``, ``cost`` and ``ending``.
 
-    The ending is ``success``, ``failure``, or null if the log stops first. The cost includes inner calls.
+    The ending is ``success``, ``failure``, or null if the log stops first. The cost includes inner calls, and is
+    null if none is reported. ``with_instructions``, ``instruction`` is the first one that the call announces.
     """
-    lines = transactions(documents, marks=_marks_sql(with_costs=True)).selectExpr("signature", "inline(marks)")
+    marks = _marks_sql(with_costs=True, with_instructions=with_instructions)
+    lines = transactions(documents, marks=marks).selectExpr("signature", "inline(marks)")
     # An opening line has two roles: it heads its own call, and it is a line inside its caller.
     roles = _with_depth(lines).selectExpr("*", "explode(if(kind = 'open', array(true, false), array(false))) AS heads")
     level = f"(PARTITION BY signature, if(heads, depth, depth_before) {_SO_FAR})"
@@ -84,7 +88,9 @@ def calls(documents: DataFrame) -> DataFrame:
     return owned.groupBy("signature", F.expr("if(kind = 'open', log_index, owner_index) AS opened_at")).agg(
         F.expr(f"coalesce(max(if(kind = 'open', owner, NULL)), '{TOP_LEVEL}') AS caller"),
         F.expr("max(if(kind = 'open', program, NULL)) AS callee"),
-        F.expr("coalesce(max_by(cost, if(kind = 'cost' AND program = owner, log_index, NULL)), 0) AS cost"),
+        F.expr("min_by(program, if(kind = 'instruction', log_index, NULL)) AS instruction"),
+        F.expr("max_by(cost, if(kind = 'cost' AND program = owner, log_index, NULL)) AS cost"),
+        F.expr("max(if(kind IN ('success', 'failure'), log_index, NULL)) AS closed_at"),
         F.expr("max(if(kind IN ('success', 'failure'), kind, NULL)) AS ending"),
     )
 
@@ -99,11 +105,37 @@ def call_graph(documents: DataFrame) -> DataFrame:
             F.expr("count(DISTINCT signature) AS transactions"),
             F.expr("count_if(ending = 'failure') AS failed_calls"),
             F.expr("count_if(ending IS NULL) AS unfinished_calls"),
-            F.expr("sum(cast(cost AS decimal(38,0))) AS compute_units"),
+            F.expr("sum(cast(coalesce(cost, 0) AS decimal(38,0))) AS compute_units"),
         )
     )
 
 
+def instruction_costs(documents: DataFrame) -> DataFrame:
+    """The compute units of each program and instruction, in total and without those of the calls that it makes.
+
+    Only calls that report a cost are metered. Each of those gets its cost where it opens, and takes it off the
+    metered call around it where it closes. Calls that the log leaves open close after its end, innermost first.
+    """
+    ends = calls(documents, with_instructions=True).selectExpr("*", "explode(nvl2(cost, array(1, -1), array(0))) AS step")
+    placed = ends.withColumn("log_index", F.expr(f"if(step < 0, coalesce(closed_at, {2**32} - opened_at), opened_at)"))
+    deep = placed.withColumn("depth", F.expr(f"sum(step) OVER (PARTITION BY signature {_SO_FAR})"))
+    around = f"last(if(step > 0, opened_at, NULL), true) OVER (PARTITION BY signature, depth {_SO_FAR})"
+    charged = deep.withColumn("payer", F.expr(f"if(step < 0, {around}, opened_at)")).where("payer IS NOT NULL")
+    own = charged.groupBy("signature", "payer").agg(
+        F.expr("max(if(step < 0, NULL, callee)) AS program_id"),
+        F.expr("coalesce(max(if(step < 0, NULL, instruction)), 'none') AS instruction"),
+        F.expr("cast(max(if(step > 0, cost, NULL)) AS decimal(38,0)) AS cost"),
+        F.expr("sum(cast(step * cost AS decimal(38,0))) AS own_cost"),
+    )
+    return own.groupBy("program_id", "instruction").agg(
+        F.expr("count(*) AS calls"),
+        F.expr("count(cost) AS metered_calls"),
+        F.expr("coalesce(sum(cost), 0) AS total_units"),
+        F.expr("coalesce(sum(own_cost), 0) AS own_units"),
+        F.expr("max(own_cost) AS max_own_units"),
+    )
+
+
 def error_causes(documents: DataFrame, error_names: DataFrame) -> DataFrame:
     """Each failed transaction with the program, instruction and error of the first call that failed, if any did.
 

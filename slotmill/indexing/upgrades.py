@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotmill.catalog.registry import MAX_DEFINITIONS, Catalog, check_size
-from slotmill.decoding.bodies import decode_bodies
+from slotmill.decoding.fold import with_decoded
 from slotmill.indexing.backfill import Backfill
 from slotmill.indexing.listings import listed_pairs, of_programs
 from slotmill.indexing.transactions import readable_signatures
-from slotmill.operators.evaluation import materialize, small_frame, with_struct_fields
+from slotmill.operators.evaluation import materialize, small_frame
 from slotmill.operators.joins import skew_join
 from slotmill.sinks.store import BACKFILL, EventStore
 from slotmill.sinks.table import in_turn
@@ -44,12 +44,14 @@ def upgrade_impact(payloads: DataFrame, catalog: Catalog, candidates: DataFrame)
         check_size(len(changes), MAX_DEFINITIONS, "changed event definitions")
 
     rows = payloads.join(F.broadcast(small_frame(payloads.sparkSession, changes, _CHANGES)), "discriminator")
-    texts = (decode_bodies(layouts, key=side).decoded.alias(f"{side}_data") for side in ("old", "new"))
+    for side in ("old", "new"):
+        decoded = with_decoded(rows, layouts, key=side).drop("fault_reason", "fault_message")
+        rows = decoded.withColumnRenamed("decoded", f"{side}_data")
     outcomes = (
         f"if({side} IS NULL, 'unmatched', if({side}_data IS NULL, 'fallback', 'decoded')) AS {side}_outcome"
         for side in ("old", "new")
     )
-    compared = with_struct_fields(rows, F.struct(*texts)).selectExpr(
+    compared = rows.selectExpr(
         "file_name", "signature", "log_index", "program_id", "definition_name", *outcomes, "old_data", "new_data"
     )
     return compared.where("old_outcome != new_outcome OR old_data != new_data")

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from slotmill.analytics import log_audits
 from slotmill.catalog.idl import error_names
 from slotmill.catalog.registry import Catalog
-from slotmill.decoding.bodies import NEGATIVE
 from slotmill.decoding.events import decode, match
+from slotmill.decoding.leftovers import NEGATIVE
 from slotmill.decoding.typed import decode_typed
-from slotmill.indexing.calls import call_graph, error_causes
+from slotmill.indexing.calls import call_graph, error_causes, instruction_costs
 from slotmill.indexing.transactions import payloads
 from slotmill.indexing.upgrades import upgrade_impact
 from slotmill.operators.evaluation import materialize
@@ -76,6 +76,11 @@ def program_call_graph(spark: SparkSession, folder: str) -> DataFrame:
     return call_graph(Dataset(spark, folder).read("chain_transactions"))
 
 
+def compute_cost_by_instruction(spark: SparkSession, folder: str) -> DataFrame:
+    """What each instruction of each program costs, with and without the calls that it makes."""
+    return instruction_costs(Dataset(spark, folder).read("chain_transactions"))
+
+
 def decode_typed_transfers(spark: SparkSession, folder: str) -> DataFrame:
     """A token's transfers as typed columns."""
     transfers = _typed(spark, folder, TOKEN_PROGRAM, "Transfer")

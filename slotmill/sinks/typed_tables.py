@@ -14,12 +14,12 @@ from pyspark.sql.types import StructField, StructType
 from slotmill import files
 from slotmill.catalog.layout import Integer, Layout
 from slotmill.catalog.registry import Catalog, Definition
-from slotmill.decoding.bodies import decode_bodies
 from slotmill.decoding.columns import columnar
-from slotmill.decoding.events import doubtful_body, match
+from slotmill.decoding.events import DOUBTFUL_BODY, match
+from slotmill.decoding.fold import with_decoded
 from slotmill.decoding.typed import decode_columns, expand_decoded
 from slotmill.functions.sql_text import identifier
-from slotmill.operators.evaluation import estimated_bytes, run_together, small_frame, with_struct_fields
+from slotmill.operators.evaluation import estimated_bytes, run_together, small_frame
 from slotmill.sinks.writing import well_sized
 
 _SMALL_TABLE_BYTES = 4 << 20
@@ -77,7 +77,7 @@ class TypedTables:
         if files.has_data(spark, folder):
             raise FileExistsError(f"Typed tables need an empty folder: {folder}")
         layouts = {d.layout_key: columnar(d.layout, _PLACE + _TABLE) for d in catalog.definitions}
-        decoded = with_struct_fields(match(payloads, catalog), decode_bodies(layouts, body=doubtful_body())).selectExpr(
+        decoded = with_decoded(match(payloads, catalog), layouts, body=DOUBTFUL_BODY).selectExpr(
             *_PLACE,
             *_TABLE,
             "decoded",

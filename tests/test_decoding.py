@@ -3,18 +3,22 @@
 import json
 import random
 
-import pyarrow as pa
 import pytest
 
 from slotmill.catalog.registry import Catalog
-from slotmill.decoding import bodies as decoder
 from slotmill.decoding.columns import columnar
 from slotmill.decoding.events import decode, match, with_event_data, with_faults
+from slotmill.decoding.fold import with_decoded, with_pieces
+from slotmill.decoding.leftovers import decode_leftovers
 from slotmill.decoding.native import is_supported
+from slotmill.decoding.recipes import recipe
 from slotmill.decoding.typed import decode_typed, with_typed_data
 from slotmill.functions.times import instant
+from slotmill.indexing.transactions import payloads as all_payloads
 from slotmill.operators.evaluation import small_frame
+from slotmill.session import overridden
 from slotmill.sinks.typed_tables import TypedTables
+from slotmill.sources.tables import Dataset
 from tests import brute_force
 from tests.comparing import assert_same, rows
 from tests.samples import ALPHA, NOON, counted, defined, enum, fields, frame, number, stored, struct
@@ -144,23 +148,46 @@ def test_lists_of_empty_items_have_no_limit_but_the_size_of_a_value(spark):
 
 
 @pytest.mark.parametrize("refuse_negatives", [False, True])
-def test_reading_by_column_agrees_with_reading_one_by_one(monkeypatch, refuse_negatives):
+def test_the_fold_agrees_with_reading_one_by_one_and_leaves_only_faults(spark, refuse_negatives):
     events = [random_event(seed) for seed in range(300)]
     layouts = {key: catalog_of({"E": types}).definitions[0].layout for key, (types, _) in enumerate(events)}
     batch = [(None, b""), (0, None), *((key, body) for key, (_, samples) in enumerate(events) for body in samples)]
-    keys, bodies = map(pa.array, zip(*random.Random(0).sample(batch, len(batch))))
-    mixed = decoder.decode_arrays(layouts, keys, bodies, refuse_negatives)
-    monkeypatch.setattr(decoder, "reads_in_bulk", lambda *arguments: False)
-    assert mixed.to_pylist() == decoder.decode_arrays(layouts, keys, bodies, refuse_negatives).to_pylist()
-
-
-def test_sound_bodies_of_ordinary_layouts_need_no_call_per_row(monkeypatch):
-    monkeypatch.setattr(decoder, "_compile", None)
-    layout = catalog_of({"E": {"to": "pubkey", "n": "vec<i128>", "spot": defined("Spot")}}).definitions[0].layout
-    body = KEY + number(1, 4) + number(-7, 16) + number(3, 2) + b"\1" + counted(b"tag") + b"\1"
-    data = {"to": brute_force.to_base58(KEY), "n": ["-7"], "spot": {"x": 3, "tag": "tag", "side": {"variant": "Sell"}}}
-    decoded = decoder.decode_arrays({5: layout}, pa.array([5, 5]), pa.array([body, body])).field("decoded")
-    assert decoded.to_pylist() == [brute_force.dumps(data)] * 2
+    given = small_frame(spark, batch, "layout_key bigint, body binary")
+    singly = [row for (row,) in rows(given.select(decode_leftovers(layouts, refuse_negatives, *given.columns)))]
+    assert rows(with_decoded(given, layouts, refuse_negatives).drop(*given.columns)) == singly
+    left_over = rows(with_pieces(given, layouts, refuse_negatives).selectExpr("_left_over IS NOT NULL"))
+    assert left_over == [(reason is not None,) for _, reason, _ in singly]
+
+
+def test_escapes_long_lists_and_clashing_names_need_no_python(spark):
+    odd = "".join(map(chr, range(128))) + "é😀\\u001F"
+    kinds = [enum("Clash", Plain=None, Own=fields(variant="u8", a="bool"), Next=fields(z=defined("Rule"))), *TYPES]
+    members = [("s", "u8"), ("many", "vec<option<string>>"), ("s", "string"), ('"${x}\\', defined("Clash"))]
+    (definition,) = Catalog().register(ALPHA, "E", members, kinds).definitions
+    start = b"\7" + number(40_000, 4) + (b"\0\1" + counted(b"ab")) * 20_000 + counted(odd.encode())
+    bodies = [start + ending for ending in (b"\0", b"\1\5\1", b"\2\0")]
+    given = small_frame(spark, [(0, body) for body in bodies], "layout_key bigint, body binary")
+    described = brute_force.Definition(ALPHA, "E", [{"name": n, "type": t} for n, t in members], kinds, None)
+    wanted = [brute_force.decode(described, body)[:1] for body in bodies]
+    assert rows(with_pieces(given, {0: definition.layout}).selectExpr("_pieces[0]")) == wanted
+
+
+def test_a_whole_catalog_compiles_and_only_faults_and_recursion_reach_python(spark, data_root):
+    data = Dataset(spark, str(data_root / "sf0.01"))
+    catalog = data.catalog()
+    with overridden(spark, {"spark.sql.codegen.fallback": "false", "spark.sql.codegen.factoryMode": "CODEGEN_ONLY"}):
+        decoded = decode(match(all_payloads(data.read("chain_transactions")), catalog), catalog)
+        sound = with_pieces(decoded, catalog.layouts).where("_left_over IS NOT NULL AND fault_reason IS NULL")
+        layouts = [catalog.layouts[key] for (key,) in rows(sound.select("layout_key"))]
+    assert all(any(map(layout.is_recursive, layout.types)) for layout in layouts)
+
+
+def test_the_expression_grows_with_the_shapes_of_field_only():
+    readers = {}
+    for length in range(1, 2000):
+        layout = catalog_of({"E": {f"f{length}": f"[u16; {length}]", "g": ("u8", "u32")[length % 2]}}).layouts
+        recipe(*layout.popitem(), readers)
+    assert len(readers) == 1
 
 
 def test_a_fallback_keeps_the_bytes_and_the_cause(spark):
@@ -195,7 +222,7 @@ def _is_native(seed) -> bool:
 
 
 @pytest.mark.parametrize("seed", [seed for seed in range(30) if _is_native(seed)])
-def test_built_in_expressions_agree_with_the_udf(spark, seed):
+def test_typed_fields_are_the_same_from_bytes_and_from_json(spark, seed):
     types, bodies = random_event(seed)
     (definition,) = catalog_of({"E": types}).definitions
     payloads = payloads_of(spark, [("E", body) for body in bodies]).repartition(1)
