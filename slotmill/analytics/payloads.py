@@ -1,26 +1,31 @@
-"""Searching and profiling the JSON in ``event_data``. A ``path`` names a member, as in ``terms.principal``."""
+"""Searching and profiling the JSON in ``event_data``. A ``path`` names a member, as in ``terms.principal``.
+
+Events that come with the VARIANT ``data``, as from ``EventStore.read(parsed=True)``, are not parsed again, and the scan
+reads just the members that are asked for.
+"""
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotmill.functions.containment import text_contains, variant_contains
 from slotmill.functions.fallbacks import with_fallback_parts
-from slotmill.functions.json_limits import replace_tokens
-from slotmill.functions.json_trees import member_counts, paths_to
-from slotmill.functions.json_values import as_string, json_shape, with_json
+from slotmill.functions.json_trees import member_counts, number_text, paths_to
+from slotmill.functions.json_values import as_string, json_shape, member_sql, scalar_kind_sql, with_json
 from slotmill.functions.sql_text import identifier, literal
 from slotmill.operators.evaluation import with_struct_fields
 
 
-def _shape(path: str, leaf: str) -> str:
-    for key in reversed(path.split(".")):
-        leaf = f"struct<{identifier(key)}: {leaf}>"
-    return leaf
+def _is_parsed(events: DataFrame) -> bool:
+    return ("data", "variant") in events.dtypes
 
 
-def _member(document: str, path: str) -> str:
-    return ".".join([document, *map(identifier, path.split("."))])
+def _parsed(events: DataFrame) -> tuple[DataFrame, str]:
+    """The events with their payload as a VARIANT, and the name of that column."""
+    return (events, "data") if _is_parsed(events) else (with_json(events, "event_data", name="_doc"), "_doc")
 
 
 def _could_hold(events: DataFrame, value: str) -> DataFrame:
@@ -33,13 +38,14 @@ def with_field_text(events: DataFrame, path: str, name: str) -> DataFrame:
 
     Text compares by its bytes, so ``'999'`` is greater than ``'1000'``.
     """
-    value = _member("doc", path)
-    # VARIANT cannot tell a very long integer from a fraction, so those rare numbers are put in quotes first.
-    quoted = replace_tokens("event_data", r"(?<=[:\s])-?[1-9]\d{18,}+(?=\s*+[,}])", '"$2"')
-    source = rf"if(event_data RLIKE r':\s*+-?\d{{19}}', {quoted}, event_data)"
-    text = f"if(schema_of_variant({value}) IN ('STRING', 'BIGINT'), cast({value} AS string), NULL)"
-    parsed = with_json(events.withColumn("_source", F.expr(source)), "_source", _shape(path, "variant"))
-    return parsed.withColumn(name, F.expr(text)).drop("doc", "_source")
+    parsed, doc = _parsed(events)
+    value = member_sql(doc, *path.split("."))
+    kind = scalar_kind_sql(value)
+    text = F.expr(f"if({kind} IN ('STRING', 'BIGINT'), cast({value} AS string), NULL)")
+    # VARIANT cannot tell a very long integer from a fraction, so the spelling of those rare numbers is looked up.
+    spelled = number_text(F.expr(f"if({kind} RLIKE '^(DECIMAL|DOUBLE)', event_data, NULL)"), *path.split("."))
+    digits = F.get(F.regexp_extract_all(spelled, F.lit(r"^-?\d++\z"), 0), 0)
+    return parsed.withColumn(name, F.explode(F.array(F.coalesce(text, digits)))).drop("_doc")
 
 
 def with_field_number(events: DataFrame, path: str, name: str) -> DataFrame:
@@ -50,8 +56,21 @@ def with_field_number(events: DataFrame, path: str, name: str) -> DataFrame:
 
 def where_field_equals(events: DataFrame, path: str, value: str) -> DataFrame:
     """The events in which a member is exactly this string."""
-    parsed = with_json(_could_hold(events, value), "event_data", _shape(path, "variant"))
-    return parsed.where(as_string(_member("doc", path)) == value).drop("doc")
+    parsed, doc = _parsed(events if _is_parsed(events) else _could_hold(events, value))
+    return parsed.where(as_string(member_sql(doc, *path.split("."))) == value).drop("_doc")
+
+
+def where_contains(events: DataFrame, pattern: dict | str) -> DataFrame:
+    """The events whose payload contains a JSON object, by the rules in :mod:`slotmill.functions.containment`.
+
+    The parsed payload decides. Its text is read only if that cannot, as when a number has too many digits for it.
+    """
+    pattern = pattern if isinstance(pattern, str) else json.dumps(pattern)
+    parsed, doc = _parsed(events)
+    possibly, certainly = variant_contains(doc, pattern)
+    candidates = parsed.where(f"{possibly} OR {doc} IS NULL")
+    rechecked = text_contains(F.expr(f"if({certainly}, NULL, event_data)"), pattern)
+    return candidates.where(F.expr(certainly) | rechecked).drop("_doc")
 
 
 def mentions(events: DataFrame, value: str) -> DataFrame:

@@ -6,10 +6,12 @@ one is reported and never stops the others.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotmill.functions.json_values import as_long_sql, as_string_sql, is_given_sql, with_json
+from slotmill.functions.json_values import as_long_sql, as_string_sql, is_given_sql, is_list_sql, is_object_sql, with_json
 from slotmill.operators.ranking import first_per_key
 
 IDL_SUFFIX = ".json"
@@ -24,11 +26,11 @@ _TYPES = f"""array<struct<
 
 
 def _is_string(value: str) -> str:
-    return f"schema_of_variant({value}) <=> 'STRING'"
+    return f"{as_string_sql(value)} IS NOT NULL"
 
 
-def _absent_or(value: str, kind: str) -> str:
-    return f"(NOT {is_given_sql(value)} OR startswith(schema_of_variant({value}), '{kind}'))"
+def _absent_or(value: str, is_kind: Callable[[str], str]) -> str:
+    return f"(NOT {is_given_sql(value)} OR {is_kind(value)})"
 
 
 def _well_formed(fields: str) -> str:
@@ -47,8 +49,8 @@ def parse_files(files: DataFrame) -> DataFrame:
     """
     own_fields = f"try_cast(e.fields AS {_FIELDS})"
     loadable = f"""
-        {_absent_or("doc.name", "STRING")} AND {_absent_or("doc.version", "STRING")}
-        AND {_absent_or("doc.metadata", "OBJECT")} AND {_absent_or("doc.types", "ARRAY")}
+        {_absent_or("doc.name", _is_string)} AND {_absent_or("doc.version", _is_string)}
+        AND {_absent_or("doc.metadata", is_object_sql)} AND {_absent_or("doc.types", is_list_sql)}
         AND forall(doc.events, e ->
             {_is_string("e.name")} AND (NOT {is_given_sql("e.fields")} OR {_well_formed(own_fields)}))"""
     struct_fields = f"""get(filter(types, t ->

@@ -21,7 +21,7 @@ ship_with_tasks(__name__)
 
 
 @dataclass(frozen=True)
-class _Verbatim:
+class Verbatim:
     """JSON text that is written as it is, such as a number too long or too large for Python's own types."""
 
     text: str
@@ -29,7 +29,7 @@ class _Verbatim:
 
 _KINDS = {
     str: "string",
-    _Verbatim: "number",
+    Verbatim: "number",
     int: "number",
     float: "number",
     bool: "boolean",
@@ -37,6 +37,9 @@ _KINDS = {
     list: "array",
     dict: "object",
 }
+_write = json.JSONEncoder(
+    sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False, check_circular=False
+).encode
 
 
 def canonical_json(text: Column | str, *path: str) -> Column:
@@ -44,28 +47,44 @@ def canonical_json(text: Column | str, *path: str) -> Column:
 
     Null if the text is not JSON or lacks the path. There is no limit on depth or on the length of numbers.
     """
+    return _text_at(text, path, None, _normal_form)
 
-    def normalise(texts: pa.Array) -> pa.Array:
-        parse = _parser()
-        write = json.JSONEncoder(
-            sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False, check_circular=False
-        ).encode
 
-        def rewrite(document: str) -> bytes | None:
+def number_text(text: Column | str, *path: str) -> Column:
+    """The number at ``path`` exactly as it is spelled; null if there is none."""
+    return _text_at(text, path, Verbatim, lambda value: value.text if isinstance(value, Verbatim) else None)
+
+
+def map_given(function: Callable[[str], object], texts: pa.Array, kind: pa.DataType) -> pa.Array:
+    """Apply a function to the texts that are not null. The others, usually nearly all, cost no call."""
+    is_given = texts.is_valid().to_numpy(zero_copy_only=False)
+    results = pa.array([None, *map(function, texts.drop_null().to_pylist())], kind)
+    return results.take(is_given.cumsum() * is_given)
+
+
+def _text_at(text: Column | str, path: tuple[str, ...], number: Callable | None, write: Callable) -> Column:
+    def extract(texts: pa.Array) -> pa.Array:
+        parse = strict_parser(number)
+
+        def rewrite(document: str) -> object:
             try:
                 value = parse(document)
                 for key in path:
                     value = value[key]
             except (ValueError, KeyError, TypeError):
                 return None
-            try:
-                return _utf8(write(value))
-            except (ValueError, TypeError, RecursionError):
-                return _utf8(_write_stepwise(value, write))
+            return write(value)
+
+        return map_given(rewrite, texts, pa.string())
+
+    return F.arrow_udf(extract, StringType())(text)
 
-        return pa.array([None if item is None else rewrite(item) for item in texts.to_pylist()], pa.string())
 
-    return F.arrow_udf(normalise, StringType())(text)
+def _normal_form(value: object) -> bytes:
+    try:
+        return _utf8(_write(value))
+    except (ValueError, TypeError, RecursionError):
+        return _utf8(write_stepwise(value))
 
 
 def paths_to(text: Column | str, wanted: str) -> Column:
@@ -110,7 +129,7 @@ def member_counts(text: Column | str) -> Column:
 
 def _objects(texts: pa.Array):
     """Each text as a dictionary, empty unless it is a JSON object."""
-    parse = _parser()
+    parse = strict_parser()
     for text in texts.to_pylist():
         try:
             value = parse(text or "")
@@ -119,17 +138,21 @@ def _objects(texts: pa.Array):
         yield value if isinstance(value, dict) else {}
 
 
-def _parser():
-    """A strict JSON parser. Nesting too deep for the fast C scanner goes to the pure Python one."""
+def strict_parser(number: Callable[[str], object] | None = None) -> Callable[[str], object]:
+    """A JSON parser that raises ``ValueError``, and hands the text of each number to ``number`` if that is given.
+
+    Nesting too deep for the fast C scanner goes to the pure Python one.
+    """
 
     def refuse(constant: str):
         raise ValueError(f"{constant} is not JSON")
 
     hooks = {
         "parse_constant": refuse,
-        "parse_int": lambda text: int(text) if len(text) < sys.int_info.str_digits_check_threshold else _Verbatim(text),
-        "parse_float": lambda text: number if math.isfinite(number := float(text)) else _Verbatim(text),
+        "parse_int": lambda text: int(text) if len(text) < sys.int_info.str_digits_check_threshold else Verbatim(text),
+        "parse_float": lambda text: number if math.isfinite(number := float(text)) else Verbatim(text),
     }
+    hooks |= {"parse_int": number, "parse_float": number} if number else {}
     fast, deep = json.JSONDecoder(**hooks), json.JSONDecoder(**hooks)
     deep.scan_once = py_make_scanner(deep)
 
@@ -143,21 +166,21 @@ def _parser():
     return parse
 
 
-def _write_stepwise(document: object, write_leaf: Callable[[object], str]) -> str:
+def write_stepwise(document: object) -> str:
     """The normal form without recursion, for values that the standard encoder refuses."""
     written, pending = [], [document]
     while pending:
         value = pending.pop()
         if isinstance(value, (dict, list)):
             is_object = isinstance(value, dict)
-            labels = [f"{write_leaf(key)}:" for key in sorted(value)] if is_object else [""] * len(value)
+            labels = [f"{_write(key)}:" for key in sorted(value)] if is_object else [""] * len(value)
             children = [value[key] for key in sorted(value)] if is_object else value
             written.append("{" if is_object else "[")
-            pending.append(_Verbatim("}" if is_object else "]"))
+            pending.append(Verbatim("}" if is_object else "]"))
             for place in reversed(range(len(value))):
-                pending += [children[place], _Verbatim("," * bool(place) + labels[place])]
+                pending += [children[place], Verbatim("," * bool(place) + labels[place])]
         else:
-            written.append(value.text if isinstance(value, _Verbatim) else write_leaf(value))
+            written.append(value.text if isinstance(value, Verbatim) else _write(value))
     return "".join(written)
 
 

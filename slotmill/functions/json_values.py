@@ -6,14 +6,16 @@ whole JSON value, and a member counts only if it is of the expected kind.
 
 from __future__ import annotations
 
+import re
 import string
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotmill.functions.json_limits import could_exceed_limits, within_limits
 from slotmill.functions.json_trees import canonical_json
-from slotmill.functions.sql_text import literal
+from slotmill.functions.sql_text import identifier, literal
+from slotmill.functions.variants import DEEPEST, exact_variant
 
 # The tokens of JSON. Letters and digits are listed first because Java matches such a class fastest.
 _STRING = rf'"(?:[{string.ascii_letters}{string.digits} _]++|[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{{XDigit}}{{4}})*+"'
@@ -31,30 +33,50 @@ def with_json(
 
     Parts that do not fit ``shape`` are null, and so is the whole if the text is not one JSON value. Leaves of
     type ``variant`` keep their JSON kind for :func:`as_string` and :func:`as_long`. Rows that fail the SQL
-    condition ``only_if`` are not parsed. The last of repeated keys counts, which is switched on in the session.
-    Members too deep or too long for Spark's parser do not keep the others from being read.
+    condition ``only_if`` are not parsed. The last of repeated keys counts.
+
+    Spark's parser goes first. Only the text that it refuses reaches :func:`exact_variant`, which has no limits on
+    depth or length.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value. Inside a list, followed by its own hash, the text has to end there.
     seal = f"xxhash64({text})"
-    ending = f"concat(',', cast({seal} AS string))"
-    items = f"if({could_exceed_limits(text)}, {within_limits(text, ending)}, concat({text}, {ending}))"
-    sealed = f"if({only_if}, try_parse_json(concat('[', {items}, ']')), NULL)"
-    value = f"try_variant_get(_sealed, '$[0]', {literal(shape)})"
-    checked = f"if(try_variant_get(_sealed, '$[1]', 'bigint') = {seal}, {value}, NULL)"
+    sealed = f"if({only_if}, try_parse_json(concat('[', {text}, ',', string({seal}), ']')), NULL)"
+    is_whole = f"try_variant_get(_sealed, '$[1]', 'bigint') = {seal}"
+    usual = f"if({is_whole}, try_variant_get(_sealed, '$[0]', {literal(shape)}), NULL)"
+    refused = f"if({is_whole}, NULL, if({only_if}, {text}, NULL))"
+    value = F.coalesce(F.expr(usual), F.try_variant_get(exact_variant(F.expr(refused)), "$", shape))
     # Filters cannot be pushed below a generator, so they do not repeat the parsing.
-    parsed = rows.withColumn("_sealed", F.expr(sealed)).withColumn(name, F.expr(f"explode(array({checked}))"))
-    return parsed.drop("_sealed")
+    return rows.withColumn("_sealed", F.expr(sealed)).withColumn(name, F.explode(F.array(value))).drop("_sealed")
+
+
+def member_sql(value: str, *keys: str) -> str:
+    """SQL for the variant under some keys of any spelling. Plain ones make a path, which a scan can follow itself."""
+    for is_plain, run in groupby(keys, lambda key: bool(re.fullmatch(r"\w+", key, re.ASCII))):
+        if is_plain:
+            value = f"try_variant_get({value}, '$.{'.'.join(run)}')"
+        else:
+            for key in map(identifier, run):
+                value = f"try_variant_get({value}, '$', {literal(f'struct<{key}: variant>')})"
+                value = f"cast({value} AS struct<member: variant>).member"
+    return value
+
+
+def scalar_kind_sql(value: str) -> str:
+    """SQL for the type name of a variant, such as ``BIGINT``; null for an object or a list.
+
+    Never ask ``schema_of_variant`` about those. A deep one overflows its stack, which ends the whole executor.
+    """
+    return f"if({is_object_sql(value)} OR {is_list_sql(value)}, NULL, schema_of_variant({value}))"
 
 
 def as_string_sql(value: str) -> str:
-    """SQL form of :func:`as_string`, for use inside lambdas."""
-    return f"if(schema_of_variant({value}) = 'STRING', cast({value} AS string), NULL)"
+    """SQL form of :func:`as_string`, for use inside lambdas. Of all JSON values, only a string casts to bytes."""
+    return f"string(try_variant_get({value}, '$', 'binary'))"
 
 
 def as_long_sql(value: str) -> str:
     """SQL form of :func:`as_long`."""
-    return f"if(schema_of_variant({value}) = 'BIGINT', cast({value} AS bigint), NULL)"
+    return f"if({scalar_kind_sql(value)} = 'BIGINT', cast({value} AS bigint), NULL)"
 
 
 def is_given_sql(value: str) -> str:
@@ -86,12 +108,19 @@ def is_object_sql(value: str) -> str:
     return f"(try_variant_get({value}, '$', 'struct<>') IS NOT NULL)"
 
 
+def is_list_sql(value: str) -> str:
+    """SQL for whether a variant is a JSON list."""
+    return f"(try_variant_get({value}, '$', 'array<variant>') IS NOT NULL)"
+
+
 def normal_form(value: str, text: str, *path: str) -> Column:
     """:func:`canonical_json` of the variant ``value``, which was parsed from ``path`` in the column ``text``.
 
     The variant is written out in the JVM. Only text with something unusual in it is read again in Python.
     """
-    unusual = f"{value} IS NOT NULL AND ({text} RLIKE r'{_UNUSUAL}' OR {could_exceed_limits(text)})"
+    brackets = f"octet_length({text}) - octet_length(replace(replace({text}, '['), '{{'))"
+    could_be_too_deep = f"octet_length({text}) > {DEEPEST} AND {brackets} > {DEEPEST}"
+    unusual = f"{value} IS NOT NULL AND ({text} RLIKE r'{_UNUSUAL}' OR {could_be_too_deep})"
     return F.coalesce(canonical_json(F.expr(f"if({unusual}, {text}, NULL)"), *path), F.expr(f"to_json({value})"))
 
 

@@ -18,10 +18,15 @@ _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _RFC3339 = rf"^\d{{4}}-\d\d-\d\dT{_CLOCK}:[0-5]\d(?:\.\d{{1,9}})?(?:Z|[+-]{_CLOCK})\z"
 
 
+def micros(moment: datetime) -> int:
+    """Microseconds since the epoch. A time without a zone is taken as UTC."""
+    aware = moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+    return (aware - _EPOCH) // timedelta(microseconds=1)
+
+
 def instant_sql(moment: datetime) -> str:
     """SQL for a literal instant. A time without a zone is taken as UTC."""
-    aware = moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
-    return f"timestamp_micros({(aware - _EPOCH) // timedelta(microseconds=1)})"
+    return f"timestamp_micros({micros(moment)})"
 
 
 def instant(moment: datetime) -> Column:

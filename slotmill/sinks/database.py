@@ -18,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotmill.functions.json_limits import could_exceed_limits
 from slotmill.functions.json_values import with_json
 from slotmill.functions.shipping import ship_with_tasks
 from slotmill.functions.times import to_rfc3339
@@ -77,7 +76,7 @@ class Database:
             sound += r" AND NOT contains(replace(event_data, r'\\'), r'\u0000')"
         if self.backend.parses_json:
             # What is too deep or too long for Spark's own parser is likely to be so for the database's as well.
-            sound += f" AND NOT ({could_exceed_limits('event_data')} AND try_parse_json(event_data) IS NULL)"
+            sound += " AND get_json_object(event_data, '$') IS NOT NULL"
         rows = with_json(events, "event_data", "struct<>").select(
             F.expr("event_name AS counted_under"),
             F.expr(f"{sound} AS is_sound"),

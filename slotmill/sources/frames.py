@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotmill.functions.json_limits import replace_tokens
+from slotmill.functions.json_trees import number_text
 from slotmill.functions.json_values import as_long, as_string, as_string_sql, is_given_sql, normal_form, with_json
 from slotmill.operators.evaluation import cached
 from slotmill.sinks.table import Table
@@ -24,12 +24,12 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     The status is ``ok``, ``failed`` for a transaction that failed, or the first thing that is wrong with the frame.
     """
     value = "doc.params.result.value"
-    # The parser reads -0 as 0, which would pass for a slot.
-    signed = replace_tokens("frame_text", r"-0(?=\s*+[,}])", "-1")
-    source = frames.withColumn("_source", F.expr(f"if(contains(frame_text, '-0'), {signed}, frame_text)"))
-    members = with_json(source, "_source", _FRAME).withColumns(
+    # A VARIANT holds -0 as 0, which would pass for a slot, so the spelling of a zero is looked up.
+    slot = as_long("doc.params.result.context.slot")
+    zero = number_text(F.when(slot == 0, F.col("frame_text")), "params", "result", "context", "slot")
+    members = with_json(frames, "frame_text", _FRAME).withColumns(
         {
-            "slot": as_long("doc.params.result.context.slot"),
+            "slot": F.when(~zero.eqNullSafe("-0"), slot),
             "signature": as_string(f"{value}.signature"),
             "logs": F.expr(f"transform({value}.logs, line -> {as_string_sql('line')})"),
             "err": F.expr(f"if({is_given_sql(f'{value}.err')}, {value}.err, NULL)"),
@@ -45,7 +45,7 @@ def parse_frames(frames: DataFrame) -> DataFrame:
         WHEN err IS NOT NULL THEN 'failed'
         ELSE 'ok' END"""
     err_text = normal_form("err", "frame_text", "params", "result", "value", "err")
-    return members.withColumns({"status": F.expr(status), "err": err_text}).drop("doc", "_source")
+    return members.withColumns({"status": F.expr(status), "err": err_text}).drop("doc")
 
 
 @dataclass(frozen=True)

@@ -6,11 +6,12 @@ from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
-from slotmill.functions import base58, json_limits, json_values, times
+from slotmill.functions import base58, json_values, times
 from slotmill.functions.binary import integer_sql
 from slotmill.functions.ids import discriminator, event_id
 from slotmill.functions.json_trees import canonical_json, member_counts, paths_to
 from slotmill.functions.json_values import as_amount, as_long, as_string, json_shape, normal_form, with_json
+from slotmill.functions.variants import exact_variant
 from slotmill.functions.logs import payloads_sql
 from slotmill.functions.sql_text import literal
 from slotmill.indexing.numbering import with_ordinal
@@ -129,11 +130,8 @@ def test_walks_have_no_depth_limit(spark):
     assert evaluate(spark, ['{"a":' + "[" * 1500 + "]" * 1500 + "}"], F.size(member_counts("value"))) == [1500]
 
 
-def test_text_brought_within_the_parsers_limits_is_json_exactly_if_it_was(spark, monkeypatch):
+def test_both_parsers_take_exactly_the_text_that_is_json_and_agree_on_its_value(spark):
     # Deliberately corrupted text, made up for the test.
-    for name, limit in {"LAYER_DEPTH": 2, "_DIGITS": 3, "_KEY_LENGTH": 4, "_STRING_LENGTH": 6}.items():
-        monkeypatch.setattr(json_limits, name, limit)
-    monkeypatch.setattr(json_values, "could_exceed_limits", lambda text: "true")
     dice = random.Random(3)
     sound = json.dumps({"a": [[1, {"long]key": [[-1234567.25]], "b": {}}], '"[long\\'], "c": [[[]], [[[0]]]], "k": "v"})
     places = [dice.randrange(len(sound) + 1) for _ in range(4000)]
@@ -142,6 +140,12 @@ def test_text_brought_within_the_parsers_limits_is_json_exactly_if_it_was(spark,
     found = dict(rows(parsed.select("value", "doc")))
     assert found[sound] == ("v",)
     assert [text for text in texts if (found[text] is None) == isinstance(brute_force.loads(text), dict)] == []
+    wide = {f"{key}{n}": [n, 2**63 - n, -(10**37), True, False, None] for key in "aé😀￮" for n in range(10)}
+    texts.append(json.dumps(wide))
+    exact = evaluate(spark, texts, F.to_json(exact_variant("value")))
+    assert list(map(brute_force.loads, exact)) == list(map(brute_force.loads, texts))
+    members = [F.variant_get(exact_variant("value"), f"$['{key}7'][0]", "int") for key in "aé😀￮"]
+    assert evaluate(spark, texts[-1:], F.array(*members)) == [(7,) * 4]
 
 
 def test_only_unusual_text_is_normalised_in_python(spark, monkeypatch):

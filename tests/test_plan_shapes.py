@@ -22,9 +22,10 @@ def test_filters_reach_the_scan(data):
     assert "StringEndsWith(event_name,_Transfer)" in final_plan(activity.top_senders(data.spark, data.folder))
 
 
-def test_json_is_parsed_once_and_in_the_jvm(data):
+def test_json_is_parsed_once_and_python_gets_only_what_the_jvm_refuses(data):
     plan = final_plan(activity.daily_transfer_volume(data.spark, data.folder))
-    assert plan.count("parseJson") == 1 and "Python" not in plan and "signature" not in plan
+    (python,) = [line for line in plan.splitlines() if "EvalPython" in line]
+    assert plan.count("parseJson") == 1 and "signature" not in plan and "null else event_data" in python
 
 
 def test_a_backfill_shuffles_each_input_once_and_decodes_once(data):
