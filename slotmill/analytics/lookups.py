@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotmill.functions.sql_text import is_one_of
 from slotmill.functions.times import instant_sql, utc_day
 
+# Up to so many signatures are asked for by value, which lets the scan consult Bloom filters. More are joined.
+LISTED_SIGNATURES = 1000
+
 
 def by_slot_range(events: DataFrame, first_slot: int, last_slot: int) -> DataFrame:
     """The events of a range of slots, both ends included, oldest first."""
@@ -37,9 +42,19 @@ def most_recent(events: DataFrame, limit: int = 100) -> DataFrame:
     return events.orderBy(F.desc("event_time"), "event_id").limit(limit)
 
 
+def by_signatures(events: DataFrame, signatures: Collection[str] | DataFrame) -> DataFrame:
+    """The events of some transactions, given as strings or as a column ``signature``."""
+    if isinstance(signatures, DataFrame):
+        wanted = signatures.select("signature").dropna().distinct()
+        if len(few := wanted.take(LISTED_SIGNATURES + 1)) > LISTED_SIGNATURES:
+            return events.join(wanted, "signature", "left_semi").select(*events.columns)
+        signatures = [row.signature for row in few]
+    return events.where(is_one_of("signature", signatures))
+
+
 def has_signature(events: DataFrame, signature: str) -> bool:
     """Whether any event of one transaction is stored."""
-    return not events.where(F.col("signature") == signature).isEmpty()
+    return not by_signatures(events, [signature]).select("signature").isEmpty()
 
 
 def stored_counts(signatures: DataFrame, events: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -76,6 +76,20 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Cannot move {source} to {target}")
 
 
+def move_data(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data in a folder to the same places in another, which may hold some already. This can be repeated."""
+    for entry in _entries(spark, source):
+        if not (name := entry.getPath().getName()).startswith((".", "_")):
+            merges = entry.isDirectory() and exists(spark, f"{target}/{name}")
+            (move_data if merges else move)(spark, f"{source}/{name}", f"{target}/{name}")
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return [entry.getPath().toString() for entry in system.globStatus(location) or ()]
+
+
 def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create one small file so that readers see all of it or nothing. An existing file is never replaced."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
@@ -85,6 +99,13 @@ def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(bytearray(content))
     finally:
         stream.close()
+    if system.getUri().getScheme() == "file":
+        # On mounted disks a rename would replace a file that has only just appeared. A hard link cannot.
+        local = system.makeQualified(location).toUri().getPath()
+        with suppress(PermissionError):
+            os.link(local, local.removesuffix(draft.removeprefix(path)))
+            system.delete(location, False)
+            return
     move(spark, draft, path)
 
 
@@ -127,16 +148,30 @@ def flag(spark: SparkSession, path: str) -> Iterator[None]:
     system.delete(location, False)
 
 
+@contextmanager
+def folder_until_done(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder, hand a block its name, and remove that folder again if the block ends without an error."""
+    name = uuid.uuid4().hex
+    system, location = _new_folder(spark, f"{parent}/{name}")
+    yield name
+    system.delete(location, True)
+
+
+def _new_folder(spark: SparkSession, folder: str):
+    system, location = _locate(spark, folder)
+    if system.exists(location) or not system.mkdirs(location):
+        raise OSError(f"Cannot make a new folder at {folder}")
+    return system, location
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """Make a new folder inside the shared one for the length of a block, then remove that folder again.
 
-    This and :func:`flag` are the only places where the library deletes anything.
+    The library deletes nothing outside this module, and here only what the same call has made.
     """
     folder = scratch_folder(spark, purpose)
-    system, location = _locate(spark, folder)
-    if system.exists(location) or not system.mkdirs(location):
-        raise OSError(f"Cannot make a new folder at {folder}")
+    system, location = _new_folder(spark, folder)
     try:
         yield folder
     finally:

@@ -20,6 +20,8 @@ _DEFAULTS = {
     # A micro-batch is small but spans many folders; keep its files being written side by side.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
+    # A store's days gain files, which a session with cached listings would miss until REFRESH TABLE.
+    "spark.sql.hive.filesourcePartitionFileCacheSize": "0",
     # Streams plan every batch anew, so planning overhead is latency.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
@@ -57,10 +59,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with other SQL settings."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
+
+
 def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
     """The same rows in a copy of their session, so that SQL settings apply to them and to no other job."""
-    spark = rows.sparkSession
-    return in_session(SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings)), rows)
+    return in_session(session_with(rows.sparkSession, settings), rows)
 
 
 def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:

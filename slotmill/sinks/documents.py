@@ -28,7 +28,7 @@ class DocumentStore(Table):
         super().__init__(spark, path, schema, keys=[unique], partition_by=["event_date"])
         self.id_member = id_member
 
-    def read(self) -> DataFrame:
+    def _read(self, folder: str) -> DataFrame:
         """The documents as event rows. Declaring ``data`` a string makes Spark hand over its text unchanged.
 
         A recursive event can nest deeper than Spark's parser allows. Such a document is taken apart at ``data``,
@@ -39,18 +39,14 @@ class DocumentStore(Table):
         rescued = F.from_json(F.expr(f"concat({head}, '}}')"), self.schema, {"mode": "FAILFAST"}).withField(
             "data", F.expr(f"substring(left(unparsed, length(unparsed) - 1), length({head}) + 9)")
         )
-        documents = reader.json(self.path, columnNameOfCorruptRecord="unparsed").withColumn("rescued", rescued)
+        documents = reader.json(folder, columnNameOfCorruptRecord="unparsed").withColumn("rescued", rescued)
         columns = {self.id_member: "event_id", "data": "event_data", "timestamp": "time_text"}
         events = documents.selectExpr(
             *(f"coalesce(rescued.{name}, {name}) AS {columns.get(name, name)}" for name in self.schema.names)
         )
         return events.withColumn("event_time", F.expr("timestamp(time_text)")).select(*EVENT_COLUMNS, "time_text")
 
-    def _uses_index(self) -> bool:
-        """Always, since a document's key cannot be read without parsing it."""
-        return True
-
-    def _add(self, rows: DataFrame) -> int:
+    def _stored_form(self, rows: DataFrame, state: dict) -> DataFrame:
         members = F.struct(
             F.expr(f"event_id AS {self.id_member}"),
             "slot",
@@ -60,10 +56,10 @@ class DocumentStore(Table):
             to_rfc3339("event_time").alias("timestamp"),
         )
         document = json_document(members, "data", "event_data")
-        return self._write_counted(rows.select(document.alias("value"), utc_day("event_time").alias("event_date")))
+        return rows.select(document.alias("value"), utc_day("event_time").alias("event_date"))
 
-    def _write(self, rows: DataFrame) -> None:
-        appending(rows, self.partition_by).text(self.path)
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        appending(rows, self.partition_by).text(folder)
 
 
 def _exchange(spark: SparkSession, folder: str) -> DocumentStore:

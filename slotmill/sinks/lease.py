@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from weakref import WeakValueDictionary
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from slotmill import files
@@ -92,7 +93,10 @@ class Lease:
 
         def renew() -> None:
             while not over.wait(seconds):
-                files.touch(self.spark, path)
+                try:
+                    files.touch(self.spark, path)
+                except Py4JJavaError as error:
+                    log.warning("Could not renew %s, and will try again: %s", path, error.errmsg)
 
         renewer = threading.Thread(target=renew, name="lease-renewal", daemon=True)
         renewer.start()

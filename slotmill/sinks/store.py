@@ -1,152 +1,239 @@
 """The event store: Parquet split by UTC day, with one row per ``event_id``.
 
-Inserts append files. An update writes the days that it touches anew, under a fresh ``revision`` folder, and
-then switches to them with one small marker file. So nothing is overwritten, a failed update changes nothing,
-and readers never see half of one.
+Inserts add files. An update writes the days that it touches anew, under a fresh ``revision`` folder, and its commit
+switches to them. So nothing is overwritten, a failed update changes nothing, and readers never see half of one.
+
+Each commit also records the slots, times and counts of every day, so that a lookup opens only the days that can answer
+it. Within those, a Bloom filter per row group answers for signatures. Payloads are kept twice: as their exact text,
+and parsed into the VARIANT ``data``, whose common members Parquet stores as columns of their own.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from contextlib import nullcontext
+from collections.abc import Callable, Collection, Iterable
+from datetime import date, datetime, time
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotmill import files
-from slotmill.functions.times import utc_day
+from slotmill.analytics import lookups
+from slotmill.functions.json_values import with_json
+from slotmill.functions.times import micros, utc_day
+from slotmill.operators.evaluation import run_together
 from slotmill.operators.joins import fits_broadcast, is_large
+from slotmill.sinks.catalog_table import CatalogTable
+from slotmill.sinks.days import DATE_NAME, FIRST_REVISION, Day, latest, summarise
 from slotmill.sinks.table import Table, in_turn
-from slotmill.sinks.writing import appending
+from slotmill.sinks.writing import appending, well_sized
 from slotmill.sources.schemas import EVENT_COLUMNS, STORED_EVENTS
 
 # The values of the column origin, which tells what wrote a row.
-LIVE, BACKFILL, BOTH, IMPORTED = "live", "backfill", "both", "import"
+LIVE, BACKFILL, BOTH, IMPORTED, RESTORED = "live", "backfill", "both", "import", "queue"
 
-_FIRST_REVISION = "base"
+_COLUMNS = f"{STORED_EVENTS}, origin string, data variant, event_date date"
+_BLOOM_FILTERS = {
+    "parquet.bloom.filter.enabled#signature": "true",
+    "parquet.bloom.filter.fpp#signature": "0.001",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.candidates.number#signature": "12",
+}
 
 
 class EventStore(Table):
     """The seven event columns plus ``origin`` and ``event_date``.
 
-    With a ``view`` name, SQL in this session sees the store under that name, with ``event_data`` also as the
-    VARIANT column ``data``.
+    With a ``table`` name, :meth:`create` enters the store in Spark's catalog. From then on, every writer that shares
+    that catalog keeps the table current.
     """
 
-    def __init__(self, spark: SparkSession, path: str, view: str | None = None):
-        schema = f"{STORED_EVENTS}, origin string, event_date date, revision string"
+    def __init__(self, spark: SparkSession, path: str, table: str | None = None):
+        schema = f"{_COLUMNS}, revision string"
         super().__init__(spark, path, schema, keys=["event_id"], partition_by=["event_date", "revision"])
-        self.view = view
+        self.table = table
 
     def create(self) -> Self:
         super().create()
-        self.refresh_view()
+        if self.table:
+            CatalogTable(self.spark, self.table, self.path).declare(_COLUMNS)
+            with self._changing() as state:
+                state["tables"] = sorted({self.table, *state.get("tables", ())})
         return self
 
-    def read(self) -> DataFrame:
-        _, revisions = self._revisions()
-        return super().read().where(F.col("revision") == _current_revision(revisions)).drop("revision")
+    def days(self) -> list[Day]:
+        """What each day holds now."""
+        if not len(self.commits) and files.has_data(self.spark, self.path):
+            with self.turn():
+                return _days(self.commits.latest())
+        return _days(self.commits.latest())
+
+    def read(self, parsed: bool = False) -> DataFrame:
+        """All events; if ``parsed``, with ``data``, which is null where ``event_data`` is not JSON."""
+        return self._read_days(self.days(), parsed)
+
+    def by_signatures(self, signatures: Collection[str] | DataFrame) -> DataFrame:
+        """The events of some transactions. For a few of them, only row groups that their Bloom filter admits are read."""
+        return lookups.by_signatures(self.read(), signatures)
+
+    def by_slot_range(self, first_slot: int, last_slot: int) -> DataFrame:
+        """The events of a range of slots, both ends included, oldest first. Slot 0 finds the live rows."""
+        days = [day for day in self.days() if day.may_hold_slots(first_slot, last_slot)]
+        return lookups.by_slot_range(self._read_days(days), first_slot, last_slot)
 
-    def refresh_view(self) -> None:
-        """Let the view see what has been written since. Writes through this object do so by themselves."""
-        if self.view:
-            self.read().withColumn("data", F.try_parse_json("event_data")).createOrReplaceTempView(self.view)
+    def by_time_range(self, start: datetime, end: datetime) -> DataFrame:
+        """The events from ``start`` up to, but not including, ``end``."""
+        days = [day for day in self.days() if day.may_hold_times(micros(start), micros(end) - 1)]
+        return lookups.by_time_range(self._read_days(days), start, end)
+
+    def most_recent(self, limit: int = 100) -> DataFrame:
+        """The events with the latest times, latest first."""
+        return lookups.most_recent(self._read_days(latest(self.days(), limit)), limit)
 
     def load(self, events: DataFrame) -> int:
         """Insert the events of another store, ignoring ids that are here already."""
         return self.insert(events.withColumn("origin", F.lit(IMPORTED)))
 
-    @in_turn
     def update(self, upserts: DataFrame, removed_ids: DataFrame | None = None) -> None:
         """Insert or replace rows by ``event_id`` and drop ``removed_ids``, all at once or not at all.
 
-        Only days that lose or gain a row are rewritten, and only dropping ids has the key index built anew. The
-        inputs are read several times, so save them first.
+        Only days that lose or gain a row are rewritten. Expired ids stay expired. The inputs are read several times,
+        so save them first.
         """
-        upserts, stored = _dated(upserts), self.read()
-        touched = upserts.select("event_id", "event_date")
-        if removed_ids is not None:
-            touched = touched.unionByName(removed_ids.select("event_id"), allowMissingColumns=True)
-        ids = touched.select(*self.keys)
-        if is_large(stored) and fits_broadcast(ids):
-            ids = F.broadcast(ids)
-        days = _days(stored.join(ids, self.keys, "left_semi").select("event_id", "event_date").union(touched))
-        if not days:
-            return
-        kept = stored.where(_on_days(days)).join(ids, self.keys, "left_anti")
-        if removed_ids is not None and self.index.is_current() and not removed_ids.isEmpty():
-            self.index.invalidate()
-        with self.index.inserting(upserts, self.read) if self.index.is_current() else nullcontext():
-            self._replace_days(days, kept.unionByName(upserts))
+        with self._changing() as state:
+            upserts, keys = self._unexpired(_dated(upserts), state), self.key_table(state)
+            ids = upserts.select(*self.keys)
+            if removed_ids is not None and not removed_ids.isEmpty():
+                removed_ids = self._unexpired(removed_ids.select(*self.keys), state)
+                ids = ids.union(removed_ids)
+                keys.remove(removed_ids)
+            stored = self._read_days(_days(state))
+            if is_large(stored) and fits_broadcast(ids):
+                ids = F.broadcast(ids)
+            touched = stored.join(ids, self.keys, "left_semi").select("event_date").union(upserts.select("event_date"))
+            if dates := _dates(touched):
+                kept = self._read_days(day for day in _days(state) if day.date in dates)
+                with keys.absent(upserts) as new:
+                    rows = kept.join(ids, self.keys, "left_anti").unionByName(upserts)
+                    run_together(self.spark, [lambda: keys.add(new), lambda: self._replace_days(dates, rows, state)])
 
-    @in_turn
     def compact(self, small_file_bytes: int = 8 << 20) -> list[str]:
         """Rewrite the days that small writes have left in several, mostly small files, and return them."""
-        stored = self.read()
-        sizes = stored.select("event_date", "_metadata.file_path", "_metadata.file_size").distinct()
-        small = f"count_if(file_size < {small_file_bytes})"
-        verdicts = sizes.groupBy("event_date").agg(F.expr(f"{small} > greatest(1, count(*) / 2) AS scattered"))
-        days = _days(verdicts.where("scattered"))
-        self._replace_days(days, stored.where(_on_days(days)))
-        return days
+        with self._changing() as state:
+            stored = self._read_days(_days(state))
+            sizes = stored.select("event_date", "_metadata.file_path", "_metadata.file_size").distinct()
+            small = f"count_if(file_size < {small_file_bytes})"
+            verdicts = sizes.groupBy("event_date").agg(F.expr(f"{small} > greatest(1, count(*) / 2) AS scattered"))
+            if dates := _dates(verdicts.where("scattered")):
+                self._replace_days(dates, self._read_days(day for day in _days(state) if day.date in dates), state)
+            return dates
+
+    def expire(self, before: date) -> list[str]:
+        """Drop the events of all days before one, and return those days. Their ids count as repeats for ever.
+
+        One commit drops the days and remembers the ids. The days' files are then among :meth:`superseded_folders`.
+        """
+        cut_off = micros(datetime.combine(before, time()))
+        with self._changing() as state:
+            if old := [day for day in _days(state) if day.times and day.times[1] < cut_off]:
+                revision = _new_revision()
+                ids = self._read_days(old).select(*self.keys).hint("rebalance")
+                ids.write.parquet(f"{self.path}/_expired/{revision}")
+                state["expired"] = [*state.get("expired", ()), revision]
+                _record(state, [Day(day.date, revision) for day in old])
+            return [day.date for day in old]
+
+    def expired_ids(self) -> DataFrame:
+        """The ``event_id`` of every event that has been expired."""
+        folders = [f"{self.path}/_expired/{name}" for name in self.commits.latest().get("expired", ())]
+        return self.spark.read.schema("event_id string").parquet(*folders)
 
+    @in_turn
     def superseded_folders(self) -> list[str]:
-        """Folders that no new reader will open. An operator may expire them once running queries have ended."""
-        _, revisions = self._revisions()
-        return self.index.superseded_folders() + [
+        current = {day.folder for day in self.days()}
+        return super().superseded_folders() + [
             f"{self.path}/{day}/{revision}"
             for day in files.subfolders(self.spark, self.path)
             if day.startswith("event_date=")
             for revision in files.subfolders(self.spark, f"{self.path}/{day}")
-            if revision != f"revision={revisions.get(day.removeprefix('event_date='), _FIRST_REVISION)}"
+            if f"{day}/{revision}" not in current
         ]
 
-    def _add(self, rows: DataFrame) -> int:
-        _, revisions = self._revisions()
-        added = super()._add(_dated(rows).withColumn("revision", _current_revision(revisions)))
-        self.refresh_view()
-        return added
-
-    def _replace_days(self, days: list[str], rows: DataFrame) -> None:
-        if not days:
-            return
-        number, revisions = self._revisions()
-        revision = f"r{number + 1}-{uuid.uuid4().hex[:12]}"
-        super()._add(rows.withColumn("revision", F.lit(revision)))
-        self.lease.confirm()
-        marker = json.dumps(revisions | dict.fromkeys(days, revision), sort_keys=True)
-        files.publish_bytes(self.spark, f"{self.path}/_revisions/{number + 1}.json", marker.encode())
-        self.refresh_view()
-
-    def _revisions(self) -> tuple[int, dict[str, str]]:
-        """The number of updates so far, and the current revision of each day that was ever rewritten."""
+    def _unexpired(self, rows: DataFrame, state: dict) -> DataFrame:
+        return rows.join(self.expired_ids(), self.keys, "left_anti") if state.get("expired") else rows
+
+    def _read_days(self, days: Iterable[Day], parsed: bool = False) -> DataFrame:
+        """Only these days' folders are listed. The pattern passes over one whose first rows are still being moved."""
+        folders = ",".join(day.folder for day in days if day.events)
+        found = files.matching(self.spark, f"{self.path}/{{{folders}}}") if folders else []
+        events = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*found)
+        return events.drop("revision") if parsed else events.drop("revision", "data")
+
+    def _replace_days(self, dates: list[str], rows: DataFrame, state: dict) -> None:
+        revision = _new_revision()
+        self._write(well_sized(_dated(rows).withColumn("revision", F.lit(revision)), self.partition_by), self.path)
+        written = self._read_days(Day(date, revision, events=1) for date in dates)
+        _record(state, [Day(date, revision) for date in dates])
+        _record(state, summarise(written.withColumn("revision", F.lit(revision))))
+
+    def _take_over(self, state: dict) -> None:
+        """Rewrite a store of the earlier format, which had a folder of revisions in place of commits."""
         folder = f"{self.path}/_revisions"
-        names = [name for name in files.file_sizes(self.spark, folder) if name.endswith(".json")]
-        number = max((int(name.removesuffix(".json")) for name in names), default=0)
-        return number, json.loads(files.read_bytes(self.spark, f"{folder}/{number}.json")) if number else {}
-
-    def _write(self, rows: DataFrame) -> None:
-        # Sorted files let Parquet's statistics skip most of a day when a query asks for a name or slot range.
-        ordered = rows.sortWithinPartitions(*self.partition_by, "event_name", "slot")
-        appending(ordered, self.partition_by).parquet(self.path)
+        numbers = [int(name.split(".")[0]) for name in files.file_sizes(self.spark, folder) if name.endswith(".json")]
+        revisions = json.loads(files.read_bytes(self.spark, f"{folder}/{max(numbers)}.json")) if numbers else {}
+        rows = self._read(self.path).where(F.col("revision") == _revision_by_date(revisions))
+        self.key_table(state).add(rows)
+        self._replace_days(_dates(rows), rows, state)
+
+    def _account_for(self, written: DataFrame, state: dict) -> None:
+        _, added = run_together(self.spark, [lambda: self.key_table(state).add(written), lambda: summarise(written)])
+        _record(state, added, Day.plus)
+
+    def _publish(self, state: dict) -> None:
+        super()._publish(state)
+        for name in state.get("tables", ()):
+            table = CatalogTable(self.spark, name, self.path)
+            table.follow(len(self.commits) - 1, lambda commit: _days(self.commits.read(commit)))
+
+    def _stored_form(self, rows: DataFrame, state: dict) -> DataFrame:
+        revisions = {day.date: day.revision for day in _days(state) if day.revision != FIRST_REVISION}
+        return _dated(rows).withColumn("revision", _revision_by_date(revisions))
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        # Sorted files let Parquet's statistics skip most of a day when a query asks for a name or slot range. Spark
+        # picks the members to store as columns from a file's first rows, so one id in 64 goes ahead as a fair sample.
+        name_after_sample = F.expr("if(event_id < '04', NULL, event_name)")
+        ordered = with_json(rows, "event_data", name="data").sortWithinPartitions(
+            *self.partition_by, name_after_sample, "slot"
+        )
+        appending(ordered, self.partition_by).options(**_BLOOM_FILTERS).parquet(folder)
 
 
 def _dated(events: DataFrame) -> DataFrame:
     return events.select(*EVENT_COLUMNS, "origin", utc_day("event_time").alias("event_date"))
 
 
-def _days(rows: DataFrame) -> list[str]:
+def _dates(rows: DataFrame) -> list[str]:
     """The distinct ``event_date`` values, whose number the calendar bounds."""
-    return sorted(row[0] for row in rows.selectExpr("string(event_date)").distinct().collect() if row[0])
+    return sorted(row[0] for row in rows.selectExpr(DATE_NAME).distinct().collect())
+
+
+def _days(state: dict) -> list[Day]:
+    return [Day(*record) for _, record in sorted(state.get("days", {}).items())]
+
+
+def _record(state: dict, days: Iterable[Day], combine: Callable[[Day, Day], Day] = lambda old, new: new) -> None:
+    records = state.setdefault("days", {})
+    for day in days:
+        records[day.date] = combine(Day(*records[day.date]), day) if day.date in records else day
 
 
-def _on_days(days: list[str]) -> Column:
-    return F.expr(f"array_contains(split('{','.join(days)}', ','), cast(event_date AS string))")
+def _new_revision() -> str:
+    return f"r{uuid.uuid4().hex[:16]}"
 
 
-def _current_revision(revisions: dict[str, str]) -> Column:
-    """This reads partition values only, so a filter on it prunes folders and costs nothing per row."""
-    by_day = f"from_json('{json.dumps(revisions)}', 'map<string, string>')"
-    return F.expr(f"coalesce(try_element_at({by_day}, string(event_date)), '{_FIRST_REVISION}')")
+def _revision_by_date(revisions: dict[str, str]) -> Column:
+    by_date = f"from_json('{json.dumps(revisions)}', 'map<string, string>')"
+    return F.expr(f"coalesce(try_element_at({by_date}, {DATE_NAME}), '{FIRST_REVISION}')")

@@ -1,8 +1,15 @@
-"""A folder of Parquet files that takes each key once, so that any write can be repeated."""
+"""A folder of Parquet files that takes each key once, so that any write can be repeated.
+
+A write puts its rows into a staging folder and their keys into the key table. Then it *commits*: it adds the next
+numbered record to the table's journal. Only after that are the rows moved into place, if need be by the next writer.
+So a crash loses a write whole or not at all, and a writer that has stalled finds its number taken.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import copy
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import wraps
 from typing import Self
 
@@ -11,10 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slotmill import files
-from slotmill.operators.evaluation import cached
-from slotmill.operators.joins import is_large, without_keys
-from slotmill.sinks.key_index import KeyIndex
-from slotmill.sinks.lease import Lease
+from slotmill.journal import Journal
+from slotmill.sinks.key_table import KeyTable
+from slotmill.sinks.lease import Lease, LeaseLost
 from slotmill.sinks.writing import appending, well_sized
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -30,7 +36,7 @@ def in_turn(job: Callable) -> Callable:
 
     @wraps(job)
     def waiting(table: Table, *arguments, **options):
-        with table.lease.held():
+        with table.turn():
             return job(table, *arguments, **options)
 
     return waiting
@@ -40,7 +46,7 @@ class Table:
     """An append-only table with a declared schema.
 
     Readers can come at any time. Writers, such as a running stream and a backfill, wait for their turn, whether
-    they run in one application or in several. Once the table is large, inserts look keys up in an index.
+    they run in one application or in several.
     """
 
     def __init__(
@@ -52,30 +58,25 @@ class Table:
         self.keys = list(keys)
         self.partition_by = list(partition_by)
         self.lease = Lease.of(spark, self.path)
-        self.index = KeyIndex(spark, f"{self.path}/_keys", self.keys)
+        self.commits = Journal(spark, f"{self.path}/_commits")
+        self._writer: str | None = None
 
     def create(self) -> Self:
-        """Create the table if it is absent. An existing one is left as it is."""
+        """Create the table if it is absent. An existing one keeps its rows."""
         files.make_folder(self.spark, self.path)
         return self
 
     def read(self) -> DataFrame:
         """The rows that the table holds now; none, but with the schema, if it was only just created."""
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self._read(self.path)
 
-    @in_turn
     def insert(self, rows: DataFrame, complete: Transform = unchanged) -> int:
         """Add the rows whose keys are absent, and return their number. ``rows`` must not repeat a key.
 
         ``complete`` adds the remaining columns to those rows only, which spares costly work on known ones.
         """
-        if not self._uses_index():
-            if not files.has_data(self.spark, self.path):
-                return self._add(complete(rows))
-            if not is_large(known := self.read().select(*self.keys)):
-                return self._add(complete(without_keys(rows, known, self.keys)))
-        with cached(rows), self.index.inserting(rows, self.read) as new:
-            return self._add(complete(new))
+        with self._changing() as state, self.key_table(state).absent(rows) as new:
+            return self._add(complete(new), state)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> int:
         """Add a micro-batch whose keys no other batch has. Only a replayed batch is compared with the table."""
@@ -85,22 +86,91 @@ class Table:
         files.publish_bytes(self.spark, marker, b"")
         return self.append(rows)
 
-    @in_turn
     def append(self, rows: DataFrame) -> int:
-        """Add rows without looking at their keys, and return their number."""
-        self.index.invalidate()
-        return self._add(rows)
+        """Add rows whose keys are known to be new, and return their number."""
+        with self._changing() as state:
+            return self._add(rows, state)
 
-    def _uses_index(self) -> bool:
-        return self.index.exists()
+    def counting_as(self, writer: str) -> Self:
+        """The same table, with each commit also adding its rows to a tally, which replays and crashes leave exact."""
+        counting = copy.copy(self)
+        counting._writer = writer
+        return counting
 
-    def _add(self, rows: DataFrame) -> int:
-        return self._write_counted(rows.select(*self.schema.names))
+    def added_by(self, writer: str) -> int:
+        """The tally of :meth:`counting_as`."""
+        return self.commits.latest().get("added", {}).get(writer, 0)
 
-    def _write_counted(self, rows: DataFrame) -> int:
-        written = Observation()
-        self._write(well_sized(rows, self.partition_by).observe(written, F.expr("count(*) AS rows")))
-        return written.get["rows"]
+    def key_table(self, state: dict) -> KeyTable:
+        """The keys as of one commit."""
+        return KeyTable(self.spark, f"{self.path}/_keys", self.keys, state.setdefault("keys", {}))
 
-    def _write(self, rows: DataFrame) -> None:
-        appending(rows, self.partition_by).parquet(self.path)
+    @in_turn
+    def superseded_folders(self) -> list[str]:
+        """Folders that no new reader will open. An operator may expire them once running queries have ended."""
+        abandoned = [f"{self.path}/_staging/{name}" for name in files.subfolders(self.spark, f"{self.path}/_staging")]
+        return abandoned + self.key_table(self.commits.latest()).superseded_folders()
+
+    @contextmanager
+    def turn(self) -> Iterator[int]:
+        """Wait for the lease, finish what the last writer left undone, and hand a block the number of commits."""
+        with self.lease.held():
+            if not len(self.commits) and files.has_data(self.spark, self.path):
+                with self._commit(0) as state:
+                    self._take_over(state)
+            number = len(self.commits)
+            self._publish(self.commits.read(number - 1))
+            yield number
+
+    @contextmanager
+    def _changing(self) -> Iterator[dict]:
+        with self.turn() as number, self._commit(number) as state:
+            yield state
+
+    @contextmanager
+    def _commit(self, number: int) -> Iterator[dict]:
+        """Hand a block the state before a commit, and commit what it has made of that."""
+        with files.folder_until_done(self.spark, f"{self.path}/_staging") as staging:
+            state = {"keys": {"recent": {}, "segments": {}}} | self.commits.read(number - 1) | {"staging": staging}
+            before = copy.deepcopy(state)
+            yield state
+            if state != before:
+                self.lease.confirm()
+                try:
+                    self.commits.add(number, state)
+                except FileExistsError as error:
+                    raise LeaseLost(f"Another writer has changed {self.path} meanwhile.") from error
+                self._publish(state)
+
+    def _publish(self, state: dict) -> None:
+        if state:
+            files.move_data(self.spark, self._staging(state), self.path)
+
+    def _staging(self, state: dict) -> str:
+        return f"{self.path}/_staging/{state['staging']}"
+
+    def _take_over(self, state: dict) -> None:
+        """Account for rows that were here before the first commit."""
+        self._account_for(self.read(), state)
+
+    def _add(self, rows: DataFrame, state: dict) -> int:
+        written, sized = Observation(), well_sized(self._stored_form(rows, state), self.partition_by)
+        self._write(sized.observe(written, F.expr("count(*) AS rows")), self._staging(state))
+        if added := written.get["rows"]:
+            self._account_for(self._read(self._staging(state)), state)
+            if self._writer:
+                tally = state.setdefault("added", {})
+                tally[self._writer] = tally.get(self._writer, 0) + added
+        return added
+
+    def _account_for(self, written: DataFrame, state: dict) -> None:
+        self.key_table(state).add(written)
+
+    def _stored_form(self, rows: DataFrame, state: dict) -> DataFrame:
+        return rows.select(*self.schema.names)
+
+    def _read(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(folder)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        appending(rows, self.partition_by).parquet(folder)

@@ -60,6 +60,14 @@ def is_fallback(data):
     return member(data, "hex", str) is not None and member(data, "decode_error", str) is not None
 
 
+def contains(value, pattern):
+    if isinstance(pattern, dict):
+        return isinstance(value, dict) and all(key in value and contains(value[key], pattern[key]) for key in pattern)
+    if isinstance(pattern, list):
+        return isinstance(value, list) and all(any(contains(item, wanted) for item in value) for wanted in pattern)
+    return value == pattern and isinstance(value, bool) == isinstance(pattern, bool)
+
+
 def kind_of(name):
     return hashlib.sha256(b"event:" + name.encode()).hexdigest()[:16]
 

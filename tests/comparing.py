@@ -54,3 +54,17 @@ def final_plan(frame) -> str:
     """The physical plan as it was in the end, after running it."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def scanned(frame, metric: str) -> int:
+    """The sum of a metric over the file scans of a DataFrame that has been collected."""
+
+    def total(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return node.metrics().apply(metric).value()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return total(node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan())
+        return sum(total(node.children().apply(place)) for place in range(node.children().size()))
+
+    return total(frame._jdf.queryExecution().executedPlan())

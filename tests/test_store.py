@@ -1,20 +1,22 @@
 """The event store and the jobs that correct it: repeatable, atomic, and harmless when interrupted."""
 
 import shutil
+import time
 from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import date
 from unittest.mock import Mock
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from slotmill import files
 from slotmill.analytics import lookups
 from slotmill.indexing import maintenance
-from slotmill.operators import joins
+from slotmill.journal import Journal
 from slotmill.operators.evaluation import run_together
 from slotmill.session import overridden
-from slotmill.sinks import key_index
+from slotmill.sinks import key_table
 from slotmill.sinks.documents import DocumentStore, export_events, import_events
 from slotmill.sinks.lease import TERM_SETTING, Lease, LeaseLost
 from slotmill.sinks.store import BACKFILL, BOTH, LIVE, EventStore
@@ -37,16 +39,35 @@ def assert_holds(store, *events) -> None:
 
 
 def test_a_new_store_is_readable_and_open_to_sql(spark, tmp_path):
-    store = EventStore(spark, str(tmp_path), view="store_under_test").create()
-    assert spark.table("store_under_test").columns == [*EVENT_COLUMNS, "origin", "event_date", "data"]
-    assert spark.table("store_under_test").count() == 0
+    store = EventStore(spark, str(tmp_path), table="new_store").create()
+    assert spark.table("new_store").columns == [*EVENT_COLUMNS, "origin", "data", "event_date"]
+    assert spark.table("new_store").count() == store.read().count() == 0
     load(store, stored("a", {"value": 7}))
-    assert rows(spark.sql("SELECT data:value::int FROM store_under_test")) == [(7,)]
-
-
-@pytest.mark.parametrize("large_from", [joins.LARGE_TABLE_BYTES, 0])
-def test_the_first_row_of_an_id_stays(store, monkeypatch, large_from):
-    monkeypatch.setattr(joins, "LARGE_TABLE_BYTES", large_from)
+    assert rows(spark.sql("SELECT data:value::int FROM new_store")) == [(7,)]
+    with pytest.raises(ValueError, match="another table"):
+        EventStore(spark, f"{tmp_path}/other", table="new_store").create()
+
+
+def test_another_session_finds_the_table_and_sees_inserts_updates_and_expiry(spark, store):
+    def seen():
+        return sorted(rows(reader.sql("SELECT slot, data:value::int, day(event_date) FROM shared_store")))
+
+    load(store, stored("a", {"value": 1}, slot=0))
+    EventStore(spark, store.path, table="shared_store").create()
+    reader = spark.newSession()
+    assert seen() == [(0, 1, 10)]
+    load(store, stored("b", {"value": 2}), stored("c", {"value": 3}, time=at(days=1)))
+    assert seen() == [(0, 1, 10), (100, 2, 10), (100, 3, 11)]
+    listings = frame(spark, "signature_listings", [listing(ALPHA, "a", 77, int(at(days=2).timestamp()))])
+    maintenance.repair_live_slots(store, listings)
+    assert seen() == [(77, 1, 12), (100, 2, 10), (100, 3, 11)]
+    store.expire(date(2025, 3, 11))
+    assert seen() == [(77, 1, 12), (100, 3, 11)]
+
+
+@pytest.mark.parametrize("recent_keys", [key_table.RECENT_KEYS, 0])
+def test_the_first_row_of_an_id_stays(store, monkeypatch, recent_keys):
+    monkeypatch.setattr(key_table, "RECENT_KEYS", recent_keys)
     first, second = stored("a", {"value": 1}), stored("b", {})
     assert load(store, first) == 1
     assert load(store.create(), stored("a", {"value": 2}, time=at(days=9)), second) == 1
@@ -64,45 +85,50 @@ def test_writers_in_one_application_take_turns(spark, store):
 
 
 @pytest.fixture
-def indexed(monkeypatch):
-    """Stores count as large from their first row, and a broadcast holds only a few keys."""
-    monkeypatch.setattr(joins, "LARGE_TABLE_BYTES", 0)
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 200)
+def bucketed(monkeypatch):
+    """Keys go into the buckets as soon as there are two."""
+    monkeypatch.setattr(key_table, "RECENT_KEYS", 1)
+
+
+# Each step of a write, and whether the write has been committed when that step fails.
+STEPS = pytest.mark.parametrize(
+    ("owner", "step", "committed"),
+    [(EventStore, "_write", False), (key_table.KeyTable, "add", False), (Journal, "add", False), (files, "move", True)],
+    ids=["rows", "keys", "commit", "publish"],
+)
 
 
 @pytest.mark.parametrize("kind", [EventStore, DocumentStore])
-def test_the_key_index_catches_a_repeat_months_later_without_reading_the_store(
-    spark, tmp_path, indexed, monkeypatch, kind
-):
+def test_the_key_table_catches_a_repeat_months_later_without_reading_the_store(spark, tmp_path, bucketed, kind):
     def insert(*labels, days=0):
         events = frame(spark, "stored_events", [stored(label, {}, time=at(days=days)) for label in labels])
         return table.insert(events.withColumn("origin", F.lit(LIVE)))
 
-    monkeypatch.setattr(key_index, "WRITES_PER_GENERATION", 2)
     table = kind(spark, str(tmp_path))
     assert [insert(0, 1, 2), insert(2, 3)] == [3, 1]
-    with monkeypatch.context() as blind:
-        blind.setattr(table, "read", None)
-        assert [insert(*range(6), days=200), insert(0, 5, days=400)] == [2, 0]
-    assert table.read().count() == 6 and table.index.superseded_folders()
-
+    # The store's files are deliberately corrupted for a while, so that any read of them would fail.
+    contents = {path: path.read_bytes() for path in tmp_path.glob("event_date=*/**/part-*")}
+    assert [path.write_bytes(b"garbage") for path in contents]
+    assert [insert(*range(6), days=200), insert(0, 5, days=400)] == [2, 0]
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert table.read().count() == 6 and table.superseded_folders()
 
-@pytest.mark.parametrize("failing", [key_index.KeyIndex, EventStore], ids=["index", "store"])
-def test_a_crash_between_index_and_store_loses_and_doubles_nothing(store, indexed, monkeypatch, failing):
-    def fail(*arguments):
-        raise OSError("made up for the test")
 
+@STEPS
+def test_a_crash_in_an_insert_loses_and_doubles_nothing(store, bucketed, monkeypatch, owner, step, committed):
     events = [stored(label, {}) for label in "abc"]
-    load(store, events[0])
-    load(store, events[1])
+    load(store, *events[:2])
     with monkeypatch.context() as broken, pytest.raises(OSError):
-        broken.setattr(failing, "_write", fail)
+        broken.setattr(owner, step, Mock(side_effect=OSError("made up for the test")))
         load(store, events[2])
-    assert load(store, *events) == (failing is EventStore)
+    assert load(store, *events) == (not committed)
     assert_holds(store, *events)
 
 
-def test_the_key_index_follows_an_update(spark, store, indexed):
+@pytest.mark.parametrize("recent_keys", [key_table.RECENT_KEYS, 0])
+def test_the_key_table_follows_an_update(spark, store, monkeypatch, recent_keys):
+    monkeypatch.setattr(key_table, "RECENT_KEYS", recent_keys)
     old, new = stored("a", {}), stored("b", {})
     assert [load(store, old), load(store, old)] == [1, 0]
     upserts = frame(spark, "stored_events", [new]).withColumn("origin", F.lit(LIVE))
@@ -111,29 +137,53 @@ def test_the_key_index_follows_an_update(spark, store, indexed):
     assert_holds(store, old, new)
 
 
-def test_an_update_that_drops_no_id_keeps_the_key_index(spark, store, indexed, monkeypatch):
+def test_an_update_that_drops_no_id_copies_no_key(spark, store):
     live, repaired, new = stored("a", {}, slot=0), stored("a", {}), stored("b", {})
     assert [load(store, live), load(store, live)] == [1, 0]
     upserts = frame(spark, "stored_events", [repaired, new]).withColumn("origin", F.lit(BACKFILL))
     store.update(upserts, removed_ids=upserts.limit(0))
-    with monkeypatch.context() as blind:
-        blind.setattr(store, "read", None)
-        assert load(store, live, new, stored("c", {})) == 1
-    assert store.index.superseded_folders() == []
+    assert load(store, live, new, stored("c", {})) == 1
+    assert [folder for folder in store.superseded_folders() if "/_keys/" in folder] == []
     assert_holds(store, repaired, new, stored("c", {}))
 
 
-@pytest.mark.parametrize("failing", [key_index.KeyIndex, EventStore], ids=["index", "store"])
-def test_a_crash_in_an_update_leaves_no_wrong_key_index(spark, store, indexed, monkeypatch, failing):
+@pytest.mark.parametrize(("owner", "step"), [(EventStore, "_write"), (key_table.KeyTable, "add")], ids=["rows", "keys"])
+def test_a_crash_in_an_update_leaves_no_wrong_key(spark, store, monkeypatch, owner, step):
     old, new = stored("a", {}), stored("b", {})
-    assert [load(store, old), load(store, old)] == [1, 0]
+    assert load(store, old) == 1
     with monkeypatch.context() as broken, pytest.raises(OSError):
-        broken.setattr(failing, "_write", Mock(side_effect=OSError("made up for the test")))
+        broken.setattr(owner, step, Mock(side_effect=OSError("made up for the test")))
         store.update(frame(spark, "stored_events", [new]).withColumn("origin", F.lit(LIVE)))
-    assert load(store, old, new) == (failing is EventStore)
+    assert load(store, old, new) == 1
     assert_holds(store, old, new)
 
 
+def test_a_store_from_before_commits_is_taken_over(spark, tmp_path):
+    old, current, other = stored("a", {"value": 1}), stored("a", {"value": 2}), stored("b", {}, time=at(days=1))
+    for event, revision in ((old, "base"), (current, "r1"), (other, "base")):
+        events = frame(spark, "stored_events", [event]).withColumn("origin", F.lit(LIVE))
+        events.write.parquet(f"{tmp_path}/event_date={event[6].date()}/revision={revision}")
+    files.publish_bytes(spark, f"{tmp_path}/_revisions/1.json", b'{"2025-03-10": "r1"}')
+    store = EventStore(spark, str(tmp_path))
+    assert_same(store.read(parsed=True).selectExpr("data:value::int"), [(2,), (None,)])
+    assert load(store, old, other) == 0
+
+
+def test_expired_ids_never_come_back_and_an_interrupted_expiry_forgets_none(spark, store, monkeypatch):
+    old, kept = stored("a", {}, time=at(hours=12, microseconds=-1)), stored("b", {}, time=at(hours=12))
+    load(store, old, kept)
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(Journal, "add", Mock(side_effect=OSError("made up for the test")))
+        store.expire(date(2025, 3, 11))
+    assert [store.expire(date(2025, 3, 11)) for _ in range(2)] == [["2025-03-10"], []]
+    again, older = stored("a", {}, time=at(days=9)), stored("c", {})
+    assert load(store, again, older) == 1
+    maintenance.merge_events(store, frame(spark, "stored_events", [again]).withColumn("origin", F.lit(BACKFILL)))
+    assert_holds(store, kept, older)
+    assert rows(store.expired_ids()) == [old[:1]]
+    assert f"{store.path}/event_date=2025-03-10/revision=base" in store.superseded_folders()
+
+
 def stranger_to(store):
     """The same store as another application sees it: with no lock in common."""
     other = EventStore(store.spark, store.path)
@@ -161,6 +211,25 @@ def test_a_stalled_writer_is_taken_over_and_cannot_finish_its_update(spark, stor
     assert_holds(store, stored("a", {}), stored("b", {}))
 
 
+def test_a_writer_that_stalls_just_before_its_commit_cannot_double_an_id(spark, store, monkeypatch):
+    def stall():
+        """The lease looked fine, and then another writer came and went."""
+        assert load(stranger_to(store), stored("a", {"by": "successor"})) == 1
+
+    monkeypatch.setattr(files, "touch", lambda *arguments: None)
+    monkeypatch.setattr(store.lease, "confirm", stall)
+    with overridden(spark, {TERM_SETTING: "0.2"}), pytest.raises(LeaseLost):
+        load(store, stored("a", {"by": "stalled"}))
+    assert_holds(store, stored("a", {"by": "successor"}))
+
+
+def test_renewal_goes_on_after_a_storage_error(spark, store, monkeypatch):
+    monkeypatch.setattr(files, "touch", touch := Mock(side_effect=Py4JJavaError("made up for the test", spark._jsc)))
+    with overridden(spark, {TERM_SETTING: "0.1"}), store.lease.held():
+        time.sleep(0.5)
+    assert touch.call_count > 1
+
+
 def test_finished_tasks_of_a_killed_write_are_never_published(spark, store, tmp_path):
     killed = EventStore(spark, f"{tmp_path}/killed").create()
     load(killed, stored("a", {}))
