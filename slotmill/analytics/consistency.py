@@ -54,26 +54,29 @@ def double_writes(events: DataFrame) -> DataFrame:
 
 
 def unexplained_ids(events: DataFrame, logged: DataFrame | None = None, gap: int = 1000) -> DataFrame:
-    """The rows whose id no ordinal produces. A later run would store their events again.
+    """The rows for whose id no ordinal was found. If it has none, a later run would store their events again.
 
     A hash cannot be undone, so ordinals are tried, as far as the data suggests for each signature: up to the number of
     its events, and ``gap`` more for those that are missing. That number comes from its stored rows and from ``logged``,
     any rows of ``(signature, ordinal)`` seen in logs. Each ordinal found carries the search ``gap`` beyond itself.
-    ``ordinals_tried`` tells how far it went.
+    ``ordinals_tried`` tells how far it went. The ``verdict`` is ``disproved`` where logs bound the ordinals, so that
+    all were tried, and else ``unproven``.
     """
     with temporary_folder(events.sparkSession, "ordinals") as steps:
         save = partial(materialize, within=steps)
         quick = save(events.withColumn("ordinal", recovered_ordinal(COMMON_ORDINALS)))
-        sizes = quick.groupBy("signature").agg(F.expr("greatest(count(*), max(ordinal) + 1) AS size"))
+        size = F.expr("greatest(count(*), max(ordinal) + 1) AS size")
+        sizes = quick.groupBy("signature").agg(size, F.expr("'unproven' AS verdict"))
         if logged is not None:
-            sizes = sizes.union(logged.selectExpr("signature", "ordinal + 1"))
-        bounds = sizes.groupBy("signature").agg(F.expr(f"greatest(max(size) + {gap}, {COMMON_ORDINALS}) AS bound"))
+            sizes = sizes.union(logged.selectExpr("signature", "ordinal + 1", "'disproved'"))
+        bound = F.expr(f"greatest(max(size) + {gap}, {COMMON_ORDINALS}) AS bound")
+        bounds = sizes.groupBy("signature").agg(bound, F.expr("min(verdict) AS verdict"))
         unsolved = quick.where("ordinal IS NULL").selectExpr("* EXCEPT (ordinal)", f"{COMMON_ORDINALS}L AS tried")
         unsolved = skew_join(unsolved, bounds, ["signature"])
         while True:
             unsolved, state = measured(save, unsolved, open="count_if(tried < bound)")
             if not state["open"]:
-                return materialize(unsolved.select(*events.columns, F.expr("tried AS ordinals_tried")))
+                return materialize(unsolved.select(*events.columns, F.expr("tried AS ordinals_tried"), "verdict"))
             found = save(_ordinals_in_range(unsolved.where("tried < bound")))
             further = found.groupBy("signature").agg(F.expr(f"max(ordinal) + 1 + {gap} AS further"))
             left = skew_join(unsolved.join(found, "event_id", "left_anti"), further, ["signature"], "left")

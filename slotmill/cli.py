@@ -8,15 +8,17 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from slotmill import plans
 from slotmill.analytics.metrics import count_by
+from slotmill.analytics.payloads import where_contains
 from slotmill.catalog.registry import Catalog
 from slotmill.indexing import adoption, maintenance, upgrades
 from slotmill.indexing.backfill import Backfill, run_backfill
+from slotmill.indexing.restore import restore_from_queue
 from slotmill.indexing.transactions import payloads
 from slotmill.session import build_session
 from slotmill.sinks.catch_up import QueueTable, publish_unsent
@@ -29,9 +31,10 @@ from slotmill.sources import schemas
 from slotmill.sources.frames import FrameLanding
 from slotmill.sources.idl_folder import read_idl_files
 from slotmill.sources.responses import ResponseLanding
-from slotmill.sources.tables import read_table, stream_table
+from slotmill.sources.tables import read_table
+from slotmill.streaming.feed import Feed
 from slotmill.streaming.live import LiveIndexer
-from slotmill.streaming.runner import Schedule, start
+from slotmill.streaming.runner import Schedule
 
 Arguments = argparse.Namespace
 
@@ -52,7 +55,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _init(spark: SparkSession, arguments: Arguments) -> None:
     """Create the store if it is absent."""
-    open_target(spark, arguments.store)
+    if arguments.table:
+        EventStore(spark, arguments.store, arguments.table).create()
+    else:
+        open_target(spark, arguments.store)
 
 
 def _ingest(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -65,8 +71,8 @@ def _ingest(spark: SparkSession, arguments: Arguments) -> DataFrame:
 def _ingest_frames(spark: SparkSession, arguments: Arguments) -> None:
     """Land raw subscription frames as log notifications, as they arrive in a folder."""
     landing = FrameLanding.at(spark, arguments.notifications, arguments.quarantine)
-    frames = stream_table(spark, arguments.source, schemas.LOG_FRAMES)
-    start(frames, landing.land_batch, Schedule(arguments.progress, arguments.interval)).awaitTermination()
+    frames = Feed(spark, arguments.source, schemas.LOG_FRAMES, "frame_id")
+    frames.start(landing.land_batch, Schedule(arguments.progress, arguments.interval)).awaitTermination()
 
 
 def _backfill(spark: SparkSession, arguments: Arguments) -> DataFrame | None:
@@ -88,6 +94,7 @@ def _live(spark: SparkSession, arguments: Arguments) -> None:
         prefixes=arguments.prefixes,
         store=arguments.store,
         notifications_per_insert=arguments.notifications_per_insert,
+        counters=arguments.counters,
         publish=queue and queue.publish,
         listings=arguments.listings and read_table(spark, arguments.listings, schemas.SIGNATURE_LISTINGS),
         refuse_negatives=arguments.refuse_negatives,
@@ -98,10 +105,37 @@ def _live(spark: SparkSession, arguments: Arguments) -> None:
 
 def _sql(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Run Spark SQL, in which the store is the table events."""
-    EventStore(spark, arguments.store, view="events").refresh_view()
+    EventStore(spark, arguments.store).read(parsed=True).createOrReplaceTempView("events")
     return spark.sql(arguments.query)
 
 
+def _find(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Look events up without opening more of the store than is needed; by default the most recent ones."""
+    store = EventStore(spark, arguments.store)
+    if arguments.signatures:
+        return store.by_signatures(arguments.signatures)
+    if arguments.slots:
+        return store.by_slot_range(*arguments.slots)
+    if arguments.times:
+        return store.by_time_range(*arguments.times)
+    if arguments.containing:
+        return where_contains(store.read(parsed=True), arguments.containing).drop("data")
+    return store.most_recent(arguments.show)
+
+
+def _expire(spark: SparkSession, arguments: Arguments) -> str:
+    """Drop the days before one, remembering their ids, and list the folders that are no longer read."""
+    store = EventStore(spark, arguments.store)
+    store.expire(date.fromisoformat(arguments.before))
+    return "\n".join(store.superseded_folders())
+
+
+def _restore(spark: SparkSession, arguments: Arguments) -> str:
+    """Restore the transactions that a dump of the queue has and the store lacks."""
+    store, messages = EventStore(spark, arguments.store), read_table(spark, arguments.queue, schemas.TOPIC_MESSAGES)
+    return f"Restored {restore_from_queue(store.create(), messages, arguments.quarantine)} events"
+
+
 def _repair_slots(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Give live rows their real slot and block time."""
     listings = read_table(spark, arguments.listings, schemas.SIGNATURE_LISTINGS)
@@ -235,12 +269,20 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--single-program", action="store_true", help="handle each transaction for one program")
     backfill.add_argument("--stages", type=int, default=1, help="commit in this many ranges of slots")
     backfill.add_argument("--summary", action="store_true", help="end with a report per program")
-    live.add_argument("--notifications-per-insert", type=int, help="store a backlog in pieces of about this size")
+    live.add_argument("--notifications-per-insert", type=int, help="store a backlog in batches of at most this size")
+    live.add_argument("--counters", help="publish the counters here as JSON, after each batch")
     live.add_argument("--listings", help="signature listings to take slots and block times from")
     queue = live.add_mutually_exclusive_group()
     queue.add_argument("--kafka", help="publish events to these brokers")
     queue.add_argument("--topics", help="publish events to topic folders here")
-    command(_init, "store")
+    lookup = command(_find, "store").add_mutually_exclusive_group()
+    lookup.add_argument("--signatures", nargs="+")
+    lookup.add_argument("--slots", nargs=2, type=int, metavar=("FIRST", "LAST"))
+    lookup.add_argument("--times", nargs=2, type=datetime.fromisoformat, metavar=("START", "END"))
+    lookup.add_argument("--containing", help="a JSON object that the payload must contain")
+    command(_init, "store").add_argument("--table", help="enter the store in Spark's catalog under this name")
+    command(_expire, "store", "before")
+    command(_restore, "store", "queue", "quarantine")
     command(_ingest, "responses", "documents", "quarantine")
     command(_sql, "store").add_argument("query")
     command(_repair_slots, "store", "listings")

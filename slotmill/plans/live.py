@@ -1,8 +1,7 @@
-"""Live indexing. The landed notifications are replayed as a feed, and the job catches up after each delivery."""
+"""Live indexing. The landed notifications are streamed from where they lie, in order of their ids."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,32 +12,27 @@ from slotmill.functions.fallbacks import split_fallbacks
 from slotmill.functions.times import instant_sql
 from slotmill.indexing.maintenance import redecode_fallbacks
 from slotmill.indexing.numbering import live_matches
-from slotmill.plans.shared import backfill_of, loaded_store, new_store, with_data, with_provenance
+from slotmill.plans.shared import backfill_of, feed_of, loaded_store, new_schedule, new_store, with_data, with_provenance
 from slotmill.session import scratch_folder
 from slotmill.sinks.documents import DocumentStore
 from slotmill.sinks.store import BOTH, EventStore
 from slotmill.sinks.table import Table
 from slotmill.sinks.topics import TopicFolder
 from slotmill.sources.frames import FrameLanding
-from slotmill.sources.replay import replay, replay_in_order
-from slotmill.sources.schemas import EVENT_HEADER, LOG_FRAMES, LOG_NOTIFICATIONS, STORED_EVENTS
-from slotmill.sources.tables import Dataset, stream_table
+from slotmill.sources.schemas import EVENT_HEADER, STORED_EVENTS
+from slotmill.sources.tables import Dataset
 from slotmill.sources.topics import parse_records
+from slotmill.streaming.counters import Counters
 from slotmill.streaming.live import LiveIndexer, notification_table, start_deduplication
-from slotmill.streaming.runner import Schedule, start
 
 BACKFILL_STARTS = datetime(2025, 4, 1, tzinfo=timezone.utc)
 
 
-def _deliveries(data: Dataset, count: int = 2) -> Iterator[str]:
-    return replay_in_order(data.read("log_notifications"), "notification_id", at_least=count)
-
-
-def _index_feed(data: Dataset, indexer: LiveIndexer, deliveries: int = 2) -> None:
-    """The stream stops after each delivery and starts again from its recorded progress."""
-    schedule = Schedule(scratch_folder(data.spark, "progress"))
-    for feed in _deliveries(data, deliveries):
-        indexer.follow(data.spark, feed, schedule).awaitTermination()
+def _index_feed(data: Dataset, indexer: LiveIndexer, with_restart: bool = False, where: str = "true") -> None:
+    """For a restart, the stream stops after its first batch and starts again from its recorded progress."""
+    feed, schedule = feed_of(data, "log_notifications", "notification_id", where), new_schedule(data)
+    for batches in (1, None) if with_restart else (None,):
+        feed.start(indexer.index_batch, schedule, batches).awaitTermination()
 
 
 def live_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +41,7 @@ def live_index(spark: SparkSession, folder: str) -> DataFrame:
     indexer = LiveIndexer.configure(
         spark, idl_folder=data.path("idl_files"), prefixes=data.read("prefix_settings"), store=store
     )
-    _index_feed(data, indexer, deliveries=3)
+    _index_feed(data, indexer)
     return with_data(EventStore(spark, store).read())
 
 
@@ -55,16 +49,24 @@ def live_index_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Index half of the feed into a store that holds events, stop, and catch up on the rest after a restart."""
     data = Dataset(spark, folder)
     store = loaded_store(data)
-    _index_feed(data, LiveIndexer(data.catalog().valid(), store))
+    _index_feed(data, LiveIndexer(data.catalog().valid(), store), with_restart=True)
     return with_provenance(store.read())
 
 
+def live_index_counters(spark: SparkSession, folder: str) -> DataFrame:
+    """Index the feed into a store that holds events, across a restart, and return the counters last published."""
+    data, counters = Dataset(spark, folder), scratch_folder(spark, "counters")
+    store = loaded_store(data)
+    _index_feed(data, LiveIndexer(data.catalog().valid(), store, counters=counters), with_restart=True)
+    return Counters(store, counters).read()
+
+
 def live_topic_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """Index the feed with the queue on, and return the published records as a consumer reads them."""
     data = Dataset(spark, folder)
     topics = TopicFolder(spark, scratch_folder(spark, "topics")).create()
     indexer = LiveIndexer(data.catalog().valid(), new_store(data), publish=topics.publish)
-    indexer.start(data.stream("log_notifications"), Schedule(scratch_folder(spark, "progress"))).awaitTermination()
+    indexer.start(data.stream("log_notifications"), new_schedule(data)).awaitTermination()
     records = split_fallbacks(parse_records(topics.records()))
     return records.selectExpr("topic", "record_key", "program_id", "event_data", "time_text AS sent_at")
 
@@ -73,12 +75,10 @@ def shared_store_first_writer(spark: SparkSession, folder: str) -> DataFrame:
     """Run a backfill into the live indexer's store while the feed pauses, and tell who wrote each row."""
     data = Dataset(spark, folder)
     catalog, store = data.catalog(), new_store(data)
-    indexer, schedule = LiveIndexer(catalog.valid(), store), Schedule(scratch_folder(spark, "progress"))
-    is_late = F.expr(f"cast(received_at >= {instant_sql(BACKFILL_STARTS)} AS int)")
-    for delivery, feed in enumerate(replay(data.read("log_notifications"), is_late, 2)):
-        indexer.follow(spark, feed, schedule).awaitTermination()
-        if delivery == 0:
-            backfill_of(data, catalog).run(store)
+    indexer, is_late = LiveIndexer(catalog.valid(), store), f"received_at >= {instant_sql(BACKFILL_STARTS)}"
+    _index_feed(data, indexer, where=f"NOT {is_late}")
+    backfill_of(data, catalog).run(store)
+    _index_feed(data, indexer, where=is_late)
     return store.read().selectExpr(*EVENT_HEADER, "origin AS writer")
 
 
@@ -97,7 +97,7 @@ def concurrent_store_writers(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     catalog, store = data.catalog(), loaded_store(data)
     with beside(spark, _backfill_and_repair, folder, store.path):
-        _index_feed(data, LiveIndexer(catalog.valid(), store), deliveries=3)
+        _index_feed(data, LiveIndexer(catalog.valid(), store))
 
     heard = live_matches(data.read("log_notifications"), catalog.valid()).select("event_id", "origin")
     offers = heard.union(backfill_of(data, catalog).matches().select("event_id", "origin")).groupBy("event_id")
@@ -113,11 +113,10 @@ def concurrent_store_writers(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_log_frames(spark: SparkSession, folder: str) -> DataFrame:
     """Land the notifications among raw subscription frames, across a restart, and report on every frame."""
-    work = scratch_folder(spark, "frames")
-    landing = FrameLanding.at(spark, f"{work}/notifications", f"{work}/quarantine")
-    for feed in replay_in_order(Dataset(spark, folder).read("log_frames"), "frame_id"):
-        frames = stream_table(spark, feed, LOG_FRAMES)
-        start(frames, landing.land_batch, Schedule(f"{work}/progress")).awaitTermination()
+    data, work = Dataset(spark, folder), scratch_folder(spark, "frames")
+    landing, schedule = FrameLanding.at(spark, f"{work}/notifications", f"{work}/quarantine"), new_schedule(data)
+    for batches in (1, None):
+        feed_of(data, "log_frames", "frame_id").start(landing.land_batch, schedule, batches).awaitTermination()
     return landing.outcomes()
 
 
@@ -139,10 +138,10 @@ def stream_slot_enrichment(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_dedup_notifications(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the first successful notification of each transaction, across a restart."""
-    kept = notification_table(spark, scratch_folder(spark, "kept"))
-    schedule = Schedule(scratch_folder(spark, "progress"))
-    for feed in _deliveries(Dataset(spark, folder)):
-        start_deduplication(stream_table(spark, feed, LOG_NOTIFICATIONS), kept, schedule).awaitTermination()
+    data, kept = Dataset(spark, folder), notification_table(spark, scratch_folder(spark, "kept"))
+    schedule = new_schedule(data, "log_notifications")
+    for notifications in feed_of(data, "log_notifications", "notification_id").streams(schedule):
+        start_deduplication(notifications, kept, schedule).awaitTermination()
     return kept.read().selectExpr("signature", "notification_id", "received_at", "size(logs) AS line_count")
 
 

@@ -2,51 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 
 from slotmill.indexing.numbering import live_matches
-from slotmill.operators.evaluation import estimated_bytes
-from slotmill.plans.shared import EVENTS_CTE
+from slotmill.plans.shared import EVENTS_CTE, feed_of, new_schedule
 from slotmill.session import scratch_folder
-from slotmill.sources.replay import replay_in_order
-from slotmill.sources.schemas import TOPIC_MESSAGES
-from slotmill.sources.tables import BYTES_PER_BATCH, Dataset, stream_table
+from slotmill.sources.tables import Dataset
 from slotmill.streaming.consumers import TopicLanding, WalletBalances, start_transfers
+from slotmill.streaming.feed import Feed
 from slotmill.streaming.monitors import DailyCounts, EventRates, HealthAlerts, ThrottlingBursts
-from slotmill.streaming.runner import Schedule
-
-_BYTES_PER_STATE_PARTITION = 1 << 20
-
-
-def _schedule(data: Dataset, table: str) -> Schedule:
-    """A new progress folder. Each state partition costs files in every batch, so a small table gets few."""
-    usual = int(data.spark.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(usual, 2 + estimated_bytes(data.read(table)) // _BYTES_PER_STATE_PARTITION)
-    return Schedule(scratch_folder(data.spark, "progress"), state_partitions=partitions)
 
 
-def _queue_with_a_restart(data: Dataset) -> Iterator[DataFrame]:
-    """The queue as a stream, first with its older half and then, for a restart, with all messages."""
-    for feed in replay_in_order(data.read("topic_messages"), "unix_seconds(appended_at)"):
-        yield stream_table(data.spark, feed, TOPIC_MESSAGES, BYTES_PER_BATCH)
+def _queue(data: Dataset) -> Feed:
+    return feed_of(data, "topic_messages", "unix_micros(appended_at)")
 
 
 def topic_consume(spark: SparkSession, folder: str) -> DataFrame:
     """Land the queue's good events and quarantine its bad records, across a restart; report on each message."""
-    work = scratch_folder(spark, "consumer")
-    landing = TopicLanding.at(spark, f"{work}/events", f"{work}/quarantine")
-    for messages in _queue_with_a_restart(Dataset(spark, folder)):
-        landing.start(messages, Schedule(f"{work}/progress")).awaitTermination()
+    data, work = Dataset(spark, folder), scratch_folder(spark, "consumer")
+    landing, schedule = TopicLanding.at(spark, f"{work}/events", f"{work}/quarantine"), new_schedule(data)
+    for batches in (1, None):
+        _queue(data).start(landing.land_batch, schedule, batches).awaitTermination()
     return landing.outcomes()
 
 
 def stream_balance_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Keep wallet balances from the transfers on the queue, across a restart, and return the table."""
     data, balances = Dataset(spark, folder), WalletBalances(spark, scratch_folder(spark, "balances"))
-    schedule = _schedule(data, "topic_messages")
-    for messages in _queue_with_a_restart(data):
+    schedule = new_schedule(data, "topic_messages")
+    for messages in _queue(data).streams(schedule):
         start_transfers(messages, balances.apply, schedule).awaitTermination()
     return balances.read()
 
@@ -69,7 +53,7 @@ FROM legs GROUP BY ALL"""
 def stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Keep event counts per day and name from a stream of stored events."""
     data, counts = Dataset(spark, folder), DailyCounts(spark, scratch_folder(spark, "daily-counts"))
-    counts.start(data.stream("stored_events"), _schedule(data, "stored_events")).awaitTermination()
+    counts.start(data.stream("stored_events"), new_schedule(data, "stored_events")).awaitTermination()
     return counts.read()
 
 
@@ -85,14 +69,14 @@ def stream_event_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Keep hourly event rates, every half hour, straight from the live feed."""
     data, rates = Dataset(spark, folder), EventRates(spark, scratch_folder(spark, "event-rates"))
     events = live_matches(data.stream("log_notifications"), data.catalog().valid())
-    rates.start(events, _schedule(data, "log_notifications")).awaitTermination()
+    rates.start(events, new_schedule(data, "log_notifications")).awaitTermination()
     return rates.read()
 
 
 def stream_health_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Watch the operations log, and return the hours in which a run's health changed."""
     data, health = Dataset(spark, folder), HealthAlerts(spark, scratch_folder(spark, "health-alerts"))
-    health.start(data.stream("indexer_ops"), _schedule(data, "indexer_ops")).awaitTermination()
+    health.start(data.stream("indexer_ops"), new_schedule(data, "indexer_ops")).awaitTermination()
     return health.alerts()
 
 
@@ -116,7 +100,7 @@ FROM rated QUALIFY status != previous_status"""
 def stream_rate_limit_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Watch the operations log, and return the periods in which the node throttled a run."""
     data, throttling = Dataset(spark, folder), ThrottlingBursts(spark, scratch_folder(spark, "throttling"))
-    throttling.start(data.stream("indexer_ops"), _schedule(data, "indexer_ops")).awaitTermination()
+    throttling.start(data.stream("indexer_ops"), new_schedule(data, "indexer_ops")).awaitTermination()
     return throttling.bursts()
 
 

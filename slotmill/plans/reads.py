@@ -2,14 +2,30 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotmill.analytics import lookups, payloads
-from slotmill.plans.shared import EVENTS_CTE, EXCHANGE_PROGRAM, WATCHED_WALLET
+from slotmill.indexing.maintenance import repair_live_slots
+from slotmill.operators.ranking import first_per_key
+from slotmill.plans.shared import EVENTS_CTE, EXCHANGE_PROGRAM, WATCHED_WALLET, loaded_store, new_store
+from slotmill.sources.schemas import EVENT_COLUMNS
 from slotmill.sources.tables import Dataset
 
 FIRST_SLOT, LAST_SLOT = 411_000_000, 412_000_000
 TOKEN_TRANSFER = "amber_Transfer"
+RECENT_SLOTS = 415_500_000, 416_000_000
+RECENT_TIMES = datetime(2025, 3, 26, 12, tzinfo=timezone.utc), datetime(2025, 3, 28, tzinfo=timezone.utc)
+PATTERNS = (
+    {"status": {"refund": None}},
+    {"fee_bps": 30, "side": {"variant": "Buy"}},
+    {"route": [[1, 0]]},
+    {"amount": "0"},
+    {"amount": 0},
+)
 
 _STORED = f"WITH {EVENTS_CTE} SELECT * EXCLUDE (doc) FROM stored"
 
@@ -96,6 +112,49 @@ def events_by_sender(spark: SparkSession, folder: str) -> DataFrame:
 EVENTS_BY_SENDER_SQL = f"{_STORED} WHERE (doc->>'from') = '{WATCHED_WALLET}'"
 
 
+def indexed_store_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a store in two goes, give its live rows their slots, and then look events up by signature, slot and time."""
+    data = Dataset(spark, folder)
+    store, listings = new_store(data), data.read("signature_listings")
+    for written_together in ("slot = 0", "slot != 0"):
+        store.load(data.read("stored_events").where(written_together))
+    repair_live_slots(store, listings.withColumn("block_time", F.lit(None).cast("bigint")))
+    oldest, newest = (first_per_key(listings, ["program_id"], [by("slot"), "signature"]) for by in (F.asc, F.desc))
+    found = {
+        "signature": store.by_signatures(oldest.union(newest)),
+        "slots": store.by_slot_range(*RECENT_SLOTS),
+        "slot_zero": store.by_slot_range(0, 0),
+        "time": store.by_time_range(*RECENT_TIMES),
+    }
+    named = (events.selectExpr(f"'{name}' AS lookup", *EVENT_COLUMNS) for name, events in found.items())
+    return reduce(DataFrame.union, named)
+
+
+STORE_LOOKUPS_SQL = f"""
+WITH {EVENTS_CTE}, listed AS (SELECT signature AS listed, max(slot) AS highest FROM signature_listings GROUP BY ALL),
+store AS (
+    SELECT stored.* EXCLUDE (doc) REPLACE (coalesce(highest, slot) AS slot)
+    FROM stored LEFT JOIN listed ON if(slot = 0, signature, NULL) = listed),
+asked AS (
+    SELECT unnest([first(signature ORDER BY slot, signature), first(signature ORDER BY slot DESC, signature)])
+    FROM signature_listings GROUP BY program_id)
+SELECT 'signature' AS lookup, * FROM store WHERE signature IN (FROM asked)
+UNION ALL SELECT 'slots', * FROM store WHERE slot BETWEEN {RECENT_SLOTS[0]} AND {RECENT_SLOTS[1]}
+UNION ALL SELECT 'slot_zero', * FROM store WHERE slot = 0
+UNION ALL SELECT 'time', * FROM store
+WHERE event_time >= '{RECENT_TIMES[0]:%F %T}' AND event_time < '{RECENT_TIMES[1]:%F %T}'"""
+
+
+def parsed_payload_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored events whose parsed payload contains each of five JSON fragments."""
+    events = loaded_store(Dataset(spark, folder)).read(parsed=True)
+    found = (
+        payloads.where_contains(events, pattern).selectExpr(f"{number} AS pattern_no", *EVENT_COLUMNS)
+        for number, pattern in enumerate(PATTERNS, 1)
+    )
+    return reduce(DataFrame.union, found)
+
+
 def address_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Every event that names one wallet, at any depth and under any field."""
     found = payloads.mentions(_events(spark, folder), WATCHED_WALLET)

@@ -9,14 +9,18 @@ from pyspark.sql import DataFrame
 from slotmill.catalog.registry import Catalog
 from slotmill.functions.fallbacks import split_fallbacks, with_fallback_parts
 from slotmill.indexing.backfill import Backfill
+from slotmill.operators.evaluation import estimated_bytes
 from slotmill.session import scratch_folder
 from slotmill.sinks.store import IMPORTED, EventStore
-from slotmill.sources.schemas import EVENT_HEADER
+from slotmill.sources.schemas import BY_TABLE, EVENT_HEADER
 from slotmill.sources.tables import Dataset
+from slotmill.streaming.feed import Feed
+from slotmill.streaming.runner import Schedule
 
 # A fixed run time makes backfills repeatable.
 RUN_TIME = datetime(2025, 4, 8, tzinfo=timezone.utc)
 SIGNATURES_PER_PROGRAM = 1000
+BYTES_PER_STATE_PARTITION = 1 << 20
 WATCHED_WALLET = "HVrVZ6kHHzuPUEZsLP874ygyBmJdjmMW6WnkvDNrHvN"
 EXCHANGE_PROGRAM = "Fxx1ZuoTxU5AcwFUrmNCMAQBh5XVWnEMgov8HYKjR9og"
 
@@ -59,6 +63,20 @@ def loaded_store(data: Dataset) -> EventStore:
     return store
 
 
+def feed_of(data: Dataset, table: str, order: str, where: str = "true") -> Feed:
+    """A table as a feed of two batches or more."""
+    return Feed(data.spark, data.path(table), BY_TABLE[table], order, min_batches=2, where=where)
+
+
+def new_schedule(data: Dataset, state_from: str | None = None) -> Schedule:
+    """A new progress folder. Each state partition costs files in every batch, so a small table's state gets few."""
+    progress = scratch_folder(data.spark, "progress")
+    if state_from is None:
+        return Schedule(progress)
+    usual = int(data.spark.conf.get("spark.sql.shuffle.partitions"))
+    return Schedule(progress, None, min(usual, 2 + estimated_bytes(data.read(state_from)) // BYTES_PER_STATE_PARTITION))
+
+
 def with_data(events: DataFrame, *more: str) -> DataFrame:
     """Stored events with their decoded data, or else the hex of their body."""
     return split_fallbacks(events).selectExpr(*EVENT_HEADER, "event_data", "fallback_hex", *more)

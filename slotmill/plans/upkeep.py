@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,19 +13,21 @@ from slotmill.analytics import consistency
 from slotmill.catalog.registry import Catalog
 from slotmill.indexing import adoption, maintenance, upgrades
 from slotmill.indexing.numbering import live_matches
+from slotmill.indexing.restore import restore_from_queue
 from slotmill.operators.ranking import first_per_key
 from slotmill.plans.shared import EVENTS_CTE, backfill_of, loaded_store, new_store, with_data
 from slotmill.session import scratch_folder
 from slotmill.sinks.catch_up import QueueTable, publish_unsent
 from slotmill.sinks.database import Database
 from slotmill.sinks.documents import export_events, import_events
-from slotmill.sinks.store import BOTH, EventStore
-from slotmill.sources.schemas import EVENT_HEADER
+from slotmill.sinks.store import BOTH, IMPORTED, RESTORED, EventStore
+from slotmill.sources.schemas import EVENT_COLUMNS, EVENT_HEADER
 from slotmill.sources.tables import Dataset
 from slotmill.sources.topics import parse_records
 from slotmill.streaming.live import LiveIndexer
 
 DATABASE_SETTING = "spark.slotmill.database.url"
+FIRST_DAY_KEPT = date(2025, 3, 28)
 
 _STORE_DAYS = """
 SELECT event_date, count(*) AS events, count(DISTINCT signature) AS transactions, count_if(slot = 0) AS live_events,
@@ -36,11 +38,10 @@ FROM {store} GROUP BY event_date"""
 
 def init_event_store(spark: SparkSession, folder: str) -> DataFrame:
     """Create a store and load the existing events, twice over, then describe its days in SQL."""
-    path, view = scratch_folder(spark, "store"), f"event_store_{uuid.uuid4().hex[:8]}"
+    path, table = scratch_folder(spark, "store"), f"event_store_{uuid.uuid4().hex[:8]}"
     for _ in range(2):
-        EventStore(spark, path).create().load(Dataset(spark, folder).read("stored_events"))
-    EventStore(spark, path, view).create()
-    return spark.sql(_STORE_DAYS.format(store=view))
+        EventStore(spark, path, table).create().load(Dataset(spark, folder).read("stored_events"))
+    return spark.sql(_STORE_DAYS.format(store=table))
 
 
 STORE_DAYS_SQL = f"""
@@ -129,6 +130,26 @@ def publish_unsent_events(spark: SparkSession, folder: str) -> DataFrame:
     return parse_records(new).select("topic", "record_key", "program_id", "event_data")
 
 
+def restore_events_from_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """Restore the transactions that the queue has and the store lacks, and return the whole store."""
+    data = Dataset(spark, folder)
+    store = loaded_store(data)
+    restore_from_queue(store, data.read("topic_messages"), scratch_folder(spark, "quarantine"))
+    return store.read().selectExpr(*EVENT_COLUMNS, f"origin = '{RESTORED}' AS restored")
+
+
+def store_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Expire the older days, offer all events again along with a backfill, and tell what became of each id."""
+    data = Dataset(spark, folder)
+    store = loaded_store(data)
+    store.expire(FIRST_DAY_KEPT)
+    store.load(data.read("stored_events"))
+    backfill_of(data, data.catalog()).run(store)
+    outcome = f"if(origin = '{IMPORTED}', 'kept', 'added') AS outcome"
+    stored = store.read().selectExpr("event_id", outcome, *EVENT_HEADER[1:])
+    return stored.unionByName(store.expired_ids().selectExpr("*", "'expired' AS outcome"), allowMissingColumns=True)
+
+
 def export_import_events(spark: SparkSession, folder: str) -> DataFrame:
     """Export the stored events as JSON documents, and return them as imported again."""
     work = scratch_folder(spark, "export")

@@ -14,13 +14,14 @@ from slotmill.sources.idl_folder import read_idl_files
 BYTES_PER_BATCH = 64 << 30
 
 
-def _format(path: str) -> str:
+def table_format(path: str) -> str:
+    """The format that a table's name stands for."""
     return "json" if path.rstrip("/").endswith((".json", ".jsonl")) else "parquet"
 
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a file or folder: JSON lines if its name ends in ``.json`` or ``.jsonl``, else Parquet."""
-    return spark.read.load(path, _format(path), schema, mode="FAILFAST")
+    return spark.read.load(path, table_format(path), schema, mode="FAILFAST")
 
 
 def stream_table(spark: SparkSession, path: str, schema: str, bytes_per_batch: int | None = None) -> DataFrame:
@@ -32,7 +33,7 @@ def stream_table(spark: SparkSession, path: str, schema: str, bytes_per_batch: i
     # A file stream refuses a single file as its source, but accepts a pattern that matches one.
     pattern = f"{parent}{separator}{{{name}}}"
     pace = {"maxBytesPerTrigger": bytes_per_batch} if bytes_per_batch else {}
-    return spark.readStream.load(pattern, _format(path), schema, recursiveFileLookup=True, mode="FAILFAST", **pace)
+    return spark.readStream.load(pattern, table_format(path), schema, recursiveFileLookup=True, mode="FAILFAST", **pace)
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +20,16 @@ from slotmill.operators.ranking import first_per_key
 from slotmill.sinks.table import Table, Transform, unchanged
 from slotmill.sinks.targets import EventTarget, open_target
 from slotmill.sources.idl_folder import read_idl_files
-from slotmill.sources.replay import in_pieces
 from slotmill.sources.schemas import LOG_NOTIFICATIONS
-from slotmill.sources.tables import stream_table
-from slotmill.streaming.runner import BatchSink, Schedule, start
+from slotmill.streaming.counters import Counters, feed_metrics
+from slotmill.streaming.feed import ROWS_PER_BATCH, Feed
+from slotmill.streaming.runner import BatchSink, Schedule, start, start_without_recent_repeats
 
 log = logging.getLogger(__name__)
 
+FEED_METRICS = "feed"
+REPEAT_MEMORY = timedelta(minutes=10)
+
 
 @dataclass(frozen=True)
 class LiveIndexer:
@@ -34,8 +38,7 @@ class LiveIndexer:
     ``publish`` receives every decoded event after it is stored, repeats included. With ``listings``, events
     are stored with their real slot and block time where those are known already.
 
-    A batch is all that has arrived, so that the lowest ``notification_id`` wins however the feed is cut into files.
-    With ``notifications_per_insert``, a backlog is stored in pieces of about that size, in order of that id.
+    ``counters`` is a folder to publish the :class:`Counters` in, which needs a store of files.
     """
 
     catalog: Catalog
@@ -44,6 +47,11 @@ class LiveIndexer:
     listings: DataFrame | None = None
     refuse_negatives: bool = False
     notifications_per_insert: int | None = None
+    counters: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.counters and not isinstance(self.store, Table):
+            raise ValueError("Only a store of files can tally its inserts, so counters need one.")
 
     @classmethod
     def configure(
@@ -60,35 +68,46 @@ class LiveIndexer:
         return cls(catalog, open_target(spark, store), **options)
 
     def follow(self, spark: SparkSession, source: str, schedule: Schedule) -> StreamingQuery:
-        """Index the notification files that arrive in a folder."""
-        return self.start(stream_table(spark, source, LOG_NOTIFICATIONS), schedule)
+        """Index the files that land in a folder by rising id, at most ``notifications_per_insert`` at a time."""
+        size = self.notifications_per_insert or ROWS_PER_BATCH
+        return Feed(spark, source, LOG_NOTIFICATIONS, "notification_id", size).start(self.index_batch, schedule)
 
     def start(self, notifications: DataFrame, schedule: Schedule) -> StreamingQuery:
-        """Index any stream of notifications."""
-        return start(notifications, self.index_batch, schedule)
+        """Index any stream of notifications. With counters, its progress reports carry the metrics ``feed``."""
+        observed = notifications.observe(FEED_METRICS, *feed_metrics()) if self.counters else notifications
+        return start(observed, self.index_batch, schedule)
 
     def index_batch(self, notifications: DataFrame, batch_id: int) -> None:
-        """Index one batch. Doing so twice adds nothing to the store."""
-        size = self.notifications_per_insert
-        pieces = in_pieces(notifications, "notification_id", size) if size else [notifications]
-        log.info("Batch %d added %d events", batch_id, sum(self._index(piece, batch_id) for piece in pieces))
-
-    def _index(self, notifications: DataFrame, batch_id: int) -> int:
-        matches = live_matches(notifications, self.catalog)
-        if self.publish is None:
-            return self._store(matches, notifications, self._decoded)
-        with cached(self._decoded(matches)) as events:
-            added = self._store(events, notifications, unchanged)
+        """Index one batch. Doing so twice adds nothing to the store or to the counters.
+
+        Unless events are published or counted, only those that the store lacks are decoded.
+        """
+        if self.counters:
+            counters = Counters(self.store, self.counters)
+            with counters.counting(notifications, batch_id, self._events) as events:
+                added = self._store_and_publish(counters.store, events, batch_id)
+        elif self.publish:
+            with cached(self._events(notifications)) as events:
+                added = self._store_and_publish(self.store, events, batch_id)
+        else:
+            added = self._store(self.store, live_matches(notifications, self.catalog), self._decoded)
+        log.info("Batch %d added %d events", batch_id, added)
+
+    def _store_and_publish(self, store: EventTarget, events: DataFrame, batch_id: int) -> int:
+        added = self._store(store, events, unchanged)
+        if self.publish:
             self.publish(events, batch_id)
         return added
 
-    def _store(self, events: DataFrame, notifications: DataFrame, complete: Transform) -> int:
-        first = first_per_key(events, self.store.keys, ARRIVAL_ORDER)
+    def _store(self, store: EventTarget, events: DataFrame, complete: Transform) -> int:
+        first = first_per_key(events, store.keys, ARRIVAL_ORDER)
         if self.listings is None:
-            return self.store.insert(first, complete)
+            return store.insert(first, complete)
         with cached(first):
-            placed = with_chain_position(first, narrowed(self.listings, notifications, ["signature"]))
-            return self.store.insert(placed, complete)
+            return store.insert(with_chain_position(first, narrowed(self.listings, first, ["signature"])), complete)
+
+    def _events(self, notifications: DataFrame) -> DataFrame:
+        return self._decoded(live_matches(notifications, self.catalog))
 
     def _decoded(self, matches: DataFrame) -> DataFrame:
         return with_event_data(matches, self.catalog, F.col("event_time"), self.refuse_negatives)
@@ -99,13 +118,14 @@ def notification_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, LOG_NOTIFICATIONS, keys=["signature"]).create()
 
 
-def start_deduplication(notifications: DataFrame, kept: Table, schedule: Schedule) -> StreamingQuery:
-    """Append the first successful notification of each signature to ``kept``, which also remembers them.
+def start_deduplication(
+    notifications: DataFrame, kept: Table, schedule: Schedule, memory: timedelta = REPEAT_MEMORY
+) -> StreamingQuery:
+    """Append the first successful notification of each signature to ``kept``.
 
-    A watermark would forget signatures and drop late first deliveries, so there is none.
+    Repeats within ``memory`` end in the stream's state, which then expires. Later ones end at the keys of ``kept``.
     """
-
-    def keep_new(batch: DataFrame, batch_id: int) -> None:
-        kept.insert(first_per_key(batch, ["signature"], ["notification_id"]))
-
-    return start(notifications.where("err IS NULL"), keep_new, schedule)
+    successful = notifications.where("err IS NULL")
+    return start_without_recent_repeats(
+        successful, "signature", "notification_id", memory, lambda batch, batch_id: kept.insert(batch), schedule
+    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,3 +57,24 @@ def start_distinct(stream: DataFrame, sink: BatchSink, schedule: Schedule) -> St
     new = sightings.agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new")).where("_is_new").drop("_is_new")
     with overridden(stream.sparkSession, _STATE_ON_DISK):
         return start(new, sink, schedule, "update")
+
+
+def start_without_recent_repeats(
+    stream: DataFrame, key: str, order: str, memory: timedelta, sink: BatchSink, schedule: Schedule
+) -> StreamingQuery:
+    """Like :func:`start`, but ``sink`` sees only a key's first row by ``order``, and no repeat within ``memory``.
+
+    The state runs on the time of the batch, not on any time in the rows, so no row is ever too late. It is kept in
+    overlapping windows of twice ``memory``, of which the older one decides and then expires. As an aggregation, it
+    combines the copies of a hot key before the shuffle, and it does not leave the choice among them to chance.
+    """
+    seconds = max(1, int(memory.total_seconds()))
+    timed = stream.withColumn("_batch_time", F.current_timestamp()).withWatermark("_batch_time", f"{seconds} seconds")
+    windowed = timed.withColumn("_window", F.window("_batch_time", f"{2 * seconds} seconds", f"{seconds} seconds"))
+    decides = F.expr(f"unix_seconds(_batch_time) >= unix_seconds(_window.start) + {seconds}")
+    sightings = windowed.groupBy(key, "_window").agg(
+        F.expr("min(_batch_time) = max(_batch_time) AS _is_new"),
+        F.min_by(F.when(decides, F.struct(*stream.columns)), order).alias("_row"),
+    )
+    with overridden(stream.sparkSession, _STATE_ON_DISK | {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        return start(sightings.where("_is_new AND _row IS NOT NULL").select("_row.*"), sink, schedule, "update")

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
 
 from slotmill.plans.logs import COUNCIL_PROGRAM, KEEPER_PING, KEEPER_PROGRAM, LENDING_PROGRAM, TOKEN_PROGRAM
+from slotmill.plans.reads import PATTERNS
 from slotmill.plans.shared import EXCHANGE_PROGRAM, WATCHED_WALLET
 from tests.brute_force import (
     SPACES,
@@ -12,6 +13,7 @@ from tests.brute_force import (
     Definition,
     base58_size,
     block_time,
+    contains,
     decode,
     dumps,
     event_id,
@@ -288,7 +290,7 @@ def unexplained_event_ids(chain):
             if [name for name in names if left.pop((event_id(signature, tried, name), name), None)]:
                 bound = max(bound, tried + 1001)
             tried += 1
-        yield from ((*row[:6], tried) for row in left.values())
+        yield from ((*row[:6], tried, "disproved" if sizes[signature] else "unproven") for row in left.values())
 
 
 def concurrent_store_writers(chain):
@@ -639,3 +641,73 @@ def trails(edges, origin):
 
 def fund_tracing(chain):
     return trails([(t[0], t[1], t[3]) for t in chain.transfers if t[2] > 0], WATCHED_WALLET)
+
+
+def store_retention(chain):
+    for *row, _, added in chain.after_inserting(chain.backfill()):
+        if added or row[5] >= datetime(2025, 3, 28, tzinfo=timezone.utc):
+            yield row[0], "added" if added else "kept", *row[1:]
+        else:
+            yield row[0], "expired", *[None] * 5
+
+
+def live_index_counters(chain):
+    new = {event.id for event in chain.live} - {row["event_id"] for row in chain.stored}
+    yield "transactions_total", "all", len(chain.notifications)
+    yield "transactions_failed", "all", sum(row["err"] is not None for row in chain.notifications)
+    yield "events_total", "all", len(chain.live)
+    yield "decode_failures", "all", sum(event.data is None for event in chain.live)
+    yield "db_inserts", "all", len(new)
+    yield "duplicate_events", "all", len(chain.live) - len(new)
+    yield from (("events_by_program", *count) for count in Counter(event.program for event in chain.live).items())
+    yield from (("events_by_type", *count) for count in Counter(event.name for event in chain.live).items())
+
+
+def parsed_payload_search(chain):
+    for number, pattern in enumerate(PATTERNS, 1):
+        yield from ((number, *row.values())[:-1] for row in chain.stored if contains(row["data"], pattern))
+
+
+def restore_events_from_queue(chain):
+    def same(value):
+        content = (value["data"]["hex"],) if is_fallback(value["data"]) else dumps(value["data"])
+        return value["signature"], value["program_id"], value["event_name"], content
+
+    yield from ((*row.values(), False) for row in chain.table("stored_events"))
+    stored, usable = {row["signature"] for row in chain.stored}, []
+    for row in sorted(chain.table("topic_messages"), key=lambda row: (row["appended_at"], *list(row.values())[:3])):
+        value = loads(row["record_value"])
+        names = [member(value, key, str) for key in ("signature", "program_id", "event_name")]
+        if None not in [*names, member(value, "data", dict)] and base58_size(names[0]) == 64 and names[0] not in stored:
+            usable.append(value | {"sent": row["appended_at"]})
+    for signature, events in grouped(first_by(usable, same).values(), lambda value: value["signature"]):
+        for ordinal, value in enumerate(events):
+            identity = event_id(signature, ordinal, value["event_name"])
+            yield identity, 0, *same(value)[:3], dumps(value["data"]), value["sent"], True
+
+
+def compute_cost_by_instruction(chain):
+    def metered_inside(call):
+        return sum(metered_inside(inner) if inner["cost"] is None else inner["cost"] for inner in call["inner"])
+
+    calls = []
+    for tx in chain.transactions.values():
+        stack = []
+        for line in filter(None, tx["log_messages"] or []):
+            if found := re.fullmatch(r"Program ([A-Za-z0-9]+) invoke \[[0-9]+\]", line):
+                calls.append({"id": found[1], "cost": None, "inner": []})
+                if stack:
+                    stack[-1]["inner"].append(calls[-1])
+                stack.append(calls[-1])
+            elif not stack:
+                continue
+            elif re.fullmatch(r"Program [A-Za-z0-9]+ (success|failed: .*)", line, re.DOTALL):
+                stack.pop()
+            elif line.startswith("Program log: Instruction: "):
+                stack[-1].setdefault("name", line[26:])
+            elif found := re.fullmatch(r"Program (\w+) consumed ([0-9]{1,18}) of [0-9]{1,18} compute units", line):
+                stack[-1]["cost"] = int(found[2]) if found[1] == stack[-1]["id"] else stack[-1]["cost"]
+    for key, group in grouped(calls, lambda call: (call["id"], call.get("name", "none"))):
+        metered = [call for call in group if call["cost"] is not None]
+        own = [call["cost"] - metered_inside(call) for call in metered]
+        yield *key, len(group), len(metered), sum(call["cost"] for call in metered), sum(own), max(own, default=None)

@@ -80,7 +80,10 @@ def test_the_search_for_ordinals_goes_as_far_as_the_data_suggests(spark):
     valid = [stored("a", {}, ordinal=1000), stored("a", {}, ordinal=1500), stored("logged", {}, ordinal=9000)]
     events = frame(spark, "stored_events", [*valid, ("f" * 64, *valid[0][1:])])
     logged = small_frame(spark, [(signature("logged"), 9000)], "signature string, ordinal int")
-    assert rows(unexplained_ids(events, logged).select("event_id", "ordinals_tried")) == [("f" * 64, 2501)]
+    lone, wrong = stored("lone", {}, ordinal=1500), ("e" * 64, *valid[2][1:])
+    found = unexplained_ids(events.union(frame(spark, "stored_events", [lone, wrong])), logged)
+    wanted = [("f" * 64, 2501, "unproven"), (lone[0], 1001, "unproven"), (wrong[0], 10_001, "disproved")]
+    assert_same(found.select("event_id", "ordinals_tried", "verdict"), wanted)
 
 
 def test_adoption_takes_bytes_and_text_and_can_be_repeated(spark, store):

@@ -38,6 +38,7 @@ STATED_IN_SQL = {
     reads.events_by_program: reads.EVENTS_BY_PROGRAM_SQL,
     reads.events_by_sender: reads.EVENTS_BY_SENDER_SQL,
     reads.events_by_slot_range: reads.EVENTS_BY_SLOT_RANGE_SQL,
+    reads.indexed_store_lookups: reads.STORE_LOOKUPS_SQL,
     reads.recent_events: reads.RECENT_EVENTS_SQL,
     reads.signature_exists: reads.SIGNATURE_EXISTS_SQL,
     upkeep.compact_event_store: upkeep.STORE_DAYS_SQL,
