@@ -1,6 +1,7 @@
 """The Spark session and the datasets that the tests share."""
 
 import os
+import signal
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from slotmill.session import build_session
 from tests.awkward import write_awkward_dataset
 from tests.brute_force import Chain
 from tests.samples import write_dataset
+from tests.workers import TESTS_PER_WORKER, run_side_by_side, usable_workers
 
 
 def pytest_addoption(parser):
@@ -18,6 +20,17 @@ def pytest_addoption(parser):
         help="Where to run the plans, separated by commas: awkward (sf0.01 plus hostile rows), empty, "
         "or any folder under TEST_DATA_DIR.",
     )
+    parser.addoption("--workers", type=int, default=usable_workers(), help="How many processes may run tests at once.")
+    parser.addoption("--patience", type=int, default=600, help="After how many seconds a test counts as hanging.")
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_runtestloop(session):
+    workers = min(session.config.getoption("workers"), len(session.items) // TESTS_PER_WORKER)
+    if workers < 2 or session.testsfailed or session.config.option.collectonly:
+        return None
+    run_side_by_side(session, workers)
+    return True
 
 
 def pytest_generate_tests(metafunc):
@@ -25,16 +38,27 @@ def pytest_generate_tests(metafunc):
         metafunc.parametrize("chain", metafunc.config.getoption("datasets").split(","), indirect=True, scope="session")
 
 
+@pytest.fixture(autouse=True)
+def deadline(request):
+    signal.signal(signal.SIGALRM, lambda *arguments: pytest.fail("The test hangs."))
+    signal.alarm(request.config.getoption("patience"))
+    yield
+    signal.alarm(0)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         "slotmill-tests",
-        "local[*,2]",
+        "local[2,2]",
         {
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "2g",
             # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
+            # Idle Python workers would keep the caches of earlier tests.
+            "spark.python.factory.idleWorkerMaxPoolSize": "6",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Results must not depend on the session's zone, so the tests use an awkward one.
