@@ -4,13 +4,12 @@ A service that logs every request logs one dialogue many times, each time a litt
 prefix of every conversation. A conversation whose whole hash is a proper prefix of another is such a snapshot, and
 an anti-join removes it before anything is rendered. Only hashes take part in that; the texts are shuffled once.
 
-Conversations are handled in *parts* of ``part_turns`` turn numbers, so that an endless one never meets in one task.
-Nearly all have just the part 0. Longer ones are recognised as snapshots if their turns are numbered alike.
+Turns are hashed by their position in the conversation, so it does not matter how each log numbers them.
 
 The input has one row per turn: ``conv_id``, ``turn``, ``role`` and ``text``. Other columns are ignored. A row without
-a ``conv_id`` belongs to no conversation. A null role is ``unknown`` and a null text empty. Rows that are equal in all
-four columns count once. Different rows with one turn number all stay, ordered by a hash, and rows without a number
-come at the end of part 0. An empty table gives no rows.
+a ``conv_id`` belongs to no conversation. A null role is ``unknown`` and a null text empty, and texts of any length
+stay whole. Rows that are equal in all four columns count once. Different rows with one turn number all stay, ordered
+by a hash, and rows without a number come last. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -20,10 +19,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from slotmill.files import temporary_folder
 from slotmill.operators.evaluation import materialize
+from slotmill.operators.joins import skew_join
+from slotmill.operators.ordered import number_rows
 
-PART_TURNS = 1024
-_PART = ["conv_id", "part"]
+# Hashes are rolled over stretches of so many positions, so that an endless conversation never meets in one task.
+_STRETCH_TURNS = 1024
+_STRETCH = ["conv_id", "stretch"]
 
 
 @dataclass(frozen=True)
@@ -37,48 +40,43 @@ class ChatTemplate:
     trained_role: str = "assistant"
 
 
-def maximal_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
-    """``(conv_id, part, n_copies)`` for each part of each conversation that no other one continues.
+def maximal_conversations(turns: DataFrame) -> DataFrame:
+    """``(conv_id, n_copies)`` for each conversation that no other one continues.
 
     Conversations are compared by the roles and texts of their turns, in order. Of equal ones the smallest id stays,
     and ``n_copies`` counts them.
     """
-    in_part = Window.partitionBy(*_PART).orderBy("place")
-    steps = materialize(
-        _placed(turns, part_turns)
-        .select(*_PART, "place")
-        .distinct()
-        .withColumn("position", F.row_number().over(in_part))
-        .select(
-            *_PART,
-            _rolling_hash("position", "place.digest", in_part).alias("within"),
-            F.lead("position").over(in_part).isNull().alias("ends_part"),
+    in_stretch = Window.partitionBy(*_STRETCH).orderBy("position")
+    earlier = Window.partitionBy("conv_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    with temporary_folder(turns.sparkSession, "chats") as folder:
+        numbered = _positions(turns, folder).withColumn("stretch", F.expr(f"(position - 1) DIV {_STRETCH_TURNS}"))
+        rolled = numbered.withColumn("within", _rolling_hash("position", "place.digest", in_stretch))
+        steps = materialize(rolled.drop("place"), folder)
+        ends = steps.where(f"position = group_size OR position % {_STRETCH_TURNS} = 0")
+        stretches = ends.select(*_STRETCH, _rolling_hash("stretch", "within", earlier).alias("before"))
+        prefixes = steps.join(stretches, _STRETCH).selectExpr(
+            "conv_id", "struct(before, within) AS prefix", "position = group_size AS is_whole"
         )
-    )
-    in_conversation = Window.partitionBy("conv_id").orderBy("part")
-    parts = steps.where("ends_part").select(
-        *_PART,
-        _rolling_hash("part", "within", in_conversation.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
-        F.lead("part").over(in_conversation).isNull().alias("is_last"),
-    )
-    prefixes = steps.join(parts, _PART).selectExpr(
-        "conv_id", "struct(before, within) AS prefix", "ends_part AND is_last AS is_whole"
-    )
-    copies = prefixes.where("is_whole").groupBy("prefix")
-    whole = copies.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-    continued = prefixes.where("NOT is_whole").select("prefix").distinct()
-    return whole.join(continued, "prefix", "left_anti").join(parts, "conv_id").select(*_PART, "n_copies")
+        copies = prefixes.where("is_whole").groupBy("prefix")
+        whole = copies.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+        continued = prefixes.where("NOT is_whole").select("prefix").distinct()
+        return materialize(whole.join(continued, "prefix", "left_anti").drop("prefix"))
 
 
-def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = PART_TURNS) -> DataFrame:
+def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int | None = None) -> DataFrame:
     """Render :func:`maximal_conversations`, adding ``n_turns``, ``text``, ``trained_spans`` and ``has_markers``.
 
-    The texts of a conversation's parts, in order, are the whole conversation. ``trained_spans`` gives the ``start``
-    and ``end``, in code points from 0, of each text of the trained role with its closing marker. Texts are never
-    changed; ``has_markers`` tells if one spells a marker of the template, and so could forge a turn.
+    A conversation is one row. Where one may be too long for that, give ``part_turns``: it then has a row for each
+    ``part`` of so many turns. ``trained_spans`` gives the ``start`` and ``end``, in code points from 0, of each text of
+    the trained role with its closing marker. Texts are never changed; ``has_markers`` tells if one spells a marker of
+    the template, and so could forge a turn.
     """
-    parts = _placed(turns, part_turns).groupBy(*_PART).agg(F.expr("collect_set(struct(place, role, text)) AS said"))
-    kept = parts.join(maximal_conversations(turns, part_turns), _PART).withColumn("said", F.sort_array("said"))
+    placed, row = _placed(turns), ["conv_id"]
+    if part_turns:
+        parts = _positions(turns).selectExpr("conv_id", "place", f"(position - 1) DIV {part_turns} AS part")
+        placed, row = skew_join(placed, parts, ["conv_id", "place"]), ["conv_id", "part"]
+    gathered = placed.groupBy(*row).agg(F.expr("collect_set(struct(place, role, text)) AS said"))
+    kept = gathered.join(maximal_conversations(turns), "conv_id").withColumn("said", F.sort_array("said"))
 
     def rendered(turn: Column) -> Column:
         ending = F.lit(template.closing + template.after_turn)
@@ -89,7 +87,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
         return F.exists(markers, lambda marker: F.concat(turn.role, turn.text).contains(marker))
 
     return kept.select(
-        *_PART,
+        *row,
         "n_copies",
         F.size("said").alias("n_turns"),
         F.array_join(F.transform("said", rendered), "").alias("text"),
@@ -98,19 +96,19 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
     )
 
 
-def _placed(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Each turn with its ``part``, and a ``place`` that orders it there and ends in a digest of what was said."""
+def _placed(turns: DataFrame) -> DataFrame:
+    """Each turn with a ``place`` that orders it in its conversation and ends in a digest of what was said."""
     filled = turns.where("conv_id IS NOT NULL").selectExpr(
         "conv_id", "turn", "coalesce(role, 'unknown') AS role", "coalesce(text, '') AS text"
     )
     digest = "unhex(left(sha2(concat(length(role), ':', role, text), 256), 32))"
-    return filled.selectExpr(
-        "conv_id",
-        f"coalesce(turn DIV {part_turns}, 0) AS part",
-        f"struct(turn IS NULL AS unnumbered, turn, {digest} AS digest) AS place",
-        "role",
-        "text",
-    )
+    place = f"struct(turn IS NULL AS unnumbered, turn, {digest} AS digest) AS place"
+    return filled.selectExpr("conv_id", place, "role", "text")
+
+
+def _positions(turns: DataFrame, folder: str | None = None) -> DataFrame:
+    places = materialize(_placed(turns).select("conv_id", "place").distinct(), folder)
+    return number_rows(places, ["conv_id"], ["place"], folder)
 
 
 def _rolling_hash(position: str, item: str, so_far: WindowSpec) -> Column:

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 
-from slotmill.llm import plans
+from slotmill.llm import chats, plans
 from slotmill.llm.chats import ChatTemplate, format_chats
 from slotmill.operators.evaluation import small_frame
 from tests.comparing import assert_same, rows
@@ -34,10 +34,12 @@ def joined(result) -> dict[int, tuple[int, str]]:
 
 def test_the_plan_renders_the_maximal_conversations(spark, data_root):
     records = [tuple(row.values()) for row in pq.read_table(data_root / "sf0.1/conversations.parquet").to_pylist()]
-    assert joined(plans.chat_transcripts(spark, str(data_root / "sf0.1"))) == maximal(records)
+    result = plans.chat_transcripts(spark, str(data_root / "sf0.1")).select("conv_id", "n_copies", "text")
+    assert_same(result, [(conv_id, *row) for conv_id, row in maximal(records).items()])
 
 
-def test_snapshots_branches_and_copies_across_parts(spark):
+def test_snapshots_branches_and_copies_across_parts(spark, monkeypatch):
+    monkeypatch.setattr(chats, "_STRETCH_TURNS", 2)
     chance = random.Random(0)
     records = [
         (conv_id, turn, ("user", "assistant")[turn % 2], chance.choice("aaab"))
@@ -49,6 +51,14 @@ def test_snapshots_branches_and_copies_across_parts(spark):
     assert joined(format_chats(small_frame(spark, records, TURNS), part_turns=3)) == expected
 
 
+def test_snapshots_collapse_however_their_turns_are_numbered(spark):
+    def logged(conv_id, first_turn, texts):
+        return [(conv_id, turn, "user", str(text)) for turn, text in enumerate(texts, first_turn)]
+
+    records = logged(1, 0, "ab") + logged(2, 1023, "abc") + logged(3, 0, range(1100)) + logged(4, 1, range(1101))
+    assert_same(format_chats(small_frame(spark, records, TURNS)).select("conv_id", "n_turns"), [(2, 3), (4, 1101)])
+
+
 def test_odd_rows_spans_and_markers(spark):
     long_text = "😀" * 300_000
     records = [(1, 0, "user", "é"), (1, 1, "bot", long_text), (1, 1, "bot", long_text), (1, None, "bot", None)]
@@ -56,7 +66,7 @@ def test_odd_rows_spans_and_markers(spark):
     records += [(4, 0, "user", "x"), (4, 0, "user", "y"), (5, 0, "user", "y"), (5, 0, "user", "x")]
     table, template = with_clashes(small_frame(spark, records, TURNS)), ChatTemplate("[", ":", "]", " ", "bot")
     first, second, tied = sorted(rows(format_chats(table, template)))
-    assert first == (1, 0, 1, 3, f"[user:é] [bot:{long_text}] [bot:] ", ((14, 300_015), (300_021, 300_022)), False)
-    assert second == (3, 0, 1, 1, "[unknown:a]b] ", (), True)
-    assert tied[:4] == (4, 0, 2, 2)
+    assert first == (1, 1, 3, f"[user:é] [bot:{long_text}] [bot:] ", ((14, 300_015), (300_021, 300_022)), False)
+    assert second == (3, 1, 1, "[unknown:a]b] ", (), True)
+    assert tied[:3] == (4, 2, 2)
     assert_same(format_chats(table.limit(0)), [])
