@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
@@ -13,40 +14,45 @@ ship_with_tasks(__name__)
 
 ROOT, TEXT = "#root", "#text"
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
-# Elements that become nodes. Any other is inline, and its text joins the text around it.
+# Elements that always become nodes. Any other is inline, and becomes one only if it has a hint and holds a block.
 BLOCKS = frozenset(
     """address article aside blockquote button caption center dd details dialog div dl dt fieldset figcaption figure
     footer form header hgroup label legend li main menu nav ol p pre section summary table td th tr ul""".split()
 ).union(HEADINGS)
 _BREAKS = frozenset(("br", "hr", "body", "html"))
 _VOID = frozenset("area base col embed img input link meta source track wbr".split())
+# Elements whose content is not text of the page.
+_EMBEDDING = frozenset("audio canvas iframe noscript object select svg template video".split())
 # The open elements that a start tag closes, apart from paragraphs.
 _CLOSES = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
 _CLOSES |= {"tr": ("td", "th", "tr")} | dict.fromkeys(HEADINGS, HEADINGS)
 
-# Words in class, id and role attributes, by what they suggest. Of several kinds, the first counts.
+# Words in class, id, role and label attributes, by what they suggest. Of several kinds, the first counts.
 HINT_WORDS = {
     "comments": "comment comments commentlist disqus discussion replies reply respond responses reviews feedback",
     "advert": "ad ads adv advert adverts advertisement advertising adsbygoogle adslot sponsor sponsored promo",
-    "notice": "cookie cookies consent gdpr notice notification alert popup modal overlay paywall dialog disclaimer",
+    "notice": "cookie cookies consent gdpr notice notification alert popup modal overlay dialog disclaimer",
     "signup": "newsletter subscribe subscription signup login search",
     "social": "share sharing social related recommended popular trending tags pagination pager",
     "menu": "nav navbar navigation menu menubar breadcrumb breadcrumbs crumbs toolbar skip",
     "sidebar": "sidebar side aside widget widgets rail complementary",
-    "footer": "footer foot copyright legal contentinfo colophon",
+    "footer": "footer foot copyright contentinfo colophon",
     "header": "header head masthead banner topbar",
     "article": "article post story entry prose blog",
     "content": "content main body text",
+    "either": "paywall legal",
 }
-HIDDEN = "hidden"
+HIDDEN, _EMBEDDED, _UNCLOSED = "hidden", "embedded", "unclosed"
+# The text of an inline element with one of these hints is left out of its block.
+_SILENT = (_EMBEDDED, _UNCLOSED, HIDDEN, "advert")
+_PRECEDENCE = (*_SILENT, *HINT_WORDS, "")
 _HINT_SETS = {kind: frozenset(words.split()) for kind, words in HINT_WORDS.items()}
 
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+"""
 _MARKUP = re.compile(
     rf"""<(?:
         !--(?:-?>|.*?(?:-->|\Z))
-      | (script|style|title|textarea|noscript|template|iframe|select|svg|video|audio|object|canvas)
-        (?=[\s>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1\s*>|\Z)
+      | (script|style|title|textarea)(?=[\s>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1\s*>|\Z)
       | (/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)
       | [!?/][^>]*+(?:>|\Z)
     )""",
@@ -64,7 +70,11 @@ _MODIFIER = re.compile(
 )
 # Python refuses to read numbers of thousands of digits, and nine are already beyond any character.
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{10})0*([0-9]{1,9})[0-9]*")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_HIDING = {
+    "style": re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE),
+    "class": re.compile(r"(?<![\w-])(?:sr-only|visually-?hidden|screen-reader-(?:text|only))(?![\w-])"),
+    "aria-hidden": re.compile("true", re.IGNORECASE),
+}
 
 
 class Node(NamedTuple):
@@ -81,11 +91,13 @@ class Node(NamedTuple):
 def parse(html: str) -> list[Node]:
     """A page's nodes in document order, from the root. Any input is accepted, in time linear in its length.
 
-    Comments, scripts, styles and other embedded matter are left out. Character references are decoded, and white
-    space inside a block becomes one space. A line break ends a block.
+    Comments, scripts, styles and other embedded matter are left out. Such an element that is never closed ends with
+    its parent or at the next block. Character references are decoded, and white space inside a block becomes one
+    space. A line break ends a block.
     """
-    builder, read = _Builder(), 0
-    for markup in _MARKUP.finditer(html):
+    builder, read, found = _Builder(), 0, list(_MARKUP.finditer(html))
+    closed = _closed_tags(found)
+    for place, markup in enumerate(found):
         if read < markup.start():
             builder.add_text(html[read : markup.start()])
         read = markup.end()
@@ -93,64 +105,78 @@ def parse(html: str) -> list[Node]:
         if closing:
             builder.close(tag.lower())
         elif tag:
-            builder.open(tag.lower(), attributes)
+            builder.open(tag.lower(), attributes, place in closed)
     builder.add_text(html[read:])
     builder.end_block()
     return builder.nodes
 
 
+def _closed_tags(found: list[re.Match]) -> set[int]:
+    """The places of the start tags that have an end tag."""
+    waiting, closed = defaultdict(list), set()
+    for place, (_, closing, tag, attributes) in enumerate(map(re.Match.groups, found)):
+        if closing and waiting[tag.lower()]:
+            closed.add(waiting[tag.lower()].pop())
+        elif tag and not closing and not attributes.endswith("/"):
+            waiting[tag.lower()].append(place)
+    return closed
+
+
+@dataclass(slots=True)
+class _Element:
+    """An open element, the node that it is or lies in, and the hint of the inline elements between the two."""
+
+    tag: str
+    node: int
+    hint: str = ""
+
+
 class _Builder:
     def __init__(self):
         self.nodes = [Node(0, 0, ROOT, "")]
-        self.stack = [0]
+        self.stack = [_Element(ROOT, 0)]
         self.open_tags: Counter[str] = Counter()
         self.in_link = False
         self.pieces: list[str] = []
         self.linked = 0
-        # The inline element with a hint that is open, and the hints under which the block's text so far stood.
-        self.inline_tag, self.inline_hint, self.inline_depth = "", "", 0
+        # The hints under which the block's text so far stood.
         self.text_hints: set[str] = set()
 
     def add_text(self, raw: str) -> None:
-        if self.inline_hint != HIDDEN:
+        if (hint := self.stack[-1].hint) not in _SILENT:
             self.pieces.append(text := unescape(_LONG_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw)
             if visible := len(text.strip()):
-                self.text_hints.add(self.inline_hint)
+                self.text_hints.add(hint)
                 self.linked += visible * self.in_link
 
-    def open(self, tag: str, attributes: str) -> None:
-        if tag in BLOCKS:
-            self.end_block()
-            closed = ("p", *_CLOSES.get(tag, ())) if tag not in ("button", "label") else ()
-            while self.nodes[self.stack[-1]].tag in closed:
-                self._pop()
-            self._add(tag, _hint(attributes))
-            self.stack.append(len(self.nodes) - 1)
-            self.open_tags[tag] += 1
+    def open(self, tag: str, attributes: str, is_closed: bool) -> None:
+        outer = self.stack[-1]
+        if outer.hint == _EMBEDDED or tag in _EMBEDDING:
+            if is_closed:
+                self._push(tag, outer.node, _EMBEDDED)
+            elif outer.hint != _EMBEDDED and not attributes.endswith("/"):
+                self._push(tag, outer.node, _UNCLOSED)
+        elif tag in BLOCKS:
+            self._make_room_for(tag)
+            self._push(tag, self._add(tag, _hint(attributes)))
         elif tag in _BREAKS:
             self.end_block()
         elif tag == "input":
             self._add(tag, "")
         elif tag not in _VOID:
             self.in_link = "href" in attributes.lower() if tag == "a" else self.in_link
-            if tag == self.inline_tag:
-                self.inline_depth += 1
-            elif not self.inline_tag and (hint := _hint(attributes)):
-                self.inline_tag, self.inline_hint, self.inline_depth = tag, hint, 1
+            if is_closed:
+                self._push(tag, outer.node, min(outer.hint, _hint(attributes), key=_PRECEDENCE.index))
 
     def close(self, tag: str) -> None:
-        if tag in BLOCKS or tag in _BREAKS:
+        if tag in HEADINGS and (heading := self.nodes[self.stack[-1].node].tag) in HEADINGS:
+            tag = heading
+        if self.open_tags[tag]:
+            while self._pop() != tag:
+                pass
+        elif tag in BLOCKS or tag in _BREAKS:
             self.end_block()
-            if tag in HEADINGS and self.nodes[self.stack[-1]].tag in HEADINGS:
-                self._pop()
-            elif self.open_tags[tag]:
-                while self._pop() != tag:
-                    pass
         self.in_link &= tag not in ("a", "li", "td", "nav")
-        if tag == self.inline_tag:
-            self.inline_depth -= 1
-            if not self.inline_depth:
-                self.inline_tag = self.inline_hint = ""
 
     def end_block(self) -> None:
         if self.text_hints:
@@ -159,13 +185,32 @@ class _Builder:
             self._add(TEXT, hint, text, min(self.linked, len(text)))
             self.text_hints.clear()
         self.pieces.clear()
-        self.linked, self.inline_tag, self.inline_hint = 0, "", ""
+        self.linked = 0
 
-    def _add(self, tag: str, hint: str, text: str = "", linked: int = 0) -> None:
-        self.nodes.append(Node(self.stack[-1], len(self.stack), tag, hint, text, linked))
+    def _make_room_for(self, tag: str) -> None:
+        """End what a block ends. An inline element with a hint stays open around it, and becomes a node."""
+        self.end_block()
+        while self.stack[-1].hint == _UNCLOSED:
+            self._pop()
+        if (wrapper := self.stack[-1]).hint:
+            wrapper.node, wrapper.hint = self._add("div", wrapper.hint), ""
+        closed = ("p", *_CLOSES.get(tag, ())) if tag not in ("button", "label") else ()
+        while self.nodes[self.stack[-1].node].tag in closed:
+            self._pop()
+
+    def _add(self, tag: str, hint: str, text: str = "", linked: int = 0) -> int:
+        parent = self.stack[-1].node
+        self.nodes.append(Node(parent, self.nodes[parent].depth + 1, tag, hint, text, linked))
+        return len(self.nodes) - 1
+
+    def _push(self, tag: str, node: int, hint: str = "") -> None:
+        self.stack.append(_Element(tag, node, hint))
+        self.open_tags[tag] += 1
 
     def _pop(self) -> str:
-        tag = self.nodes[self.stack.pop()].tag
+        if self.stack[-1].node != self.stack[-2].node:
+            self.end_block()
+        tag = self.stack.pop().tag
         self.open_tags[tag] -= 1
         return tag
 
@@ -175,9 +220,10 @@ def _hint(attributes: str) -> str:
     words = set()
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
-        if name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
+        if name == "hidden" or (name in _HIDING and _HIDING[name].search(value)):
             return HIDDEN
-        if name in ("class", "id", "role", "itemprop"):
+        # A longer label is a description, in which any word can turn up.
+        if name in ("class", "id", "role", "itemprop") or (name == "aria-label" and len(value.split()) <= 2):
             words.update(map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", value))))
     words.update([part for glued in map(_RUN_TOGETHER.fullmatch, words) if glued for part in glued.groups("")])
     return next((kind for kind, known in _HINT_SETS.items() if words & known), "") if words else ""

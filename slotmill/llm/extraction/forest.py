@@ -34,7 +34,7 @@ _KINDS = [ROOT, TEXT, "input", *sorted(BLOCKS - _STAND_INS.keys())]
 _KIND_OF = {tag: _KINDS.index(_STAND_INS.get(tag, tag)) for tag in (*_KINDS, *BLOCKS)}
 _HINT_OF = {hint: number for number, hint in enumerate(("", HIDDEN, *HINT_WORDS))}
 _ASIDE_KINDS = [_KIND_OF[tag] for tag in ("aside", "footer", "nav")]
-_ASIDE_HINTS = [number for hint, number in _HINT_OF.items() if hint not in ("", "article", "content")]
+_ASIDE_HINTS = [number for hint, number in _HINT_OF.items() if hint not in ("", "article", "content", "either")]
 _ASIDE_CHARS = 40
 
 # Wording of notices and footers, and the whole captions of boxes that are not part of an article.
@@ -118,6 +118,10 @@ class Forest:
         has_story = (titles > 0) & (blocks > titles)
         is_story = has_story & (self.totals(has_story) == 1)
 
+        # Whatever an element is called, it is no aside if it holds the title and most of the page's text.
+        is_misnamed = np.isin(self.hint, _ASIDE_HINTS) & has_story & (3 * plain > 2 * plain[root])
+        hints = np.where(is_misnamed & (self.hint != _HINT_OF["header"]), _HINT_OF[""], self.hint)
+
         def bucket(values: np.ndarray, *edges: float) -> tuple[np.ndarray, int]:
             return np.digitize(values, edges), len(edges) + 1
 
@@ -132,7 +136,7 @@ class Forest:
         def both(left: tuple[np.ndarray, int], right: tuple[np.ndarray, int]) -> tuple[np.ndarray, int]:
             return left[0] * right[1] + right[0], left[1] * right[1]
 
-        kind, hint, is_text = (self.kind, len(_KINDS)), (self.hint, len(_HINT_OF)), bucket(self.is_text, 1)
+        kind, hint, is_text = (self.kind, len(_KINDS)), (hints, len(_HINT_OF)), bucket(self.is_text, 1)
         title, marking = placed(is_title, titles), placed(is_marked, marked)
         links = share(linked, chars, 0.01, 0.3, 0.7)
         of_parent = share(plain, plain[parent], 0.1, 0.5, 0.9, 1)
@@ -140,7 +144,7 @@ class Forest:
             kind,
             hint,
             (self.kind[parent], len(_KINDS)),
-            (self.hint[parent], len(_HINT_OF)),
+            (hints[parent], len(_HINT_OF)),
             links,
             both(kind, links),
             both(is_text, title),

@@ -22,7 +22,7 @@ ship_with_tasks(__name__)
 _SEMANTIC_TAGS = {"menu": "nav", "sidebar": "aside", "footer": "footer", "header": "header", "article": "article"}
 
 
-def starter_pages(spark: SparkSession, count: int = 900, seed: int = 0) -> DataFrame:
+def starter_pages(spark: SparkSession, count: int = 1500, seed: int = 0) -> DataFrame:
     """``(html, main_text)`` for ``count`` composed pages, the same for the same seed."""
 
     def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,6 +47,9 @@ class _Site(random.Random):
         self.content: list[str] = []
 
     def page(self) -> tuple[str, str]:
+        if self.chance(0.04):
+            bare = self.kept("h1", 8) + "".join(self.kept("p", 50) for _ in range(self.randint(1, 5)))
+            return self.some(0.3, self.menu) + bare, "\n".join(self.content)
         middle = self.article()
         if not self.uses_table and self.chance(0.5):
             inner = self.some(0.15, self.menu, self.advert) + middle + self.some(0.3, self.social, self.comments)
@@ -72,9 +75,11 @@ class _Site(random.Random):
         body = ""
         for _ in range(self.choice((1, 1, 1, 1, 2, 3))):
             passages = "".join(self.passage(style) for _ in range(self.choice((1, 1, 2, 3, 5, 9))))
-            kind, tag = self.choice(("", "", "content", "article")), self.choice(("div", "section"))
+            kind, tag = self.choice(("", "", "content", "article", "either")), self.choice(("div", "section"))
             body += self.box(kind, passages, tag) if self.chance(0.15) else passages
-        body = self.box(self.choice(("article", "content")), body, "div") if self.chance(0.25) else body
+        body = self.box(self.choice(("article", "content", "either")), body, "div") if self.chance(0.25) else body
+        if self.uses_names and self.chance(0.08):
+            body += self.box("either", "".join(self.kept(style, 50) for _ in range(self.randint(1, 3))), "div")
         if self.uses_names:
             body += self.some(0.12, self.social, self.comments, self.footer)
         if self.uses_names and self.chance(0.04):
@@ -138,7 +143,8 @@ class _Site(random.Random):
 
     def footer(self) -> str:
         line = self.choice(("© ", "© ", "Powered by ", "")) + self.filler(self.choice((5, 15, 40)))
-        return self.box("footer", self.some(0.25, self.links, self.prose) + self.choice((line, f"<p>{line}</p>")))
+        inner = self.some(0.25, self.links, self.prose) + self.choice((line, f"<p>{line}</p>"))
+        return self.box("either" if "©" in line and self.chance(0.15) else "footer", inner)
 
     def advert(self) -> str:
         pitch = self.choice((self.filler(12), self.filler(30), self.prose(), self.link(8)))
@@ -149,6 +155,8 @@ class _Site(random.Random):
         return f'<br><{tag} class="{name}">{self.filler(12)}</{tag}><br>'
 
     def notice(self) -> str:
+        if self.chance(0.2):
+            return self.box("either", f"<p>{self.filler(10)}</p>" + self.choice((self.link(), "<button>Join</button>")))
         line = self.choice(("We use cookies. ", "")) + self.filler(20)
         return self.box("notice", self.choice((line, f"<p>{line}</p>")) + self.choice(("", "<button>Accept</button>")))
 

@@ -18,7 +18,7 @@ from slotmill.llm.extraction.tree_model import TreeModel
 
 ship_with_tasks(__name__)
 
-TRAINING_PAGES = 1000
+TRAINING_PAGES = 1500
 TRAINING_PAGE_BYTES = 256 << 10
 
 

@@ -47,6 +47,42 @@ PAGES = {
     "site name on top": f"""<header><h1>Site</h1><p>A motto</p></header>
         <div class="post">{STORY.replace("h1>", "h2>")}</div><div class="sidebar"><p>{OTHER}</p></div>""",
 }
+PAGES |= {
+    f"unclosed {tag} in the {place}": f"<nav>{LINKS}{f'<{tag}>' * (place == 'menu')}</nav><article><h1>A title</h1>"
+    f"<p>{ONE}</p>{f'<{tag} src=x>' * (place == 'article')}<p>{TWO}</p></article><footer><{tag}></{tag}>Ltd</footer>"
+    for tag in ("svg", "video", "object", "iframe", "select")
+    for place in ("menu", "article")
+}
+PAGES |= {
+    f"{name} around {part}": f"<nav>{LINKS}</nav><article>{before}<div {name}>{inside}</div></article>"
+    for name in ('class="legal-content"', 'class="paywall"')
+    for part, before, inside in (
+        ("all", "", STORY),
+        ("the body", "<h1>A title</h1>", f"<p>{ONE}</p><p>{TWO}</p>"),
+        ("the rest", f"<h1>A title</h1><p>{ONE}</p>", f"<p>{TWO}</p>"),
+    )
+}
+PAGES |= {
+    junk[:30]: f"<nav>{LINKS}</nav><article><h1>A title</h1><p>{ONE}</p>{junk}<p>{TWO}</p></article>"
+    for junk in (
+        f'<ins class="adsbygoogle"><div>{OTHER}</div></ins>',
+        f'<comment-list class="comments"><p>{OTHER}</p><p>{OTHER}</p></comment-list>',
+        f"<span hidden><p>{OTHER}</p></span>",
+        f'<div aria-label="Advertisement"><p>{OTHER}</p></div>',
+        f'<div aria-hidden="true">{OTHER}</div>',
+        '<div class="paywall"><p>Members read on.</p><button>Become one</button></div>',
+    )
+}
+PAGES |= {
+    junk[:30]: f"<article><h1>A title</h1><p>{ONE[:20]}{junk}{ONE[20:]}</p><p>{TWO}</p></article>"
+    for junk in (
+        '<span class="ad">Buy <b>now</b></span>',
+        '<span class="sr-only">opens a window</span>',
+        '<i aria-hidden="true">icon</i>',
+        "<svg><svg><text>a</text></svg><foreignObject><div>b</div></foreignObject></svg>",
+    )
+}
+PAGES["behind a dialog"] = f'<div aria-hidden="true"><nav>{LINKS}</nav><main>{STORY}</main></div><dialog>Hi</dialog>'
 
 
 @pytest.fixture(scope="module")
