@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
 class Template:
     """Wording that points to a licence. The parts in double braces are key phrases, which must all be found whole.
 
-    A ``base`` template is a licence's plain name. It counts wherever it stands, even inside a longer notice.
+    A ``mention`` only names a licence. A ``base`` one counts wherever it stands, even inside a longer notice.
     """
 
     label: str
     wording: str
     base: bool = False
+    mention: bool = False
 
 
 _NAMES = (
@@ -78,6 +79,29 @@ _NOTICES = (
         + """Neither the name of the copyright holder nor the names of its contributors may be used to {{endorse or
         promote}} products derived from this software without specific prior written permission.""",
     ),
+    *(
+        Template(
+            label,
+            """is free software: you can redistribute it and/or modify it under the terms of the {{GNU %s General
+            Public}} License as published by the Free Software Foundation""" % kind,
+        )
+        for label, kind in (("lgpl", "Lesser"), ("lgpl", "Library"), ("agpl", "Affero"))
+    ),
+    Template(
+        "lgpl",
+        """{{This version of the GNU Lesser}} General Public License incorporates the terms and conditions of version 3
+        of the GNU General Public License""",
+    ),
+    Template(
+        "gfdl",
+        """Permission is granted to copy, distribute and/or modify this document under the terms of the {{GNU Free
+        Documentation}} License""",
+    ),
+    Template(
+        "artistic",
+        """The intent of this document is to state the conditions under which a Package may be copied, such that the
+        Copyright Holder maintains some {{semblance of artistic control}} over the development of the package""",
+    ),
     Template("unlicense", "This is {{free and unencumbered software}} released into the public domain."),
 )
 
@@ -100,4 +124,4 @@ def _creative_commons() -> list[Template]:
     return templates
 
 
-TEMPLATES = (*_NAMES, *_NOTICES, *_SPDX_TAGS, *_creative_commons())
+TEMPLATES = (*(replace(name, mention=True) for name in (*_NAMES, *_creative_commons())), *_NOTICES, *_SPDX_TAGS)

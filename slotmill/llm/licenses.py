@@ -1,9 +1,9 @@
 """Licence scanning with a positional index of rare words.
 
-Words weigh their inverse document frequency (IDF) in the corpus. A template's *anchors* are its rarest words: just
-so many that a text with none of them cannot reach the required share of the template's weight. Only anchors are
-indexed, each with its offset in the template. A file's anchors are looked up, and postings that agree on position
-minus offset propose one alignment. There the key phrases are verified and the share of the weight is measured.
+Words weigh their inverse document frequency (IDF) in the corpus. A template's *anchors* are the rarest words of its
+key phrases. Only anchors are indexed, each with its offset in the template. A file's anchors are looked up, rarest
+first, and a template's postings are intersected: all its anchors must agree on position minus offset. Only there are
+the key phrases verified and the share of the weight measured. No match is lost, since each has every key phrase.
 
 The scan reads the texts twice, to count and to match, and shuffles only the counts of the templates' own words.
 """
@@ -14,7 +14,7 @@ import math
 import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -28,6 +28,8 @@ from slotmill.llm.license_notices import TEMPLATES, Template
 ship_with_tasks(__name__)
 
 MIN_SCORE = 0.8
+MENTION_SCORE = 0.5
+ANCHORS = 3
 # How many places a word may stand from where its template has it, as numbering and inserted names shift the rest.
 DRIFT = 8
 
@@ -35,7 +37,7 @@ DRIFT = 8
 _FOLD = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
 _COLUMNS = (
     "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double, "
-    "matches array<struct<label: string, start: long, end: long, score: double, base: boolean>>"
+    "matches array<struct<label: string, start: long, end: long, score: double, base: boolean, mention: boolean>>"
 )
 
 
@@ -47,6 +49,7 @@ class Match(NamedTuple):
     end: int
     score: float
     base: bool
+    mention: bool
 
 
 def scan_licenses(
@@ -60,8 +63,10 @@ def scan_licenses(
 
     Words are split at ASCII characters other than letters and digits, have A-Z in lower case, and count from 0.
     ``matches`` lists every place found, and ``labels`` their licences, sorted and joined by commas. ``score`` is the
-    best match's, else 0. ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` tell how often, where first
-    and last, and for what the base templates matched. A match inside a longer one gives way to it, unless it is base.
+    best match's, else 0. A mere mention of a name scores ``MENTION_SCORE``, and gives no label in a text that has a
+    notice, since licences name one another. ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` tell how
+    often, where first and last, and for what the base templates matched. Those always count, while any other match
+    inside a longer one gives way to it.
 
     A null or empty text has no words and no matches. Repeated rows and null ids stay as they are. A result column
     replaces a kept column of its name, and an empty table gives no rows.
@@ -92,8 +97,7 @@ def words_of(text: bytes) -> list[str]:
 class _Pattern:
     """A template as words, their shares of its weight, and the offsets of its key phrases."""
 
-    label: str
-    base: bool
+    template: Template
     words: list[str]
     shares: list[float]
     phrases: dict[int, list[str]]
@@ -109,35 +113,24 @@ class _Pattern:
         if not phrases:
             raise ValueError(f"A template of {template.label} has no key phrase.")
         total = sum(weights[word] for word in words)
-        return cls(template.label, template.base, words, [weights[word] / total for word in words], phrases)
-
-    def anchors(self, min_score: float) -> Iterator[int]:
-        """The offsets of the rarest words, until the others together fall short of ``min_score``."""
-        rest = 1.0
-        for offset in sorted(range(len(self.words)), key=lambda offset: -self.shares[offset]):
-            yield offset
-            rest -= self.shares[offset]
-            if rest < min_score - 1e-6:
-                return
-
-    def align(self, words: list[str], places: Mapping[str, list[int]], origin: int) -> Match | None:
-        """Lay the template over a text from the word ``origin`` on. Without a key phrase there is no match."""
-
-        def nearest(phrase: list[str], expected: int) -> int | None:
-            starts = places.get(phrase[0], ())
-            near = starts[bisect_left(starts, expected - DRIFT) : bisect_right(starts, expected + DRIFT)]
-            whole = (at for at in near if words[at : at + len(phrase)] == phrase)
-            return min(whole, key=lambda at: abs(at - expected), default=None)
-
-        found = {offset: nearest(phrase, origin + offset) for offset, phrase in self.phrases.items()}
-        if None in found.values():
-            return None
-        first, last = min(found), max(found)
-        origin = found[first] - first
-        there = (nearest([word], origin + offset) is not None for offset, word in enumerate(self.words))
+        return cls(template, words, [weights[word] / total for word in words], phrases)
+
+    def anchors(self) -> list[int]:
+        """The offsets of the rarest words of the key phrases, rarest first."""
+        offsets = [start + place for start, phrase in self.phrases.items() for place in range(len(phrase))]
+        return sorted(offsets, key=lambda offset: -self.shares[offset])[:ANCHORS]
+
+    def verify(self, words: list[str], places: Mapping[str, list[int]], origin: int) -> Match | None:
+        """Lay the template over a text from ``origin`` on. Its first key phrase must be just there, the others near."""
+        first, last = min(self.phrases), max(self.phrases)
+        for offset, phrase in self.phrases.items():
+            near = _near(places[phrase[0]], origin + offset, DRIFT * (offset != first))
+            if not (whole := [at for at in near if words[at : at + len(phrase)] == phrase]):
+                return None
+        there = (_near(places[word], origin + offset) for offset, word in enumerate(self.words))
         score = round(sum(weight for weight, is_there in zip(self.shares, there) if is_there), 6)
-        end = min(len(words), found[last] + len(self.words) - last)
-        return Match(self.label, max(0, origin), end, score, self.base)
+        end = min(len(words), whole[0] + len(self.words) - last)
+        return Match(self.template.label, max(0, origin), end, score, self.template.base, self.template.mention)
 
 
 class LicenseIndex:
@@ -146,31 +139,43 @@ class LicenseIndex:
     def __init__(self, templates: Sequence[Template], weights: Mapping[str, float], min_score: float = MIN_SCORE):
         self.min_score = min_score
         self.patterns = [_Pattern.of(template, weights) for template in templates]
-        self.required = [{word for phrase in pattern.phrases.values() for word in phrase} for pattern in self.patterns]
         self.vocabulary = {word for pattern in self.patterns for word in pattern.words}
-        self.postings: dict[str, list[tuple[int, int]]] = {}
+        self.anchor_counts = [len(pattern.anchors()) for pattern in self.patterns]
+        postings = defaultdict(list)
         for number, pattern in enumerate(self.patterns):
-            for offset in pattern.anchors(min_score):
-                self.postings.setdefault(pattern.words[offset], []).append((number, offset))
+            for offset in pattern.anchors():
+                postings[pattern.words[offset]].append((number, offset))
+        self.postings = dict(sorted(postings.items(), key=lambda entry: -weights[entry[0]]))
 
     def find(self, words: list[str]) -> list[Match]:
         """All matches in a text, in its order."""
-        present = self.vocabulary.intersection(words)
-        hits = [
-            (anchor, number, offset)
-            for anchor in present & self.postings.keys()
-            for number, offset in self.postings[anchor]
-            if self.required[number] <= present
-        ]
-        if not hits:
-            return []
+        present, hits = self.vocabulary.intersection(words), defaultdict(list)
+        for anchor in filter(present.__contains__, self.postings):
+            for number, offset in self.postings[anchor]:
+                hits[number].append((anchor, offset))
+        hits = {number: own for number, own in hits.items() if len(own) == self.anchor_counts[number]}
         places = defaultdict(list)
-        for at, word in enumerate(words):
+        for at, word in enumerate(words if hits else ()):
             if word in present:
                 places[word].append(at)
-        alignments = {(number, at - offset) for anchor, number, offset in hits for at in places[anchor]}
-        aligned = {self.patterns[number].align(words, places, origin) for number, origin in alignments}
-        return _outermost([match for match in aligned if match and match.score >= self.min_score])
+        verified = (
+            self.patterns[number].verify(words, places, origin)
+            for number, own in hits.items()
+            for origin in self._agreed_origins(self.patterns[number], own, places)
+        )
+        found = (match for match in verified if match and match.score >= self.min_score)
+        return _outermost([match._replace(score=MENTION_SCORE) if match.mention else match for match in found])
+
+    @staticmethod
+    def _agreed_origins(pattern: _Pattern, hits: list[tuple[str, int]], places: Mapping[str, list[int]]) -> set[int]:
+        """Intersect the origins that the anchors propose, then pin each to where the first key phrase may start."""
+        (rarest, offset), *others = hits
+        origins = [at - offset for at in places[rarest]]
+        drift = 2 * DRIFT * (len(pattern.phrases) > 1)
+        for anchor, offset in others:
+            origins = [origin for origin in origins if _near(places[anchor], origin + offset, drift)]
+        first = min(pattern.phrases)
+        return {at - first for origin in origins for at in _near(places[pattern.words[first]], origin + first, drift)}
 
     def report(self, text: bytes) -> tuple:
         """One text's row of :func:`scan_licenses`."""
@@ -179,7 +184,12 @@ class LicenseIndex:
         base = [match for match in matches if match.base]
         first, last = (base[0].start, base[-1].start) if base else (None, None)
         score = max((match.score for match in matches), default=0.0)
-        return len(words), len(base), first, last, _labels(base), _labels(matches), score, matches
+        notices = [match for match in matches if not match.mention]
+        return len(words), len(base), first, last, _labels(base), _labels(base + (notices or matches)), score, matches
+
+
+def _near(places: Sequence[int], expected: int, drift: int = DRIFT) -> Sequence[int]:
+    return places[bisect_left(places, expected - drift) : bisect_right(places, expected + drift)]
 
 
 def _outermost(matches: list[Match]) -> list[Match]:

@@ -1,5 +1,6 @@
 """Licence findings against sliding each name over the words, and on notices written out by hand."""
 
+import random
 import re
 from collections import defaultdict
 
@@ -7,7 +8,7 @@ import pytest
 
 from slotmill.llm import plans
 from slotmill.llm.license_notices import TEMPLATES, Template
-from slotmill.llm.licenses import LicenseIndex, scan_licenses, word_weights
+from slotmill.llm.licenses import DRIFT, LicenseIndex, _Pattern, scan_licenses, word_weights, words_of
 from slotmill.operators.evaluation import small_frame
 from tests.comparing import assert_same, rows
 from tests.llm.corpus import documents, prose, with_clashes, write_table
@@ -43,9 +44,10 @@ def test_the_plan_finds_every_place_of_every_name(spark, texts, tmp_path):
     assert [kind for _, kind in result.dtypes[:8]] == ["bigint"] * 5 + ["string"] * 2 + ["double"]
     found = sorted(rows(result))
     assert [row[1:6] for row in found] == [base_findings(text) for text in texts]
-    for *_, base_labels, labels, score, _ in found:
+    for *_, base_labels, labels, score, matches in found:
         assert set(base_labels.split(",")) - {""} <= set(labels.split(","))
-        assert 0.8 <= score <= 1 if labels else score == 0
+        has_notice = any(not is_mention for *_, is_mention in matches)
+        assert 0.8 <= score <= 1 if has_notice else score == 0.5 * bool(labels)
 
 
 @pytest.mark.parametrize(
@@ -61,6 +63,7 @@ def test_the_plan_finds_every_place_of_every_name(spark, texts, tmp_path):
         ("I was put on cc by mistake", ""),
         ("// SPDX-License-Identifier: MPL-2.0", "mpl"),
         ("the GNU Affero General Public License", "agpl,gpl"),
+        (f"{GRANT} unlike under the GNU Affero General Public License or the ISC License", "gpl,mit"),
     ],
 )
 def test_notices_need_their_key_phrases_and_most_of_their_weight(text, labels):
@@ -69,12 +72,50 @@ def test_notices_need_their_key_phrases_and_most_of_their_weight(text, labels):
 
 
 def test_the_rarest_words_of_the_corpus_become_the_anchors(spark):
-    templates = [Template("own", "{{common rare}}")]
-    weights = word_weights(documents(spark, ["common common"] * 9 + ["rare", None]), templates)
-    assert list(LicenseIndex(templates, weights).postings) == ["rare"]
+    templates = [Template("own", "{{common usual rare unseen}}")]
+    weights = word_weights(documents(spark, ["common usual"] * 9 + ["common rare", None]), templates)
+    assert list(LicenseIndex(templates, weights).postings) == ["unseen", "rare", "usual"]
+
+
+def test_anchors_that_disagree_on_the_position_are_never_verified(monkeypatch):
+    monkeypatch.setattr(_Pattern, "verify", None)
+    assert LicenseIndex(TEMPLATES, defaultdict(lambda: 1.0)).find("license general mit and public".split()) == []
+
+
+def test_labels_and_scores_agree_with_trying_every_template_everywhere():
+    def matches_of(template, words):
+        pieces = [words_of(piece.encode()) for piece in re.split("{{|}}", template.wording)]
+        own = sum(pieces, [])
+        phrases = [(len(sum(pieces[:place], [])), pieces[place]) for place in range(1, len(pieces), 2)]
+
+        def places(phrase, expected, drift=DRIFT):
+            near = range(max(0, expected - drift), expected + drift + 1)
+            return [at for at in near if words[at : at + len(phrase)] == phrase]
+
+        for origin in (at - phrases[0][0] for at in places(phrases[0][1], 0, len(words))):
+            found = [places(phrase, origin + offset, DRIFT * (offset > phrases[0][0])) for offset, phrase in phrases]
+            weight = sum(weights[word] for at, word in enumerate(own, origin) if places([word], at))
+            if all(found) and (share := weight / sum(weights[word] for word in own)) >= 0.8:
+                end = min(len(words), found[-1][0] + len(own) - phrases[-1][0])
+                yield max(0, origin), -end, -0.5 if template.mention else -share, template.label, template
+
+    chance = random.Random(0)
+    weights = defaultdict(lambda: chance.uniform(0.5, 8))
+    index, seen = LicenseIndex(TEMPLATES, weights), set()
+    for _ in range(300):
+        quoted = words_of(" ".join(template.wording for template in chance.choices(TEMPLATES, k=3)).encode())
+        words = [kept for word in quoted for kept in chance.choices([[word], [], ["filler", word]], [30, 1, 1])[0]]
+        found = sorted((match for template in TEMPLATES for match in matches_of(template, words)), key=lambda m: m[:4])
+        kept = [m for place, m in enumerate(found) if m[4].base or all(m[1] < other[1] for other in found[:place])]
+        has_notice = any(not m[4].mention for m in kept)
+        labels = ",".join(sorted({m[3] for m in kept if m[4].base or m[4].mention != has_notice}))
+        score = max((-m[2] for m in kept), default=0)
+        assert index.report(" ".join(words).encode())[5:7] == (labels, pytest.approx(score, abs=1e-6))
+        seen.add(round(score, 1))
+    assert seen >= {0.5, 0.9, 1}
 
 
 def test_null_ids_repeats_clashes_and_empty_tables(spark):
     table = with_clashes(small_frame(spark, [(None, "MIT License")] * 2, "doc_id long, text string"))
-    assert_same(scan_licenses(table, keep=table.columns).select("doc_id", "n_words", "score"), [(None, 2, 1.0)] * 2)
+    assert_same(scan_licenses(table, keep=table.columns).select("doc_id", "n_words", "score"), [(None, 2, 0.5)] * 2)
     assert rows(scan_licenses(table.limit(0))) == []
