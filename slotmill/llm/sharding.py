@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from slotmill.files import temporary_folder
 from slotmill.llm.columns import named
 from slotmill.operators.evaluation import materialize, measured
-from slotmill.operators.ordered import number_rows
+from slotmill.operators.ordered import running_sum
 
 HASH_BITS = 63
 # One pass over the hashes settles this many levels of splits.
@@ -27,15 +27,17 @@ BROADCAST_BUCKETS = 500_000
 
 
 def build_directory(rows: DataFrame, key: str, size: Column, max_bytes: int) -> DataFrame:
-    """One row per bucket that holds anything: ``depth``, ``prefix``, ``n_rows``, ``n_bytes`` and ``page_rows``.
+    """One row per bucket that holds anything: ``depth``, ``prefix``, ``n_rows``, ``n_bytes`` and ``page_bytes``.
 
-    ``prefix`` is the first ``depth`` bits of its keys' hashes. ``page_rows`` is null if the bucket is one shard, else
-    the number of rows on each of its overflow pages. ``size`` gives a row's bytes; null or less than zero is zero.
+    ``prefix`` is the first ``depth`` bits of its keys' hashes. ``page_bytes`` is null if the bucket is one shard.
+    Else it is the span of bytes within which the rows of one overflow page start: so much that the ``largest`` row of
+    up to half the limit still ends on that page. ``size`` gives a row's bytes; null or less than zero is zero.
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive.")
-    entries = rows.select(_hash(key).alias("low"), F.greatest(size.cast("bigint"), F.lit(0)).alias("n_bytes"))
-    entries = entries.selectExpr("*", "low AS high", "n_bytes AS largest", "1L AS n_rows")
+    entries = rows.select(_hash(key).alias("low"), _bytes(size))
+    largest = f"if(n_bytes > {max_bytes // 2}, 1, greatest(n_bytes, 1)) AS largest"
+    entries = entries.selectExpr("*", "low AS high", largest, "1L AS n_rows")
     with temporary_folder(rows.sparkSession, "sharding") as steps:
         unsettled = materialize(_totals(entries, F.col("low").alias("hash")), steps)
         settled = []
@@ -53,29 +55,30 @@ def build_directory(rows: DataFrame, key: str, size: Column, max_bytes: int) ->
             oversized = buckets.where(still_open).select("prefix")
             inside = _prefix(F.col("hash"), F.lit(last)) == F.col("prefix")
             unsettled = materialize(unsettled.join(oversized, inside, "left_semi"), steps)
-        paging = f"if(n_bytes > {max_bytes} AND n_rows > 1, greatest(1, {max_bytes} DIV largest), NULL) AS page_rows"
-        return materialize(reduce(DataFrame.union, settled).selectExpr("depth", "prefix", "n_rows", "n_bytes", paging))
+        paging = f"if(n_bytes > {max_bytes} AND n_rows > 1, {max_bytes} + 1 - largest, NULL) AS page_bytes"
+        described = ("depth", "prefix", "n_rows", "n_bytes", "largest", paging)
+        return materialize(reduce(DataFrame.union, settled).selectExpr(*described))
 
 
-def assign_shards(rows: DataFrame, key: str, directory: DataFrame) -> DataFrame:
+def assign_shards(rows: DataFrame, key: str, size: Column, directory: DataFrame) -> DataFrame:
     """The rows that a directory was built from, each with its ``shard``, which replaces a column of that name.
 
     A shard is named ``b`` and the bits of its prefix, such as ``b0110``; an overflow page adds its number, as in
     ``b0110-3``. Only a shard of one single row can exceed the limit. Null is a key like any other, repeated rows
     all stay, and an empty table has no shards.
     """
-    extent = directory.selectExpr("count(*) AS size", "min(depth) AS depth", "count(page_rows) AS paged").first()
+    extent = directory.selectExpr("count(*) AS size", "min(depth) AS depth", "count(page_bytes) AS paged").first()
     # Slots are the bits that all prefixes have. A bucket that has split further shares its slot with few others.
     slot_bits = F.lit(extent.depth or 0)
-    slots = directory.withColumn("slot", _drop_bits(F.col("prefix"), F.col("depth") - slot_bits))
-    located = rows.select(F.struct("*").alias("row"), _hash(key).alias("hash")).join(
+    slots = directory.drop("n_bytes").withColumn("slot", _drop_bits(F.col("prefix"), F.col("depth") - slot_bits))
+    located = rows.select(F.struct("*").alias("row"), _hash(key).alias("hash"), _bytes(size)).join(
         F.broadcast(slots) if extent.size <= BROADCAST_BUCKETS else slots,
         (_prefix(F.col("hash"), slot_bits) == F.col("slot"))
         & (_prefix(F.col("hash"), F.col("depth")) == F.col("prefix")),
     )
-    placed = located.selectExpr("row", "page_rows", "concat('b', lpad(bin(prefix), depth, '0')) AS shard")
+    placed = located.withColumn("shard", F.expr("concat('b', lpad(bin(prefix), depth, '0'))"))
     if extent.paged:
-        placed = placed.where("page_rows IS NULL").union(_on_pages(placed.where("page_rows IS NOT NULL")))
+        placed = placed.where("page_bytes IS NULL").select("row", "shard").union(_on_pages(placed))
     kept = [F.col("row").getField(name).alias(name) for name in rows.columns if name.lower() != "shard"]
     return placed.select(*kept, "shard")
 
@@ -86,7 +89,7 @@ def write_shards(rows: DataFrame, folder: str, key: str, size: Column, max_bytes
     A new ``folder`` gets ``shards/shard=<name>/`` and, last, the ``directory``. See :func:`assign_shards` for odd rows.
     """
     directory = build_directory(rows, key, size, max_bytes)
-    assigned = assign_shards(rows, key, directory)
+    assigned = assign_shards(rows, key, size, directory)
     gathered = _dealt_evenly(assigned, directory).sortWithinPartitions("shard", named(key))
     gathered.write.parquet(f"{folder}/shards", partitionBy="shard", compression="zstd")
     directory.write.parquet(f"{folder}/directory")
@@ -94,13 +97,17 @@ def write_shards(rows: DataFrame, folder: str, key: str, size: Column, max_bytes
 
 
 def _dealt_evenly(assigned: DataFrame, directory: DataFrame) -> DataFrame:
-    """Deal whole shards to tasks in turn, by their own bits. Hashing their names would heap several on some tasks."""
-    shards = directory.selectExpr("coalesce(sum(coalesce(ceil(n_rows / page_rows), 1)), 1)").first()[0]
+    """Give each shard about one task, by its own bits. Hashing their names would heap several on some tasks."""
+    pages = "nvl2(page_bytes, least(n_rows, ceil(n_bytes / page_bytes)), 1)"
+    shards = directory.selectExpr(f"coalesce(sum({pages}), 1)").first()[0]
     bits = max(1, (shards - 1).bit_length())
     place = f"bigint(conv(rpad(substring(split_part(shard, '-', 1), 2), {bits}, '0'), 2, 10))"
     page = "coalesce(try_cast(split_part(shard, '-', 2) AS bigint), 0)"
-    tasks = min(1 << bits, int(assigned.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return assigned.repartitionById(tasks, F.expr(f"int(({place} + {page}) % {tasks})"))
+    return assigned.repartitionById(1 << bits, F.expr(f"int(({place} + {page}) % {1 << bits})"))
+
+
+def _bytes(size: Column) -> Column:
+    return F.greatest(size.cast("bigint"), F.lit(0)).alias("n_bytes")
 
 
 def _hash(key: str) -> Column:
@@ -143,8 +150,19 @@ def _reached_buckets(entries: DataFrame, first: int, last: int, max_bytes: int)
     )
 
 
-def _on_pages(overflowing: DataFrame) -> DataFrame:
-    """Deal the rows of each bucket to its pages. Serial numbers are saved first, so that retries see the same ones."""
-    serial = materialize(overflowing.withColumn("serial", F.monotonically_increasing_id()))
-    numbered = number_rows(serial, ["shard"], ["serial"])
-    return numbered.selectExpr("row", "page_rows", "concat(shard, '-', (position - 1) DIV page_rows) AS shard")
+def _on_pages(placed: DataFrame) -> DataFrame:
+    """Fill the pages of overflowing buckets by bytes. Rows of over half the limit come first, and take a page each.
+
+    Serial numbers are saved before they are used, so that retries see the same ones.
+    """
+    overflowing = placed.where("page_bytes IS NOT NULL").selectExpr(
+        "row",
+        "shard",
+        "page_bytes",
+        "n_bytes <= largest AS shares",
+        "if(n_bytes <= largest, n_bytes, page_bytes) AS room",
+        "monotonically_increasing_id() AS serial",
+    )
+    with temporary_folder(placed.sparkSession, "pages") as steps:
+        summed = running_sum(materialize(overflowing, steps), ["shard"], ["shares", "serial"], "room", "end", steps)
+        return materialize(summed.selectExpr("row", "concat(shard, '-', (`end` - room) DIV page_bytes) AS shard"))

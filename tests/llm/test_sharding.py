@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from slotmill.llm import plans, sharding
+from slotmill.llm import plans, presets, sharding
 from slotmill.llm.sharding import assign_shards, build_directory, write_shards
 from slotmill.operators.evaluation import small_frame
 from tests.comparing import assert_same, final_plan, rows
@@ -24,9 +24,9 @@ def test_only_oversized_buckets_split(spark, monkeypatch):
     expected = split(hashed, 1000)
     assert max(len(shard) for _, _, shard in expected) > sharding.BITS_PER_PASS + 1
     directory = build_directory(table, "id", F.col("size"), 1000)
-    assert_same(assign_shards(table, "id", directory), expected)
+    assert_same(assign_shards(table, "id", F.col("size"), directory), expected)
     monkeypatch.setattr(sharding, "BROADCAST_BUCKETS", 0)
-    assert_same(assigned := assign_shards(table, "id", directory), expected)
+    assert_same(assigned := assign_shards(table, "id", F.col("size"), directory), expected)
     assert not any(slow in final_plan(assigned) for slow in ("Python", "NestedLoop"))
 
 
@@ -43,9 +43,19 @@ def test_hot_and_null_keys_get_overflow_pages_and_each_shard_one_file(spark, tmp
     assert len(list(tmp_path.glob("shards/*/*.parquet"))) == len(shards)
 
 
-def test_the_plan_returns_every_document_once(spark, folder, texts):
-    expected = [(number, "b", len((text or "").encode())) for number, text in enumerate(texts)]
-    assert_same(plans.document_shards(spark, folder), expected)
+def test_pages_fill_by_bytes(spark):
+    table, size = spark.range(501).selectExpr("7 AS key", "if(id = 0, 900, 1) AS size"), F.col("size")
+    assigned = assign_shards(table, "key", size, build_directory(table, "key", size, 1000))
+    assert_same(assigned.groupBy("shard").sum("size"), [("b-0", 900), ("b-1", 500)])
+
+
+def test_the_plan_splits_its_documents_and_gives_the_shards_their_own_tasks(spark, folder, texts, monkeypatch):
+    monkeypatch.setattr(presets, "SHARD_BYTES", 30_000)
+    hashes = rows(spark.range(len(texts)).select("id", F.xxhash64("id")))
+    expected = split([(n, len((texts[n] or "").encode()), f"{value % 2**64:064b}") for n, value in hashes], 30_000)
+    assert_same(result := plans.document_shards(spark, folder).select("doc_id", "n_bytes", "shard"), expected)
+    tasks = {path.rpartition("/")[2].split("-")[1] for path in result.inputFiles()}
+    assert len(tasks) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def test_an_empty_table_has_no_shards(spark, tmp_path):
