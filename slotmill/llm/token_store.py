@@ -33,6 +33,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyarrow.fs import FileSystem
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,8 +149,9 @@ class TokenStore:
         A null or empty text is stored as ``end_id`` alone. Null keys come first. Rows that share a key are all
         stored, ordered by a hash of their texts. Other columns are ignored, and an empty table gives an empty store.
 
-        The dictionary is trained on at most ``sample_documents`` distinct short texts. That choice only affects
-        the size of the files. There is one part for each partition of the sort.
+        The dictionary is trained on at most ``sample_documents`` distinct texts: short ones, and where those are
+        too few, slices of the ids of long ones. That choice only affects the size of the files. There is one part for
+        each partition of the sort.
         """
         if files.has_data(self.spark, self.folder):
             raise FileExistsError(self.folder)
@@ -158,9 +160,7 @@ class TokenStore:
         id_type = "<u2" if max(end_id, *tokenizer.library.get_vocab().values()) < 1 << 16 else "<u4"
         serializer = share(self.spark, _Serializer(tokenizer.text_encoder(), end_id, id_type))
 
-        sample = _short_texts(rows, sample_documents)
-        contents = map_values(sample, F.col("text"), (), lambda texts: [serializer.value(texts)], "content binary")
-        dictionary = _train(contents.toArrow()["content"].to_pylist())
+        dictionary = _train(_samples(rows, serializer, sample_documents))
         files.publish_bytes(self.spark, f"{self.folder}/dictionary.zstd", dictionary)
 
         frames = self._frames(dictionary, id_type)
@@ -230,11 +230,20 @@ def _adjacent(entries: Iterable[dict]) -> list[tuple[int, list[int]]]:
     return runs
 
 
-def _short_texts(rows: DataFrame, count: int) -> DataFrame:
-    """A repeatable sample of distinct short texts. Hashes thin the rows first, so that few are shuffled."""
-    draw = F.xxhash64("text")
-    thinned = rows.where(F.pmod(draw, F.lit(max(1, rows.count() // (2 * count)))) == 0)
-    return thinned.select("text").where(F.length("text") <= SHORT_TEXT_BYTES).distinct().orderBy(draw).limit(count)
+def _samples(rows: DataFrame, serializer: Broadcast, count: int) -> list[bytes]:
+    """A repeatable sample of serialized ids, each of bounded size. Hashes thin the rows first, so few are shuffled."""
+
+    def serialized(texts: DataFrame) -> DataFrame:
+        contents = map_values(texts, F.col("text"), (), lambda some: [serializer.value(some)], "content binary")
+        return contents.select(F.substring("content", 1, 2 * SHORT_TEXT_BYTES).alias("text"))
+
+    draw, is_short = F.xxhash64("text"), F.length("text") <= SHORT_TEXT_BYTES
+    thinned = rows.where(F.pmod(draw, F.lit(max(1, rows.count() // (2 * count)))) == 0).select("text")
+    samples = serialized(thinned.where(is_short).distinct().orderBy(draw).limit(count)).toArrow()["text"].to_pylist()
+    if missing := count - len(samples):
+        sliced = serialized(thinned.where(~is_short).distinct())
+        samples += sliced.orderBy(draw).limit(missing).toArrow()["text"].to_pylist()
+    return samples
 
 
 def _train(samples: list[bytes]) -> bytes:

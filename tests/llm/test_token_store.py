@@ -10,7 +10,7 @@ import pytest
 import zstandard
 
 from slotmill.llm import plans
-from slotmill.llm.token_store import MAGIC, TokenStore
+from slotmill.llm.token_store import MAGIC, SHORT_TEXT_BYTES, TokenStore
 from slotmill.operators.evaluation import small_frame
 from slotmill.session import overridden
 from tests.comparing import assert_same, rows
@@ -42,6 +42,12 @@ def test_the_plan_reads_back_what_the_library_encodes(spark, folder, texts, toke
     assert_same(result, zip(range(len(texts)), accumulate(map(len, encoded), initial=0), map(len, encoded), checksums))
 
 
+def test_a_corpus_without_short_texts_still_gets_a_dictionary(spark, tokenizer, data_root, tmp_path):
+    long_texts = [text for text in given_texts(data_root, "sf0.01") if len(text) > SHORT_TEXT_BYTES]
+    TokenStore(spark, str(tmp_path)).write(documents(spark, long_texts).coalesce(1), tokenizer, end_id=1)
+    assert (tmp_path / "dictionary.zstd").read_bytes()
+
+
 def test_the_files_hold_one_frame_per_document_in_order_and_gain_from_the_dictionary(store, short_texts, tokenizer):
     dictionary = Path(store.folder, "dictionary.zstd").read_bytes()
     header = MAGIC + hashlib.sha256(dictionary).digest()
@@ -73,7 +79,7 @@ def test_odd_keys_wide_ids_and_a_foreign_dictionary(spark, tokenizer, tmp_path):
     assert [row[:3] for row in found] == [(None, 0, 1), (-1, 1, 3), (2, 4, 2), (2, 6, 2)]
     assert found[1][3] == ids_of(tokenizer, "a c", 70_000)
     (tmp_path / "dictionary.zstd").write_bytes(b"another")
-    (tmp_path / ".dictionary.zstd.crc").unlink()
+    (tmp_path / ".dictionary.zstd.crc").unlink(missing_ok=True)
     with pytest.raises(ValueError, match="not the one"):
         store.read()
 
