@@ -1,7 +1,8 @@
 """From raw documents to token ids: drop junk, keep one of each group of near copies, mix the sources, encode.
 
 Each stage takes a session, all that the stage before kept, and the folder of input tables. All but the last return
-the columns that they were given, whatever those are called. An empty table passes through every stage as empty.
+the columns that they were given, whatever those are called. An empty table passes through every stage as empty, and
+every stage takes a text whole, however long it is.
 """
 
 from __future__ import annotations
@@ -31,13 +32,20 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row as often as the preset mix takes it. Null languages and sources count as unlisted ones."""
+    """Each row as often as the preset mix takes it.
+
+    Null languages and sources count as unlisted ones. A null or empty text has no tokens, and is taken or left by its
+    place like any other. Rows that are equal in id and text tie, and are taken together.
+    """
     epoch = fresh_name(docs, "epoch")
     return plan_mixture(docs, presets.RECIPE).select(docs, epoch).drop(epoch)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's packed ids, with digests of them and of their decoded text. A null or empty text has no ids."""
+    """Each row's packed ids, with digests of them and of their decoded text.
+
+    A null or empty text has no ids. Repeated rows and null ids stay as they are.
+    """
     encoded = bpe.round_trip(docs, TokenizerFile.named(presets.TOKENIZER), keep=("doc_id", "lang", "source"))
     return encoded.select("doc_id", *bpe.digests(), "lang", "source", "packed_ids")
 
