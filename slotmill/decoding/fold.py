@@ -1,13 +1,12 @@
 """Decoding the bodies of a whole catalog into JSON text, in one pass and inside the JVM.
 
-Each row looks up the recipe of its layout, folds over the steps with a cursor, and writes the parts. Python is left
-three things: it spells addresses in base58, it tells why a faulty body does not decode, and it reads what
-expressions cannot, which is a value that contains its own type, or lists and options nested five deep.
+Each row is joined to the recipe of its layout, folds over the steps with a cursor, and writes the parts. Python is left
+three things. It spells addresses in base58, and it tells why a faulty body does not decode. And it reads what a recipe
+cannot: a value that contains its own type, lists nested seven deep, and lists of items without bytes.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -15,13 +14,12 @@ from pyspark.sql import functions as F
 
 from slotmill.catalog.layout import Layout
 from slotmill.decoding.leftovers import decode_leftovers
-from slotmill.decoding.readers import JUMP, NO_RUNS, entry_sql
+from slotmill.decoding.readers import states_sql
 from slotmill.decoding.recipes import RECIPE, recipe
-from slotmill.decoding.values import FAULT_MARK, KEY_MARK, part_sql
+from slotmill.decoding.values import FAULT_MARK, KEY_MARK, checks_sql, text_sql
 from slotmill.functions.base58 import to_addresses
 from slotmill.functions.binary import reversed_hex_sql
-from slotmill.functions.sql_text import literal
-from slotmill.operators.evaluation import with_struct_fields
+from slotmill.operators.evaluation import small_frame, with_struct_fields
 
 
 def with_decoded(
@@ -49,9 +47,10 @@ def with_decoded(
 
 
 def with_fault_reason(rows: DataFrame, layouts: Mapping[int, Layout], body: str = "body") -> DataFrame:
-    """Like :func:`with_decoded`, but add ``fault_reason`` alone, which needs no address."""
-    reason = F.struct(decode_leftovers(layouts, False, "layout_key", "_left_over").fault_reason.alias("fault_reason"))
-    return with_struct_fields(with_pieces(rows, layouts, body=body), reason).drop("_pieces", "_left_over")
+    """Like :func:`with_decoded`, but add ``fault_reason`` alone, for which no text is written."""
+    reason = decode_leftovers(layouts, False, "layout_key", "_left_over").fault_reason
+    checked = _folded(rows, layouts, "layout_key", body, checks_sql())
+    return with_struct_fields(checked, F.struct(reason.alias("fault_reason"))).drop("_pieces", "_left_over")
 
 
 def with_pieces(
@@ -62,25 +61,26 @@ def with_pieces(
     body: str = "body",
 ) -> DataFrame:
     """The part that needs no Python: add ``_pieces``, of which every second is an address in hex, or ``_left_over``."""
-    readers = {JUMP: 0}
-    buckets: list[list[dict]] = [[] for _ in range(len(layouts) + 1)]
-    for number, layout in sorted(layouts.items()):
-        buckets[number % len(buckets)].append(recipe(number, layout, readers))
-    recipes = f"from_json({literal(json.dumps(buckets, separators=(',', ':')))}, 'array<array<{RECIPE}>>')"
-    own = f"filter({recipes}[int(pmod({key}, {len(buckets)}))], recipe -> recipe.key = {key})"
-    dispatch = " ".join(f"WHEN {number} THEN {sql}" for sql, number in readers.items())
-    text = f"array_join(transform(recipe.parts, part -> {part_sql(refuse_negatives)}), '')"
+    mirror = f"array(binary({reversed_hex_sql('_body')}))"
+    return _folded(rows, layouts, key, body, f"transform({mirror}, _mirror -> {text_sql(refuse_negatives)})[0]")
+
+
+def _folded(rows: DataFrame, layouts: Mapping[int, Layout], key: str, body: str, text: str) -> DataFrame:
+    # The size of a catalog is checked when it is loaded, which bounds its recipes.
+    recipes = [(number, *recipe(layout)) for number, layout in sorted(layouts.items())]
+    joined = rows.join(F.broadcast(small_frame(rows.sparkSession, recipes, f"{key} bigint, {RECIPE}")), key, "left")
+
+    # Each read of a binary column copies all of it, so the body is bound to a lambda's variable instead.
+    deepest = max((len(step.get("levels") or ()) for _, steps, _, _ in recipes for step in steps), default=0)
+    states = f"transform(array({body}), _body -> {states_sql('if(_body IS NULL, NULL, _steps)', deepest)})"
     # Positions only grow, so every value lies inside a body whose last position is its end.
-    folded = f"""get(transform({own}, recipe -> aggregate(
-        recipe.steps,
-        array({entry_sql(NO_RUNS, "1")}),
-        (state, step) -> if(step.places = array_size(state), CASE step.reader {dispatch} END, state),
-        state -> if(element_at(state, -1).at + recipe.tail = length(_body) + 1, {text}, NULL))), 0)"""
-    # Each read of a binary column copies all of it, while a lambda's variable is passed by reference.
-    bound = f"zip_with(array({body}), array(binary({reversed_hex_sql(body)})), (_body, _mirror) -> {folded})[0]"
+    texts = f"""zip_with(array({body}), _states, (_body, state) ->
+        CASE WHEN element_at(state, -1).at + _tail = length(_body) + 1 THEN {text} END)"""
+    written = joined.selectExpr("*", f"{states} AS _states").selectExpr("*", f"{texts} AS _texts")
     is_sound = f"NOT contains(_text, chr({ord(FAULT_MARK)}))"
-    return with_struct_fields(rows, F.expr(f"struct(if({body} IS NULL, NULL, {bound}) AS _text)")).selectExpr(
-        "* EXCEPT (_text)",
-        f"if({is_sound}, split(_text, chr({ord(KEY_MARK)})), NULL) AS _pieces",
-        f"if({is_sound} OR {key} IS NULL, NULL, {body}) AS _left_over",
+    # Filters cannot be pushed below a generator, so they do not repeat the fold.
+    return written.withColumn("_text", F.explode("_texts")).select(
+        *rows.columns,
+        F.expr(f"if({is_sound}, split(_text, chr({ord(KEY_MARK)})), NULL) AS _pieces"),
+        F.expr(f"if({is_sound} OR {key} IS NULL, NULL, {body}) AS _left_over"),
     )

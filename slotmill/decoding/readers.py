@@ -1,122 +1,104 @@
-"""SQL that moves a cursor over one field of varying width, and tells where its values lie.
+"""SQL that moves a cursor over the fields of varying width in ``_body``, and tells where their values lie.
 
-A reader sees ``_body``, and gets its ``step`` and a ``state`` from the fold around it. The state has an entry for each
-place that the recipe has reached: the position ``at``, from 1, and the ``runs`` of the field that ended there. A run is
-a ``lead``, such as a bracket, and then the values from ``start`` to before ``stop``. A reader gives the next state, or
-null to give up on the body. It knows only the shape of its field, and gets all sizes and lengths as data.
+The *state* has an entry for each place that a recipe has reached: the position ``at``, from 1, and the ``runs`` of the
+field that ended there. A run is a ``lead``, such as a bracket, and then the values from ``start`` to before ``stop``.
+A null entry is a place that was jumped over or, at the end, a body that has been given up on.
+
+A field is described by its *levels*, from the outside in. Each may have the flag of an option, and then has a length
+or a 32-bit count. All but the last are lists of items of varying width. The last is a run of values of one size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass, field
-from itertools import count
-
-from slotmill.catalog.layout import Items, Node, Option, Scalar
-from slotmill.decoding.values import size_of, unsigned_sql
-
-GIVE_UP = "NULL"
-NO_RUNS = "cast(array() AS array<struct<lead: string, start: int, stop: int>>)"
-
-_LONGEST, _DEEPEST = 1 << 30, 4
-_CURSOR, _END = "(element_at(state, -1).at + step.skip)", "(length(_body) + 1)"
-
-Then = Callable[[str, str], str]
-
-
-def entry_sql(runs: str, at: str) -> str:
-    """An entry of the state."""
+from slotmill.catalog.layout import Integer, Items, Node, Option, Scalar
+from slotmill.decoding.values import size_of
+from slotmill.functions.binary import integer_sql
+
+STEP = """struct<places: int, skip: int, tag: int, jumps: array<int>, texts: array<string>,
+    levels: array<struct<flag: int, header: int, length: bigint, size: int, open: string, close: string>>>"""
+DEEPEST = 6
+
+_LONGEST = 1 << 31
+_ENTRY = "struct<runs: array<struct<lead: string, start: int, stop: int>>, at: int>"
+
+
+def levels_of(node: Node) -> list[dict] | None:
+    """The levels of a field, or None if it cannot be read this way."""
+    levels = []
+    while len(levels) < DEEPEST:
+        flag = int(isinstance(node, Option))
+        node = node.item if flag else node
+        # What is no list is read as a list of one without brackets, and a string as a counted list of its bytes.
+        item, length, brackets = (node.item, node.length, "[]") if isinstance(node, Items) else (node, 1, "")
+        if is_content := isinstance(node, Scalar) and not size_of(node):
+            length = None
+        if length == 0 and levels and not flag:
+            return None
+        header = {"flag": flag, "header": flag + 4 * (length is None), "length": length and min(length, _LONGEST)}
+        levels.append(header | {"size": size_of(item) or 1, "open": brackets[:1], "close": brackets[1:]})
+        if is_content or size_of(item) or length == 0:
+            return levels
+        if not isinstance(node := item, Integer | Scalar | Option | Items):
+            return None
+    return None
+
+
+def states_sql(steps: str, deepest: int) -> str:
+    """The last state of the fold over a list of ``STEP``, none of which has more than ``deepest`` levels.
+
+    A step without levels reads a ``tag`` of one byte or none, which picks a text and a number of places to jump over.
+    """
+    at = "(element_at(state, -1).at + step.skip)"
+    tag = f"int(conv(concat('0', hex(substring(_body, {at}, step.tag))), 16, 10))"
+    chosen = _entry(f"array({_run(f'get(step.texts, {tag})')})", f"{at} + step.tag")
+    # A fold keeps the type that it starts with, so the first state must allow null entries.
+    return f"""aggregate({steps}, cast(array(struct(array(), 1)) AS array<{_ENTRY}>),
+        (state, step) -> CASE
+            WHEN step.places != array_size(state) THEN state
+            WHEN step.levels IS NOT NULL THEN concat(state, array({_level(at, 0, deepest)}))
+            ELSE concat(state, array_repeat(get(state, -1), get(step.jumps, {tag})), array({chosen})) END)"""
+
+
+def _level(at: str, depth: int, deepest: int) -> str:
+    """The entry for one level of a field at a position; null if the body ends first."""
+    level, start, size = f"step.levels[{depth}]", f"start{depth}", f"size{depth}"
+    count = f"coalesce({level}.length, {integer_sql('_body', f'{at} + {level}.flag', 4)})"
+    # An empty list has no value at all, while an empty string is one.
+    first = f"CASE WHEN {size} > 0 OR {level}.open = '' THEN {start} END"
+    runs = f"array({_run(f'{level}.open', first, f'{start} + {size}')}, {_run(f'{level}.close')})"
+    content = _entry(runs, f"{start} + {size}")
+    if depth + 1 < deepest:
+        content = f"if(array_size(step.levels) = {depth + 1}, {content}, {_items(depth, deepest)})"
+    return f"""if(substring(_body, {at}, {level}.flag) = X'00', {_entry(f"array({_run("'null'")})", f"{at} + 1")},
+        zip_with(array({at} + {level}.header), array(try_cast({count} * {level}.size AS int)),
+            ({start}, {size}) -> CASE WHEN {size} <= length(_body) + 1 - {start} THEN {content} END)[0])"""
+
+
+def _items(depth: int, deepest: int) -> str:
+    """A fold with a cursor over items of varying width.
+
+    Each turn of a fold copies its runs. So the items are taken in chunks, about as many as each has items.
+    """
+    level, count = f"step.levels[{depth}]", f"size{depth}"
+    whole, done, chunk, item = (f"{name}{depth}" for name in ("whole", "done", "chunk", "item"))
+    per_chunk = f"(int(sqrt({count})) + 16)"
+    longer = _entry(f"concat({chunk}.runs, array({_run("','")}), {item}.runs)", f"{item}.at")
+    several = f"""aggregate(sequence(1, least({per_chunk}, {count} - {done})), {_nothing(f"{whole}.at")},
+        ({chunk}, _) -> transform(array({_level(f"{chunk}.at", depth + 1, deepest)}), {item} -> {longer})[0],
+        {chunk} -> {_entry(f"concat({whole}.runs, {chunk}.runs)", f"{chunk}.at")})"""
+    opening, closing = (f"array({_run(f'{level}.{side}')})" for side in ("open", "close"))
+    enclosed = f"concat({opening}, slice({whole}.runs, 2, array_size({whole}.runs)), {closing})"
+    return f"""aggregate(array_remove(sequence(0, {count}, {per_chunk}), {count}), {_nothing(f"start{depth}")},
+        ({whole}, {done}) -> {several}, {whole} -> {_entry(enclosed, f"{whole}.at")})"""
+
+
+def _entry(runs: str, at: str) -> str:
     return f"named_struct('runs', {runs}, 'at', {at})"
 
 
-def _state(runs: str, at: str, jump: str | None = None) -> str:
-    return f"concat(state, {f'array_repeat(get(state, -1), {jump}), ' if jump else ''}array({entry_sql(runs, at)}))"
+def _nothing(at: str) -> str:
+    return f"cast(struct(array(), {at}) AS {_ENTRY})"
 
 
 def _run(lead: str, start: str = "int(NULL)", stop: str = "int(NULL)") -> str:
     return f"named_struct('lead', {lead}, 'start', {start}, 'stop', {stop})"
-
-
-_TAG = f"int({unsigned_sql(_CURSOR, 1)})"
-# An enum's tag picks one of the step's texts and a number of places to jump over. An unknown one gives null.
-CHOICE = _state(f"array({_run(f'get(step.texts, {_TAG})')})", f"{_CURSOR} + 1", f"get(step.numbers, {_TAG})")
-JUMP = _state(NO_RUNS, _CURSOR, "step.numbers[0]")
-
-
-@dataclass
-class ShapeReader:
-    """Writes the reader of one field, and collects the ``numbers`` that its step must bring."""
-
-    numbers: list[int] = field(default_factory=list)
-    _names: count = field(default_factory=count)
-
-    def step(self, node: Node) -> str:
-        return self._read(node, _CURSOR, _state, 0)
-
-    def _read(self, node: Node, at: str, then: Then, depth: int) -> str:
-        """SQL for ``then`` of the node's runs and of the position after it; null if the body does not hold it."""
-        if depth > _DEEPEST:
-            return GIVE_UP
-
-        def bare(start: str, stop: str) -> str:
-            return then(f"array({_run("''", start, stop)})", stop)
-
-        def bracketed(start: str, stop: str) -> str:
-            return then(f"array({_run("'['", start, stop)}, {_run("']'")})", stop)
-
-        match node:
-            case _ if size := size_of(node):
-                return self._span(at, 1, size, bare)
-            case Scalar():
-                return self._span(at, None, 1, bare)
-            case Option(item):
-                absent = then(f"array({_run("'null'")})", f"{at} + 1")
-                present = self._read(item, f"({at} + 1)", then, depth + 1)
-                return f"CASE substring(_body, {at}, 1) WHEN X'' THEN NULL WHEN X'00' THEN {absent} ELSE {present} END"
-            case Items(_, 0):
-                return then(f"array({_run("'[]'")})", at)
-            case Items(item, length) if size_of(item):
-                return self._span(at, length, size_of(item), bracketed)
-            case Items(item, length) if not _takes_no_bytes(item):
-                return self._span(at, length, 1, lambda start, stop: self._list(item, start, stop, then, depth))
-        return GIVE_UP
-
-    def _span(self, at: str, length: int | None, size: int, read: Then) -> str:
-        """``read`` the bytes of so many items, or else of as many as a 32-bit count says, unless the body ends first."""
-        if length is None:
-            start = f"({at} + 4)"
-            stop = f"try_cast({start} + {self._number(size)} * bigint({unsigned_sql(at, 4)}) AS int)"
-            name = self._name()
-            return f"transform(array({stop}), {name} -> if({name} <= {_END}, {read(start, name)}, NULL))[0]"
-        stop = f"({at} + {self._number(min(length * size, _LONGEST))})"
-        return f"if({stop} <= {_END}, {read(at, stop)}, NULL)"
-
-    def _list(self, item: Node, start: str, least_stop: str, then: Then, depth: int) -> str:
-        """A fold with a cursor over items of varying width, one for each byte up to ``least_stop``.
-
-        Each turn of a fold copies its runs. So the items are taken in chunks, about as many as each has items.
-        """
-
-        def longer(runs: str, stop: str) -> str:
-            return entry_sql(f"concat({chunk}.runs, array({_run("','")}), {runs})", stop)
-
-        whole, first, chunk, number = (self._name() for _ in range(4))
-        length = f"({least_stop} - {start})"
-        size = f"(int(sqrt({length})) + 16)"
-        several = f"""aggregate(sequence(1, least({size}, {length} - {first})), {entry_sql(NO_RUNS, f"{whole}.at")},
-            ({chunk}, {number}) -> if({chunk} IS NULL, {chunk}, {self._read(item, f"{chunk}.at", longer, depth + 1)}),
-            {chunk} -> {entry_sql(f"concat({whole}.runs, {chunk}.runs)", f"{chunk}.at")})"""
-        enclosed = f"concat(array({_run("'['")}), slice({whole}.runs, 2, {_LONGEST}), array({_run("']'")}))"
-        return f"""aggregate(array_remove(sequence(0, {length}, {size}), {length}), {entry_sql(NO_RUNS, start)},
-            ({whole}, {first}) -> {several}, {whole} -> {then(enclosed, f"{whole}.at")})"""
-
-    def _name(self) -> str:
-        return f"v{next(self._names)}"
-
-    def _number(self, value: int) -> str:
-        self.numbers.append(value)
-        return f"step.numbers[{len(self.numbers) - 1}]"
-
-
-def _takes_no_bytes(node: Node) -> bool:
-    return isinstance(node, Items) and node.length is not None and (node.length == 0 or _takes_no_bytes(node.item))

@@ -3,7 +3,7 @@
 A layout becomes a *recipe*. Its ``steps`` take a cursor over the fields of varying width, in the order of the bytes,
 each from one *place* to a later one. Its ``parts`` put the text together in the order of the keys. Plain fields lie at
 a fixed offset from a place, structs dissolve into their fields, and an enum jumps over the places of other variants.
-A step names its reader by number. So the expression grows with the shapes of field in a catalog, not with its events.
+So the expression does not grow with the catalog.
 """
 
 from __future__ import annotations
@@ -13,12 +13,11 @@ from json.encoder import encode_basestring as quote
 from typing import NamedTuple
 
 from slotmill.catalog.layout import Enum, Items, Layout, Named, Node, Option, Struct
-from slotmill.decoding.readers import CHOICE, GIVE_UP, JUMP, ShapeReader
+from slotmill.decoding.readers import STEP, levels_of
 from slotmill.decoding.values import PLAIN, kind_of, size_of
 
-RECIPE = """struct<key: bigint, tail: int,
-    steps: array<struct<places: int, skip: int, reader: int, numbers: array<int>, texts: array<string>>>,
-    parts: array<struct<lead: string, place: int, offset: int, kind: int, size: int, quote: string>>>"""
+RECIPE = f"""_steps array<{STEP}>, _tail int,
+    _parts array<struct<lead: string, place: int, offset: int, kind: int, size: int, quote: string>>"""
 
 # Named types are written out in place until there are this many, or they lie this deep.
 _EXPANSIONS, _DEPTH = 256, 32
@@ -32,16 +31,16 @@ class _Part(NamedTuple):
     value: dict | None = None
 
 
-def recipe(key: int, layout: Layout, readers: dict[str, int]) -> dict:
-    """A layout in the form of ``RECIPE``. Any reader that it needs is added to ``readers``."""
-    writer = _Writer(layout, readers)
+def recipe(layout: Layout) -> tuple[list[dict], int, list[dict]]:
+    """A layout in the form of ``RECIPE``."""
+    writer = _Writer(layout)
     parts: list[_Part] = []
     for part in writer.value(layout.root, 0, ()):
         if parts and parts[-1].branch == part.branch and not parts[-1].value:
             part = part._replace(lead=parts.pop().lead + part.lead)
         parts.append(part)
     described = [{"lead": part.lead, "place": part.branch, **(part.value or {})} for part in parts]
-    return {"key": key, "tail": writer.offset, "steps": writer.steps, "parts": described}
+    return writer.steps, writer.offset, described
 
 
 @dataclass
@@ -49,7 +48,6 @@ class _Writer:
     """Walks a layout. It stands ``offset`` bytes after the latest place, from which the next step will start."""
 
     layout: Layout
-    readers: dict[str, int]
     steps: list[dict] = field(default_factory=list)
     offset: int = 0
     expansions: int = 0
@@ -71,29 +69,28 @@ class _Writer:
             value = {"place": len(self.steps), "offset": self.offset, "kind": kind, "size": size}
             self.offset += size
             return [_Part(marks, branch, value), _Part(marks[::-1], branch)]
-        reader = ShapeReader()
-        self._step(reader.step(node), numbers=reader.numbers)
+        self._step(levels=levels_of(node))
         return [_Part("", branch, {"place": len(self.steps), "kind": kind, "size": size, "quote": marks})]
 
     def _enum(self, variants: tuple[tuple[str, Struct], ...], branch: int, inside: tuple[str, ...]) -> list[_Part]:
         """A variant with fields has places of its own. Any other jumps to the enum's end, with its whole text."""
-        choice = self._step(CHOICE, texts=[f'{{"variant":{quote(name)}}}' for name, _ in variants])
+        choice = self._step(tag=1, texts=[f'{{"variant":{quote(name)}}}' for name, _ in variants])
         parts, starts, exits = [], {}, []
         for tag, (name, struct) in enumerate(variants):
             if struct.fields:
                 starts[tag] = own = len(self.steps)
                 members = {field_name: self.value(child, own, inside) for field_name, child in struct.fields}
                 parts += _object({"variant": [_Part(quote(name), own)]} | members, own)
-                exits.append(self._step(JUMP))
+                exits.append(self._step(tag=0, texts=[""]))
         end = len(self.steps)
-        choice["numbers"] = [starts.get(tag, end) - choice["places"] for tag in range(len(variants))]
+        choice["jumps"] = [starts.get(tag, end) - choice["places"] for tag in range(len(variants))]
         for step in exits:
-            step["numbers"] = [end - step["places"]]
+            step["jumps"] = [end - step["places"]]
         return [*parts, _Part("", branch, {"place": end, "quote": ""})]
 
-    def _step(self, sql: str, **data: list) -> dict:
-        reader = -1 if sql == GIVE_UP else self.readers.setdefault(sql, len(self.readers))
-        self.steps.append({"places": len(self.steps) + 1, "skip": self.offset, "reader": reader, **data})
+    def _step(self, **data: object) -> dict:
+        """A step with neither levels nor jumps gives up on the bodies that reach it."""
+        self.steps.append({"places": len(self.steps) + 1, "skip": self.offset, **data})
         self.offset = 0
         return self.steps[-1]
 

@@ -22,6 +22,7 @@ PLAIN = (Kind.KEY, Kind.UNSIGNED, Kind.SIGNED, Kind.FLAG)
 
 _SCALARS = {"pubkey": Kind.KEY, "bool": Kind.FLAG, "string": Kind.STRING, "bytes": Kind.BYTES}
 _ESCAPES = [[raw, json.dumps(raw)[1:-1]] for raw in ("\\", '"', *map(chr, range(32)))]
+_CONTENT = "substring(_body, run.start, run.stop - run.start)"
 _FAULT = f"chr({ord(FAULT_MARK)})"
 
 
@@ -44,32 +45,32 @@ def kind_of(node: Node) -> tuple[Kind, str]:
     return Kind.NOTHING, ""
 
 
-def unsigned_sql(at: str, size: object) -> str:
-    """The decimal digits of an unsigned number of up to 8 bytes."""
-    return f"conv({_digits(at, size)}, 16, 10)"
+def checks_sql() -> str:
+    """Of :func:`text_sql`, only the mark that a bad string leaves."""
+    is_bad = f"exists(state[part.place].runs, run -> NOT is_valid_utf8(string({_CONTENT})))"
+    return f"if(exists(_parts, part -> part.kind = {Kind.STRING} AND {is_bad}), {_FAULT}, '')"
 
 
-def part_sql(refuse_negatives: bool) -> str:
-    """The text of a recipe's ``part``, given the fold's last ``state``; null if the body never reached its place."""
-    content = "substring(_body, run.start, run.stop - run.start)"
+def text_sql(refuse_negatives: bool) -> str:
+    """The text of a recipe's ``_parts``, given the fold's last ``state``. Those at places never reached drop out."""
     escapes = f"from_json({literal(json.dumps(_ESCAPES))}, 'array<array<string>>')"
-    needed = rf"""if(string({content}) RLIKE r'["\\\x00-\x1f]', {escapes}, array())"""
-    escaped = f"aggregate({needed}, string({content}), (text, pair) -> replace(text, pair[0], pair[1]))"
-    halves = (f"array(cast({unsigned_sql(at, 8)} AS decimal(20,0)))" for at in ("at + 8", "at"))
+    needed = rf"""if(string({_CONTENT}) RLIKE r'["\\\x00-\x1f]', {escapes}, array())"""
+    escaped = f"aggregate({needed}, string({_CONTENT}), (text, pair) -> replace(text, pair[0], pair[1]))"
+    halves = (f"array(cast(conv({_digits(at, 8)}, 16, 10) AS decimal(20,0)))" for at in ("at + 8", "at"))
     is_negative = f"part.kind = {Kind.WIDE_SIGNED} AND high >= {2**63}"
     wide = f"zip_with({', '.join(halves)}, (high, low) -> {wide_integer_sql('high', 'low', is_negative)})[0]"
     values = f"""CASE
-        WHEN part.kind = {Kind.STRING} THEN if(is_valid_utf8(string({content})), {escaped}, {_FAULT})
-        WHEN part.kind = {Kind.BYTES} THEN lower(hex({content}))
+        WHEN part.kind = {Kind.STRING} THEN if(is_valid_utf8(string({_CONTENT})), {escaped}, {_FAULT})
+        WHEN part.kind = {Kind.BYTES} THEN lower(hex({_CONTENT}))
         ELSE array_join(
             transform(sequence(run.start, run.stop - 1, part.size), at -> {_plain("at", refuse_negatives, wide)}),
             concat(reverse(part.quote), ',', part.quote)) END"""
     is_bare = "run.start IS NULL OR run.start = run.stop AND part.size > 0"
     run = f"if({is_bare}, run.lead, concat(run.lead, part.quote, {values}, reverse(part.quote)))"
     at = "(state[part.place].at + part.offset)"
-    return f"""concat(part.lead, if(part.quote IS NULL,
-        {_plain(at, refuse_negatives, "if(state[part.place] IS NULL, NULL, '')")},
-        array_join(transform(state[part.place].runs, run -> {run}), '')))"""
+    return f"""array_join(transform(_parts, part -> concat(part.lead, if(part.quote IS NULL,
+        {_plain(at, refuse_negatives, "CASE WHEN state[part.place] IS NOT NULL THEN '' END")},
+        array_join(transform(state[part.place].runs, run -> {run}), '')))), '')"""
 
 
 def _plain(at: str, refuse_negatives: bool, otherwise: str) -> str:

@@ -2,16 +2,17 @@
 
 import json
 import random
+import re
 
 import pytest
 
+from slotmill.catalog.layout import Layout
 from slotmill.catalog.registry import Catalog
 from slotmill.decoding.columns import columnar
 from slotmill.decoding.events import decode, match, with_event_data, with_faults
 from slotmill.decoding.fold import with_decoded, with_pieces
 from slotmill.decoding.leftovers import decode_leftovers
 from slotmill.decoding.native import is_supported
-from slotmill.decoding.recipes import recipe
 from slotmill.decoding.typed import decode_typed, with_typed_data
 from slotmill.functions.times import instant
 from slotmill.indexing.transactions import payloads as all_payloads
@@ -182,12 +183,21 @@ def test_a_whole_catalog_compiles_and_only_faults_and_recursion_reach_python(spa
     assert all(any(map(layout.is_recursive, layout.types)) for layout in layouts)
 
 
-def test_the_expression_grows_with_the_shapes_of_field_only():
-    readers = {}
-    for length in range(1, 2000):
-        layout = catalog_of({"E": {f"f{length}": f"[u16; {length}]", "g": ("u8", "u32")[length % 2]}}).layouts
-        recipe(*layout.popitem(), readers)
-    assert len(readers) == 1
+def test_the_plan_does_not_grow_with_the_catalog(spark):
+    def plan(events: int) -> str:
+        layouts = {n: Layout.from_idl([(f"f{n}", f"[u16; {n}]"), ("g", PLAIN[n % 14])]) for n in range(events)}
+        decoded = with_pieces(small_frame(spark, [], "layout_key bigint, body binary"), layouts)
+        return re.sub(r"#\d+", "", decoded._jdf.queryExecution().analyzed().toString())
+
+    assert plan(2000) == plan(2)
+
+
+def test_deeply_nested_fields_decode_on_either_side_of_the_depth_of_a_recipe(spark):
+    cases = [("vec<" * depth + "string" + ">" * depth, number(1, 4) * depth + counted(b"")) for depth in (5, 6)]
+    cases += [("option<option<u8>>", b"\1\0"), ("option<option<u8>>", b"\1\1\7")]
+    cases += [("vec<option<[u8; 0]>>", counted(b"\1"))]
+    wanted = ["[" * depth + '""' + "]" * depth for depth in (5, 6)] + ["null", "7", "[[]]"]
+    assert decode_cases(spark, cases, "decoded") == [(f'{{"a":{text}}}',) for text in wanted]
 
 
 def test_a_fallback_keeps_the_bytes_and_the_cause(spark):
