@@ -11,7 +11,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotmill.functions.json_values import as_long_sql, as_string_sql, is_given_sql, is_list_sql, is_object_sql, with_json
+from slotmill.functions.json_values import (
+    as_long_sql,
+    as_string_sql,
+    is_given_sql,
+    is_list_sql,
+    is_object_sql,
+    with_json,
+)
 from slotmill.operators.ranking import first_per_key
 
 IDL_SUFFIX = ".json"

@@ -217,24 +217,17 @@ class Catalog:
 
 
 def _collect_checked(described: DataFrame) -> list[Row]:
-    """The rows of programs. Spark measures them first, and lets no text through if they are too many or too long."""
-    is_program = "program_id IS NOT NULL"
-    texts = ("definitions_json", "types_json")
-    measured = described.selectExpr(
-        "*",
-        f"count(program_id) OVER (PARTITION BY {is_program}) AS programs",
-        f"sum(if({is_program}, length(concat_ws('', {', '.join(texts)})), 0)) OVER (PARTITION BY {is_program}) AS size",
-    )
-    fits = F.expr(f"{is_program} AND programs <= {MAX_PROGRAMS} AND size <= {MAX_LAYOUT_CHARACTERS}")
-    one_will_do = f"programs <= {MAX_PROGRAMS} OR program_id = min(program_id) OVER (PARTITION BY {is_program})"
-    guarded = measured.withColumns({text: F.when(fits, F.col(text)) for text in texts})
-    rows = guarded.withColumn("wanted", F.expr(one_will_do)).where("wanted").collect()
-    for row in sorted(rows, key=lambda row: row.broken_file or ""):
-        check_size(row.programs, MAX_PROGRAMS, "programs")
-        check_size(row.size, MAX_LAYOUT_CHARACTERS, "characters of events and types")
+    """The rows of programs, fetched a partition at a time, and no further once they are too many or too long."""
+    programs, characters = [], 0
+    for row in described.toLocalIterator():
         if row.program_id is None:
             log.warning("Skipping %s: not a loadable IDL", row.broken_file)
-    return [row for row in rows if row.program_id is not None]
+            continue
+        programs.append(row)
+        characters += len(row.definitions_json or "") + len(row.types_json or "")
+        check_size(len(programs), MAX_PROGRAMS, "programs")
+        check_size(characters, MAX_LAYOUT_CHARACTERS, "characters of events and types")
+    return programs
 
 
 def check_size(size: int, limit: int, what: str) -> None:
