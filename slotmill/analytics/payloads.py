@@ -14,18 +14,23 @@ from pyspark.sql import functions as F
 from slotmill.functions.containment import text_contains, variant_contains
 from slotmill.functions.fallbacks import with_fallback_parts
 from slotmill.functions.json_trees import member_counts, number_text, paths_to
-from slotmill.functions.json_values import as_string, json_shape, member_sql, scalar_kind_sql, with_json
+from slotmill.functions.json_values import (
+    as_string,
+    has_parsed_payload,
+    json_shape,
+    member_sql,
+    scalar_kind_sql,
+    with_json,
+)
 from slotmill.functions.sql_text import identifier, literal
 from slotmill.operators.evaluation import with_struct_fields
 
 
-def _is_parsed(events: DataFrame) -> bool:
-    return ("data", "variant") in events.dtypes
-
-
 def _parsed(events: DataFrame) -> tuple[DataFrame, str]:
     """The events with their payload as a VARIANT, and the name of that column."""
-    return (events, "data") if _is_parsed(events) else (with_json(events, "event_data", name="_doc"), "_doc")
+    if has_parsed_payload(events):
+        return events, "data"
+    return with_json(events, "event_data", name="_doc"), "_doc"
 
 
 def _could_hold(events: DataFrame, value: str) -> DataFrame:
@@ -56,7 +61,7 @@ def with_field_number(events: DataFrame, path: str, name: str) -> DataFrame:
 
 def where_field_equals(events: DataFrame, path: str, value: str) -> DataFrame:
     """The events in which a member is exactly this string."""
-    parsed, doc = _parsed(events if _is_parsed(events) else _could_hold(events, value))
+    parsed, doc = _parsed(events if has_parsed_payload(events) else _could_hold(events, value))
     return parsed.where(as_string(member_sql(doc, *path.split("."))) == value).drop("_doc")
 
 

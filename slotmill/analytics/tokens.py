@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotmill.functions.json_values import as_amount, as_string, with_json
+from slotmill.functions.json_values import as_amount, as_string, with_payload
 from slotmill.functions.times import utc_day
 from slotmill.operators.evaluation import with_struct_fields
 from slotmill.operators.ranking import top_per_group
@@ -25,7 +25,7 @@ def transfer_columns(data: str) -> list[Column]:
 
 def transfers(events: DataFrame) -> DataFrame:
     """The stored transfers, with ``sender``, ``receiver`` and ``amount``. Fallbacks are none."""
-    parsed = with_json(events.where(f"endswith(event_name, '{TRANSFER_SUFFIX}')"), "event_data", TRANSFER_DATA)
+    parsed = with_payload(events.where(f"endswith(event_name, '{TRANSFER_SUFFIX}')"), TRANSFER_DATA)
     read = with_struct_fields(parsed, F.struct(*transfer_columns("doc"))).drop("doc", "event_data")
     return read.dropna(subset=["sender", "receiver", "amount"])
 

@@ -58,7 +58,8 @@ def number_text(text: Column | str, *path: str) -> Column:
 def map_given(function: Callable[[str], object], texts: pa.Array, kind: pa.DataType) -> pa.Array:
     """Apply a function to the texts that are not null. The others, usually nearly all, cost no call."""
     is_given = texts.is_valid().to_numpy(zero_copy_only=False)
-    results = pa.array([None, *map(function, texts.drop_null().to_pylist())], kind)
+    given = texts.drop_null().cast(pa.large_binary()).to_pylist()
+    results = pa.array([None, *(function(text.decode(errors="replace")) for text in given)], kind)
     return results.take(is_given.cumsum() * is_given)
 
 

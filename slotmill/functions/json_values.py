@@ -49,6 +49,18 @@ def with_json(
     return rows.withColumn("_sealed", F.expr(sealed)).withColumn(name, F.explode(F.array(value))).drop("_sealed")
 
 
+def has_parsed_payload(events: DataFrame) -> bool:
+    """Whether events come with the VARIANT ``data``, as from ``EventStore.read(parsed=True)``."""
+    return ("data", "variant") in events.dtypes
+
+
+def with_payload(events: DataFrame, shape: str) -> DataFrame:
+    """:func:`with_json` for ``event_data``. Of a parsed payload, the scan reads just the members in ``shape``."""
+    if has_parsed_payload(events):
+        return events.withColumn("doc", F.try_variant_get("data", "$", shape))
+    return with_json(events, "event_data", shape)
+
+
 def member_sql(value: str, *keys: str) -> str:
     """SQL for the variant under some keys of any spelling. Plain ones make a path, which a scan can follow itself."""
     for is_plain, run in groupby(keys, lambda key: bool(re.fullmatch(r"\w+", key, re.ASCII))):

@@ -5,10 +5,11 @@ import random
 from decimal import Decimal
 from urllib.parse import urlsplit
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
-from slotmill.analytics import lookups, payloads
+from slotmill.analytics import lookups, payloads, tokens
 from slotmill.sinks.store import EventStore
 from slotmill.sources.frames import parse_frames
 from slotmill.sources.responses import parse_responses
@@ -53,6 +54,8 @@ def test_bloom_filters_skip_nearly_all_row_groups(store, signature, events):
     found = store.by_signatures([signature])
     assert len(found.collect()) == events == lookups.has_signature(store.read(), signature)
     assert scanned(found, "numOutputRows") <= DAYS * PER_DAY / 20
+    chunks = f"parquet_metadata('{store.path}/event_date=*/*/*.parquet') WHERE path_in_schema = 'signature'"
+    assert duckdb.connect().sql(f"SELECT bool_and(bloom_filter_length > 0) FROM {chunks}").fetchone() == (True,)
 
 
 def test_any_number_of_signatures_can_be_looked_up(store):
@@ -84,6 +87,15 @@ def test_a_field_filter_reads_that_field_and_parses_no_text(store):
     assert "data.typed_value.from.typed_value" in columns
 
 
+def test_reports_take_parsed_payloads_as_they_take_text(spark, tmp_path):
+    amounts = ["7", 7, "x", None, {"deep": "7"}, str(2**64 - 1)] * 3
+    events = [stored(n, {"from": "a", "to": "b", "amount": amount}, "x_Transfer") for n, amount in enumerate(amounts)]
+    (own := EventStore(spark, str(tmp_path))).load(frame(spark, "stored_events", events))
+    parsed = tokens.transfers(own.read(parsed=True))
+    assert_same(parsed, wanted := rows(tokens.transfers(own.read())))
+    assert len(wanted) == 6 and "event_data" not in final_plan(parsed)
+
+
 def test_containment_agrees_with_brute_force(spark, tmp_path):
     def made_up(depth: int) -> str:
         kind = dice.choice("{[.." if 0 < depth < 3 else "{..."[depth])
