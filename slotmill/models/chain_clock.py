@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotmill.files import temporary_folder
 from slotmill.operators.evaluation import materialize
 from slotmill.operators.ordered import fill_forward, number_rows, with_neighbour
 
@@ -36,11 +37,13 @@ class ChainClock:
         takes the median lateness of its neighbourhood. The line is carried on to the first and last slot seen. Last,
         times and slots are sorted apart and paired again, which makes the line rise whatever is left.
         """
-        knots = _smoothed(number_rows(_range_medians(events, slots_per_knot), [], ["slot"]))
-        slots, times = (number_rows(knots.select(name), [], [name]) for name in ("slot", "micros"))
-        rising = slots.join(times, "position").selectExpr("position", "struct(micros, slot) AS low")
-        pieces = with_neighbour(rising, [], "position", "low", 1, "high")
-        return cls(materialize(pieces.selectExpr("position", "low", "coalesce(high, low) AS high")))
+        with temporary_folder(events.sparkSession, "clock") as steps:
+            ranges = materialize(_range_medians(events, slots_per_knot), steps)
+            knots = materialize(_smoothed(number_rows(ranges, [], ["slot"], steps)), steps)
+            slots, times = (number_rows(knots.select(name), [], [name], steps) for name in ("slot", "micros"))
+            rising = slots.join(times, "position").selectExpr("position", "struct(micros, slot) AS low")
+            pieces = with_neighbour(rising, [], "position", "low", 1, "high")
+            return cls(materialize(pieces.selectExpr("position", "low", "coalesce(high, low) AS high")))
 
     def with_estimates(self, events: DataFrame) -> DataFrame:
         """Add ``estimated_slot``, interpolated between knots and flat beyond them; 0 if nothing was learned."""
@@ -67,7 +70,7 @@ def _range_medians(events: DataFrame, slots_per_knot: int) -> DataFrame:
         F.expr("min(point.slot) AS first_slot"),
         F.expr("max(point.slot) AS last_slot"),
     )
-    return materialize(ranges.select("knot.*", "first_slot", "last_slot"))
+    return ranges.select("knot.*", "first_slot", "last_slot")
 
 
 def _smoothed(ranges: DataFrame) -> DataFrame:
@@ -79,4 +82,4 @@ def _smoothed(ranges: DataFrame) -> DataFrame:
         F.expr("median(lateness) AS lateness"), F.expr(f"max(if(position = centre, {slots}, NULL)) AS slots")
     )
     micros = f"bigint(greatest(-pow(2, 61), least(pow(2, 61), lateness + slot * {NOMINAL_SLOT_MICROS}D))) AS micros"
-    return materialize(knots.selectExpr("lateness", "explode(array_distinct(slots)) slot").selectExpr("slot", micros))
+    return knots.selectExpr("lateness", "explode(array_distinct(slots)) slot").selectExpr("slot", micros)

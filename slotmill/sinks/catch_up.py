@@ -20,6 +20,7 @@ from slotmill.sources.schemas import STORED_EVENTS, TOPIC_MESSAGES
 from slotmill.sources.topics import parse_records
 
 _SAME_KIND = ["signature", "program_id", "event_name"]
+_RUN_COPIES = 10_000
 
 
 class QueueTable(Table):
@@ -71,6 +72,9 @@ def publish_unsent(queue: QueueTable, events: DataFrame, quarantine: str, sent_a
             F.expr("greatest(count_if(slot = 0), count_if(slot != 0)) - count_if(event_id IS NULL) AS missing"),
             F.expr("min_by(event_data, event_id) AS event_data"),
         )
-        unsent = groups.where("missing > 0").selectExpr(*_SAME_KIND, "event_data", "explode(sequence(1, missing)) copy")
+        # Copies are made in runs of bounded length, which are spread over the tasks.
+        runs = groups.where("missing > 0").selectExpr("*", f"explode(sequence(1, missing, {_RUN_COPIES})) AS first")
+        copies = f"explode(sequence(first, least(missing, first + {_RUN_COPIES - 1}))) AS copy"
+        unsent = runs.repartition("signature", "first").selectExpr(*_SAME_KIND, "event_data", copies)
         records = to_records(unsent.withColumn("event_time", instant(sent_at))).select("topic", "key", "value", "copy")
         return queue.send(materialize(records, steps), sent_at)
