@@ -6,6 +6,7 @@ import os
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, suppress
+from functools import lru_cache
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -13,9 +14,16 @@ from pyspark.sql import SparkSession
 from slotmill.session import scratch_folder
 
 
+@lru_cache(1)
+def _hadoop(spark: SparkSession):
+    """Each call into the JVM takes a while, and a write to a store makes hundreds."""
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path"), spark._jsc.hadoopConfiguration()
+
+
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    path_of, configuration = _hadoop(spark)
+    location = path_of(path)
+    return location.getFileSystem(configuration), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -78,10 +86,13 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 def move_data(spark: SparkSession, source: str, target: str) -> None:
     """Move the data in a folder to the same places in another, which may hold some already. This can be repeated."""
-    for entry in _entries(spark, source):
-        if not (name := entry.getPath().getName()).startswith((".", "_")):
-            merges = entry.isDirectory() and exists(spark, f"{target}/{name}")
-            (move_data if merges else move)(spark, f"{source}/{name}", f"{target}/{name}")
+    for origin in (entry.getPath() for entry in _entries(spark, source)):
+        if not (name := origin.getName()).startswith((".", "_")):
+            system, destination = _locate(spark, f"{target}/{name}")
+            if system.isDirectory(destination):
+                move_data(spark, f"{source}/{name}", f"{target}/{name}")
+            elif not system.rename(origin, destination):
+                raise OSError(f"Cannot move {source}/{name} to {target}")
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:

@@ -116,7 +116,8 @@ def instruction_costs(documents: DataFrame) -> DataFrame:
     Only calls that report a cost are metered. Each of those gets its cost where it opens, and takes it off the
     metered call around it where it closes. Calls that the log leaves open close after its end, innermost first.
     """
-    ends = calls(documents, with_instructions=True).selectExpr("*", "explode(nvl2(cost, array(1, -1), array(0))) AS step")
+    made = calls(documents, with_instructions=True)
+    ends = made.selectExpr("*", "explode(nvl2(cost, array(1, -1), array(0))) AS step")
     placed = ends.withColumn("log_index", F.expr(f"if(step < 0, coalesce(closed_at, {2**32} - opened_at), opened_at)"))
     deep = placed.withColumn("depth", F.expr(f"sum(step) OVER (PARTITION BY signature {_SO_FAR})"))
     around = f"last(if(step > 0, opened_at, NULL), true) OVER (PARTITION BY signature, depth {_SO_FAR})"

@@ -30,10 +30,11 @@ def restore_from_queue(store: EventStore, messages: DataFrame, quarantine: str)
     its events are numbered in the order in which they were sent. They get slot 0 and the time of sending. Unusable
     messages are quarantined with a ``reason``. Stored rows never change, and a second run adds nothing.
     """
+    is_incomplete = "program_id IS NULL OR event_name IS NULL OR startswith(event_data, '{') IS NOT TRUE"
     reason = (
         F.when(F.expr("status = 'malformed'"), "malformed")
         .when(~is_signature("signature"), "invalid_signature")
-        .when(F.expr("program_id IS NULL OR event_name IS NULL OR startswith(event_data, '{') IS NOT TRUE"), "incomplete")
+        .when(F.expr(is_incomplete), "incomplete")
     )
     with temporary_folder(store.spark, "restore") as steps:
         judged = parse_records(messages).withColumn("reason", reason)

@@ -12,7 +12,15 @@ from slotmill.functions.fallbacks import split_fallbacks
 from slotmill.functions.times import instant_sql
 from slotmill.indexing.maintenance import redecode_fallbacks
 from slotmill.indexing.numbering import live_matches
-from slotmill.plans.shared import backfill_of, feed_of, loaded_store, new_schedule, new_store, with_data, with_provenance
+from slotmill.plans.shared import (
+    backfill_of,
+    feed_of,
+    loaded_store,
+    new_schedule,
+    new_store,
+    with_data,
+    with_provenance,
+)
 from slotmill.session import scratch_folder
 from slotmill.sinks.documents import DocumentStore
 from slotmill.sinks.store import BOTH, EventStore

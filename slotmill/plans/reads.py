@@ -113,7 +113,7 @@ EVENTS_BY_SENDER_SQL = f"{_STORED} WHERE (doc->>'from') = '{WATCHED_WALLET}'"
 
 
 def indexed_store_lookups(spark: SparkSession, folder: str) -> DataFrame:
-    """Write a store in two goes, give its live rows their slots, and then look events up by signature, slot and time."""
+    """Write a store in two goes, give its live rows their slots, and look events up by signature, slot and time."""
     data = Dataset(spark, folder)
     store, listings = new_store(data), data.read("signature_listings")
     for written_together in ("slot = 0", "slot != 0"):

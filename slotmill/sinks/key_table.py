@@ -43,7 +43,7 @@ _SETTINGS = {
 
 
 class KeyTable:
-    """The keys in ``folder``, made of the columns ``keys``. Changes are noted in ``state``, for the caller to commit."""
+    """The keys in ``folder``, made of the columns ``keys``. Changes go into ``state``, for the caller to commit."""
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], state: dict):
         self.spark = spark

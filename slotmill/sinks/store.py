@@ -75,7 +75,7 @@ class EventStore(Table):
         return self._read_days(self.days(), parsed)
 
     def by_signatures(self, signatures: Collection[str] | DataFrame) -> DataFrame:
-        """The events of some transactions. For a few of them, only row groups that their Bloom filter admits are read."""
+        """The events of some transactions. For a few, only the row groups that Bloom filters admit are read."""
         return lookups.by_signatures(self.read(), signatures)
 
     def by_slot_range(self, first_slot: int, last_slot: int) -> DataFrame:

@@ -14,7 +14,14 @@ from slotmill.journal import Journal
 from slotmill.operators.evaluation import materialize
 from slotmill.sinks.table import Table, Transform
 
-TOTALS = ("transactions_total", "transactions_failed", "events_total", "decode_failures", "db_inserts", "duplicate_events")
+TOTALS = (
+    "transactions_total",
+    "transactions_failed",
+    "events_total",
+    "decode_failures",
+    "db_inserts",
+    "duplicate_events",
+)
 MAPS = ("events_by_program", "events_by_type")
 
 

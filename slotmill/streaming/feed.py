@@ -1,8 +1,8 @@
 """A landed table as a stream in arrival order, whose offsets are ranges of its ids. No row is copied.
 
 A file stream can tell which files are new, but takes each of them whole and in no useful order. So one stream reads
-just the ids of new files, and cuts them into *ranges* of bounded size, which it adds to a journal. A second stream takes
-one range per micro-batch, and reads its rows from the files that can hold them, with the range pushed into the scan.
+just the ids of new files, and cuts them into *ranges* of bounded size, which it adds to a journal. A second stream
+takes one range per micro-batch, and reads it from the files that can hold it, with its bounds pushed into the scan.
 
 Whatever has landed is delivered by rising id. A file that lands late, with lower ids, gets ranges of its own after
 those, so nothing is ever skipped.
@@ -88,6 +88,8 @@ class Feed:
                 if number == len(ranges):
                     ranges.add(number, span)
 
+        if "offsets" in (kept := files.subfolders(self.spark, schedule.progress)) and "feed" not in kept:
+            raise ValueError(f"{schedule.progress} holds the progress of another kind of stream; choose a new folder.")
         files.make_folder(self.spark, ranges.folder)
         landed = stream_table(self.spark, self.path, self.schema).where(self.where)
         ids = landed.selectExpr(f"bigint({self.order}) AS id", "_metadata.file_path AS file")
@@ -101,15 +103,15 @@ class Feed:
         if not spans:
             return []
         _, lows, highs, sizes = zip(*spans)
-        count = max(self.min_batches, math.ceil(sum(sizes) / max(1, int(_AIM * self.rows_per_batch))))
-        lasts = {max(highs)}
+        count, width = math.ceil(sum(sizes) / max(1, int(_AIM * self.rows_per_batch))), max(highs) - min(lows)
+        lasts = {max(highs) - width * cut // self.min_batches for cut in range(self.min_batches)}
         if count > 1:
             shares = f"array({', '.join(f'{cut / count}D' for cut in range(1, count))})"
             lasts.update(ids.agg(F.expr(f"percentile_approx(id, {shares}, {_PRECISION * count})")).collect()[0][0])
         ranges, first = [], min(lows)
         for last in sorted(lasts):
-            holders = [file for file, low, high, _ in spans if low <= last and first <= high]
-            ranges.append({"first": first, "last": last, "files": holders})
+            if holders := [file for file, low, high, _ in spans if low <= last and first <= high]:
+                ranges.append({"first": first, "last": last, "files": holders})
             first = last + 1
         return ranges
 

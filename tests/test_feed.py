@@ -92,6 +92,8 @@ def test_recent_repeats_never_reach_the_table(spark, land, schedule):
         feed = stream_table(spark, land(*(notification(*record, []) for record in records)), LOG_NOTIFICATIONS)
         start_deduplication(feed, kept, schedule).awaitTermination()
     assert offered == [[(1,), (2,)], [(5,)]]
+    with pytest.raises(ValueError, match="another kind of stream"):
+        Feed(spark, land(), LOG_NOTIFICATIONS, "notification_id").start(print, schedule)
 
 
 def test_state_expires_and_months_late_rows_still_come_out_right(spark, tmp_path, land, schedule):

@@ -11,7 +11,14 @@ from slotmill.operators import joins, trails
 from slotmill.operators.bloom import build_filter, probe_filter
 from slotmill.operators.components import connected_components
 from slotmill.operators.evaluation import small_frame
-from slotmill.operators.ordered import fill_forward, number_rows, number_runs, running_sum, with_neighbour, with_previous
+from slotmill.operators.ordered import (
+    fill_forward,
+    number_rows,
+    number_runs,
+    running_sum,
+    with_neighbour,
+    with_previous,
+)
 from slotmill.operators.page_rank import page_rank
 from slotmill.operators.ranking import first_per_key, top_per_group
 from slotmill.operators.trails import time_respecting_reach

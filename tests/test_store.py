@@ -90,14 +90,6 @@ def bucketed(monkeypatch):
     monkeypatch.setattr(key_table, "RECENT_KEYS", 1)
 
 
-# Each step of a write, and whether the write has been committed when that step fails.
-STEPS = pytest.mark.parametrize(
-    ("owner", "step", "committed"),
-    [(EventStore, "_write", False), (key_table.KeyTable, "add", False), (Journal, "add", False), (files, "move", True)],
-    ids=["rows", "keys", "commit", "publish"],
-)
-
-
 @pytest.mark.parametrize("kind", [EventStore, DocumentStore])
 def test_the_key_table_catches_a_repeat_months_later_without_reading_the_store(spark, tmp_path, bucketed, kind):
     def insert(*labels, days=0):
@@ -115,13 +107,24 @@ def test_the_key_table_catches_a_repeat_months_later_without_reading_the_store(s
     assert table.read().count() == 6 and table.superseded_folders()
 
 
-@STEPS
-def test_a_crash_in_an_insert_loses_and_doubles_nothing(store, bucketed, monkeypatch, owner, step, committed):
-    events = [stored(label, {}) for label in "abc"]
+@pytest.mark.parametrize(
+    ("owner", "step", "committed"),
+    [(EventStore, "_write", False), (key_table.KeyTable, "add", False), (Journal, "add", True)],
+    ids=["rows", "keys", "commit"],
+)
+def test_a_crash_after_any_step_of_an_insert_loses_and_doubles_nothing(
+    store, bucketed, monkeypatch, owner, step, committed
+):
+    def crashing(*arguments, run=getattr(owner, step)):
+        run(*arguments)
+        raise OSError("made up for the test")
+
+    events = [stored(label, {}) for label in "ab"] + [stored("c", {}, time=at(days=1))]
     load(store, *events[:2])
     with monkeypatch.context() as broken, pytest.raises(OSError):
-        broken.setattr(owner, step, Mock(side_effect=OSError("made up for the test")))
+        broken.setattr(owner, step, crashing)
         load(store, events[2])
+    assert_holds(store, *events[:2])
     assert load(store, *events) == (not committed)
     assert_holds(store, *events)
 
