@@ -35,11 +35,12 @@ ship_with_tasks(__name__)
 
 # A block has at most this many queries, and this many components or results.
 BLOCK_QUERIES, BLOCK_COMPONENTS = 1 << 16, 1 << 22
-DIMENSIONS_PER_STEP = 16
+DIMENSIONS_PER_STEP = 8
 # The most queries and candidates whose partial scores are held at once.
 QUERIES_AT_ONCE, CANDIDATES_AT_ONCE = 256, 1024
-# Listing pairs costs more per pair than a matrix product, so survivors are compacted once they are this rare.
-COMPACTING_SHARE = 0.05
+# Listing pairs costs more per pair than a matrix product, so until the surviving pairs are this rare, only the
+# candidates that no query needs any more are compacted away.
+COMPACTING_SHARE = 0.3
 _LONG = np.iinfo(np.int64)
 _RESULT = "query_id bigint, rank int, candidate_id bigint, score bigint"
 
@@ -69,8 +70,12 @@ def top_k(
     result = scratch_folder(spark, "top-k")
     with temporary_folder(spark, "search") as steps:
         save = partial(materialize, within=steps)
-        offered = save(_usable(candidates, key, vector, scale))
-        asked, extent = measured(save, _usable(queries, key, vector, scale), rows="count(*)", width="max(size(vector))")
+        offered = _usable(candidates, key, vector, scale)
+        # Repeats are looked for among the ids alone. Without any, the candidates are searched where they lie.
+        if candidates.groupBy(named(key).cast("bigint").alias("id")).count().where("count > 1").take(1):
+            offered = save(first_per_key(offered, ["id"], ["vector"]))
+        asked = first_per_key(_usable(queries, key, vector, scale), ["id"], ["vector"])
+        asked, extent = measured(save, asked, rows="count(*)", width="max(size(vector))")
         block_rows = max(1, min(BLOCK_QUERIES, block_components // max(k, extent["width"] or 0)))
         for block in _blocks(asked, extent["rows"], block_rows, steps):
             shared = share(spark, block.toArrow())
@@ -101,7 +106,7 @@ def _at_most(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Record
 def _usable(rows: DataFrame, key: str, vector: str, scale: float) -> DataFrame:
     finite = F.forall("vector", lambda component: F.abs(component.cast("double") * scale) < math.inf)
     narrow = rows.select(named(key).cast("bigint").alias("id"), named(vector).alias("vector"))
-    return first_per_key(narrow.where(F.isnotnull("id") & finite), ["id"], ["vector"])
+    return narrow.where(F.isnotnull("id") & finite)
 
 
 @dataclass(frozen=True)
@@ -197,13 +202,16 @@ def _quantized(vectors: pa.ListArray, width: int, scale: float) -> np.ndarray:
 def survivors(queries: Columns, candidates: Columns, thresholds: np.ndarray) -> tuple[np.ndarray, ...]:
     """The positions and scores of the pairs that reach their query's threshold. A bound that overflows prunes none."""
     steps = iter(range(len(queries.values)))
-    so_far = np.zeros((len(queries.ids), len(candidates.ids)))
+    so_far, left = np.zeros((len(queries.ids), len(candidates.ids))), np.arange(len(candidates.ids))
     for step in steps:
-        so_far += queries.values[step].T @ candidates.values[step]
-        alive = ~(so_far + np.outer(queries.rest[step], candidates.rest[step]) < thresholds[:, None])
+        so_far += queries.values[step].T @ candidates.values[step][:, left]
+        alive = ~(so_far + np.outer(queries.rest[step], candidates.rest[step][left]) < thresholds[:, None])
+        if not (needed := alive.any(axis=0)).all():
+            so_far, alive, left = so_far[:, needed], alive[:, needed], left[needed]
         if np.count_nonzero(alive) <= COMPACTING_SHARE * alive.size:
             break
-    (query, candidate), sums = np.nonzero(alive), so_far[alive]
+    (query, column), sums = np.nonzero(alive), so_far[alive]
+    candidate = left[column]
     for step in steps:
         sums += np.einsum("dp,dp->p", queries.values[step][:, query], candidates.values[step][:, candidate])
         alive = ~(sums + queries.rest[step][query] * candidates.rest[step][candidate] < thresholds[query])

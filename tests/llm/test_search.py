@@ -1,10 +1,12 @@
 """Top-k search against scoring every pair."""
 
 import math
+from dataclasses import replace
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from slotmill.llm import plans, search
@@ -50,7 +52,8 @@ def test_a_sweep_is_exact_in_any_order(spread, batch_rows):
 
 def test_pruned_candidates_are_not_read_further():
     values = np.random.default_rng(1).integers(-99, 100, size=(64, 200)).astype(float)
-    values[:16] *= 10
+    values[: search.DIMENSIONS_PER_STEP] *= 10
+    values[:, 0] *= 3
     query, candidates = Columns.of(np.arange(1), values[:, :1].copy()), Columns.of(np.arange(200), values)
     own_score = (query.values**2).sum()
     # A candidate that was still being scored would pick up these values, and no bound could drop it then.
@@ -59,6 +62,21 @@ def test_pruned_candidates_are_not_read_further():
     assert found.tolist() == [0] and scores.tolist() == [own_score]
 
 
+def test_most_of_the_given_pairs_leave_before_the_last_dimensions(data_root, monkeypatch):
+    def counting(queries, candidates, thresholds):
+        """Sweep all but the last step on the side, to see how many pairs get that far."""
+        early = [replace(side, values=side.values[:-1]) for side in (queries, candidates)]
+        reached.append(len(survivors(*early, thresholds)[0]))
+        return survivors(queries, candidates, thresholds)
+
+    monkeypatch.setattr(search, "survivors", counting)
+    given = pq.read_table(data_root / "sf0.1/embeddings.parquet", columns=["vec_id", "embedding"])
+    vectors, reached = given.rename_columns(["id", "vector"]), []
+    asked = vectors.take(np.arange(0, len(vectors), 100))
+    sweep(asked, vectors.to_batches(), 10, 1024, True)
+    assert sum(reached) < search.COMPACTING_SHARE * len(asked) * len(vectors)
+
+
 def test_odd_rows_over_many_blocks(spark):
     usable = {number: [number % 3 / 2, -0.25, number % 5 / 8] for number in range(-5, 30)} | {30: [], 31: [2.0]}
     unusable = [(40, None), (41, [1.0, None]), (42, [math.nan]), (43, [-math.inf]), (None, [9.0]), (0, [9.0])]
