@@ -64,7 +64,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _FILLER_WORDS = "top bottom left right site page user reader box bar block area wrap wrapper container section list"
 _NAME_PART = "|".join(sorted(set(_FILLER_WORDS.split()).union(*_HINT_SETS.values())))
 _RUN_TOGETHER = re.compile(f"({_NAME_PART})({_NAME_PART})({_NAME_PART})?")
-# Names such as "has-sidebar", "tag-social" and "comments-open" tell of surroundings, topic or state, not of the element.
+# Names like "has-sidebar", "tag-social" and "comments-open" tell of surroundings, topic or state, not of the element.
 _MODIFIER = re.compile(
     r"(?<![\w-])(?:(?:has|with|no|is|tag|category)[-_][\w-]*|[\w-]*[-_](?:open|closed|enabled|disabled)(?![\w-]))"
 )
@@ -166,7 +166,9 @@ class _Builder:
         elif tag not in _VOID:
             self.in_link = "href" in attributes.lower() if tag == "a" else self.in_link
             if is_closed:
-                self._push(tag, outer.node, min(outer.hint, _hint(attributes), key=_PRECEDENCE.index))
+                # A custom element, such as <site-footer>, says in its name what it is.
+                hint = _hint(f"{attributes} class={tag}" if "-" in tag else attributes)
+                self._push(tag, outer.node, min(outer.hint, hint, key=_PRECEDENCE.index))
 
     def close(self, tag: str) -> None:
         if tag in HEADINGS and (heading := self.nodes[self.stack[-1].node].tag) in HEADINGS:

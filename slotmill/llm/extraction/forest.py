@@ -70,6 +70,10 @@ class Forest:
             np.add.at(sums, self.parent[level], sums[level])
         return sums
 
+    def has_headline(self) -> np.ndarray:
+        """For each node, whether its page has a top heading that is in no header, menu or other aside."""
+        return np.bincount(self.page, (self.kind == _KIND_OF["h1"]) & ~self._inside(self.is_aside))[self.page] > 0
+
     def features(self) -> tuple[np.ndarray, int]:
         """One row per kind of feature, giving each node's feature number, and how many numbers there are."""
         described = self._described()

@@ -51,8 +51,9 @@ def extract_main_text(
 ) -> DataFrame:
     """One row per page: the columns ``keep``, ``text`` and ``confidence``. Nothing is shuffled.
 
-    ``text`` is the blocks that are more likely content than not, in page order, one per line. ``confidence`` is the
-    probability that the model gives its own verdict on a block, averaged over the characters of all blocks.
+    ``text`` is the blocks that are more likely content than not, in page order, one per line. A page with a headline
+    is known to have some, so there a block need only be half as likely as the likeliest. ``confidence`` is the
+    probability of the model's likelier verdict on a block, averaged over the characters of all blocks.
 
     Pages of any length, depth and brokenness are read whole. A null or empty page gives the empty text with
     confidence 1. Repeated rows and nulls in other columns stay as they are. A result column replaces a kept column
@@ -66,7 +67,8 @@ def _extract(pages: list[bytes], model: TreeModel) -> tuple[list[str], np.ndarra
     forest = Forest([parse(page.decode("utf-8-sig", "replace")) for page in pages])
     content = model.content_marginals(forest)
     blocks = [[] for _ in pages]
-    for node in np.flatnonzero(forest.is_text & (content > 0.5)):
+    likeliest = np.maximum.reduceat(content * forest.is_text, np.flatnonzero(forest.is_root))[forest.page]
+    for node in np.flatnonzero(forest.is_text & (content > 0.5 * np.where(forest.has_headline(), likeliest, 1))):
         blocks[forest.page[node]].append(forest.texts[node])
     chars = np.array([*map(len, forest.texts)])
     doubtful = np.bincount(forest.page, chars * np.minimum(content, 1 - content))

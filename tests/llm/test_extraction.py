@@ -44,6 +44,8 @@ PAGES = {
         <div class="adbox"><p>{OTHER}</p></div><div id="usercomments"><p>{OTHER}</p></div></div>""",
     "names of states": f"""<div class="wrapper nav-closed"><nav>{LINKS}</nav>
         <article class="post comments-open">{STORY}</article><aside><p>{OTHER}</p></aside></div>""",
+    "custom elements": f"""<app-header>{LINKS}</app-header><app-article><h1>A title</h1><p>{ONE}</p>
+        <amp-ad><div>Loading</div></amp-ad><p>{TWO}</p></app-article><app-footer>&copy; Example</app-footer>""",
     "site name on top": f"""<header><h1>Site</h1><p>A motto</p></header>
         <div class="post">{STORY.replace("h1>", "h2>")}</div><div class="sidebar"><p>{OTHER}</p></div>""",
 }
@@ -136,6 +138,13 @@ def test_handwritten_layouts(spark, model):
     assert dict(rows(extracted)) == dict.fromkeys(PAGES, STORY_TEXT)
 
 
+def test_a_page_with_a_headline_keeps_its_body_even_if_the_two_stand_apart(spark, model):
+    page = f"""<nav>{LINKS}</nav><section><h1>A title</h1></section>
+        <section><div><p>{ONE}</p><p>{TWO}</p></div></section><footer>{LINKS}</footer>"""
+    ((text, _),) = rows(extract_main_text(small_frame(spark, [(page,)], "html string"), model, keep=()))
+    assert text.removeprefix("A title\n") == f"{ONE}\n{TWO}"
+
+
 def test_held_out_layouts(spark, model):
     extracted = extract_main_text(starter_pages(spark, 400, seed=1), model, keep=["main_text"])
     assert extracted.where("text = main_text").count() >= 0.93 * 400
