@@ -111,9 +111,10 @@ def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     finally:
         stream.close()
     if system.getUri().getScheme() == "file":
-        # On mounted disks a rename would replace a file that has only just appeared. A hard link cannot.
+        # On mounted disks a rename would replace a file that has only just appeared. A hard link cannot. If it
+        # fails, the move below either finds that file, or serves a disk that has no links.
         local = system.makeQualified(location).toUri().getPath()
-        with suppress(PermissionError):
+        with suppress(OSError):
             os.link(local, local.removesuffix(draft.removeprefix(path)))
             system.delete(location, False)
             return

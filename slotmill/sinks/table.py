@@ -10,7 +10,7 @@ from __future__ import annotations
 import copy
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import wraps
+from functools import partial, wraps
 from typing import Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from slotmill import files
 from slotmill.journal import Journal
+from slotmill.operators.evaluation import run_together
 from slotmill.sinks.key_table import KeyTable
 from slotmill.sinks.lease import Lease, LeaseLost
 from slotmill.sinks.writing import appending, well_sized
@@ -42,6 +43,11 @@ def in_turn(job: Callable) -> Callable:
     return waiting
 
 
+def insert_together(*inserts: tuple[Table, DataFrame]) -> list[int]:
+    """Insert rows into several tables side by side, such as a landing table and its quarantine."""
+    return run_together(inserts[0][0].spark, [partial(table.insert, rows) for table, rows in inserts])
+
+
 class Table:
     """An append-only table with a declared schema.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from slotmill.functions.json_trees import number_text
 from slotmill.functions.json_values import as_long, as_string, as_string_sql, is_given_sql, normal_form, with_json
 from slotmill.operators.evaluation import cached
-from slotmill.sinks.table import Table
+from slotmill.sinks.table import Table, insert_together
 from slotmill.sources.schemas import LOG_FRAMES, LOG_NOTIFICATIONS
 
 _FRAME = """struct<error: variant, method: variant, params: struct<result: struct<
@@ -66,8 +66,8 @@ class FrameLanding:
         """A stream's sink. Frames that are here already are passed over, and each text is parsed once."""
         bad_text = F.expr(f"if({_USABLE}, NULL, frame_text)")
         with cached(parse_frames(frames).withColumn("frame_text", bad_text)) as parsed:
-            self.notifications.insert(parsed.where(_USABLE).withColumnRenamed("frame_id", "notification_id"))
-            self.quarantine.insert(parsed.where(f"NOT {_USABLE}"))
+            usable = parsed.where(_USABLE).withColumnRenamed("frame_id", "notification_id")
+            insert_together((self.notifications, usable), (self.quarantine, parsed.where(f"NOT {_USABLE}")))
 
     def outcomes(self) -> DataFrame:
         """What became of every frame, read back from both tables."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from slotmill.functions.json_trees import canonical_json
 from slotmill.functions.json_values import as_long, as_string_sql, is_given_sql, with_json
 from slotmill.operators.evaluation import cached
-from slotmill.sinks.table import Table
+from slotmill.sinks.table import Table, insert_together
 from slotmill.sources.schemas import CHAIN_TRANSACTIONS
 
 _RESPONSE = """struct<error: variant, result: struct<
@@ -85,8 +85,8 @@ class ResponseLanding:
         """Land responses that are not here yet. Each text is parsed once for both tables."""
         bad_text = F.expr(f"if({_USABLE}, NULL, response_text)")
         with cached(parse_responses(responses).withColumn("response_text", bad_text)) as parsed:
-            self.transactions.insert(parsed.where(_USABLE))
-            self.quarantine.insert(parsed.where(f"NOT {_USABLE}").selectExpr(*_OUTCOME, "response_text"))
+            refused = parsed.where(f"NOT {_USABLE}").selectExpr(*_OUTCOME, "response_text")
+            insert_together((self.transactions, parsed.where(_USABLE)), (self.quarantine, refused))
 
     def outcomes(self) -> DataFrame:
         """What became of every response, read back from both tables."""

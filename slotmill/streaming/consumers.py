@@ -12,7 +12,7 @@ from slotmill.analytics.tokens import TRANSFER_DATA, TRANSFER_SUFFIX, transfer_c
 from slotmill.functions.json_values import as_string, with_json
 from slotmill.operators.evaluation import cached
 from slotmill.operators.ranking import first_per_key
-from slotmill.sinks.table import Table
+from slotmill.sinks.table import Table, insert_together
 from slotmill.sinks.totals import RunningTotals
 from slotmill.sources.topics import parse_records
 from slotmill.streaming.runner import BatchSink, Schedule, start, start_distinct
@@ -41,8 +41,8 @@ class TopicLanding:
 
     def land_batch(self, messages: DataFrame, batch_id: int) -> None:
         with cached(parse_records(first_per_key(messages, _MESSAGE_KEY, ["appended_at"]))) as records:
-            self.events.insert(records.where("status = 'ok'"))
-            self.quarantine.insert(records.where("status != 'ok'"))
+            good, bad = records.where("status = 'ok'"), records.where("status != 'ok'")
+            insert_together((self.events, good), (self.quarantine, bad))
 
     def outcomes(self) -> DataFrame:
         """What became of every message, read back from both tables."""

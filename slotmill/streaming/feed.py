@@ -5,7 +5,7 @@ just the ids of new files, and cuts them into *ranges* of bounded size, which it
 takes one range per micro-batch, and reads it from the files that can hold it, with its bounds pushed into the scan.
 
 Whatever has landed is delivered by rising id. A file that lands late, with lower ids, gets ranges of its own after
-those, so nothing is ever skipped.
+those, so nothing is ever skipped. The closer the files follow the ids, the fewer of them a batch has to open.
 """
 
 from __future__ import annotations

@@ -55,7 +55,7 @@ def test_bloom_filters_skip_nearly_all_row_groups(store, signature, events):
     assert len(found.collect()) == events == lookups.has_signature(store.read(), signature)
     assert scanned(found, "numOutputRows") <= DAYS * PER_DAY / 20
     chunks = f"parquet_metadata('{store.path}/event_date=*/*/*.parquet') WHERE path_in_schema = 'signature'"
-    assert duckdb.connect().sql(f"SELECT bool_and(bloom_filter_length > 0) FROM {chunks}").fetchone() == (True,)
+    assert duckdb.connect().sql(f"SELECT bool_and(bloom_filter_length > 0) FROM {chunks}").fetchall() == [(True,)]
 
 
 def test_any_number_of_signatures_can_be_looked_up(store):
@@ -91,9 +91,10 @@ def test_reports_take_parsed_payloads_as_they_take_text(spark, tmp_path):
     amounts = ["7", 7, "x", None, {"deep": "7"}, str(2**64 - 1)] * 3
     events = [stored(n, {"from": "a", "to": "b", "amount": amount}, "x_Transfer") for n, amount in enumerate(amounts)]
     (own := EventStore(spark, str(tmp_path))).load(frame(spark, "stored_events", events))
-    parsed = tokens.transfers(own.read(parsed=True))
-    assert_same(parsed, wanted := rows(tokens.transfers(own.read())))
-    assert len(wanted) == 6 and "event_data" not in final_plan(parsed)
+    for parsed in (False, True):
+        found = tokens.transfers(own.read(parsed)).select("sender", "receiver", "amount")
+        assert_same(found, [("a", "b", 7), ("a", "b", 2**64 - 1)] * 3)
+        assert ("event_data" in final_plan(found)) != parsed
 
 
 def test_containment_agrees_with_brute_force(spark, tmp_path):

@@ -21,9 +21,10 @@ TESTS_PER_WORKER = 8
 
 def usable_workers() -> int:
     """As many as this machine, or this container, has cores and memory for."""
-    memory, limit = os.sysconf("SC_PAGE_SIZE") * os.sysconf("SC_PHYS_PAGES"), Path("/sys/fs/cgroup/memory.max")
-    if limit.exists() and (allowed := limit.read_text().strip()).isdigit():
-        memory = min(memory, int(allowed))
+    memory = os.sysconf("SC_PAGE_SIZE") * os.sysconf("SC_PHYS_PAGES")
+    for limit in (Path("/sys/fs/cgroup", name) for name in ("memory.max", "memory/memory.limit_in_bytes")):
+        if limit.exists() and (allowed := limit.read_text().strip()).isdigit():
+            memory = min(memory, int(allowed))
     cores = len(os.sched_getaffinity(0)) if hasattr(os, "sched_getaffinity") else 1
     return max(1, min(6, cores, memory // BYTES_PER_WORKER))
 
