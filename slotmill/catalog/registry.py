@@ -10,7 +10,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from slotmill.catalog.idl import parse_files
@@ -18,7 +18,7 @@ from slotmill.catalog.layout import Layout
 from slotmill.catalog.programs import DEFAULT_PREFIX, configured_programs, prefix_settings, status
 from slotmill.functions.base58 import ADDRESS_BYTES, count_bytes
 from slotmill.functions.ids import DISCRIMINATOR_BYTES, EVENT_NAMESPACE
-from slotmill.functions.sql_text import is_one_of
+from slotmill.functions.sql_text import is_one_of, literal
 from slotmill.operators.evaluation import small_frame
 
 log = logging.getLogger(__name__)
@@ -198,7 +198,7 @@ class Catalog:
         rows = small_frame(spark, self._match_records(), _MATCH_SCHEMA)
         return F.broadcast(rows) if broadcast else rows
 
-    def buckets(self) -> Column:
+    def buckets_sql(self) -> str:
         """The rows of :meth:`frame` as a literal for lookups inside a row.
 
         It has one list for each first byte of a discriminator, ordered by program.
@@ -207,7 +207,7 @@ class Catalog:
         buckets: list[list[dict]] = [[] for _ in range(256)]
         for record in sorted(self._match_records()):
             buckets[int(record[0][:2], 16)].append(dict(zip(names, record)))
-        return F.from_json(F.lit(json.dumps(buckets)), f"array<array<struct<{_MATCH_SCHEMA}>>>")
+        return f"from_json({literal(json.dumps(buckets))}, 'array<array<struct<{_MATCH_SCHEMA}>>>')"
 
     def _match_records(self) -> list[tuple]:
         return [

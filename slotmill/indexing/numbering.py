@@ -53,11 +53,12 @@ def live_matches(notifications: DataFrame, catalog: Catalog) -> DataFrame:
     The feed carries no slot or block time, so events get slot 0 and their arrival time. Matching and numbering
     happen inside the row: there is no shuffle, and it works on streams, where window functions do not.
     """
-    same_first_byte = "_catalog[cast(conv(left(p.discriminator, 2), 16, 10) AS int)]"
+    # As a column, the catalog would be copied into every row on its way to the generator.
+    same_first_byte = f"{catalog.buckets_sql()}[cast(conv(left(p.discriminator, 2), 16, 10) AS int)]"
     matches = f"""flatten(transform({payloads_sql("logs")}, p -> transform(
         filter({same_first_byte}, d -> d.discriminator = p.discriminator),
         d -> named_struct('log_index', p.log_index, 'body', p.body, 'definition', d))))"""
-    heard = notifications.where("err IS NULL").withColumn("_catalog", catalog.buckets())
+    heard = notifications.where("err IS NULL")
     numbered = heard.selectExpr("notification_id", "signature", "received_at", f"posexplode({matches}) AS (ordinal, m)")
     return numbered.selectExpr(
         "* EXCEPT (m, received_at)",
