@@ -69,19 +69,6 @@ class Voter:
     labels: np.ndarray
     neighbours: int
 
-    def score(self, documents: DataFrame, text: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-        """The columns ``keep``, a ``score`` from 0 to 1, and the ``similarity`` of the nearest example.
-
-        The score is the mean label of the nearest examples, weighted by their cosines. All that tie with the last one
-        take part. If none has a positive cosine, it is the mean of all labels, or 0.5 without any.
-        """
-        voter = share(documents.sparkSession, self)
-
-        def scored(texts: pa.BinaryArray) -> np.ndarray:
-            return np.hstack([voter.value.vote(block) for block in voter.value.vocabulary.blocks(texts)])
-
-        return map_values(documents, bytes_of(text), keep, scored, "score double, similarity double")
-
     def vote(self, values: np.ndarray) -> np.ndarray:
         """The scores and the similarities for a block of the vocabulary's rows."""
         if not len(self.labels):
@@ -96,6 +83,20 @@ class Voter:
         return np.stack([scores, (cosines.max(axis=1) / _UNIT**2).clip(-1, 1)])
 
 
+def score_texts(documents: DataFrame, voter: Voter, text: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep``, a ``score`` from 0 to 1, and the ``similarity`` of the nearest example.
+
+    The score is the mean label of the nearest examples, weighted by their cosines. All that tie with the last one
+    take part. If none has a positive cosine, it is the mean of all labels, or 0.5 without any.
+    """
+    shared = share(documents.sparkSession, voter)
+
+    def scored(texts: pa.BinaryArray) -> np.ndarray:
+        return np.hstack([shared.value.vote(block) for block in shared.value.vocabulary.blocks(texts)])
+
+    return map_values(documents, bytes_of(text), keep, scored, "score double, similarity double")
+
+
 def train_voter(
     documents: DataFrame,
     labels: DataFrame,

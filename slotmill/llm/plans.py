@@ -12,7 +12,7 @@ from slotmill.llm.extraction.layouts import starter_pages
 from slotmill.llm.extraction.pages import extract_main_text, train_extractor
 from slotmill.llm.licenses import scan_licenses
 from slotmill.llm.mixing import plan_mixture
-from slotmill.llm.neighbours import train_voter
+from slotmill.llm.neighbours import score_texts, train_voter
 from slotmill.llm.search import top_k
 from slotmill.llm.sharding import write_shards
 from slotmill.llm.simhash import near_duplicate_groups
@@ -117,7 +117,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents, held_out = _table(spark, folder, "documents"), "crc32(binary(string(doc_id))) % 3 = 1"
     voter = train_voter(documents, _table(spark, folder, "labels").where(f"NOT {held_out}"), "quality")
     verdict = ("score", "int(score >= 0.5) AS predicted", "similarity")
-    return voter.score(documents).selectExpr("doc_id", f"{held_out} AS held_out", *verdict)
+    return score_texts(documents, voter).selectExpr("doc_id", f"{held_out} AS held_out", *verdict)
 
 
 def token_alignments(spark: SparkSession, folder: str) -> DataFrame:

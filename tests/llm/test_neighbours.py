@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from slotmill.llm import plans
-from slotmill.llm.neighbours import train_voter
+from slotmill.llm.neighbours import score_texts, train_voter
 from slotmill.llm.terms import FAMILIES, count_terms
 from slotmill.operators.evaluation import small_frame
 from tests.comparing import assert_same, rows
@@ -51,13 +51,13 @@ def test_scores_are_the_votes_of_the_nearest_examples(spark, texts):
         return sum(product * label for product, label in near) / sum(product for product, _ in near)
 
     expected = [(number, "a.b", float(vote(text))) for number, text in enumerate(texts)]
-    assert_same(voter.score(table.repartition(3), keep=["doc_id", "a.b", "Score"]).drop("similarity"), expected)
+    assert_same(score_texts(table.repartition(3), voter, keep=["doc_id", "a.b", "Score"]).drop("similarity"), expected)
 
 
 def test_without_labels_or_without_documents(spark):
     table, labels = documents(spark, [None, "", "some words"]), small_frame(spark, [(0, 1)], LABELS)
-    assert_same(train_voter(table, labels.limit(0), "quality").score(table).select("score"), [(0.5,)] * 3)
-    assert_same(train_voter(table.limit(0), labels, "quality").score(table.limit(0)), [])
+    assert_same(score_texts(table, train_voter(table, labels.limit(0), "quality")).select("score"), [(0.5,)] * 3)
+    assert_same(score_texts(table.limit(0), train_voter(table.limit(0), labels, "quality")), [])
 
 
 def test_terms_tell_words_shapes_and_repeats_apart():
