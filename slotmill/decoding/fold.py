@@ -2,7 +2,7 @@
 
 Each row is joined to the recipe of its layout, folds over the steps with a cursor, and writes the parts. Python is left
 three things. It spells addresses in base58, and it tells why a faulty body does not decode. And it reads what a recipe
-cannot: a value that contains its own type, lists nested seven deep, and lists of items without bytes.
+cannot: a value that contains its own type, lists nested seven deep, and lists of empty or unsupported items.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from slotmill.decoding.recipes import RECIPE, recipe
 from slotmill.decoding.values import FAULT_MARK, KEY_MARK, checks_sql, text_sql
 from slotmill.functions.base58 import to_addresses
 from slotmill.functions.binary import reversed_hex_sql
+from slotmill.functions.sql_text import identifier
 from slotmill.operators.evaluation import small_frame, with_struct_fields
 
 
@@ -80,7 +81,7 @@ def _folded(rows: DataFrame, layouts: Mapping[int, Layout], key: str, body: str,
     is_sound = f"NOT contains(_text, chr({ord(FAULT_MARK)}))"
     # Filters cannot be pushed below a generator, so they do not repeat the fold.
     return written.withColumn("_text", F.explode("_texts")).select(
-        *rows.columns,
+        *map(identifier, rows.columns),
         F.expr(f"if({is_sound}, split(_text, chr({ord(KEY_MARK)})), NULL) AS _pieces"),
         F.expr(f"if({is_sound} OR {key} IS NULL, NULL, {body}) AS _left_over"),
     )

@@ -65,8 +65,7 @@ def text_sql(refuse_negatives: bool) -> str:
         ELSE array_join(
             transform(sequence(run.start, run.stop - 1, part.size), at -> {_plain("at", refuse_negatives, wide)}),
             concat(reverse(part.quote), ',', part.quote)) END"""
-    is_bare = "run.start IS NULL OR run.start = run.stop AND part.size > 0"
-    run = f"if({is_bare}, run.lead, concat(run.lead, part.quote, {values}, reverse(part.quote)))"
+    run = f"if(run.start IS NULL, run.lead, concat(run.lead, part.quote, {values}, reverse(part.quote)))"
     at = "(state[part.place].at + part.offset)"
     return f"""array_join(transform(_parts, part -> concat(part.lead, if(part.quote IS NULL,
         {_plain(at, refuse_negatives, "CASE WHEN state[part.place] IS NOT NULL THEN '' END")},

@@ -55,6 +55,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "2g",
             # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
+            # Like executors on a cluster, Python workers must not find this package in the working folder.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             # Idle Python workers would keep the caches of earlier tests.
             "spark.python.factory.idleWorkerMaxPoolSize": "6",
             "spark.sql.shuffle.partitions": "8",

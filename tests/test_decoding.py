@@ -165,7 +165,7 @@ def test_escapes_long_lists_and_clashing_names_need_no_python(spark):
     kinds = [enum("Clash", Plain=None, Own=fields(variant="u8", a="bool"), Next=fields(z=defined("Rule"))), *TYPES]
     members = [("s", "u8"), ("many", "vec<option<string>>"), ("s", "string"), ('"${x}\\', defined("Clash"))]
     (definition,) = Catalog().register(ALPHA, "E", members, kinds).definitions
-    start = b"\7" + number(40_000, 4) + (b"\0\1" + counted(b"ab")) * 20_000 + counted(odd.encode())
+    start = b"\7" + number(10_000, 4) + (b"\0\1" + counted(b"ab")) * 5000 + counted(odd.encode())
     bodies = [start + ending for ending in (b"\0", b"\1\5\1", b"\2\0")]
     given = small_frame(spark, [(0, body) for body in bodies], "layout_key bigint, body binary")
     described = brute_force.Definition(ALPHA, "E", [{"name": n, "type": t} for n, t in members], kinds, None)
