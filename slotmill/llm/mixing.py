@@ -148,7 +148,8 @@ def plan_mixture(documents: DataFrame, recipe: Recipe, fields: Fields = Fields()
     equal in key and text tie in that order and are taken together. A null or empty text has no tokens, and is taken
     or left by its place like any other. Null keys are ordinary. A null or unlisted language or source counts as
     ``OTHER``; a row for which the recipe has no leaf, or only a weight of zero, is never taken. An empty table
-    gives an empty mix. The result does not depend on how the rows are partitioned.
+    gives an empty mix. A very long text counts whole, so it can carry its leaf beyond the budget. The result does not
+    depend on how the rows are partitioned.
     """
     leaves = list(recipe.leaves())
     narrow = documents.select(

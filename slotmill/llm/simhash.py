@@ -78,7 +78,8 @@ def near_duplicate_groups(
 
     Null, empty and blank texts have the fingerprint zero and link like any other. Rows are grouped by their texts
     alone, so repeated rows all appear, and a row with a null key gets its group's smallest key, or null if the
-    group has none. Other columns are ignored, and an empty table gives no rows.
+    group has none. Every shingle of a text counts, however long it is. Other columns are ignored, and an empty table
+    gives no rows.
     """
     members = _members(documents, method, key, text)
     smallest = members.groupBy("component").agg(F.min("identity.key").alias("component_id"))
