@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from slotmill.cli import main
+from slotmill.sinks.store import EventStore
 from tests.comparing import assert_same
-from tests.samples import ALPHA, NOON, fields, idl, signature, stored, tick
+from tests.samples import ALPHA, NOON, at, fields, frame, idl, signature, stored, tick
 
 
 def write_lines(path, *records) -> str:
@@ -87,3 +88,22 @@ def test_plans_run_by_name(spark, data_root, capsys):
     assert "amber_Transfer" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         main(["plan", "no_such_plan", "--folder=anywhere"])
+
+
+def test_finding_and_expiring_events(spark, tmp_path, capsys):
+    store, old, new = tmp_path / "store", stored("old", {"n": [1]}, slot=5), stored("new", {"n": [2]}, time=at(days=1))
+    run("init", store=store, table="store_from_the_command_line")
+    EventStore(spark, str(store)).load(frame(spark, "stored_events", [old, new]))
+    for lookup in (
+        ["--signatures", signature("new")],
+        ["--slots", "6", "100"],
+        ["--times", "2025-03-11", "2025-03-12"],
+        ["--containing", '{"n": [2]}'],
+        ["--show", "1"],
+    ):
+        run("find", *lookup, store=store)
+        shown = capsys.readouterr().out
+        assert new[0] in shown and old[0] not in shown
+    run("expire", store=store, before="2025-03-11")
+    assert capsys.readouterr().out == f"{store}/event_date=2025-03-10/revision=base\n"
+    assert_same(spark.table("store_from_the_command_line").select("event_id"), [new[:1]])

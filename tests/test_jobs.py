@@ -13,7 +13,8 @@ from slotmill.catalog.idl import error_names
 from slotmill.catalog.registry import Catalog
 from slotmill.indexing.adoption import adopt, adoption_report
 from slotmill.indexing.backfill import Backfill
-from slotmill.indexing.calls import error_causes
+from slotmill.indexing.calls import error_causes, instruction_costs
+from slotmill.indexing.restore import restore_from_queue
 from slotmill.indexing.transactions import payloads
 from slotmill.indexing.upgrades import reindex, upgrade_impact, upgraded_files
 from slotmill.operators.evaluation import small_frame
@@ -223,3 +224,29 @@ def test_a_catalog_is_refused_if_too_large_but_not_for_its_broken_files(spark, m
     monkeypatch.setattr(registry, limit, fitting // 2)
     with pytest.raises(ValueError, match="at most"):
         Catalog.load(files)
+
+
+def test_restoring_numbers_distinct_events_in_order_of_sending_and_sets_bad_messages_aside(spark, store, tmp_path):
+    def sent(offset, label, data, minutes=0, **changes):
+        value = {"event_name": "default_Tick", "signature": signature(label), "program_id": ALPHA, "data": data}
+        return "default_Tick", 0, offset, at(minutes=minutes), None, json.dumps(value | changes)
+
+    good = [sent(0, "lost", {"b": 2, "a": 1}, 5), sent(1, "lost", {}), sent(2, "lost", {"a": 1, "b": 2}, 9)]
+    bad = [sent(4, "x", [1]), sent(5, "x", {}, signature="0"), (*sent(6, "x", {})[:-1], "{")]
+    messages = frame(spark, "topic_messages", [*good, sent(3, "here", {"other": 1}), *bad] * 2)
+    store.load(frame(spark, "stored_events", [stored("here", {})]))
+    assert [restore_from_queue(store, messages, f"{tmp_path}/bad") for _ in range(2)] == [2, 0]
+    restored = [stored("lost", {}, slot=0), stored("lost", '{"a":1,"b":2}', slot=0, time=at(minutes=5), ordinal=1)]
+    assert_same(store.read().drop("origin", "event_date"), [stored("here", {}), *restored])
+    reasons = ("incomplete", "invalid_signature", "malformed")
+    assert_same(spark.read.parquet(f"{tmp_path}/bad"), [(*record, reason) for record, reason in zip(bad, reasons)])
+
+
+def test_inner_costs_pass_through_unmetered_calls_and_unclosed_calls_count(spark):
+    logs = ["Program A invoke [1]", "Program log: Instruction: Pay", "Program B invoke [2]", "Program C invoke [3]"]
+    logs += ["Program C consumed 30 of 99 compute units", "Program C success", "Program B success"]
+    logs += ["Program log: Instruction: Late", "Program A consumed 100 of 999 compute units"]
+    logs += ["Program C invoke [2]", "Program C consumed 80 of 99 compute units"]
+    costs = instruction_costs(frame(spark, "chain_transactions", [document(1, "a", logs), document(2, "a", logs)]))
+    wanted = [("A", "Pay", 1, 1, 100, -10, -10), ("B", "none", 1, 0, 0, 0, None), ("C", "none", 2, 2, 110, 110, 80)]
+    assert_same(costs, wanted)
