@@ -7,7 +7,7 @@ import operator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotmill.functions.json_values import as_long, as_string, with_payload
+from slotmill.functions.json_values import as_long, as_string, with_json, with_payload
 from slotmill.operators.ordered import number_runs, with_neighbour
 
 _LAST_RECEIPT = 2**32 - 1
@@ -41,7 +41,7 @@ def receipt_runs(events: DataFrame, event_name: str) -> DataFrame:
     """Each plan's runs of consecutive receipt numbers, and how many payments are ``missing_before`` each."""
     named = events.where(F.col("event_name") == event_name)
     receipts = (
-        with_payload(named, "struct<plan: variant, receipt_no: variant>")
+        with_json(named, "event_data", "struct<plan: variant, receipt_no: variant>")
         .select(as_string("doc.plan").alias("plan_id"), as_long("doc.receipt_no").alias("receipt_no"))
         .where(f"plan_id IS NOT NULL AND receipt_no BETWEEN 0 AND {_LAST_RECEIPT}")
         .distinct()

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotmill.functions.json_values import as_amount, as_long, as_string, with_payload
+from slotmill.functions.json_values import as_amount, as_long, as_string, with_json, with_payload
 from slotmill.functions.times import period_start
 from slotmill.operators.evaluation import with_struct_fields
 from slotmill.operators.ordered import fill_forward
@@ -33,7 +33,7 @@ def swaps(events: DataFrame) -> DataFrame:
 def feed_updates(events: DataFrame, event_name: str) -> DataFrame:
     """The usable updates of a price feed, with ``pool`` and ``price`` scaled by their exponent."""
     named = events.where(F.col("event_name") == event_name)
-    parsed = with_payload(named, "struct<pool: variant, price: variant, exponent: variant>")
+    parsed = with_json(named, "event_data", "struct<pool: variant, price: variant, exponent: variant>")
     members = F.struct(
         as_string("doc.pool").alias("pool"),
         as_amount("doc.price", digits=19).alias("digits"),

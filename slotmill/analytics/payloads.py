@@ -46,9 +46,11 @@ def with_field_text(events: DataFrame, path: str, name: str) -> DataFrame:
     parsed, doc = _parsed(events)
     value = member_sql(doc, *path.split("."))
     kind = scalar_kind_sql(value)
-    text = F.expr(f"if({kind} IN ('STRING', 'BIGINT'), cast({value} AS string), NULL)")
-    # VARIANT cannot tell a very long integer from a fraction, so the spelling of those rare numbers is looked up.
-    spelled = number_text(F.expr(f"if({kind} RLIKE '^(DECIMAL|DOUBLE)', event_data, NULL)"), *path.split("."))
+    # A VARIANT cannot tell a very long integer from a fraction, and Parquet may have stored 7.0 as 7. So the spelling
+    # of those rare numbers is looked up.
+    is_doubtful = f"({kind} RLIKE '^(DECIMAL|DOUBLE)' OR contains(event_data, '.0') AND {kind} = 'BIGINT')"
+    text = F.expr(f"if({kind} IN ('STRING', 'BIGINT') AND NOT {is_doubtful}, cast({value} AS string), NULL)")
+    spelled = number_text(F.expr(f"if({is_doubtful}, event_data, NULL)"), *path.split("."))
     digits = F.get(F.regexp_extract_all(spelled, F.lit(r"^-?\d++\z"), 0), 0)
     return parsed.withColumn(name, F.explode(F.array(F.coalesce(text, digits)))).drop("_doc")
 

@@ -55,7 +55,10 @@ def has_parsed_payload(events: DataFrame) -> bool:
 
 
 def with_payload(events: DataFrame, shape: str) -> DataFrame:
-    """:func:`with_json` for ``event_data``. Of a parsed payload, the scan reads just the members in ``shape``."""
+    """:func:`with_json` for ``event_data``. Of a parsed payload, the scan reads just the members in ``shape``.
+
+    Parquet keeps a number's value but may store 7 as 7.0, or the reverse. So use the text for :func:`as_long`.
+    """
     if has_parsed_payload(events):
         return events.withColumn("doc", F.try_variant_get("data", "$", shape))
     return with_json(events, "event_data", shape)

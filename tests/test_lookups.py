@@ -97,6 +97,16 @@ def test_reports_take_parsed_payloads_as_they_take_text(spark, tmp_path):
         assert ("event_data" in final_plan(found)) != parsed
 
 
+def test_integers_and_fractions_stay_apart_although_they_share_a_column(spark, tmp_path):
+    # Spark picks a column's type from a file's first rows: integers for one member here, and decimals for the other.
+    numbers = [(7, 7), (7, 7.5)] * 2500 + [(8.0, 8)]
+    texts = [f'{{"":1,"whole":{whole},"mixed":{mixed}}}' for whole, mixed in numbers]
+    events = store_of(spark, tmp_path, texts).read(parsed=True)
+    for member in ("whole", "mixed"):
+        events = payloads.with_field_text(events, member, member)
+    assert_same(events.groupBy("whole", "mixed").count(), [("7", "7", 2500), ("7", None, 2500), (None, "8", 1)])
+
+
 def test_containment_agrees_with_brute_force(spark, tmp_path):
     def made_up(depth: int) -> str:
         kind = dice.choice("{[.." if 0 < depth < 3 else "{..."[depth])
