@@ -10,6 +10,7 @@ from slotmill.functions.times import to_rfc3339
 
 # Every stored decode_error starts with these words.
 ERROR_PREFIX = "Event decoding error: "
+_COULD_BE_FALLBACK = r"contains(event_data, 'decode_error') OR contains(event_data, r'\u00')"
 
 
 def fallback_object(time: str) -> Column:
@@ -36,7 +37,7 @@ def with_fallback_parts(events: DataFrame) -> DataFrame:
         "event_data",
         "struct<hex: variant, decode_error: variant, event_name: variant>",
         name="_parts",
-        only_if=r"contains(event_data, 'decode_error') OR contains(event_data, r'\u00')",
+        only_if=_COULD_BE_FALLBACK,
     )
     body, error, name = (as_string_sql(f"_parts.{key}") for key in ("hex", "decode_error", "event_name"))
     is_fallback = f"{body} IS NOT NULL AND {error} IS NOT NULL"
@@ -48,6 +49,11 @@ def with_fallback_parts(events: DataFrame) -> DataFrame:
     )
 
 
+def only_fallbacks(events: DataFrame) -> DataFrame:
+    """The fallbacks among events, :func:`with_fallback_parts`. Most other rows go before they reach the parser."""
+    return with_fallback_parts(events.where(_COULD_BE_FALLBACK)).where("fallback_hex IS NOT NULL")
+
+
 def split_fallbacks(events: DataFrame) -> DataFrame:
     """Show fallbacks as a null ``event_data`` with their body in ``fallback_hex``."""
     parts = with_fallback_parts(events).drop("fallback_error", "fallback_name")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from slotmill.analytics.consistency import paired_rows
 from slotmill.catalog.registry import Catalog
 from slotmill.decoding.events import decode
-from slotmill.functions.fallbacks import with_fallback_parts
+from slotmill.functions.fallbacks import only_fallbacks
 from slotmill.functions.ids import event_id
 from slotmill.functions.sql_text import literal
 from slotmill.indexing.listings import with_chain_position
@@ -59,10 +59,8 @@ def redecode_fallbacks(store: EventStore, catalog: Catalog) -> DataFrame:
     Returns every fallback with its ``outcome``: ``repaired``, ``still_failing`` or ``no_definition``.
     """
     is_hex = rf"fallback_hex RLIKE r'^[{string.hexdigits}]*+\z' AND length(fallback_hex) % 2 = 0"
-    fallbacks = (
-        with_fallback_parts(store.read())
-        .where("fallback_hex IS NOT NULL")
-        .selectExpr("*", "fallback_name AS definition_name", f"if({is_hex}, unhex(fallback_hex), NULL) AS body")
+    fallbacks = only_fallbacks(store.read()).selectExpr(
+        "*", "fallback_name AS definition_name", f"if({is_hex}, unhex(fallback_hex), NULL) AS body"
     )
     known = catalog.frame(store.spark).select("program_id", "definition_name", "layout_key")
     outcomes = decode(fallbacks.join(known, ["program_id", "definition_name"], "left"), catalog).selectExpr(

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotmill.applications import beside
+from slotmill.catalog.registry import Catalog
 from slotmill.functions.fallbacks import split_fallbacks
 from slotmill.functions.times import instant_sql
 from slotmill.indexing.maintenance import redecode_fallbacks
 from slotmill.indexing.numbering import live_matches
+from slotmill.operators.evaluation import materialize
 from slotmill.plans.shared import (
     backfill_of,
     feed_of,
@@ -93,23 +96,32 @@ def shared_store_first_writer(spark: SparkSession, folder: str) -> DataFrame:
 def _backfill_and_repair(spark: SparkSession, folder: str, store_path: str) -> None:
     data, store = Dataset(spark, folder), EventStore(spark, store_path)
     catalog = data.catalog()
-    backfill_of(data, catalog).run(store)
+    backfill_of(data, catalog).run(store.working_ahead())
     redecode_fallbacks(store, catalog)
 
 
+def _offered(data: Dataset, catalog: Catalog) -> DataFrame:
+    heard = live_matches(data.read("log_notifications"), catalog.valid()).select("event_id", "origin")
+    offers = heard.union(backfill_of(data, catalog).matches().select("event_id", "origin")).groupBy("event_id")
+    return offers.agg(F.expr(f"if(min(origin) = max(origin), min(origin), '{BOTH}') AS offered_by"))
+
+
 def concurrent_store_writers(spark: SparkSession, folder: str) -> DataFrame:
     """Index the feed while a second application backfills and repairs the same store, and return that store.
 
     ``origin`` tells who had each id to offer, since the order in which the writers reach it is left to chance.
     """
     data = Dataset(spark, folder)
-    catalog, store = data.catalog(), loaded_store(data)
-    with beside(spark, _backfill_and_repair, folder, store.path):
+    store = new_store(data)
+    with ExitStack() as writers:
+        # The second application starts up during the load, and this turn keeps it from writing any earlier.
+        with store.turn():
+            writers.enter_context(beside(spark, _backfill_and_repair, folder, store.path))
+            store.load(data.read("stored_events"))
+        catalog = data.catalog()
         _index_feed(data, LiveIndexer(catalog.valid(), store))
+        offered = materialize(_offered(data, catalog))
 
-    heard = live_matches(data.read("log_notifications"), catalog.valid()).select("event_id", "origin")
-    offers = heard.union(backfill_of(data, catalog).matches().select("event_id", "origin")).groupBy("event_id")
-    offered = offers.agg(F.expr(f"if(min(origin) = max(origin), min(origin), '{BOTH}') AS offered_by"))
     earlier = data.read("stored_events").selectExpr("event_id", "md5(event_data) AS earlier")
     final = store.read().selectExpr(*EVENT_HEADER, "md5(event_data) AS now")
     return (

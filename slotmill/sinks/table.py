@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from slotmill import files
 from slotmill.journal import Journal
-from slotmill.operators.evaluation import run_together
+from slotmill.operators.evaluation import cached, materialize, run_together
 from slotmill.sinks.key_table import KeyTable
 from slotmill.sinks.lease import Lease, LeaseLost
 from slotmill.sinks.writing import appending, well_sized
@@ -66,6 +66,7 @@ class Table:
         self.lease = Lease.of(spark, self.path)
         self.commits = Journal(spark, f"{self.path}/_commits")
         self._writer: str | None = None
+        self._works_ahead = False
 
     def create(self) -> Self:
         """Create the table if it is absent. An existing one keeps its rows."""
@@ -81,8 +82,10 @@ class Table:
 
         ``complete`` adds the remaining columns to those rows only, which spares costly work on known ones.
         """
-        with self._changing() as state, self.key_table(state).absent(rows) as new:
-            return self._add(complete(new), state)
+        if self._works_ahead:
+            return self._complete_and_insert(rows, complete)
+        with self._changing() as state:
+            return self._add_absent(rows, complete, state)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> int:
         """Add a micro-batch whose keys no other batch has. Only a replayed batch is compared with the table."""
@@ -103,6 +106,15 @@ class Table:
         counting._writer = writer
         return counting
 
+    def working_ahead(self) -> Self:
+        """The same table, with each insert computing and completing its rows before it takes its turn.
+
+        A long insert then keeps other writers waiting only while it writes. That costs a temporary copy of its rows.
+        """
+        ahead = copy.copy(self)
+        ahead._works_ahead = True
+        return ahead
+
     def added_by(self, writer: str) -> int:
         """The tally of :meth:`counting_as`."""
         return self.commits.latest().get("added", {}).get(writer, 0)
@@ -159,6 +171,23 @@ class Table:
         """Account for rows that were here before the first commit."""
         self._account_for(self.read(), state)
 
+    def _complete_and_insert(self, rows: DataFrame, complete: Transform) -> int:
+        with files.temporary_folder(self.spark, "ahead") as folder, cached(rows):
+            # The later the keys are looked up, the fewer rows are completed in vain.
+            rows.count()
+            seen = self.key_table(self.commits.latest())
+            with seen.absent(rows) as new:
+                ready = materialize(complete(new), folder)
+            with self._changing() as state:
+                # Rows that were passed over as known may have been removed since.
+                if self.key_table(state).removals != seen.removals:
+                    return self._add_absent(rows, complete, state)
+                return self._add_absent(ready, unchanged, state)
+
+    def _add_absent(self, rows: DataFrame, complete: Transform, state: dict) -> int:
+        with self.key_table(state).absent(rows) as new:
+            return self._add(complete(new), state)
+
     def _add(self, rows: DataFrame, state: dict) -> int:
         written, sized = Observation(), well_sized(self._stored_form(rows, state), self.partition_by)
         self._write(sized.observe(written, F.expr("count(*) AS rows")), self._staging(state))

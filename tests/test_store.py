@@ -205,6 +205,38 @@ def test_an_insert_waits_for_another_applications_update_however_long_it_takes(s
     assert_holds(store, stored("a", {}, "new_Tick"), stored("b", {}))
 
 
+def insert_ahead(store, events, meanwhile) -> int:
+    """Insert events, while another application has the store after they were compared with its ids."""
+    pending = [meanwhile]
+
+    def complete(new):
+        while pending:
+            pool.submit(pending.pop(), stranger_to(store)).result(timeout=120)
+        return new.withColumn("origin", F.lit(BACKFILL))
+
+    with ThreadPoolExecutor() as pool:
+        return store.working_ahead().insert(frame(store.spark, "stored_events", events), complete)
+
+
+@pytest.mark.parametrize("recent_keys", [0, 100])
+def test_an_insert_that_works_ahead_lets_others_write_and_doubles_no_id(store, monkeypatch, recent_keys):
+    monkeypatch.setattr(key_table, "RECENT_KEYS", recent_keys)
+    load(store, stored("a", {}))
+    offered = [stored(name, {"by": "slow"}) for name in "abc"]
+    assert insert_ahead(store, offered, lambda other: load(other, stored("b", {"by": "quick"}))) == 1
+    assert_holds(store, stored("a", {}), stored("b", {"by": "quick"}), stored("c", {"by": "slow"}))
+
+
+def test_an_insert_that_works_ahead_adds_an_id_that_was_removed_meanwhile(spark, store):
+    def remove(other):
+        other.update(other.read().limit(0), frame(spark, "stored_events", [stored("a", {})]))
+
+    load(store, stored("a", {}))
+    offered = [stored(name, {"by": "slow"}) for name in "ab"]
+    assert insert_ahead(store, offered, remove) == 2
+    assert_holds(store, *offered)
+
+
 def test_a_stalled_writer_is_taken_over_and_cannot_finish_its_update(spark, store, monkeypatch):
     monkeypatch.setattr(files, "touch", lambda *arguments: None)
     with overridden(spark, {TERM_SETTING: "0.2"}), pytest.raises(LeaseLost), store.lease.held():
